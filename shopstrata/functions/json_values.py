@@ -1,13 +1,17 @@
-"""Strict typing of JSON.
+"""Strict typing of JSON, in one pass over the text.
 
-Spark's JSON reader accepts text after the closing brace and loses its place in a list with a
-mistyped element. Going through the variant type instead confines a fault to the member that has it.
+Spark's JSON reader is lenient in three ways that matter for raw feeds: it ignores text after the
+closing brace, takes "12.5" for a number, and gives up a whole list for one mistyped element. Here
+such a line is refused, and a mistyped value is null without harm to its neighbours.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DecimalType,
     LongType,
@@ -16,11 +20,24 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+END_MARK = "end_of_parsed_text"
+
+
+def parse_object(text: Column, schema: StructType, is_good: Callable[[Column], Column]) -> Column:
+    """A list of the one object that all of the text is, if it `is_good`; else an empty list.
 
-def parse_whole(text: Column) -> Column:
-    """The text as a variant if all of it is one JSON value, else null."""
-    stands_alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    return F.when(stands_alone, F.try_parse_json(text))
+    Unpacking the list with a generator keeps the optimizer from copying the parse into each later
+    filter. `is_good` sees lists and decimals as variants.
+    """
+    # The reader gets to a mark that follows the text in a list only if the text is one whole value.
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":true}}]'))
+    marked = StructType([*_deferred(schema), StructField(END_MARK, BooleanType())])
+    accepted = F.filter(
+        F.array(F.from_json(listed, ArrayType(marked), STRICT_SYNTAX)),
+        lambda values: (F.size(values) == 2) & F.get(values, 1)[END_MARK] & is_good(values[0]),
+    )
+    return F.transform(accepted, lambda values: _members(values[0], schema))
 
 
 def string_only(value: Column) -> Column:
@@ -28,28 +45,41 @@ def string_only(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def with_untyped_numbers(data_type: DataType) -> DataType:
-    """The type with variants in place of its numbers, for `type_numbers` to check afterwards."""
+def _deferred(data_type: DataType) -> DataType:
+    """The type with variants in place of what the JSON reader cannot be trusted with."""
     if isinstance(data_type, StructType):
-        return StructType([StructField(f.name, with_untyped_numbers(f.dataType)) for f in data_type])
-    if isinstance(data_type, ArrayType):
-        return ArrayType(with_untyped_numbers(data_type.elementType))
-    return VariantType() if isinstance(data_type, LongType | DecimalType) else data_type
+        return StructType([StructField(f.name, _deferred(f.dataType)) for f in data_type])
+    return VariantType() if isinstance(data_type, ArrayType | DecimalType) else data_type
 
 
-def type_numbers(value: Column, data_type: DataType) -> Column:
-    """Give untyped numbers their declared type. "7" and true are not numbers; 7.5 is no integer."""
-    if isinstance(data_type, LongType):
-        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+def _finish(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, ArrayType):
+        return _list_of_records(value, data_type.elementType)
     if isinstance(data_type, DecimalType):
         passes_for_number = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
         return F.when(~passes_for_number, value.try_cast(data_type.simpleString()))
-    if with_untyped_numbers(data_type) == data_type:
+    if _deferred(data_type) == data_type:
         return value
-    if isinstance(data_type, ArrayType):
-        return F.transform(value, lambda element: type_numbers(element, data_type.elementType))
-    typed = value
-    for member in data_type:
-        if with_untyped_numbers(member.dataType) != member.dataType:
-            typed = typed.withField(member.name, type_numbers(value[member.name], member.dataType))
-    return typed
+    return F.when(value.isNotNull(), _members(value, data_type))
+
+
+def _members(value: Column, schema: StructType) -> Column:
+    return F.struct(*(_finish(value[f.name], f.dataType).alias(f.name) for f in schema))
+
+
+def _list_of_records(value: Column, record: StructType) -> Column:
+    """A variant as a list of flat records. "7" and true are not numbers, and 7.5 is no integer."""
+    integers = [member.name for member in record if isinstance(member.dataType, LongType)]
+    untyped = [
+        StructField(member.name, VariantType()) if member.name in integers else member
+        for member in record
+    ]
+    records = F.try_variant_get(value, "$", ArrayType(StructType(untyped)).simpleString())
+
+    def type_integers(element: Column) -> Column:
+        for name in integers:
+            is_integer = F.schema_of_variant(element[name]) == "BIGINT"
+            element = element.withField(name, F.when(is_integer, element[name].try_cast("bigint")))
+        return element
+
+    return F.transform(records, type_integers) if integers else records

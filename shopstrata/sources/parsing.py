@@ -1,5 +1,7 @@
 """From raw lines to typed rows, in batches and streams alike. No line is ever dropped here."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +18,11 @@ OTHER_TABLE = "other_table"
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """seq, dt, line, status and the members of the log message.
 
-    A line is loaded if it is a JSON object with an integer ts. Others are rejected, all members null.
+    A line is loaded if it is a JSON object with an integer ts. Others are rejected, with null for
+    all members.
     """
-    parsed = _parse_json(lines, feeds.LOG_MESSAGE)
-    is_good = F.col("message.ts").isNotNull()
-    status = F.when(is_good, LOADED).otherwise(REJECTED)
-    checked = parsed.withColumns({"status": status, "message": F.when(is_good, F.col("message"))})
-    return checked.select("seq", "dt", "line", "status", "message.*")
+    messages = _parse_json(lines, feeds.LOG_MESSAGE, lambda message: message["ts"].isNotNull())
+    return messages.withColumn("status", F.when(F.isnull("ts"), REJECTED).otherwise(LOADED))
 
 
 def parse_envelopes(lines: DataFrame, data_type: str = "map<string,variant>") -> DataFrame:
@@ -31,19 +31,14 @@ def parse_envelopes(lines: DataFrame, data_type: str = "map<string,variant>") ->
     A line is good if it is a JSON object with string table and type, integer ts and object data.
     Other lines have null in feed and in all that follows it.
     """
+
+    def is_good(message: Column) -> Column:
+        names = [json_values.string_only(message[member]) for member in ("table", "type")]
+        return F.concat(*names).isNotNull() & ~F.isnull(message["ts"]) & ~F.isnull(message["data"])
+
     members = f"table variant, type variant, ts bigint, data {data_type}, old map<string,string>"
-    envelope = {
-        "feed": json_values.string_only(F.col("message.table")),
-        "type": json_values.string_only(F.col("message.type")),
-        "ts": F.col("message.ts"),
-        "data": F.col("message.data"),
-        "old": F.col("message.old"),
-    }
-    is_good = F.expr("feed IS NOT NULL AND type IS NOT NULL AND ts IS NOT NULL AND data IS NOT NULL")
-    return (
-        _parse_json(lines, members)
-        .withColumns(envelope)
-        .select("seq", "dt", "line", *(F.when(is_good, F.col(n)).alias(n) for n in envelope))
+    return _parse_json(lines, members, is_good).selectExpr(
+        "seq", "dt", "line", "string(table) AS feed", "string(type) AS type", "ts", "data", "old"
     )
 
 
@@ -92,15 +87,7 @@ def _typed(text: Column, field: str) -> Column:
     return money_from_text(text) if field in feeds.DECIMAL_FIELDS else text
 
 
-def _parse_json(lines: DataFrame, members: str) -> DataFrame:
-    """Add `message`: the line's declared members, or null if the line is not a JSON object."""
-    schema = struct_of(members)
-    untyped = json_values.with_untyped_numbers(schema).simpleString()
-    parsed = F.try_variant_get(json_values.parse_whole(F.col("line")), "$", untyped)
-    typed = json_values.type_numbers(F.col("message"), schema)
-    return lines.withColumn("message", _once(parsed)).withColumn("message", _once(typed))
-
-
-def _once(value: Column) -> Column:
-    """The value behind a generator, so that the optimizer cannot copy it into later filters."""
-    return F.explode(F.array(value))
+def _parse_json(lines: DataFrame, members: str, is_good: Callable[[Column], Column]) -> DataFrame:
+    """seq, dt, line and the declared members, which are all null unless the message `is_good`."""
+    message = json_values.parse_object(F.col("line"), struct_of(members), is_good)
+    return lines.select("seq", "dt", "line", F.inline_outer(message))
