@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.days import Days
 from shopstrata.operators.lookups import lookup
+from shopstrata.operators.unions import stack
 from shopstrata.sources.raw import RawTables
 from shopstrata.tables import DayTable
 from shopstrata.warehouse import Warehouse
@@ -16,6 +17,12 @@ SKU_LABELS = ("sku_name", *CATEGORY_LABELS, *BRAND_LABELS)
 CATEGORY_COLUMNS = ", ".join(f"{label} string" for label in CATEGORY_LABELS)
 SKU_LABEL_COLUMNS = ", ".join(f"{label} string" for label in SKU_LABELS)
 
+# A product's two lists of attributes, and the feed that each comes from.
+ATTRIBUTE_SETS = {
+    "sku_attr_values": "sku_attr_value",
+    "sku_sale_attr_values": "sku_sale_attr_value",
+}
+
 
 @DayTable.declare(
     "dim_sku",
@@ -33,9 +40,7 @@ def skus(warehouse: Warehouse, days: Days) -> DataFrame:
     """Each day's products with family, categories, brand and both sets of attributes."""
     raw = warehouse.raw
     products = with_family(labelled_skus(raw, days), raw, days)
-    for feed in ("sku_attr_value", "sku_sale_attr_value"):
-        sets = _attribute_sets(raw.snapshot(feed, days))
-        products = lookup(products, sets, "id", **{f"{feed}s": "attributes"})
+    products = lookup(products, _attribute_sets(raw, days), "id", *ATTRIBUTE_SETS)
     return products.withColumn("is_sale", F.expr("IF(is_sale IN ('0', '1'), is_sale = '1', NULL)"))
 
 
@@ -63,9 +68,14 @@ def with_family(products: DataFrame, raw: RawTables, days: Days) -> DataFrame:
     return lookup(products, raw.snapshot("spu_info", days), "spu_id", "spu_name")
 
 
-def _attribute_sets(attributes: DataFrame) -> DataFrame:
-    """Each product's distinct attributes, sorted so that reruns store the same list."""
+def _attribute_sets(raw: RawTables, days: Days) -> DataFrame:
+    """Each product's distinct attributes of both kinds, sorted so that reruns store equal lists."""
     attribute = F.struct("attr_id", "value_id", "attr_name", "value_name")
-    return attributes.groupBy("dt", F.col("sku_id").alias("id")).agg(
-        F.sort_array(F.collect_set(attribute)).alias("attributes")
+    attributes = stack(
+        raw.snapshot(feed, days).select(F.col("sku_id").alias("id"), "dt", attribute.alias(name))
+        for name, feed in ATTRIBUTE_SETS.items()
+    )
+    sets = attributes.groupBy("id", "dt").agg(
+        *(F.sort_array(F.collect_set(name)).alias(name) for name in ATTRIBUTE_SETS)
     )
+    return sets.withColumns({name: F.when(F.size(name) > 0, sets[name]) for name in ATTRIBUTE_SETS})

@@ -23,6 +23,7 @@ def cart_adds(warehouse: Warehouse, days: Days) -> DataFrame:
 @DayTable.declare(
     "dwd_cart_snapshot",
     "dt date, id string, user_id string, sku_id string, sku_name string, sku_num bigint",
+    row_by_row=True,
 )
 def cart_snapshots(warehouse: Warehouse, days: Days) -> DataFrame:
     """What lies in carts, not yet ordered, at the end of each day."""
@@ -33,6 +34,7 @@ def cart_snapshots(warehouse: Warehouse, days: Days) -> DataFrame:
     "dwd_coupon_used",
     """dt date, id string, coupon_id string, user_id string, order_id string, date_id date,
     payment_time string""",
+    row_by_row=True,
 )
 def coupon_uses(warehouse: Warehouse, days: Days) -> DataFrame:
     """Changes of a coupon's used time, under their landing day, even those that cleared it."""
@@ -43,6 +45,7 @@ def coupon_uses(warehouse: Warehouse, days: Days) -> DataFrame:
 @DayTable.declare(
     "dwd_favor_add",
     "dt date, id string, user_id string, sku_id string, date_id date, create_time string",
+    row_by_row=True,
 )
 def favor_adds(warehouse: Warehouse, days: Days) -> DataFrame:
     """New favourites under their landing day, whether or not they are cancelled later."""

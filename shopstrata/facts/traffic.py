@@ -49,6 +49,7 @@ def page_duration() -> Column:
     from_pos_seq string, refer_id string, date_id date, view_time string, session_id string,
     during_time bigint""",
     internal="ts bigint, seq bigint",
+    row_by_row=True,
 )
 def page_views(warehouse: Warehouse, days: Days) -> DataFrame:
     """Every message with a page. ts and seq are kept to order the views within a second."""
@@ -75,12 +76,8 @@ def page_views(warehouse: Warehouse, days: Days) -> DataFrame:
 )
 def logins(warehouse: Warehouse, days: Days) -> DataFrame:
     """The first signed-in page view of each session in a day; views without a time come last."""
-    signed_in = (
-        _messages(warehouse, days)
-        .where("page IS NOT NULL AND user_id IS NOT NULL")
-        .select("dt", "session_id", "ts", "seq", "user_id", *_CLIENT)
-    )
-    first = earliest(signed_in, ["dt", "session_id"], [F.isnull("ts"), "ts", "seq"])
+    signed_in = _messages(warehouse, days).where("page IS NOT NULL AND user_id IS NOT NULL")
+    first = earliest(signed_in, ["session_id", "dt"], ["ts", "seq"])
     seconds = seconds_from_millis(F.col("ts"))
     return first.withColumns({"date_id": utc_day(seconds), "login_time": utc_text(seconds)})
 
@@ -102,6 +99,7 @@ def registrations(warehouse: Warehouse, days: Days) -> DataFrame:
     "dwd_log_actions",
     f"""dt date, seq bigint, action_no int, {_VISIT_COLUMNS}, action_id string, item string,
     item_type string, action_ts bigint""",
+    row_by_row=True,
 )
 def actions(warehouse: Warehouse, days: Days) -> DataFrame:
     """One row per user action inside a message."""
@@ -113,6 +111,7 @@ def actions(warehouse: Warehouse, days: Days) -> DataFrame:
     "dwd_log_displays",
     f"""dt date, seq bigint, display_no int, {_VISIT_COLUMNS}, display_type string, item string,
     item_type string, pos_seq string, pos_id string, ts bigint""",
+    row_by_row=True,
 )
 def displays(warehouse: Warehouse, days: Days) -> DataFrame:
     """One row per product exposure inside a message."""
@@ -123,13 +122,18 @@ def displays(warehouse: Warehouse, days: Days) -> DataFrame:
     "dwd_app_start",
     f"""dt date, {_SENDER_COLUMNS}, entry string, first_open bigint, loading_time bigint,
     open_ad_id bigint, open_ad_ms bigint, open_ad_skip_ms bigint""",
+    row_by_row=True,
 )
 def app_starts(warehouse: Warehouse, days: Days) -> DataFrame:
     """Starts of the app."""
     return _messages(warehouse, days).where("start IS NOT NULL").select("*", "start.*")
 
 
-@DayTable.declare("dwd_client_error", f"dt date, {_SENDER_COLUMNS}, error_code bigint, msg string")
+@DayTable.declare(
+    "dwd_client_error",
+    f"dt date, {_SENDER_COLUMNS}, error_code bigint, msg string",
+    row_by_row=True,
+)
 def client_errors(warehouse: Warehouse, days: Days) -> DataFrame:
     """Errors that clients report, with their whole text."""
     return _messages(warehouse, days).where("err IS NOT NULL").select("*", "err.*")

@@ -1,31 +1,26 @@
 """One row per key.
 
-These are aggregates, not windows: every task reduces its own share of a key to one row before the
-shuffle, so a key that holds most of the input costs no more than any other. Null keys group.
+Spark applies a limit on a row number in every task before the shuffle. Each task so sends at most
+one row of a key, and a key that holds most of the input costs no more than any other. Null keys
+group. Sorting is fastest with the most varied key first.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Each key's row that is least in `order`; nulls are least."""
-    return _pick(rows, keys, order, F.min_by)
+def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's row that is least in `order`; a null loses to any value."""
+    return _first(rows, keys, [F.asc_nulls_last(column) for column in order])
 
 
-def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Each key's row that is greatest in `order`."""
-    return _pick(rows, keys, order, F.max_by)
+def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's row that is greatest in `order`; a null loses to any value."""
+    return _first(rows, keys, [F.desc_nulls_last(column) for column in order])
 
 
-def _pick(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    choose: Callable[[Column, Column], Column],
-) -> DataFrame:
-    others = [column for column in rows.columns if column not in keys]
-    picked = rows.groupBy(*keys).agg(choose(F.struct(*others), F.struct(*order)).alias("picked"))
-    return picked.select(*keys, "picked.*")
+def _first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place_in_key", place).where("place_in_key = 1").drop("place_in_key")

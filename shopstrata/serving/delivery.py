@@ -10,7 +10,7 @@ from shopstrata.reports import REPORTS
 from shopstrata.schemas import conform
 from shopstrata.serving.bulk import LabelledTable, Receipt, day_label
 from shopstrata.session import in_parallel
-from shopstrata.sinks.delimited import read_delimited, write_delimited
+from shopstrata.sinks.delimited import read_delimited, read_intact, write_delimited
 from shopstrata.sinks.files import Folder
 from shopstrata.sinks.keyed import KeyedTable
 from shopstrata.tables import Table
@@ -50,9 +50,8 @@ def served(warehouse: Warehouse, report: Table) -> LabelledTable:
 
 def export_by_key(rows: DataFrame, files: Folder, target: KeyedTable) -> None:
     """Write rows with distinct keys as text, and upsert those files into the target."""
-    columns = target.table.columns
-    write_delimited(conform(rows, columns), files)
-    target.upsert(read_delimited(files, columns))
+    write_delimited(conform(rows, target.table.columns), files)
+    target.upsert(read_intact(files, target.table.columns))
 
 
 def _report_files(warehouse: Warehouse, report: Table, day: date) -> Folder:

@@ -42,3 +42,9 @@ def read_delimited(folder: Folder, columns: str) -> DataFrame:
     return lines.select(F.split("value", "\t").alias("fields")).select(
         *values, malformed.alias("malformed")
     )
+
+
+def read_intact(folder: Folder, columns: str) -> DataFrame:
+    """The declared columns of every line. A job that meets a malformed line fails."""
+    check = F.assert_true(~F.col("malformed"), f"{folder.path} has a malformed line")
+    return read_delimited(folder, columns).where(check.isNull()).drop("malformed")

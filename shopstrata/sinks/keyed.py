@@ -6,6 +6,7 @@ from collections.abc import Callable, Container
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shopstrata.operators.picks import latest
 from shopstrata.schemas import conform
@@ -19,11 +20,14 @@ class KeyedTable:
     That keeps the cost of a micro-batch independent of the table's size. A partition that has
     gathered more than `most_pieces` writes is folded into one. The winner is the row that is
     greatest in `newest_by`, and among equals the one written last. A key stays in one partition.
+
+    In a table whose other columns are all `summed`, rows add to their key instead of replacing it.
     """
 
     table: VersionedTable
     keys: tuple[str, ...]
     newest_by: tuple[str, ...] = ()
+    summed: tuple[str, ...] = ()
     most_pieces: int = 16
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -52,11 +56,13 @@ class KeyedTable:
         for value, folders in self.table.pieces(version or self.table.head()).items():
             if partitions is None or value in partitions:
                 (contested if len(folders) > 1 else settled).extend(folders)
-        rows = rows_of(settled)
-        if contested:
-            winners = latest(rows_of(contested), self.keys, [*self.newest_by, WRITE_COLUMN])
-            rows = rows.unionByName(winners)
-        return rows.drop(WRITE_COLUMN)
+        rows = rows_of(settled).drop(WRITE_COLUMN)
+        return rows.unionByName(self._merged(rows_of(contested))) if contested else rows
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        if self.summed:
+            return rows.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in self.summed))
+        return latest(rows, self.keys, [*self.newest_by, WRITE_COLUMN]).drop(WRITE_COLUMN)
 
     def _fold(self, version: Version) -> None:
         pieces = self.table.pieces(version)

@@ -14,14 +14,16 @@ class Ledger:
 
     folder: Folder
 
+    def __contains__(self, name: str) -> bool:
+        return (self.folder / f"{name}.json").exists()
+
     def names(self) -> list[str]:
         """The recorded entries, sorted."""
         return [name.removesuffix(".json") for name in self.folder.names()]
 
     def get(self, name: str) -> dict[str, Any] | None:
         """What was recorded under the name, or None if it is free."""
-        file_name = f"{name}.json"
-        return self.folder.read_json(file_name) if (self.folder / file_name).exists() else None
+        return self.folder.read_json(f"{name}.json") if name in self else None
 
     def record(self, name: str, details: dict[str, Any] | None = None) -> None:
         """Add an entry; raises FileExistsError if the name is taken."""

@@ -8,9 +8,11 @@ the previous version readable. A table has one writer at a time.
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Container
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -36,18 +38,27 @@ class Version:
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """Parquet, optionally partitioned by one column, that changes by whole commits."""
+    """Columnar files, optionally partitioned by one column, that change by whole commits."""
 
     folder: Folder
     columns: str
     partition_by: str | None = None
+    file_format: str = "parquet"
 
     def head(self) -> Version:
-        """The version that readers see now."""
-        return self.version(max(map(int, self._ledger.names()), default=0))
+        """The version that readers see now.
+
+        Numbers have no gaps, so a search finds it without listing every commit of a long stream.
+        """
+
+        def is_free(number: int) -> bool:
+            return _entry(number) not in self._ledger
+
+        bound = next(2**power for power in count() if is_free(2**power))
+        return self.version(bisect_left(range(bound), True, bound // 2 + 1, key=is_free) - 1)
 
     def version(self, number: int) -> Version:
-        return Version(**self._ledger.get(f"{number:010d}")) if number else Version()
+        return Version(**self._ledger.get(_entry(number))) if number else Version()
 
     def pieces(self, version: Version) -> dict[Any, list[str]]:
         """The version's folders by partition value; all under None if there are no partitions."""
@@ -57,7 +68,9 @@ class VersionedTable:
             found[partition_value(name, self.columns) if name else None].append(folder)
         return dict(found)
 
-    def read(self, partitions: Container | None = None, version: Version | None = None) -> DataFrame:
+    def read(
+        self, partitions: Container | None = None, version: Version | None = None
+    ) -> DataFrame:
         """The rows of some partitions (default all) at some version (default the head)."""
         pieces = self.pieces(version or self.head())
         wanted = [value for value in pieces if partitions is None or value in partitions]
@@ -71,7 +84,7 @@ class VersionedTable:
         if not folders:
             return no_rows(spark, columns)
         paths = [(data / folder).path for folder in folders]
-        return spark.read.schema(columns).option("basePath", data.path).parquet(*paths)
+        return spark.read.load(paths, self.file_format, columns, basePath=data.path)
 
     def commit(
         self,
@@ -92,25 +105,45 @@ class VersionedTable:
         ]
         number = head.number + 1
         version = Version(number, base.number, kept + self._write(rows, number), note or {})
-        self._ledger.record(f"{number:010d}", asdict(version))
+        self._ledger.record(_entry(number), asdict(version))
         return version
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a commit noted this `batch_id` or a later one, so that it is a redelivery."""
         return self.head().note.get("batch_id", -1) >= batch_id
 
+    def unused_folders(self, versions_kept: int) -> list[str]:
+        """Paths that none of the newest versions reads, for the operator to archive or remove."""
+        head, data = self.head(), self.folder / "data"
+        kept = map(self.version, range(max(head.number - versions_kept, 0) + 1, head.number + 1))
+        used = {folder for version in kept for folder in version.folders}
+        # A write numbered beyond the head may be about to be committed.
+        writes = [name for name in data.names() if name < _write_prefix(head.number + 1)]
+        stored = [folder for name in writes for folder in self._folders_of(name)]
+        return [(data / folder).path for folder in stored if folder not in used]
+
     def _write(self, rows: DataFrame, number: int) -> list[str]:
-        name = f"{WRITE_COLUMN}={number:010d}-{uuid.uuid4().hex[:12]}"
+        name = _write_prefix(number) + uuid.uuid4().hex[:12]
         target = self.folder / "data" / name
         rows = conform(rows, self.columns)
+        if self.partition_by is not None:
+            rows = rows.hint("rebalance", self.partition_by)
+        rows.write.save(target.path, self.file_format, partitionBy=self.partition_by)
+        return self._folders_of(name)
+
+    def _folders_of(self, write: str) -> list[str]:
         if self.partition_by is None:
-            rows.write.parquet(target.path)
-            return [name]
-        rows.hint("rebalance", self.partition_by).write.parquet(
-            target.path, partitionBy=self.partition_by
-        )
-        return [f"{name}/{partition}" for partition in target.names()]
+            return [write]
+        return [f"{write}/{partition}" for partition in (self.folder / "data" / write).names()]
 
     @property
     def _ledger(self) -> Ledger:
         return Ledger(self.folder / "versions")
+
+
+def _entry(number: int) -> str:
+    return f"{number:010d}"
+
+
+def _write_prefix(number: int) -> str:
+    return f"{WRITE_COLUMN}={_entry(number)}-"

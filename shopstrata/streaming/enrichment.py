@@ -55,7 +55,7 @@ class LiveEnrichment(StreamJob):
     """Order lines from typed change messages, labelled with the product as it is known now.
 
     A line can overtake its product, since the two streams run apart. It is then published without
-    labels, kept waiting, and completed in the first batch after the product and its family arrive.
+    labels and kept waiting, and is published again as the product and its family become known.
     """
 
     name = "live_enrichment"
@@ -79,15 +79,17 @@ class LiveEnrichment(StreamJob):
 
     def _label(self, new_lines: DataFrame) -> None:
         with self._writing:
-            both = stack([new_lines.withColumn("is_new", F.lit(True)), self._waiting.read()])
-            lines = latest(both, ["seq"], ["is_new"])
+            candidates = latest(stack([new_lines, self._waiting.read()]), ["seq"], ["found_before"])
             skus, spus = self.skus.current(), self.spus.current()
-            lines = lookup(lines, skus, "sku_id", *skus.columns[1:], known_sku="id")
+            lines = lookup(candidates, skus, "sku_id", *skus.columns[1:], known_sku="id")
             lines = lookup(lines, spus, "spu_id", *spus.columns[1:], known_spu="id")
+            found = F.expr("int(known_sku IS NOT NULL) + int(known_spu IS NOT NULL)")
             is_complete = F.expr("sku_id <=> known_sku AND spu_id <=> known_spu")
             with cached(lines):
-                self._output.upsert(lines.where(F.col("is_new") | is_complete))
-                self._waiting.commit(lines.where(~is_complete), replacing={None})
+                has_news = is_complete | ~found.eqNullSafe(F.col("found_before"))
+                self._output.upsert(lines.where(has_news))
+                waiting = lines.where(~is_complete).withColumn("found_before", found)
+                self._waiting.commit(waiting, replacing={None})
 
     @property
     def _output(self) -> KeyedTable:
@@ -95,4 +97,5 @@ class LiveEnrichment(StreamJob):
 
     @property
     def _waiting(self) -> VersionedTable:
-        return VersionedTable(self.folder / "waiting", LINE_COLUMNS)
+        """The incomplete lines, with how many of their two lookups had succeeded."""
+        return VersionedTable(self.folder / "waiting", f"{LINE_COLUMNS}, found_before int")

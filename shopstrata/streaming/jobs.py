@@ -14,18 +14,24 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shopstrata.functions.times import SECONDS_PER_DAY
 from shopstrata.schemas import conform
-from shopstrata.session import BATCH_SETTINGS, default_settings
+from shopstrata.session import BATCH_SETTINGS, default_settings, on_one_machine, temporary_settings
 from shopstrata.sinks.files import Folder
 
-# State lives on disk, not in the heap, and a checkpoint uploads only what a batch changed.
+# State lives on disk, not in the heap; a checkpoint uploads only what a batch changed; and no write
+# to the state pays for a lookup just to count its rows.
 STREAM_SETTINGS = {
     **BATCH_SETTINGS,
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Spark turns adaptive execution off for a stream with state, and so for what is done with its
+# micro-batches, whose joins and writes need it to split hot keys.
+MICRO_BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
@@ -79,14 +85,23 @@ class StreamJob(ABC):
     def launch(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", (self.folder / "checkpoint").path)
-        with default_settings(self.root.spark, STREAM_SETTINGS):
+        spark, settings = self.root.spark, dict(STREAM_SETTINGS)
+        if on_one_machine(spark):
+            # Each partition opens state stores of its own, so more than one per core only costs.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with default_settings(spark, settings):
             return writer.trigger(**trigger).start()
 
     def launch_batches(
         self, rows: DataFrame, apply: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Hand each micro-batch's new or changed rows to `apply`, which must bear redelivery."""
-        return self.launch(rows.writeStream.outputMode("update").foreachBatch(apply))
+
+        def apply_adaptively(batch: DataFrame, batch_id: int) -> None:
+            with temporary_settings(batch.sparkSession, MICRO_BATCH_SETTINGS):
+                apply(batch, batch_id)
+
+        return self.launch(rows.writeStream.outputMode("update").foreachBatch(apply_adaptively))
 
 
 @dataclass(frozen=True)

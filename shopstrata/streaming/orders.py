@@ -111,7 +111,7 @@ def _with_partners(lines: DataFrame, partners: DataFrame) -> DataFrame:
     slot_seconds = 2 * PARTNER_SECONDS
     given = [name for _, names in PARTNERS.values() for name in names]
     offers = partners.select("feed", "link", "ts", F.struct("seq", *given).alias("partner"))
-    slotted = earliest(offers, ["feed", "link", "ts"], ["partner.seq"]).select(
+    slotted = earliest(offers, ["link", "feed", "ts"], ["partner.seq"]).select(
         "feed",
         "link",
         "partner",

@@ -114,7 +114,7 @@ class DimensionSync(StreamJob):
 
     def _upsert(self, lines: DataFrame, batch_id: int) -> None:
         routed = apply_rules(parse_envelopes(lines), self.current_rules(), "dim")
-        newest = latest(routed.where("row_id IS NOT NULL"), ["sink_table", "row_id"], ["ts", "seq"])
+        newest = latest(routed.where("row_id IS NOT NULL"), ["row_id", "sink_table"], ["ts", "seq"])
 
         def upsert(sink_table: str) -> None:
             rows = newest.where(F.col("sink_table") == sink_table)

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +13,7 @@ from shopstrata.functions.times import (
     seconds_from_millis,
     utc_day,
     utc_text,
+    valid_seconds,
 )
 from shopstrata.operators.unions import stack
 from shopstrata.reports.audience import CHURN_DAYS
@@ -44,48 +45,59 @@ class TrafficWindows(WindowJob):
 
 
 @dataclass(frozen=True)
-class PageVisitorWindows(WindowJob):
+class PageVisitorWindows(StreamJob):
     """Views per hour and page, with each visitor counted in the hour of their first view that day.
 
     A late view can move a visitor to an earlier hour, which a streaming aggregate cannot take back.
-    So the stream keeps views per hour, page and visitor, and changed days are rolled up anew.
+    So batches add up views per hour, page and visitor, and changed days are rolled up anew.
     """
 
     name = "page_visitor_windows"
-    keys = ("page_id", "mid_id")
-    columns = "dt date, window_start string, page_id string, mid_id string, view_count bigint"
-
-    def aggregate(self, source: DataFrame) -> DataFrame:
-        views = with_common_fields(source).select("*", "page.page_id").where("page_id IS NOT NULL")
-        return self.window_totals(views, seconds_from_millis(F.col("ts")), {"view_count": F.lit(1)})
+    columns = """
+        dt date, window_start string, page_id string, view_count bigint, first_visitor_count bigint
+    """
 
-    def publish(self, changed: DataFrame, batch_id: int) -> None:
-        super().publish(changed, batch_id)
-        self._hours.refresh()
+    def start(self, source: DataFrame) -> StreamingQuery:
+        views = source.select("seq", "dt", "page.page_id", "common.mid", _hour_of_view())
+        timed = views.dropna(subset=["page_id", "hour"])
+        return self.launch_batches(self.first_deliveries(timed), self._record_views)
 
     def read(self) -> DataFrame:
         return self._hours.read()
 
+    def _record_views(self, views: DataFrame, batch_id: int) -> None:
+        counts = views.groupBy("mid", "page_id", "hour").agg(F.count("*").alias("view_count"))
+        self._visits.upsert(counts.withColumn("dt", utc_day(F.col("hour"))), batch_id)
+        self._hours.refresh()
+
+    @property
+    def _visits(self) -> KeyedTable:
+        columns = "dt date, hour bigint, page_id string, mid string, view_count bigint"
+        versions = VersionedTable(self.folder / "visits", columns, "dt")
+        return KeyedTable(versions, ("dt", "hour", "page_id", "mid"), summed=("view_count",))
+
     @property
     def _hours(self) -> Rollup:
-        columns = """
-            dt date, window_start string, page_id string, view_count bigint,
-            first_visitor_count bigint
-        """
-        return Rollup(VersionedTable(self.folder / "hours", columns, "dt"), self.table, _page_hours)
+        table = VersionedTable(self.folder / "hours", self.columns, "dt")
+        return Rollup(table, self._visits, _page_hours)
+
+
+def _hour_of_view() -> Column:
+    """`hour`: the epoch second at which the hour of a log message's ts begins."""
+    return floor_to(valid_seconds(seconds_from_millis(F.col("ts"))), SECONDS_PER_HOUR).alias("hour")
 
 
 def _page_hours(visits: DataFrame) -> DataFrame:
     # A visitor has at most 24 rows per page and day.
-    first_hour = F.min("window_start").over(Window.partitionBy("dt", "page_id", "mid_id"))
-    is_first = F.col("mid_id").isNotNull() & (F.col("window_start") == first_hour)
+    first_hour = F.min("hour").over(Window.partitionBy("mid", "page_id", "dt"))
     return (
-        visits.withColumn("is_first", is_first)
-        .groupBy("dt", "window_start", "page_id")
+        visits.withColumn("is_first", F.col("mid").isNotNull() & (F.col("hour") == first_hour))
+        .groupBy("dt", "hour", "page_id")
         .agg(
             F.sum("view_count").alias("view_count"),
             F.count_if("is_first").alias("first_visitor_count"),
         )
+        .withColumn("window_start", utc_text(F.col("hour")))
     )
 
 
@@ -104,13 +116,11 @@ class UserReturnWindows(StreamJob):
     """
 
     def start(self, source: DataFrame) -> StreamingQuery:
-        seconds = seconds_from_millis(F.col("ts"))
         views = source.where("page IS NOT NULL").select(
-            F.col("common.uid").alias("user_id"),
-            utc_day(seconds).alias("dt"),
-            floor_to(seconds, SECONDS_PER_HOUR).alias("hour"),
+            F.col("common.uid").alias("user_id"), _hour_of_view()
         )
-        return self.launch_batches(views.dropna(), self._record_arrivals)
+        dated = views.dropna().withColumn("dt", utc_day(F.col("hour")))
+        return self.launch_batches(dated, self._record_arrivals)
 
     def read(self) -> DataFrame:
         return self._hours.read()

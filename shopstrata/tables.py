@@ -10,7 +10,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from typing import TYPE_CHECKING, NamedTuple, Self
+from typing import TYPE_CHECKING, Any, NamedTuple, Self
 
 from pyspark.sql import DataFrame
 
@@ -34,7 +34,7 @@ class Table(ABC):
     day_column: str = "dt"
 
     @classmethod
-    def declare(cls, name: str, columns: str, **details: str) -> Callable[[Callable], Self]:
+    def declare(cls, name: str, columns: str, **details: Any) -> Callable[[Callable], Self]:
         """Decorate a function to make it the definition of a table of this kind."""
         return lambda define: cls(define, name, columns, **details)
 
@@ -57,7 +57,13 @@ class Table(ABC):
 
 @dataclass(frozen=True)
 class DayTable(Table):
-    """One partition per business day, replaced whole. Defined by `(warehouse, days)`."""
+    """One partition per business day, replaced whole. Defined by `(warehouse, days)`.
+
+    A table made `row_by_row` from raw data is as clustered by day as that is, and so is written
+    without any shuffle.
+    """
+
+    row_by_row: bool = False
 
     def compute(self, warehouse: Warehouse, days: Days) -> DataFrame:
         return conform(self.define(warehouse, days), self.stored_columns)
@@ -66,8 +72,9 @@ class DayTable(Table):
         return self._files(warehouse).read(dt=days)
 
     def build(self, warehouse: Warehouse, days: Days) -> None:
-        rows = _gathered_by_day(self.define(warehouse, days), days, "dt")
-        self._files(warehouse).overwrite(rows, dt=days)
+        rows = self.compute(warehouse, days)
+        clustered = rows if self.row_by_row else _gathered_by_day(rows, days, "dt")
+        self._files(warehouse).overwrite(clustered, dt=days)
 
     def stored_days(self, warehouse: Warehouse) -> set[date]:
         if not warehouse.stores(self):
@@ -132,7 +139,7 @@ class CarriedTable(Table):
         return conform(rows, self.stored_columns).where(days.covers(self.day_column))
 
     def load(self, warehouse: Warehouse, days: Days) -> DataFrame:
-        return self._versions(warehouse).read(days)
+        return self.versions(warehouse).read(days)
 
     def build(self, warehouse: Warehouse, days: Days) -> None:
         """Merge onto the last state from before `days`, up to the latest day ever merged.
@@ -140,7 +147,7 @@ class CarriedTable(Table):
         A first run therefore takes in all earlier days, a missed day is caught up, and a rerun
         replays from its day on instead of counting it twice.
         """
-        versions = self._versions(warehouse)
+        versions = self.versions(warehouse)
         base = head = versions.head()
         while base.number and _merged_through(base) >= (days.first or date.min):
             base = versions.version(base.parent)
@@ -153,8 +160,9 @@ class CarriedTable(Table):
         rows = self.define(warehouse, Days(since, through), carried)
         versions.commit(rows, base=base, replacing={OPEN_DAY}, note={"through": str(through)})
 
-    def _versions(self, warehouse: Warehouse) -> VersionedTable:
-        return VersionedTable(warehouse.folder / self.name, self.stored_columns, self.day_column)
+    def versions(self, warehouse: Warehouse) -> VersionedTable:
+        folder = warehouse.folder / self.name
+        return VersionedTable(folder, self.stored_columns, self.day_column, warehouse.file_format)
 
 
 def _merged_through(version: Version) -> date:
