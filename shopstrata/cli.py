@@ -1,0 +1,242 @@
+"""The command line: one command per job, for a scheduler to call."""
+
+from __future__ import annotations
+
+import argparse
+import json
+import logging
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
+from datetime import date
+from pathlib import Path
+
+from pyspark.sql import DataFrame
+
+from shopstrata.days import Days, yesterday
+from shopstrata.dimensions.calendar import load_calendar, write_calendar_file
+from shopstrata.ingest.extract import extract_snapshots, unite_shards
+from shopstrata.ingest.loaded import BUSINESS_TABLES
+from shopstrata.plans import layers, runs
+from shopstrata.plans.database_sync import export_report
+from shopstrata.plans.layout import landing_area, loaded_tables, raw_tables
+from shopstrata.serving.bulk import CANCELLED
+from shopstrata.session import build_session
+from shopstrata.sinks.files import Folder
+from shopstrata.sources import kafka
+from shopstrata.sources.archive import Archive
+from shopstrata.sources.database import Database
+from shopstrata.sources.feeds import SNAPSHOT_FEEDS
+from shopstrata.streaming.realtime import RealtimeWarehouse
+from shopstrata.tables import CarriedTable
+from shopstrata.warehouse import Warehouse
+
+EVERY_TABLE = "all"
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    options.command(Invocation(options, Folder(build_session(), options.warehouse)))
+
+
+@dataclass(frozen=True)
+class Invocation:
+    """The parsed command line, and the things that it names."""
+
+    options: argparse.Namespace
+    root: Folder
+
+    @property
+    def days(self) -> Days:
+        return Days.only(self.options.day)
+
+    @property
+    def span(self) -> Days:
+        return Days(self.options.first, self.options.last)
+
+    @property
+    def archive(self) -> Archive:
+        if self.options.archive is None:
+            raise SystemExit("this command needs --archive")
+        return Archive(Folder(self.root.spark, self.options.archive))
+
+    @property
+    def warehouse(self) -> Warehouse:
+        archive = self.archive if self.options.archive else None
+        raw = raw_tables(self.root, archive, self.options.archived_through)
+        return Warehouse(self.root, raw, file_format=self.options.format)
+
+    @property
+    def databases(self) -> list[Database]:
+        """One per shard. Credentials come from a file, so that they show in no process list."""
+        file = self.options.jdbc_properties
+        properties = json.loads(Path(file).read_text(encoding="utf-8")) if file else {}
+        return [Database(self.root.spark, url, properties) for url in self.options.jdbc_url or ()]
+
+    def chosen(self, tables: Collection[str]) -> Collection[str]:
+        return tables if self.options.table == EVERY_TABLE else [self.options.table]
+
+
+def extract(call: Invocation) -> None:
+    """Land the day's full copy of the source tables, from the database's shards or the archive."""
+    databases = call.databases
+
+    def read_source(feed: str) -> DataFrame:
+        if databases:
+            return unite_shards([database.read(feed) for database in databases])
+        return call.archive.snapshot(feed, call.days)
+
+    feeds = call.chosen(SNAPSHOT_FEEDS)
+    extract_snapshots(read_source, landing_area(call.root), call.options.day, feeds)
+
+
+def receive(call: Invocation) -> None:
+    """Land the day's unparsed lines from the archive."""
+    landing_area(call.root).receive(call.archive.lines(call.days))
+
+
+def load_logs(call: Invocation) -> None:
+    """Load the day's landed behaviour log."""
+    runs.load_logs(call.warehouse, call.days)
+
+
+def load_business_feeds(call: Invocation) -> None:
+    """Load the day's landed snapshots and changes."""
+    tables = call.chosen(BUSINESS_TABLES)
+    loaded_tables(call.root).load_business_feeds(landing_area(call.root), call.days, tables)
+
+
+def build_layer(call: Invocation) -> None:
+    """Build the day of this layer."""
+    table = None if call.options.table == EVERY_TABLE else call.options.table
+    call.options.layer.build(call.warehouse, call.days, table)
+
+
+def restate_earlier_days(call: Invocation) -> None:
+    """Bring the late facts that landed on the day into the summaries of their own days."""
+    runs.restate_earlier_days(call.warehouse, call.days)
+
+
+def serve_reports(call: Invocation) -> None:
+    """Load the day's reports into their serving tables, once per label."""
+    receipts = runs.serve_reports(call.warehouse, call.days)
+    for receipt in receipts:
+        print(receipt)
+    if any(receipt.status == CANCELLED for receipt in receipts):
+        raise SystemExit("some reports had too many bad rows and were not loaded")
+
+
+def export(call: Invocation) -> None:
+    """Put the day's rows of one report into a database, replacing rows by key."""
+    report = layers.REPORTS.by_name[call.options.report]
+    for database in call.databases:
+        export_report(call.warehouse, report, call.days, database, call.options.keys)
+
+
+def run_day(call: Invocation) -> None:
+    """Run one business day through every step, or continue a run that stopped."""
+    runs.run_day(call.warehouse, call.options.day)
+
+
+def backfill(call: Invocation) -> None:
+    """Build the days of a range that are not finished yet."""
+    runs.backfill(call.warehouse, call.span, call.options.days_per_run)
+
+
+def take_over_history(call: Invocation) -> None:
+    """Store what daily runs after the day need of it and of earlier days."""
+    runs.take_over_history(call.warehouse, call.options.day)
+
+
+def calendar(call: Invocation) -> None:
+    """Build the calendar dimension from the archive's holiday list."""
+    text = call.root / "calendar_file"
+    write_calendar_file(call.archive.holidays(), call.span, text)
+    load_calendar(call.warehouse, text)
+
+
+def realtime(call: Invocation) -> None:
+    """Run all streaming layers under the archive's routing rules."""
+    options = call.options
+
+    def topic_stream(topic: str) -> DataFrame:
+        if options.kafka:
+            return kafka.topic_stream(call.root.spark, options.kafka, topic)
+        return call.archive.topic_stream(topic)
+
+    root, rules = call.root / "realtime", call.archive.route_rules
+    RealtimeWarehouse(root, rules, options.every, options.memory_days).run(topic_stream)
+
+
+def unused_folders(call: Invocation) -> None:
+    """List the folders of carried tables that only older versions read. Nothing is removed."""
+    for table in layers.ALL_TABLES:
+        if isinstance(table, CarriedTable):
+            for path in table.versions(call.warehouse).unused_folders(call.options.keep):
+                print(path)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="shopstrata", description="Run a job of the warehouse.")
+    parser.add_argument("--warehouse", required=True, help="the folder that holds all tables")
+    parser.add_argument("--archive", help="a folder of raw data as Parquet tables")
+    parser.add_argument(
+        "--archived-through",
+        type=date.fromisoformat,
+        metavar="DAY",
+        help="take raw data from the archive up to this day only, and later days as loaded",
+    )
+    parser.add_argument("--format", choices=("parquet", "orc"), default="parquet")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(command: Callable[[Invocation], None], name: str = "") -> argparse.ArgumentParser:
+        name, purpose = name or command.__name__.replace("_", "-"), command.__doc__
+        subparser = commands.add_parser(name, help=purpose, description=purpose)
+        subparser.set_defaults(command=command)
+        return subparser
+
+    _with_database(_with_day(add(extract), SNAPSHOT_FEEDS), required=False)
+    _with_day(add(receive))
+    _with_day(add(load_logs))
+    _with_day(add(load_business_feeds), BUSINESS_TABLES)
+    for layer in layers.LAYERS:
+        _with_day(add(build_layer, layer.name), layer.by_name).set_defaults(layer=layer)
+    for command in (restate_earlier_days, serve_reports, run_day, take_over_history):
+        _with_day(add(command))
+
+    exporting = _with_database(_with_day(add(export)), required=True)
+    exporting.add_argument("report", choices=layers.REPORTS.by_name, metavar="REPORT")
+    exporting.add_argument("--keys", nargs="+", required=True, metavar="COLUMN")
+    _with_span(add(backfill)).add_argument("--days-per-run", type=int, default=runs.DAYS_PER_RUN)
+    _with_span(add(calendar))
+    add(unused_folders).add_argument("--keep", type=int, default=30, help="versions to keep")
+
+    streaming = add(realtime)
+    streaming.add_argument("--kafka", metavar="SERVERS", help="default: the archive's lines")
+    streaming.add_argument("--every", help="such as '30 seconds'; default: catch up and stop")
+    streaming.add_argument("--memory-days", type=int, help="ignore rows later than this")
+    return parser
+
+
+def _with_day(
+    command: argparse.ArgumentParser, tables: Collection[str] = ()
+) -> argparse.ArgumentParser:
+    command.add_argument(
+        "--day", type=date.fromisoformat, default=yesterday(), help="default: yesterday, in UTC"
+    )
+    if tables:
+        command.add_argument("--table", choices=(EVERY_TABLE, *tables), default=EVERY_TABLE)
+    return command
+
+
+def _with_span(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    for end in ("first", "last"):
+        command.add_argument(end, type=date.fromisoformat, help=f"the {end} day")
+    return command
+
+
+def _with_database(command: argparse.ArgumentParser, required: bool) -> argparse.ArgumentParser:
+    command.add_argument("--jdbc-url", action="append", required=required, help="once per shard")
+    command.add_argument("--jdbc-properties", metavar="FILE", help="JSON: user, password, ...")
+    return command

@@ -14,6 +14,7 @@ from shopstrata.facts.interactions import cart_adds
 from shopstrata.facts.orders import order_flow, order_lines, paid_lines
 from shopstrata.plans import layers
 from shopstrata.plans.layout import landing_area, loaded_tables
+from shopstrata.serving.bulk import Receipt
 from shopstrata.serving.delivery import load_report_files, write_report_files
 from shopstrata.sinks.ledger import Ledger
 from shopstrata.summaries import EVENT_DAY_SUMMARIES, PERIOD_SUMMARIES
@@ -23,7 +24,9 @@ from shopstrata.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-Step = tuple[str, Callable[[Warehouse, Days], None]]
+DAYS_PER_RUN = 30
+
+Step = tuple[str, Callable[[Warehouse, Days], object]]
 
 
 def load_logs(warehouse: Warehouse, days: Days) -> None:
@@ -47,10 +50,13 @@ def restate_earlier_days(warehouse: Warehouse, days: Days) -> None:
         warehouse.build([user_order_totals], stretch)
 
 
-def serve_reports(warehouse: Warehouse, days: Days) -> None:
+def serve_reports(warehouse: Warehouse, days: Days) -> list[Receipt]:
+    """Write each day's report files and submit them to the serving tables."""
+    receipts = []
     for day in days:
         write_report_files(warehouse, day)
-        load_report_files(warehouse, day)
+        receipts += load_report_files(warehouse, day)
+    return receipts
 
 
 BUILD_STEPS: tuple[Step, ...] = (
@@ -72,7 +78,7 @@ def run_day(warehouse: Warehouse, day: date) -> None:
     run_steps(warehouse, Days.only(day), DAILY_STEPS)
 
 
-def backfill(warehouse: Warehouse, days: Days, days_per_run: int = 30) -> None:
+def backfill(warehouse: Warehouse, days: Days, days_per_run: int = DAYS_PER_RUN) -> None:
     """Build the days that are not finished yet, in order and `days_per_run` at a time.
 
     A run scans its days once, whatever their number, so a larger value is faster and a smaller one
