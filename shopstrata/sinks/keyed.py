@@ -34,30 +34,24 @@ class KeyedTable:
         """Apply rows with distinct keys, all at once. A `batch_id` seen before changes nothing."""
         if batch_id is None:
             self._fold(self.table.commit(rows))
-        elif not self.table.has_batch(batch_id):
+        elif self.table.has_batch(batch_id):
+            # A stream saves its state only when the batch is read, so it is read all the same.
+            rows.write.save(format="noop", mode="append")
+        else:
             self._fold(self.table.commit(rows, note={"batch_id": batch_id}))
 
     def read(
-        self,
-        partitions: Container | None = None,
-        version: Version | None = None,
-        among: DataFrame | None = None,
+        self, partitions: Container | None = None, version: Version | None = None
     ) -> DataFrame:
-        """One row per key, optionally only for the values of key columns that `among` lists.
-
-        Partitions that consist of a single write need no shuffle.
-        """
-
-        def rows_of(folders: list[str]) -> DataFrame:
-            rows = self.table.read_folders(folders)
-            return rows if among is None else rows.join(among, among.columns, "left_semi")
-
+        """One row per key. Partitions that consist of a single write need no shuffle."""
         settled, contested = [], []
         for value, folders in self.table.pieces(version or self.table.head()).items():
             if partitions is None or value in partitions:
                 (contested if len(folders) > 1 else settled).extend(folders)
-        rows = rows_of(settled).drop(WRITE_COLUMN)
-        return rows.unionByName(self._merged(rows_of(contested))) if contested else rows
+        rows = self.table.read_folders(settled).drop(WRITE_COLUMN)
+        if contested:
+            rows = rows.unionByName(self._merged(self.table.read_folders(contested)))
+        return rows
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         if self.summed:

@@ -73,8 +73,9 @@ class OrderLineAssembly(StreamJob):
         store = self._keyed("messages", _MESSAGE_COLUMNS)
         is_line = F.col("feed") == events.LINE_ORDERED.feed
         with cached(batch.distinct()) as new:
-            reach = F.explode(F.array(*map(utc_day, _partner_span()))).alias("dt")
-            known = store.table.read(days_in(new.select(reach)))
+            # A new partner reaches a line, and that line reaches its other partners.
+            reach = F.array(*map(utc_day, _span_around_ts(2 * PARTNER_SECONDS)))
+            known = store.table.read(days_in(new.select(F.explode(reach).alias("dt"))))
             new_links = new.where(~is_line).select("feed", "link")
             revisited = _seeking_partners(known.where(is_line)).join(
                 new_links, ["feed", "link"], "left_semi"
@@ -90,8 +91,8 @@ class OrderLineAssembly(StreamJob):
         return KeyedTable(VersionedTable(self.folder / name, columns, "dt"), ("seq",))
 
 
-def _partner_span() -> list[Column]:
-    return [F.try_add("ts", F.lit(offset)) for offset in (-PARTNER_SECONDS, PARTNER_SECONDS)]
+def _span_around_ts(seconds: int) -> list[Column]:
+    return [F.try_add("ts", F.lit(offset)) for offset in (-seconds, seconds)]
 
 
 def _seeking_partners(lines: DataFrame) -> DataFrame:
@@ -108,7 +109,7 @@ def _with_partners(lines: DataFrame, partners: DataFrame) -> DataFrame:
     Partners are reduced to one per second and meet lines only within a slot of time, so a line has
     a bounded number of candidates however often its id occurs.
     """
-    slot_seconds = 2 * PARTNER_SECONDS
+    slot_seconds, span = 2 * PARTNER_SECONDS, _span_around_ts(PARTNER_SECONDS)
     given = [name for _, names in PARTNERS.values() for name in names]
     offers = partners.select("feed", "link", "ts", F.struct("seq", *given).alias("partner"))
     slotted = earliest(offers, ["link", "feed", "ts"], ["partner.seq"]).select(
@@ -116,13 +117,13 @@ def _with_partners(lines: DataFrame, partners: DataFrame) -> DataFrame:
         "link",
         "partner",
         F.col("ts").alias("partner_ts"),
-        F.explode(F.array(*(floor_to(end, slot_seconds) for end in _partner_span()))).alias("slot"),
+        F.explode(F.array(*(floor_to(end, slot_seconds) for end in span))).alias("slot"),
     )
     candidates = (
         _seeking_partners(lines)
         .withColumn("slot", floor_to(F.col("ts"), slot_seconds))
         .join(slotted, ["feed", "link", "slot"])
-        .where(F.col("partner_ts").between(*_partner_span()))
+        .where(F.col("partner_ts").between(*span))
         .select("seq", "feed", "partner")
     )
     own = lines.select("seq", F.struct(*lines.drop("seq").columns).alias("line"))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstrata.facts.traffic import page_duration, with_common_fields
 from shopstrata.functions.times import (
+    SECONDS_PER_DAY,
     SECONDS_PER_HOUR,
     floor_to,
     seconds_from_millis,
@@ -15,13 +16,20 @@ from shopstrata.functions.times import (
     utc_text,
     valid_seconds,
 )
-from shopstrata.operators.unions import stack
 from shopstrata.reports.audience import CHURN_DAYS
+from shopstrata.schemas import conform
 from shopstrata.sinks.keyed import KeyedTable, Rollup
 from shopstrata.sinks.versioned import VersionedTable
 from shopstrata.streaming.jobs import StreamJob
 from shopstrata.streaming.windows import WindowJob
 
+# Which of a user's hours count for each figure, by the days since the user was last seen.
+_ARRIVALS = {
+    "active_user_count": "days_away IS NULL OR days_away > 0",
+    "new_user_count": "days_away IS NULL",
+    "back_user_count": f"days_away > {CHURN_DAYS}",
+}
+
 
 @dataclass(frozen=True)
 class TrafficWindows(WindowJob):
@@ -106,7 +114,9 @@ class UserReturnWindows(StreamJob):
     """Active, new and returning users, each in the hour in which they first came that day.
 
     One late row can change three things: its day's hour, which day is a user's first, and whether
-    the next is a return. So a batch weighs all arrivals of its users again and upserts the changes.
+    the next is a return. So the state keeps the hours in which each user was seen, at most 24 a
+    day. When a user gains one, what they counted for is taken back and what they count for now is
+    added. A batch thus touches its own users only and reads no earlier output.
     """
 
     name = "user_return_windows"
@@ -116,48 +126,47 @@ class UserReturnWindows(StreamJob):
     """
 
     def start(self, source: DataFrame) -> StreamingQuery:
-        views = source.where("page IS NOT NULL").select(
-            F.col("common.uid").alias("user_id"), _hour_of_view()
+        views = source.where("page IS NOT NULL").select("common.uid", _hour_of_view()).dropna()
+        # In a stream this is the start of the micro-batch, and stays so when the batch is redone.
+        batch_time = F.current_timestamp()
+        sightings = views.dropDuplicates().withColumn("noted_at", batch_time)
+        users = sightings.groupBy("uid").agg(F.expr("collect_list((hour, noted_at)) AS seen"))
+        seen_before = F.filter("seen", lambda known: known["noted_at"] != batch_time)
+        changed = users.select(
+            F.sort_array("seen.hour").alias("hours_now"),
+            F.sort_array(seen_before["hour"]).alias("hours_before"),
         )
-        dated = views.dropna().withColumn("dt", utc_day(F.col("hour")))
-        return self.launch_batches(dated, self._record_arrivals)
+        return self.launch_batches(changed, self._correct_counts)
 
     def read(self) -> DataFrame:
-        return self._hours.read()
-
-    def _record_arrivals(self, views: DataFrame, batch_id: int) -> None:
-        verdict = F.struct("hour", "is_new", "is_back")
-        known = self._arrivals.read(among=views.select("user_id").distinct())
-        # A user has one row per day.
-        days_away = F.datediff("dt", F.lag("dt").over(Window.partitionBy("user_id").orderBy("dt")))
-        changed = (
-            stack([views, known.withColumn("stored", verdict)])
-            .groupBy("user_id", "dt")
-            .agg(F.min("hour").alias("hour"), F.max("stored").alias("stored"))
-            .withColumn("days_away", days_away)
-            .withColumn("is_new", F.isnull("days_away"))
-            .withColumn("is_back", F.coalesce(F.col("days_away") > CHURN_DAYS, F.lit(False)))
-            .where(~verdict.eqNullSafe(F.col("stored")))
+        return conform(self._counts.read(), self.columns).where("active_user_count > 0")
+
+    def _correct_counts(self, users: DataFrame, batch_id: int) -> None:
+        signed = users.selectExpr("stack(2, 1, hours_now, -1, hours_before) AS (sign, hours)")
+        sums = [F.expr(f"sum(IF({test}, sign, 0)) AS {name}") for name, test in _ARRIVALS.items()]
+        corrections = (
+            signed.select("sign", F.inline(_with_days_away(F.col("hours"))))
+            .groupBy("hour")
+            .agg(*sums)
+            .where(" OR ".join(f"{name} != 0" for name in _ARRIVALS))
+            .withColumns({"dt": utc_day(F.col("hour")), "window_start": utc_text(F.col("hour"))})
         )
-        self._arrivals.upsert(changed, batch_id)
-        self._hours.refresh()
+        self._counts.upsert(corrections, batch_id)
 
     @property
-    def _arrivals(self) -> KeyedTable:
-        columns = "user_id string, dt date, hour bigint, is_new boolean, is_back boolean"
-        versions = VersionedTable(self.folder / "arrivals", columns, "dt")
-        return KeyedTable(versions, ("user_id", "dt"))
+    def _counts(self) -> KeyedTable:
+        versions = VersionedTable(self.folder / "output", self.columns, "dt")
+        return KeyedTable(versions, ("dt", "window_start"), summed=tuple(_ARRIVALS))
 
-    @property
-    def _hours(self) -> Rollup:
-        table = VersionedTable(self.folder / "hours", self.columns, "dt")
-        return Rollup(table, self._arrivals, _arrival_hours)
 
+def _with_days_away(hours: Column) -> Column:
+    """Each of a user's ascending hours with the days since the one before; null for the first."""
 
-def _arrival_hours(arrivals: DataFrame) -> DataFrame:
-    counts = arrivals.groupBy("dt", "hour").agg(
-        F.count("*").alias("active_user_count"),
-        F.count_if("is_new").alias("new_user_count"),
-        F.count_if("is_back").alias("back_user_count"),
-    )
-    return counts.withColumn("window_start", utc_text(F.col("hour")))
+    def day_number(hour: Column) -> Column:
+        return F.floor(hour / SECONDS_PER_DAY)
+
+    def describe(hour: Column, place: Column) -> Column:
+        days_away = day_number(hour) - day_number(F.get(hours, place - 1))
+        return F.struct(hour.alias("hour"), days_away.alias("days_away"))
+
+    return F.transform(hours, describe)

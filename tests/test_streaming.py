@@ -15,8 +15,9 @@ from shopstrata.sources.kafka import lines_from_records
 from shopstrata.sources.parsing import parse_change_lines
 from shopstrata.streaming.enrichment import SKU_FIELDS, SPU_FIELDS, CachedDimension, LiveEnrichment
 from shopstrata.streaming.lateness import LatenessGate
+from shopstrata.streaming.orders import OrderLineAssembly
 from shopstrata.streaming.routing import DimensionSync, FactRouting
-from shopstrata.streaming.traffic_windows import TrafficWindows
+from shopstrata.streaming.traffic_windows import TrafficWindows, UserReturnWindows
 from tests.support import arrow_table, assert_rows, frame, june
 
 DIMENSION_RULES = (
@@ -116,6 +117,43 @@ def test_bounded_memory_drops_only_rows_that_are_too_late_or_from_the_future(fol
     assert_rows(job.read().select("dt", "page_count"), (june(9), 1), (june(10), 1))
 
 
+def test_a_late_view_moves_a_users_first_day_and_takes_back_their_return(folder, inbox):
+    def view(day, hour):
+        moment = datetime(2026, 6, day, hour, tzinfo=UTC).timestamp()
+        return {"ts": int(moment * 1000), "common": {"uid": "1"}, "page": {}}
+
+    job = UserReturnWindows(folder)
+    inbox.send("app_log", feeds.LOG_COLUMNS, view(2, 9), view(10, 9))
+    assert_rows(
+        job.catch_up(inbox.archive.log_stream()).read().drop("dt"),
+        ("2026-06-02 09:00:00", 1, 1, 0),
+        ("2026-06-10 09:00:00", 1, 0, 1),
+    )
+    inbox.send("app_log", feeds.LOG_COLUMNS, view(1, 9), view(5, 9), view(10, 8), view(10, 9))
+    assert_rows(
+        job.catch_up(inbox.archive.log_stream()).read().drop("dt"),
+        ("2026-06-01 09:00:00", 1, 1, 0),
+        ("2026-06-02 09:00:00", 1, 0, 0),
+        ("2026-06-05 09:00:00", 1, 0, 0),
+        ("2026-06-10 08:00:00", 1, 0, 0),
+    )
+
+
+def test_a_corrected_line_keeps_a_partner_from_the_other_side_of_midnight(folder, inbox):
+    def insert(feed, seconds_after_midnight, **data):
+        ts = int(datetime(2026, 6, 2, tzinfo=UTC).timestamp()) + seconds_after_midnight
+        return {"seq": ts, "dt": june(2), "ts": ts, "feed": feed, "type": "insert", "data": data}
+
+    line = insert("order_detail", -40, id="1", order_id="2")
+    coupon = insert("order_detail_coupon", 10, order_detail_id="1", coupon_id="3")
+    order = insert("order_info", -90, id="2", user_id="4")
+    job = OrderLineAssembly(folder)
+    for messages in ([line, coupon], [order]):
+        inbox.send("db_changes", feeds.change_columns(), *messages)
+        job.catch_up(inbox.archive.change_stream())
+    assert_rows(job.read().select("coupon_id", "user_id"), ("3", "4"))
+
+
 def test_the_gate_passes_a_message_once_and_keeps_late_ones_aside(folder, inbox):
     def message(seq, day, ts):
         return {"seq": seq, "dt": june(day), "ts": ts, "feed": "cart_info", "type": "insert"}
