@@ -2,6 +2,8 @@
 
 from shopstrata.days import Days
 from shopstrata.session import build_session
+from shopstrata.sinks.files import Folder
+from shopstrata.sources.archive import Archive
 from shopstrata.warehouse import Warehouse
 
-__all__ = ["Days", "Warehouse", "build_session"]
+__all__ = ["Archive", "Days", "Folder", "Warehouse", "build_session"]

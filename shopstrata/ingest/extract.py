@@ -4,12 +4,14 @@ from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType
 
 from shopstrata.operators.unions import stack
 from shopstrata.schemas import conform
 from shopstrata.session import in_parallel
 from shopstrata.sinks.files import Folder
+from shopstrata.sinks.partitioned import PartitionedTable
 from shopstrata.sources.feeds import SNAPSHOT_FEEDS
 from shopstrata.sources.landing import LandingArea
 from shopstrata.sources.parsing import format_snapshot_lines
@@ -37,14 +39,18 @@ def landing_type(source_type: DataType) -> str:
     return source_type.simpleString() if is_floating else "string"
 
 
+def landing_columns(source: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {landing_type(f.dataType)}" for f in source.schema)
+
+
 def unite_shards(shards: Sequence[DataFrame]) -> DataFrame:
     """The shards as one table with the first shard's columns, matched by name, in landing types."""
-    columns = ", ".join(f"`{f.name}` {landing_type(f.dataType)}" for f in shards[0].schema)
-    return stack(conform(shard, columns) for shard in shards)
+    return stack(conform(shard, landing_columns(shards[0])) for shard in shards)
 
 
-def extract_shards(shards: Sequence[DataFrame], target: Folder) -> DataFrame:
-    """Write a table that is split into shards as one landing table, and return that table."""
-    united = unite_shards(shards)
-    united.write.parquet(target.path, mode="overwrite")
-    return target.spark.read.schema(united.schema).parquet(target.path)
+def extract_shards(shards: Sequence[DataFrame], folder: Folder, day: date) -> DataFrame:
+    """Store a table that is split into shards as the day's copy in one landing table; return it."""
+    columns = f"{landing_columns(shards[0])}, extracted_on date"
+    table = PartitionedTable(folder, columns, ("extracted_on",))
+    table.overwrite(unite_shards(shards).withColumn("extracted_on", F.lit(day)), extracted_on={day})
+    return table.read(extracted_on={day}).drop("extracted_on")

@@ -15,7 +15,7 @@ def carry_forward(contributions: DataFrame, days: Days, key: str, totals: Combin
 
     `totals` maps a column to the aggregate that combines it, such as `F.sum` or `F.min`. Since
     these combine their own results too, an earlier day's totals are just more contributions: the
-    same code adds one day to yesterday's table or works out a whole history. Null keys are left out.
+    same code adds one day to yesterday's table or works out a whole history. Null keys don't count.
     """
     first, last = days.bounds()
     daily = (
@@ -32,4 +32,5 @@ def carry_forward(contributions: DataFrame, days: Days, key: str, totals: Combin
         F.col("dt").alias("since"),
         F.coalesce(F.date_sub(F.lead("dt").over(by_day), 1), F.lit(last)).alias("until"),
     )
-    return running.select(key, F.explode(F.sequence("since", "until")).alias("dt"), *totals)
+    held = running.withColumn("age", F.explode(F.sequence(F.lit(0), F.datediff("until", "since"))))
+    return held.select(key, F.date_add("since", "age").alias("dt"), *totals)

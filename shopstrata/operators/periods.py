@@ -20,15 +20,12 @@ def seen_from_report_days(daily: DataFrame, days: Days, span: int = LONGEST_PERI
 
     dt becomes the report day, and `age` says how many days before it the row lies.
     """
-    first, last = days.bounds()
-    report_days = F.sequence(
-        F.greatest("dt", F.lit(first)), F.least(F.date_add("dt", span - 1), F.lit(last))
-    )
+    youngest, oldest = (F.datediff(F.lit(day), "dt") for day in days.bounds())
+    ages = F.sequence(F.greatest(youngest, F.lit(0)), F.least(oldest, F.lit(span - 1)))
     return (
         daily.where(days.reaching_back(span - 1).covers("dt"))
-        .withColumn("report_day", F.explode(report_days))
-        .withColumns({"age": F.datediff("report_day", "dt"), "dt": F.col("report_day")})
-        .drop("report_day")
+        .withColumn("age", oldest if days.is_single else F.explode(ages))
+        .withColumn("dt", F.date_add("dt", "age"))
     )
 
 
@@ -45,7 +42,7 @@ def padded_periods(daily: DataFrame, days: Days, measures: Sequence[str]) -> Dat
     """
     in_period = F.col("age") < F.col("recent_days")
     rows = per_period(seen_from_report_days(daily, days)).where("age = 0 OR recent_days > 1")
-    return rows.withColumns({name: F.when(in_period, F.col(name)).otherwise(0) for name in measures})
+    return rows.withColumns({name: F.when(in_period, rows[name]).otherwise(0) for name in measures})
 
 
 def rolling_totals(

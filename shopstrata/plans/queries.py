@@ -7,19 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.days import ALL_DAYS, ONE_DAY, OPEN_DAY, Days
 from shopstrata.dimensions import coupons, provinces, skus, user_history
-from shopstrata.facts.interactions import cart_adds, cart_snapshots, coupon_uses, favor_adds
+from shopstrata.facts.interactions import cart_adds, coupon_uses, favor_adds
 from shopstrata.facts.orders import order_flow, order_lines, paid_lines
 from shopstrata.facts.traffic import page_views
-from shopstrata.operators.periods import LONGEST_PERIOD
 from shopstrata.operators.unions import stack
 from shopstrata.plans import layers
 from shopstrata.plans.inventory import carried_state, control_totals
 from shopstrata.plans.layout import landing_area, raw_tables
-from shopstrata.plans.runs import backfill, run_day, take_over_history
+from shopstrata.plans.runs import backfill, run_day
+from shopstrata.plans.shortcuts import store_report_inputs, take_over_history
 from shopstrata.standalone import HISTORY, NEXT_DAY, REPORT_DAY, open_archive, scratch_warehouse
-from shopstrata.summaries import PERIOD_SUMMARIES
 from shopstrata.summaries.daily import province_orders, user_sku_orders
-from shopstrata.summaries.to_date import user_login_totals, user_order_totals
+from shopstrata.summaries.to_date import user_login_totals
 
 
 def build_dimension_layer(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
@@ -66,7 +65,7 @@ def build_rolling_summaries(
 
 
 def build_to_date_summaries(spark: SparkSession, data_dir: str, days: Days = HISTORY) -> DataFrame:
-    """Control totals of both to-date tables: earlier days in one pass, the last merged onto them."""
+    """Control totals of both to-date tables: earlier days at once, the last merged onto them."""
     warehouse = scratch_warehouse(spark, data_dir, layers.TO_DATE_SUMMARIES.tables)
     if not days.is_single:
         layers.TO_DATE_SUMMARIES.build(warehouse, Days(days.first, days.last - ONE_DAY))
@@ -77,16 +76,8 @@ def build_to_date_summaries(spark: SparkSession, data_dir: str, days: Days = HIS
 def build_reports(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """Control totals of the 16 report histories after the day before, the day, and its rerun."""
     days = Days.only(day).reaching_back(1)
-    inputs = {
-        order_flow: ALL_DAYS,
-        user_order_totals: days,
-        user_login_totals: days.reaching_back(1),
-        **dict.fromkeys((*layers.DAILY_SUMMARIES.tables, page_views, cart_snapshots, skus), days),
-        **dict.fromkeys(PERIOD_SUMMARIES, days.reaching_back(LONGEST_PERIOD - 1)),
-    }
     warehouse = scratch_warehouse(spark, data_dir, stored=None)
-    warehouse.build_from_raw(inputs)
-    layers.ROLLING_SUMMARIES.build(warehouse, days)
+    store_report_inputs(warehouse, days)
     for report_day in (*days, day):
         layers.REPORTS.build(warehouse, Days.only(report_day))
     return control_totals(warehouse, layers.REPORTS.tables, days)

@@ -9,15 +9,14 @@ from datetime import date
 from itertools import batched
 
 from shopstrata.days import Days
-from shopstrata.dimensions import provinces, skus, user_history
-from shopstrata.facts.interactions import cart_adds
-from shopstrata.facts.orders import order_flow, order_lines, paid_lines
+from shopstrata.dimensions import provinces, skus
+from shopstrata.facts.orders import order_lines
 from shopstrata.plans import layers
 from shopstrata.plans.layout import landing_area, loaded_tables
 from shopstrata.serving.bulk import Receipt
 from shopstrata.serving.delivery import load_report_files, write_report_files
 from shopstrata.sinks.ledger import Ledger
-from shopstrata.summaries import EVENT_DAY_SUMMARIES, PERIOD_SUMMARIES
+from shopstrata.summaries import EVENT_DAY_SUMMARIES
 from shopstrata.summaries.to_date import user_order_totals
 from shopstrata.tables import EventTable, Table
 from shopstrata.warehouse import Warehouse
@@ -42,7 +41,12 @@ def restate_earlier_days(warehouse: Warehouse, days: Days) -> None:
 
     Later periods and totals build on those summaries. Reports already issued stay as they are.
     """
-    for stretch in Days.stretches(_earlier_days_touched(warehouse, layers.FACTS.tables, days)):
+    touched = _earlier_days_touched(warehouse, layers.FACTS.tables, days)
+    # A history that was taken over has no stored dimensions until a late row needs their labels.
+    for dimension in (skus, provinces):
+        for stretch in Days.stretches(touched - dimension.stored_days(warehouse)):
+            warehouse.build([dimension], stretch)
+    for stretch in Days.stretches(touched):
         warehouse.build(EVENT_DAY_SUMMARIES, stretch)
     since = min(_earlier_days_touched(warehouse, [order_lines], days), default=days.first)
     stored = user_order_totals.stored_days(warehouse)
@@ -89,21 +93,6 @@ def backfill(warehouse: Warehouse, days: Days, days_per_run: int = DAYS_PER_RUN)
             run_steps(warehouse, Days(run[0], run[-1]), BUILD_STEPS)
 
 
-def take_over_history(warehouse: Warehouse, last_day: date) -> None:
-    """Store just what daily runs after `last_day` read of earlier days; less work than a backfill.
-
-    That is the carried state, the summaries that periods reach back into, and whatever is needed
-    to restate a day to which a late row belongs.
-    """
-    history = (order_lines, paid_lines, cart_adds, skus, provinces, user_history, order_flow)
-    warehouse.build_from_raw(
-        {
-            **dict.fromkeys((*history, *PERIOD_SUMMARIES), Days(last=last_day)),
-            **dict.fromkeys(layers.TO_DATE_SUMMARIES.tables, Days.only(last_day)),
-        }
-    )
-
-
 def run_steps(warehouse: Warehouse, days: Days, steps: Sequence[Step]) -> None:
     """Run the steps in order; a failure stops the later ones.
 

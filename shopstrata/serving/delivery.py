@@ -10,7 +10,7 @@ from shopstrata.reports import REPORTS
 from shopstrata.schemas import conform
 from shopstrata.serving.bulk import LabelledTable, Receipt, day_label
 from shopstrata.session import in_parallel
-from shopstrata.sinks.delimited import read_delimited, read_intact, write_delimited
+from shopstrata.sinks.delimited import delimited_lines, read_delimited, read_intact, write_delimited
 from shopstrata.sinks.files import Folder
 from shopstrata.sinks.keyed import KeyedTable
 from shopstrata.tables import Table
@@ -18,11 +18,11 @@ from shopstrata.warehouse import Warehouse
 
 
 def write_report_files(warehouse: Warehouse, day: date) -> None:
-    """Write the day's rows of every report as text."""
+    """Write the day's rows of every report as text, in place of an earlier run's."""
 
     def write(report: Table) -> None:
-        rows = warehouse.published(report, Days.only(day))
-        write_delimited(rows, _report_files(warehouse, report, day))
+        lines = delimited_lines(warehouse.published(report, Days.only(day)))
+        lines.write.mode("overwrite").text(_report_files(warehouse, report, day).path)
 
     in_parallel(warehouse.spark, write, REPORTS)
 
@@ -55,4 +55,4 @@ def export_by_key(rows: DataFrame, files: Folder, target: KeyedTable) -> None:
 
 
 def _report_files(warehouse: Warehouse, report: Table, day: date) -> Folder:
-    return warehouse.folder / "outbox" / day_label(report.name, day)
+    return warehouse.folder / "outbox" / report.name / f"dt={day}"

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from shopstrata.days import ALL_DAYS, Days
 from shopstrata.facts.interactions import cart_adds
-from shopstrata.facts.orders import dated_order_lines
+from shopstrata.facts.orders import dated_order_lines, order_lines
 from shopstrata.operators.unions import stack
+from shopstrata.plans.shortcuts import store_report_inputs
 from shopstrata.schemas import conform, days_as_text, no_rows
 from shopstrata.serving.bulk import LabelledTable, Receipt, day_label
 from shopstrata.serving.delivery import export_by_key, load_report_files, write_report_files
@@ -23,6 +24,8 @@ from shopstrata.sources.feeds import SNAPSHOT_FEEDS, snapshot_columns
 from shopstrata.sources.landing import LandingArea
 from shopstrata.sources.parsing import parse_snapshot_lines
 from shopstrata.standalone import REPORT_DAY, open_archive, scratch_warehouse
+from shopstrata.summaries.daily import user_sku_orders
+from shopstrata.summaries.to_date import user_login_totals
 
 RECEIPT_COLUMNS = """
     label string, attempt int, status string, line_count bigint, bad_count bigint,
@@ -40,7 +43,9 @@ def load_reports_to_serving(
     spark: SparkSession, data_dir: str, day: date = REPORT_DAY
 ) -> DataFrame:
     """The receipts for submitting each of the day's 16 report files twice."""
-    warehouse = scratch_warehouse(spark, data_dir)
+    read_by_several = (order_lines, user_sku_orders, user_login_totals)
+    warehouse = scratch_warehouse(spark, data_dir, read_by_several)
+    store_report_inputs(warehouse, Days.only(day))
     write_report_files(warehouse, day)
     receipts = _receipt_frame(spark, [load_report_files(warehouse, day) for _ in range(2)])
     return receipts.withColumnsRenamed({"line_count": "row_count", "stored_count": "served_count"})

@@ -11,15 +11,20 @@ from shopstrata.schemas import struct_of
 from shopstrata.sinks.files import Folder
 
 
-def write_delimited(rows: DataFrame, folder: Folder) -> None:
-    """Write the rows as text files, replacing what the folder held."""
+def delimited_lines(rows: DataFrame) -> DataFrame:
+    """Each row as one line, in the column `value`."""
     fields = [
         escape(F.col(column.name))
         if isinstance(column.dataType, StringType)
         else F.coalesce(F.col(column.name).cast("string"), F.lit(NULL_MARK))
         for column in rows.schema
     ]
-    rows.select(F.concat_ws("\t", *fields)).write.mode("overwrite").text(folder.path)
+    return rows.select(F.concat_ws("\t", *fields).alias("value"))
+
+
+def write_delimited(rows: DataFrame, folder: Folder) -> None:
+    """Write the rows as text files into a folder that does not exist yet."""
+    delimited_lines(rows).write.text(folder.path)
 
 
 def read_delimited(folder: Folder, columns: str) -> DataFrame:

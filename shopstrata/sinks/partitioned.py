@@ -63,7 +63,7 @@ class PartitionedTable:
         """Replace the partitions that `rows` fall in, and empty the others in scope.
 
         Spark's dynamic overwrite leaves a partition alone if it gets no rows, so a rerun that
-        finds nothing would keep stale rows. Such a partition is known by still having its old files.
+        finds nothing would keep stale rows. Such a partition still has its old files.
         """
         earlier = self.partitions(**scope) if scope else []
         old_files = {found.folder: found.folder.names() for found in earlier}

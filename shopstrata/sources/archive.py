@@ -81,7 +81,8 @@ class Archive:
         return self._stream("landing_lines", feeds.LINE_COLUMNS).where(F.col("feed") == topic)
 
     def _read(self, table: str, columns: str) -> DataFrame:
-        return self.folder.spark.read.schema(columns).parquet((self.folder / f"{table}.parquet").path)
+        location = self.folder / f"{table}.parquet"
+        return self.folder.spark.read.schema(columns).parquet(location.path)
 
     def _stream(self, table: str, columns: str) -> DataFrame:
         location = self.folder / f"{table}.parquet"

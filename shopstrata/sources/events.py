@@ -15,7 +15,7 @@ from shopstrata.sources.raw import RawTables
 
 @dataclass(frozen=True)
 class Event:
-    """An insert into a feed or, with `changed`, an update of that field, optionally `to` a value."""
+    """An insert into a feed or, with `changed`, an update of that field, perhaps `to` a value."""
 
     feed: str
     changed: str | None = None
@@ -23,7 +23,7 @@ class Event:
     time_field: str = "create_time"
 
     def occurs(self) -> Column:
-        """Whether a change message is this event. A field that was null before counts as changed."""
+        """Whether a message is this event. A field that was null before counts as changed."""
         condition = F.col("feed") == self.feed
         if self.changed is None:
             return condition & (F.col("type") == "insert")
@@ -33,7 +33,7 @@ class Event:
         return condition
 
     def read(self, raw: RawTables, days: Days = ALL_DAYS) -> DataFrame:
-        """The events that landed on the days, repeats included: dt, ts, seq and the row's fields."""
+        """The events landed on the days, repeats included: dt, ts, seq and the row's fields."""
         return raw.changes(self.feed, days).where(self.occurs()).select("dt", "ts", "seq", "data.*")
 
 

@@ -35,7 +35,9 @@ def scratch_warehouse(
     return Warehouse(scratch_folder(spark), open_archive(spark, data_dir), stored)
 
 
-def build_alone(spark: SparkSession, data_dir: str, table: Table, days: Days = ALL_DAYS) -> DataFrame:
+def build_alone(
+    spark: SparkSession, data_dir: str, table: Table, days: Days = ALL_DAYS
+) -> DataFrame:
     """Store these days of one table, straight from the raw data, and read them back."""
     warehouse = scratch_warehouse(spark, data_dir, [table])
     warehouse.build([table], days)

@@ -5,13 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.days import Days
-from shopstrata.dimensions.products import labelled_skus, with_family
 from shopstrata.schemas import days_as_text
 from shopstrata.session import scratch_folder
 from shopstrata.sources.feeds import CHANGE_TOPIC, LOG_TOPIC
 from shopstrata.sources.parsing import parse_change_lines
 from shopstrata.standalone import HISTORY, open_archive
+from shopstrata.streaming.catalog import new_job
 from shopstrata.streaming.enrichment import SKU_FIELDS, SPU_FIELDS, CachedDimension, LiveEnrichment
 from shopstrata.streaming.jobs import running_together
 from shopstrata.streaming.lateness import LatenessGate
@@ -101,8 +100,7 @@ def stream_pay_detail(
 ) -> DataFrame:
     """Successful payments with the lines ordered up to two days before."""
     archive = open_archive(spark, data_dir)
-    dictionary = archive.snapshot("base_dic", Days.only(labels_of)).drop("dt")
-    job = PaymentMatching(scratch_folder(spark), dictionary)
+    job = new_job(PaymentMatching, scratch_folder(spark), archive, labels_of)
     return job.catch_up(archive.change_stream()).read()
 
 
@@ -141,8 +139,7 @@ def stream_province_order_windows(
 ) -> DataFrame:
     """Orders, buyers and order value per hour and province."""
     archive = open_archive(spark, data_dir)
-    provinces = archive.snapshot("base_province", Days.only(labels_of)).drop("dt")
-    job = ProvinceOrderWindows(scratch_folder(spark), provinces)
+    job = new_job(ProvinceOrderWindows, scratch_folder(spark), archive, labels_of)
     return days_as_text(job.catch_up(archive.change_stream()).read())
 
 
@@ -150,7 +147,6 @@ def stream_sku_order_windows(
     spark: SparkSession, data_dir: str, labels_of: date = HISTORY.last
 ) -> DataFrame:
     """Order totals per hour and product, with family, brand and categories."""
-    archive, day = open_archive(spark, data_dir), Days.only(labels_of)
-    products = with_family(labelled_skus(archive, day), archive, day).drop("dt")
-    job = SkuOrderWindows(scratch_folder(spark), products)
+    archive = open_archive(spark, data_dir)
+    job = new_job(SkuOrderWindows, scratch_folder(spark), archive, labels_of)
     return job.catch_up(archive.change_stream()).read().drop("dt")

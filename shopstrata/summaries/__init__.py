@@ -19,8 +19,5 @@ LANDING_DAY_SUMMARIES = (
 DAILY_SUMMARIES = (*EVENT_DAY_SUMMARIES, *LANDING_DAY_SUMMARIES)
 SKETCHES = (sketches.visitor_sketches,)
 
-# The one-day summaries of which reports read earlier days too.
-PERIOD_SUMMARIES = (daily.user_sku_orders, daily.user_orders, daily.province_orders, daily.sessions)
-
 ROLLING_SUMMARIES = (rolling.recent_user_sku_orders, rolling.recent_province_orders)
 TO_DATE_SUMMARIES = (to_date.user_order_totals, to_date.user_login_totals)

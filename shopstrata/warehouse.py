@@ -47,10 +47,19 @@ class Warehouse:
         """Store these days of tables that do not depend on each other, side by side."""
         self._for_stored(tables, lambda table: table.build(self, days))
 
-    def build_from_raw(self, spans: Mapping[Table, Days]) -> None:
-        """Store some days of each table side by side, computing all inputs from the raw data."""
+    def build_only(self, *waves: Mapping[Table, Days]) -> None:
+        """Store the given days of some tables without storing all that lies between them.
+
+        A table reads those of earlier waves as stored, and computes its other inputs on the way.
+        """
+        ready: list[Table] = []
+        for spans in waves:
+            self._build_on(ready, spans)
+            ready += filter(self.stores, spans)
+
+    def _build_on(self, ready: Collection[Table], spans: Mapping[Table, Days]) -> None:
         self._for_stored(
-            spans, lambda table: table.build(replace(self, stored=[table]), spans[table])
+            spans, lambda table: table.build(replace(self, stored=[*ready, table]), spans[table])
         )
 
     def _for_stored(self, tables: Iterable[Table], work: Callable[[Table], None]) -> None:

@@ -6,9 +6,10 @@ from shopstrata import cli
 from shopstrata.days import yesterday
 from shopstrata.dimensions import provinces
 from shopstrata.dimensions.calendar import read_calendar
-from shopstrata.plans.layout import loaded_tables
+from shopstrata.plans.layout import loaded_tables, realtime_folder
+from shopstrata.streaming.trade_windows import ProvinceOrderWindows
 from shopstrata.warehouse import Warehouse
-from tests.support import assert_rows, june, stated
+from tests.support import assert_rows, assert_same, june, stated
 
 
 @pytest.fixture
@@ -49,11 +50,33 @@ def test_received_log_lines_are_loaded_for_their_day_only(run, folder, shop_dir)
 
 
 def test_the_calendar_covers_the_given_days(run, folder, shop_dir):
-    run(f"--archive {shop_dir} calendar 2026-06-18 2026-06-20")
+    run(f"--archive {shop_dir} draft-calendar 2026-06-18 2026-06-20 {folder.path}/draft")
+    run(f"load-calendar {folder.path}/draft")
     days = read_calendar(Warehouse(folder, raw=None)).select("day", "is_workday", "holiday_id")
     assert_rows(days, ("18", "1", None), ("19", "0", "a"), ("20", "0", None))
 
 
+def test_a_stream_goes_from_topic_lines_to_labelled_windows(run, folder, sample_dir):
+    run(f"--archive {sample_dir} stream province_order_windows --day 2026-06-20 --batch-limit 1")
+    windows = ProvinceOrderWindows(realtime_folder(folder), provinces=None).read().collect()
+    orders = {
+        line["seq"]: line["total_amount"] or 0
+        for line in stated("read_change_lines", sample_dir).to_pylist()
+        if (line["feed"], line["type"]) == ("order_info", "insert")
+    }
+    assert sum(window.order_amount for window in windows) == sum(orders.values()) > 0
+    assert any(window.province_name for window in windows)
+
+
+def test_a_query_writes_its_result_but_never_over_another(run, folder, shop_dir):
+    command = f"--archive {shop_dir} query mask_user_contacts {folder.path}/result"
+    run(command)
+    with pytest.raises(Exception, match="already exists"):
+        run(command)
+    written = folder.spark.read.parquet(f"{folder.path}/result")
+    assert_same(written.toArrow(), stated("mask_user_contacts", shop_dir))
+
+
 def test_a_job_that_needs_the_archive_says_so(run):
     with pytest.raises(SystemExit, match="--archive"):
         run("receive")
