@@ -21,7 +21,7 @@ def cart_disagreements(raw: RawTables, days: Days = ALL_DAYS) -> DataFrame:
         .otherwise("differs")
     )
     return (
-        copied.join(replayed, ["dt", "id"], "full")
+        copied.join(replayed, ["id", "dt"], "full")
         .where("NOT copied <=> replayed")
         .select(
             "dt",

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstrata.analyses import carts, churn, orders, payments, visitors
+from shopstrata.analyses import carts, churn, health, orders, payments, visitors
 from shopstrata.days import Days
 from shopstrata.operators.periods import LONGEST_PERIOD
 from shopstrata.schemas import days_as_text
@@ -55,6 +55,11 @@ def promotion_position_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return days_as_text(visitors.position_clicks(scratch_warehouse(spark, data_dir)))
 
 
+def sessions_by_promotion_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's sessions that an outside channel brought, and how far they got."""
+    return days_as_text(visitors.referred_sessions(scratch_warehouse(spark, data_dir)))
+
+
 def approx_visitors_by_channel(
     spark: SparkSession, data_dir: str, days: Days = HISTORY
 ) -> DataFrame:
@@ -74,6 +79,17 @@ def reconcile_cart_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return days_as_text(carts.cart_disagreements(open_archive(spark, data_dir)))
 
 
+def feed_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days late each feed's messages landed, and how many came again."""
+    archive = open_archive(spark, data_dir)
+    return days_as_text(health.arrival_delays(archive.log(), archive.all_changes()))
+
+
+def app_health_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's starts, loading time and client errors per app version."""
+    return days_as_text(health.health_by_version(open_archive(spark, data_dir)))
+
+
 def predict_user_churn(
     spark: SparkSession, data_dir: str, cutoff: date = CHURN_CUTOFF
 ) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Visitors: what they click, how many they are, and which devices are the same person."""
+"""Visitors: where they come from, what they click, their number, and who owns which device."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.days import ALL_DAYS, Days
-from shopstrata.dimensions import promotion_positions
+from shopstrata.dimensions import promotion_channels, promotion_positions
 from shopstrata.facts.traffic import displays, page_views
 from shopstrata.functions.numbers import rounded_ratio, sum_or_zero
 from shopstrata.operators.components import connected_components
@@ -45,6 +45,34 @@ def position_clicks(warehouse: Warehouse, days: Days = ALL_DAYS) -> DataFrame:
     return labelled.select("dt", "pos_id", *labels, *counts, rate.alias("click_rate"))
 
 
+def referred_sessions(warehouse: Warehouse, days: Days = ALL_DAYS) -> DataFrame:
+    """Each day's sessions per outside channel, and how many saw a product or the register page.
+
+    A session counts, with all its views, for the first channel that it shows on that day.
+    """
+    goals = {"product_session_count": "good_detail", "register_session_count": "register"}
+    referral = F.when(F.isnotnull("refer_id"), F.struct(F.isnull("ts"), "ts", "seq", "refer_id"))
+    channels = (
+        warehouse.read(page_views, days)
+        .where("session_id IS NOT NULL")
+        .groupBy("session_id", "dt")
+        .agg(
+            F.min(referral)["refer_id"].alias("refer_id"),
+            F.count("*").alias("views"),
+            *(F.bool_or(F.col("page_id") == page).alias(goal) for goal, page in goals.items()),
+        )
+        .where("refer_id IS NOT NULL")
+        .groupBy("dt", "refer_id")
+        .agg(
+            F.count("*").alias("session_count"),
+            F.sum("views").alias("view_count"),
+            *(F.count_if(goal).alias(goal) for goal in goals),
+        )
+    )
+    named = lookup(channels, warehouse.read(promotion_channels, days), "refer_id", "refer_name")
+    return named.select("dt", "refer_id", "refer_name", "session_count", "view_count", *goals)
+
+
 def estimated_visitors(warehouse: Warehouse, days: Days) -> DataFrame:
     """Views and estimated distinct devices per channel and period, from the sketches alone."""
     recent = seen_from_report_days(read_recent(warehouse, visitor_sketches, days), days)

@@ -62,9 +62,9 @@ def order_lines(warehouse: Warehouse, days: Days) -> DataFrame:
         "dt", "order_detail_id AS id", "coupon_id"
     )
     return (
-        lines.join(orders, ["dt", "order_id"], "left")
-        .join(activity_links, ["dt", "id"], "left")
-        .join(coupon_links, ["dt", "id"], "left")
+        lines.join(orders, ["order_id", "dt"], "left")
+        .join(activity_links, ["id", "dt"], "left")
+        .join(coupon_links, ["id", "dt"], "left")
         .withColumns({"date_id": day_of("create_time"), "landed_on": F.col("dt")})
     )
 
@@ -122,7 +122,7 @@ def order_flow(warehouse: Warehouse, days: Days, carried: Carried) -> DataFrame:
     placed_on, finished_on = F.col("placed.dt"), F.col("finished.dt")
     reached = (
         # An insert that is sent again after its order has finished must not reopen it.
-        orders.join(carried.closed.select("order_id"), "order_id", "left_anti")
+        orders.join(_ids_in_range(carried.closed, new["placed"]), "order_id", "left_anti")
         .withColumn("placed", F.array_min("placed"))
         .where("placed IS NOT NULL")
         .withColumn("finished", first_landed("finished", placed_on))
@@ -142,6 +142,15 @@ def order_flow(warehouse: Warehouse, days: Days, carried: Carried) -> DataFrame:
     )
 
 
+def _ids_in_range(orders: DataFrame, sought: DataFrame) -> DataFrame:
+    """The orders' ids that lie between the least and the greatest sought one.
+
+    Ids rise with time, so a day's range lets the scan skip nearly all of a long history.
+    """
+    least, greatest = (sought.select(end("order_id")).scalar() for end in (F.min, F.max))
+    return orders.where(F.col("order_id").between(least, greatest)).select("order_id")
+
+
 def _new_milestones(raw: RawTables, days: Days) -> dict[str, DataFrame]:
     arrival = ("dt", "ts", "seq")
     details = [f"{field} AS {column}" for column, field in _ORDER_DETAILS.items()]

@@ -92,7 +92,7 @@ def registrations(warehouse: Warehouse, days: Days) -> DataFrame:
         "dt", F.col("id").alias("user_id"), "create_time", day_of("create_time").alias("date_id")
     )
     views = _messages(warehouse, days).where("page.page_id = 'register'")
-    return users.join(views.select("dt", "user_id", *_CLIENT), ["dt", "user_id"], "left")
+    return users.join(views.select("dt", "user_id", *_CLIENT), ["user_id", "dt"], "left")
 
 
 @DayTable.declare(

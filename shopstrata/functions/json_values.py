@@ -45,6 +45,12 @@ def string_only(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
+def identifier(value: Column) -> Column:
+    """A variant's text if it is a JSON string, its digits if it is a number, else null."""
+    is_fit = F.schema_of_variant(value).rlike("^(STRING|BIGINT|DECIMAL)")
+    return F.when(is_fit, value.cast("string"))
+
+
 def _deferred(data_type: DataType) -> DataType:
     """The type with variants in place of what the JSON reader cannot be trusted with."""
     if isinstance(data_type, StructType):

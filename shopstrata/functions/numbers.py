@@ -29,6 +29,6 @@ def truncated_ratio(numerator: Column, denominator: Column) -> Column:
 
 
 def rounded_ratio(numerator: Column, denominator: Column, per: int = 1) -> Column:
-    """`per` times the quotient to two places, halves away from zero; null for a zero denominator."""
+    """`per` times the quotient to two places, halves away from zero; null for a zero divisor."""
     thousandths = truncated_ratio(numerator.cast("decimal(28,2)") * (1000 * per), denominator)
     return (thousandths.cast("decimal(20,0)") / 1000).cast(MONEY)

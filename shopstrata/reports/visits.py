@@ -51,7 +51,7 @@ def page_paths(warehouse: Warehouse, days: Days) -> DataFrame:
     views = warehouse.read(page_views, days).select(
         "dt", "session_id", F.isnull("ts").alias("untimed"), "ts", "seq", "page_id"
     )
-    steps = number_steps(views, ["dt", "session_id"], ["untimed", "ts", "seq"], "page_id")
+    steps = number_steps(views, ["session_id", "dt"], ["untimed", "ts", "seq"], "page_id")
     source = _step_label(F.col("step"), "page_id")
     target = F.coalesce(_step_label(F.col("step") + 1, "next_value"), F.lit("null"))
     return steps.groupBy("dt", source.alias("source"), target.alias("target")).agg(

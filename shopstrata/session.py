@@ -6,15 +6,22 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.sinks.files import Folder
 
-# Split the hot partition of a join even where that costs the next step a shuffle.
-BATCH_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+BATCH_SETTINGS = {
+    # Split the hot partition of a join even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task writes to few partitions, so it keeps a file open for each instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
+# Making a file takes time however few rows it gets, so many small days are not left to one task.
+MANY_DAYS_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 CONCURRENT_JOBS = 8
 
@@ -23,7 +30,12 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session for the warehouse's jobs. Without `master`, spark-submit decides."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
+    defaults = {
+        "spark.ui.enabled": "false",
+        "spark.sql.session.timeZone": "UTC",
+        # A layer builds many tables at once, whose generated code would overflow the usual cache.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+    }
     builder = SparkSession.builder.appName("shopstrata")
     if master:
         builder = builder.master(master)
@@ -31,25 +43,16 @@ def build_session(
 
 
 @contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings for the length of the block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those of the settings that the session leaves unset."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
-    """Apply, for the length of a block, those of the settings that the session leaves unset."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    return temporary_settings(spark, unset)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def on_one_machine(spark: SparkSession) -> bool:

@@ -12,11 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, IntegralType
 
 from shopstrata.schemas import conform, no_rows, struct_of
+from shopstrata.session import default_settings
 from shopstrata.sinks.files import Folder
 
 # How Spark names the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Two months of folders are listed sooner than a job for listing them is started.
+LISTING_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "64"}
+
 
 def partition_value(folder_name: str, columns: str) -> Any:
     """The typed value in a folder name such as 'dt=2026-06-19'."""
@@ -29,6 +33,14 @@ def partition_value(folder_name: str, columns: str) -> Any:
     return int(text) if isinstance(data_type, IntegralType) else unquote(text)
 
 
+def read_partitions(base: Folder, paths: list[str], columns: str, file_format: str) -> DataFrame:
+    """The rows in some `column=value` folders under `base`. No other folder is listed."""
+    if not paths:
+        return no_rows(base.spark, columns)
+    with default_settings(base.spark, LISTING_SETTINGS):
+        return base.spark.read.load(paths, file_format, columns, basePath=base.path)
+
+
 class Partition(NamedTuple):
     folder: Folder
     values: dict[str, Any]
@@ -54,10 +66,7 @@ class PartitionedTable:
         """The rows in scope; a table that was never written is empty."""
         depth = max((self.partition_by.index(column) + 1 for column in scope), default=1)
         paths = [found.folder.path for found in self._descend(self.partition_by[:depth], scope)]
-        if not paths:
-            return no_rows(self.folder.spark, self.columns)
-        reader = self.folder.spark.read.schema(self.columns).option("basePath", self.folder.path)
-        return reader.load(paths, self.file_format)
+        return read_partitions(self.folder, paths, self.columns, self.file_format)
 
     def overwrite(self, rows: DataFrame, **scope: Container) -> None:
         """Replace the partitions that `rows` fall in, and empty the others in scope.

@@ -17,10 +17,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from shopstrata.schemas import conform, no_rows
+from shopstrata.schemas import conform
 from shopstrata.sinks.files import Folder
 from shopstrata.sinks.ledger import Ledger
-from shopstrata.sinks.partitioned import partition_value
+from shopstrata.sinks.partitioned import partition_value, read_partitions
 
 # Tells which write a stored row came from; later writes sort after earlier ones.
 WRITE_COLUMN = "write_id"
@@ -79,12 +79,9 @@ class VersionedTable:
 
     def read_folders(self, folders: list[str]) -> DataFrame:
         """The rows of these folders, each with the write that it came from."""
-        spark, data = self.folder.spark, self.folder / "data"
-        columns = f"{self.columns}, {WRITE_COLUMN} string"
-        if not folders:
-            return no_rows(spark, columns)
+        data, columns = self.folder / "data", f"{self.columns}, {WRITE_COLUMN} string"
         paths = [(data / folder).path for folder in folders]
-        return spark.read.load(paths, self.file_format, columns, basePath=data.path)
+        return read_partitions(data, paths, columns, self.file_format)
 
     def commit(
         self,

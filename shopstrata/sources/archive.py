@@ -52,6 +52,10 @@ class Archive:
         messages = self._read("db_changes", feeds.change_columns([feed]))
         return messages.where((F.col("feed") == feed) & days.covers("dt"))
 
+    def all_changes(self, days: Days = ALL_DAYS) -> DataFrame:
+        """The messages of all change feeds in one scan."""
+        return self._read("db_changes", feeds.change_columns()).where(days.covers("dt"))
+
     def snapshot(self, feed: str, days: Days = ALL_DAYS) -> DataFrame:
         columns = f"dt date, {feeds.snapshot_columns(feed)}"
         if feed not in SHARED_SNAPSHOT_TABLES:

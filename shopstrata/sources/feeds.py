@@ -114,11 +114,9 @@ def change_fields(feeds: Iterable[str] = CHANGE_FEEDS) -> list[str]:
     return list(dict.fromkeys(listed.split()))
 
 
-def change_data_type(feeds: Iterable[str] = CHANGE_FEEDS, *, as_sent: bool = False) -> str:
-    """The type of a changed row, under the warehouse's field names or those it is sent with."""
-    spellings = SOURCE_SPELLINGS if as_sent else {}
-    members = (f"{spellings.get(name, name)}:{field_type(name)}" for name in change_fields(feeds))
-    return f"struct<{', '.join(members)}>"
+def change_data_type(feeds: Iterable[str] = CHANGE_FEEDS) -> str:
+    """The type of a changed row."""
+    return f"struct<{', '.join(f'{name}:{field_type(name)}' for name in change_fields(feeds))}>"
 
 
 def change_columns(feeds: Iterable[str] = CHANGE_FEEDS) -> str:

@@ -44,13 +44,19 @@ def parse_envelopes(lines: DataFrame, data_type: str = "map<string,variant>") ->
 
 def parse_change_lines(lines: DataFrame) -> DataFrame:
     """Envelopes with a status, and with typed data and old for the 13 declared feeds only."""
-    envelopes = parse_envelopes(lines, feeds.change_data_type(as_sent=True))
+    as_sent, as_declared = [], []
+    for name in feeds.change_fields():
+        spelling, is_id = feeds.SOURCE_SPELLINGS.get(name, name), name.split("_")[-1] == "id"
+        as_sent.append(f"{spelling}:{'variant' if is_id else feeds.field_type(name)}")
+        value = F.col(f"data.{spelling}")
+        as_declared.append((json_values.identifier(value) if is_id else value).alias(name))
+    envelopes = parse_envelopes(lines, f"struct<{', '.join(as_sent)}>")
     is_declared = F.col("feed").isin(*feeds.CHANGE_FEEDS)
     status = F.when(is_declared, LOADED).when(F.col("feed").isNotNull(), OTHER_TABLE)
     return envelopes.withColumns(
         {
             "status": status.otherwise(REJECTED),
-            "data": F.when(is_declared, F.col("data").cast(feeds.change_data_type())),
+            "data": F.when(is_declared, F.struct(*as_declared)),
             "old": F.when(is_declared, F.col("old")),
         }
     )

@@ -17,6 +17,7 @@ from shopstrata.streaming.jobs import StreamJob
 
 LOG_JOBS = (
     traffic_windows.TrafficWindows,
+    traffic_windows.KeywordWindows,
     traffic_windows.PageVisitorWindows,
     traffic_windows.UserReturnWindows,
 )

@@ -14,13 +14,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shopstrata.functions.times import SECONDS_PER_DAY
 from shopstrata.schemas import conform
-from shopstrata.session import BATCH_SETTINGS, default_settings, on_one_machine, temporary_settings
+from shopstrata.session import BATCH_SETTINGS, MANY_DAYS_SETTINGS, default_settings, on_one_machine
 from shopstrata.sinks.files import Folder
 
 # State lives on disk, not in the heap; a checkpoint uploads only what a batch changed; and no write
 # to the state pays for a lookup just to count its rows.
 STREAM_SETTINGS = {
     **BATCH_SETTINGS,
+    **MANY_DAYS_SETTINGS,
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -28,9 +29,7 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Spark turns adaptive execution off for a stream with state, and so for what is done with its
-# micro-batches, whose joins and writes need it to split hot keys.
-MICRO_BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
+ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
 
 
 @dataclass(frozen=True)
@@ -98,8 +97,15 @@ class StreamJob(ABC):
         """Hand each micro-batch's new or changed rows to `apply`, which must bear redelivery."""
 
         def apply_adaptively(batch: DataFrame, batch_id: int) -> None:
-            with temporary_settings(batch.sparkSession, MICRO_BATCH_SETTINGS):
+            # Spark turns adaptive execution off for a stream with state, and so for what is done
+            # with its batches, whose joins and writes need it to split hot keys.
+            settings = batch.sparkSession.conf
+            before = settings.get(ADAPTIVE_EXECUTION)
+            settings.set(ADAPTIVE_EXECUTION, "true")
+            try:
                 apply(batch, batch_id)
+            finally:
+                settings.set(ADAPTIVE_EXECUTION, before)
 
         return self.launch(rows.writeStream.outputMode("update").foreachBatch(apply_adaptively))
 

@@ -24,6 +24,7 @@ from shopstrata.streaming.trade_windows import (
     UserTradeWindows,
 )
 from shopstrata.streaming.traffic_windows import (
+    KeywordWindows,
     PageVisitorWindows,
     TrafficWindows,
     UserReturnWindows,
@@ -116,6 +117,12 @@ def stream_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return TrafficWindows(scratch_folder(spark)).catch_up(log).read().drop("dt")
 
 
+def stream_keyword_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches and searching devices per hour and keyword."""
+    log = open_archive(spark, data_dir).log_stream()
+    return KeywordWindows(scratch_folder(spark)).catch_up(log).read().drop("dt")
+
+
 def stream_page_visitor_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views and first-time-today visitors per hour and page."""
     log = open_archive(spark, data_dir).log_stream()

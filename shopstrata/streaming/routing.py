@@ -29,19 +29,22 @@ ROUTED_COLUMNS = """
 
 
 def apply_rules(envelopes: DataFrame, rules: DataFrame, sink_kind: str) -> DataFrame:
-    """A row per message and matching rule of this kind, with only the fields the rule keeps."""
+    """A row per message and matching rule of this kind, with the `ROUTED_COLUMNS` added.
+
+    The payload has only the fields that the rule keeps. Without a rule, sink_table is null.
+    """
     of_kind = rules.where(F.col("sink_kind") == sink_kind).withColumn(
         "wanted", F.transform(F.split("sink_columns", ","), lambda name: F.trim(name))
     )
     matches = F.expr("source_table = feed AND coalesce(source_type, type) = type")
     kept = F.expr("map_filter(data, (name, _) -> wanted IS NULL OR array_contains(wanted, name))")
-    routed = envelopes.join(of_kind, matches).withColumn("kept", kept)
+    routed = envelopes.join(of_kind, matches, "left").withColumn("kept", kept)
     described = {
         "row_id": F.expr("CAST(data['id'] AS string)"),
         "field_names": F.array_join(F.sort_array(F.map_keys("kept")), ","),
         "payload": F.to_json("kept"),
     }
-    return conform(routed.withColumns(described), ROUTED_COLUMNS)
+    return routed.withColumns(described)
 
 
 @dataclass(frozen=True)
@@ -60,28 +63,29 @@ class FactRouting(StreamJob):
         return self.launch_batches(self.first_deliveries(source), self._route)
 
     def read(self) -> DataFrame:
-        return conform(self._outputs.read(), self.columns)
+        return conform(self._outputs.read(outcome={"routed"}), self.columns)
 
     def quarantined(self) -> DataFrame:
         """seq, dt and text of the lines that are no change messages."""
-        return self._quarantine.read().drop("batch_id")
+        return self._outputs.read(outcome={"quarantined"}).select("seq", "dt", "line")
 
     def _route(self, lines: DataFrame, batch_id: int) -> None:
-        with cached(parse_envelopes(lines).drop("old")) as envelopes:
-            routed = apply_rules(envelopes, self.current_rules(), "fact")
-            self._outputs.overwrite(routed.withColumn("batch_id", F.lit(batch_id)))
-            rejected = envelopes.where("feed IS NULL")
-            self._quarantine.overwrite(rejected.withColumn("batch_id", F.lit(batch_id)))
+        messages = apply_rules(parse_envelopes(lines), self.current_rules(), "fact")
+        is_bad = F.isnull("feed")
+        sorted_out = {
+            "outcome": F.when(is_bad, "quarantined").otherwise("routed"),
+            "line": F.when(is_bad, F.col("line")),
+            "batch_id": F.lit(batch_id),
+        }
+        self._outputs.overwrite(
+            messages.where(is_bad | F.isnotnull("sink_table")).withColumns(sorted_out)
+        )
 
     @property
     def _outputs(self) -> PartitionedTable:
-        columns = f"{self.columns}, batch_id bigint"
-        return PartitionedTable(self.folder / "output", columns, ("sink_table", "batch_id"))
-
-    @property
-    def _quarantine(self) -> PartitionedTable:
-        columns = "seq bigint, dt date, line string, batch_id bigint"
-        return PartitionedTable(self.folder / "quarantine", columns, ("batch_id",))
+        columns = f"{self.columns}, dt date, line string, outcome string, batch_id bigint"
+        levels = ("outcome", "sink_table", "batch_id")
+        return PartitionedTable(self.folder / "output", columns, levels)
 
 
 @dataclass(frozen=True)
@@ -113,8 +117,9 @@ class DimensionSync(StreamJob):
         return KeyedTable(VersionedTable(folder, self.columns), ("row_id",), ("ts", "seq"))
 
     def _upsert(self, lines: DataFrame, batch_id: int) -> None:
-        routed = apply_rules(parse_envelopes(lines), self.current_rules(), "dim")
-        newest = latest(routed.where("row_id IS NOT NULL"), ["row_id", "sink_table"], ["ts", "seq"])
+        messages = apply_rules(parse_envelopes(lines), self.current_rules(), "dim")
+        key = ["row_id", "sink_table"]
+        newest = latest(conform(messages, self.columns).dropna(subset=key), key, ["ts", "seq"])
 
         def upsert(sink_table: str) -> None:
             rows = newest.where(F.col("sink_table") == sink_table)

@@ -52,6 +52,26 @@ class TrafficWindows(WindowJob):
         )
 
 
+@dataclass(frozen=True)
+class KeywordWindows(WindowJob):
+    """Searches and searching devices per hour and keyword, whatever its case and outer blanks."""
+
+    name = "keyword_windows"
+    keys = ("keyword",)
+    columns = """
+        dt date, window_start string, keyword string, search_count bigint, visitor_count bigint
+    """
+
+    def aggregate(self, source: DataFrame) -> DataFrame:
+        searches = source.where("page.item_type = 'keyword' AND trim(page.item) != ''")
+        return self.window_totals(
+            searches.withColumn("keyword", F.lower(F.trim("page.item"))),
+            seconds_from_millis(F.col("ts")),
+            sums={"search_count": F.lit(1)},
+            distinct={"visitor_count": F.col("common.mid")},
+        )
+
+
 @dataclass(frozen=True)
 class PageVisitorWindows(StreamJob):
     """Views per hour and page, with each visitor counted in the hour of their first view that day.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.days import ALL_DAYS, Days
 from shopstrata.schemas import conform, days_as_text
-from shopstrata.session import BATCH_SETTINGS, default_settings, in_parallel
+from shopstrata.session import BATCH_SETTINGS, MANY_DAYS_SETTINGS, default_settings, in_parallel
 from shopstrata.sinks.files import Folder
 from shopstrata.sources.raw import RawTables
 from shopstrata.tables import Table
@@ -45,7 +45,7 @@ class Warehouse:
 
     def build(self, tables: Iterable[Table], days: Days) -> None:
         """Store these days of tables that do not depend on each other, side by side."""
-        self._for_stored(tables, lambda table: table.build(self, days))
+        self._build(dict.fromkeys(tables, days), lambda _: self)
 
     def build_only(self, *waves: Mapping[Table, Days]) -> None:
         """Store the given days of some tables without storing all that lies between them.
@@ -54,14 +54,14 @@ class Warehouse:
         """
         ready: list[Table] = []
         for spans in waves:
-            self._build_on(ready, spans)
-            ready += filter(self.stores, spans)
+            self._build(spans, lambda table: replace(self, stored=[*ready, table]))
+            ready.extend(filter(self.stores, spans))
 
-    def _build_on(self, ready: Collection[Table], spans: Mapping[Table, Days]) -> None:
-        self._for_stored(
-            spans, lambda table: table.build(replace(self, stored=[*ready, table]), spans[table])
-        )
+    def _build(self, spans: Mapping[Table, Days], seen_by: Callable[[Table], Warehouse]) -> None:
+        def build(table: Table) -> None:
+            table.build(seen_by(table), spans[table])
 
-    def _for_stored(self, tables: Iterable[Table], work: Callable[[Table], None]) -> None:
-        with default_settings(self.spark, BATCH_SETTINGS):
-            in_parallel(self.spark, work, filter(self.stores, tables))
+        is_daily = all(days.is_single for days in spans.values())
+        settings = BATCH_SETTINGS if is_daily else BATCH_SETTINGS | MANY_DAYS_SETTINGS
+        with default_settings(self.spark, settings):
+            in_parallel(self.spark, build, filter(self.stores, spans))

@@ -173,11 +173,12 @@ class _Shop:
         common = {"uid": user, "mid": device, "sid": self._pick([device, device, user, "shared"])}
         common |= {name: self._pick("aab") for name in ("ba", "md", "os", "vc", "ar")}
         start = record("entry", first_open=self._pick((0, 1)), loading_time=900)
+        shown = {"item_type": "keyword" if millis % 1000 else "sku_id"}
         return {
             "dt": day,
             "ts": self._pick([millis] * 30 + [-1, 4_102_444_800_000]),
             "common": record("ch is_new", **common),
-            "page": record("during_time item last_page_id page_id from_pos_id refer_id"),
+            "page": record("during_time item last_page_id page_id from_pos_id refer_id", **shown),
             "actions": records("action_id item", ts=millis),
             "displays": records("display_type item pos_id"),
             "start": self._pick([start, None, None, None]),

@@ -62,6 +62,13 @@ def test_change_lines_are_typed_by_their_feed_and_keep_old_nulls(spark):
     )
 
 
+def test_an_id_is_text_or_a_number_and_nothing_else(spark):
+    ids = {"7": "7", "9" * 30: "9" * 30, '"[x]"': "[x]", "true": None, "[7]": None, "null": None}
+    lines = [CART_INSERT.replace('"id":1', f'"id":{sent}') for sent in ids]
+    parsed = parsing.parse_change_lines(lines_of(spark, feeds.CHANGE_TOPIC, *lines))
+    assert_rows(parsed.select("seq", "data.id"), *enumerate(ids.values()))
+
+
 def test_landed_lines_come_back_unchanged(spark, folder):
     lines = lines_of(spark, "feed", None, "", "\\N", "a\r\nb\\n", "\ttab", "\x1eseq=1\tx")
     landing = LandingArea(folder)
