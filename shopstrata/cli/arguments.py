@@ -55,6 +55,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     _with_topics(add(commands.realtime))
     _with_topics(_with_day(add(commands.stream))).add_argument("job", choices=JOBS)
+
+    _with_day(add(commands.check_day))
+    asking = add(commands.sql)
+    asking.add_argument("statement")
+    asking.add_argument("path", help="a new folder")
     querying = add(commands.query)
     querying.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     querying.add_argument("path", help="a new folder")

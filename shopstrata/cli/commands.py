@@ -11,7 +11,9 @@ from shopstrata.ingest.extract import extract_snapshots, unite_shards
 from shopstrata.ingest.loaded import BUSINESS_TABLES
 from shopstrata.plans import layers, runs, shortcuts
 from shopstrata.plans.database_sync import export_report
+from shopstrata.plans.inventory import control_totals
 from shopstrata.plans.layout import landing_area, loaded_tables, realtime_folder
+from shopstrata.plans.views import register_views
 from shopstrata.serving.bulk import CANCELLED
 from shopstrata.sources.feeds import SNAPSHOT_FEEDS
 from shopstrata.streaming.catalog import JOBS, messages_for, new_job
@@ -115,6 +117,19 @@ def stream(call: Invocation) -> None:
     paced.start(messages_for(kind, call.topic_stream)).awaitTermination()
 
 
+def check_day(call: Invocation) -> None:
+    """Show the day's row count and control total for every table of the daily run."""
+    tables = [table for layer in layers.LAYERS for table in layer.tables]
+    totals = control_totals(call.warehouse, tables, call.days)
+    totals.orderBy("table_name").show(len(tables), truncate=False)
+
+
+def sql(call: Invocation) -> None:
+    """Run Spark SQL on the warehouse's tables, and write its result to a new folder as Parquet."""
+    register_views(call.warehouse)
+    call.root.spark.sql(call.options.statement).write.parquet(call.options.path)
+
+
 def query(call: Invocation) -> None:
     """Run one query by itself on the archive, and write its result to a new folder as Parquet."""
     rows = QUERIES[call.options.name](call.root.spark, call.archive.folder.path)

@@ -31,6 +31,11 @@ class Days:
         if self.is_bounded and self.first > self.last:
             raise ValueError(f"the first day {self.first} is after the last day {self.last}")
 
+    def __str__(self) -> str:
+        if self.is_single:
+            return str(self.first)
+        return f"{self.first or 'the beginning'} to {self.last or 'the end'}"
+
     @classmethod
     def only(cls, day: date) -> Days:
         return cls(day, day)

@@ -16,7 +16,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, *kept: str, **renamed: s
     """
     day = ["dt"] if "dt" in table.columns else []
     aliases = [f"`{old}` AS `{new}`" for new, old in {key: "id", **renamed}.items()]
-    return rows.join(table.selectExpr(*day, *kept, *aliases), [key, *day], "left")
+    joined = rows.join(table.selectExpr(*day, *kept, *aliases), [key, *day], "left")
+    return joined.selectExpr(*(f"`{name}`" for name in (*rows.columns, *kept, *renamed)))
 
 
 def decode(rows: DataFrame, dictionary: DataFrame, group: str, code: str, name: str) -> DataFrame:

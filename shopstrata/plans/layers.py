@@ -41,9 +41,3 @@ REPORTS = Layer("reports", (reports.REPORTS,))
 
 LAYERS = (DIMENSIONS, FACTS, DAILY_SUMMARIES, ROLLING_SUMMARIES, TO_DATE_SUMMARIES, REPORTS)
 ALL_TABLES = tuple(table for layer in LAYERS for table in layer.by_name.values())
-
-
-def register_views(warehouse: Warehouse) -> None:
-    """Make every stored table available to `spark.sql` under its name."""
-    for table in filter(warehouse.stores, ALL_TABLES):
-        warehouse.read(table).createOrReplaceTempView(table.name)

@@ -35,6 +35,8 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         # A layer builds many tables at once, whose generated code would overflow the usual cache.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Noting the Python line of every expression makes building a plan several times slower.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("shopstrata")
     if master:

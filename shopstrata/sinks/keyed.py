@@ -1,15 +1,14 @@
-"""Tables in which a new row replaces the old row with its key, and summaries that follow them."""
+"""Tables in which a new row replaces the old row with its key."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Container
+from collections.abc import Container
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.operators.picks import latest
-from shopstrata.schemas import conform
 from shopstrata.sinks.versioned import WRITE_COLUMN, Version, VersionedTable
 
 
@@ -63,26 +62,3 @@ class KeyedTable:
         crowded = {value for value, folders in pieces.items() if len(folders) > self.most_pieces}
         if crowded:
             self.table.commit(self.read(crowded, version), replacing=crowded, note=version.note)
-
-
-@dataclass(frozen=True)
-class Rollup:
-    """A summary of a keyed table, partitioned like it, of which only outdated parts are redone."""
-
-    table: VersionedTable
-    source: KeyedTable
-    summarise: Callable[[DataFrame], DataFrame]
-
-    def refresh(self) -> None:
-        """Summarise the partitions that changed since the last refresh that was committed."""
-        versions = self.source.table
-        head = versions.head()
-        seen = versions.pieces(versions.version(self.table.head().note.get("source_version", 0)))
-        now = versions.pieces(head)
-        outdated = {value for value, folders in now.items() if folders != seen.get(value)}
-        if outdated:
-            rows = self.summarise(self.source.read(outdated, head))
-            self.table.commit(rows, replacing=outdated, note={"source_version": head.number})
-
-    def read(self) -> DataFrame:
-        return conform(self.table.read(), self.table.columns)

@@ -12,14 +12,14 @@ from shopstrata.sinks.files import Folder
 from shopstrata.sources.feeds import CHANGE_TOPIC, LOG_TOPIC
 from shopstrata.sources.parsing import LOADED, parse_change_lines, parse_log_lines
 from shopstrata.sources.raw import RawTables
-from shopstrata.streaming import lateness, orders, trade_windows, traffic_windows
+from shopstrata.streaming import arrivals, lateness, orders, trade_windows, traffic_windows
 from shopstrata.streaming.jobs import StreamJob
 
 LOG_JOBS = (
     traffic_windows.TrafficWindows,
     traffic_windows.KeywordWindows,
-    traffic_windows.PageVisitorWindows,
-    traffic_windows.UserReturnWindows,
+    arrivals.PageVisitorWindows,
+    arrivals.UserReturnWindows,
 )
 CHANGE_JOBS = (
     lateness.LatenessGate,

@@ -1,9 +1,11 @@
 """Labelling streamed order lines from dimensions that another stream is updating."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -50,6 +52,18 @@ class CachedDimension:
         self._version_number = self._rows = None
 
 
+@contextmanager
+def product_caches(dimensions: DimensionSync) -> Iterator[tuple[CachedDimension, CachedDimension]]:
+    """The products and their families, released when the block ends."""
+    skus = CachedDimension(dimensions, "dim_sku", SKU_FIELDS)
+    spus = CachedDimension(dimensions, "dim_spu", SPU_FIELDS)
+    try:
+        yield skus, spus
+    finally:
+        skus.release()
+        spus.release()
+
+
 @dataclass(frozen=True)
 class LiveEnrichment(StreamJob):
     """Order lines from typed change messages, labelled with the product as it is known now.
@@ -89,7 +103,13 @@ class LiveEnrichment(StreamJob):
                 has_news = is_complete | ~found.eqNullSafe(F.col("found_before"))
                 self._output.upsert(lines.where(has_news))
                 waiting = lines.where(~is_complete).withColumn("found_before", found)
-                self._waiting.commit(waiting, replacing={None})
+                self._waiting.commit(waiting.where(self._is_recent(lines)), replacing={None})
+
+    def _is_recent(self, lines: DataFrame) -> Column:
+        """Whether a line is still worth waiting for; some products never become known."""
+        if self.memory_days is None:
+            return F.lit(True)
+        return F.datediff(lines.select(F.max("dt")).scalar(), "dt") <= self.memory_days
 
     @property
     def _output(self) -> KeyedTable:

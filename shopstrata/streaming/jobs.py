@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shopstrata.functions.times import SECONDS_PER_DAY
+from shopstrata.functions.times import SECONDS_PER_DAY, utc_day
 from shopstrata.schemas import conform
 from shopstrata.session import BATCH_SETTINGS, MANY_DAYS_SETTINGS, default_settings, on_one_machine
 from shopstrata.sinks.files import Folder
@@ -81,6 +81,12 @@ class StreamJob(ABC):
             return rows
         return rows.withWatermark(time_column, f"{self.memory_days} days")
 
+    def without_future(self, messages: DataFrame, seconds: Column) -> DataFrame:
+        """Under a watermark, leave out clocks so far ahead that they would make all others late."""
+        if self.memory_days is None:
+            return messages
+        return messages.where(utc_day(seconds) <= F.date_add("dt", 1))
+
     def launch(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", (self.folder / "checkpoint").path)

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopstrata.days import Days
 from shopstrata.functions.times import SECONDS_PER_HOUR
+from shopstrata.schemas import conform
 from shopstrata.sinks.ledger import Ledger
 from shopstrata.sinks.partitioned import PartitionedTable
 from shopstrata.sources import feeds
@@ -24,7 +26,7 @@ class LatenessGate(StreamJob):
     """
 
     name = "lateness_gate"
-    columns = f"{feeds.change_columns()}, copies bigint, verdict string, batch_id bigint"
+    columns = feeds.change_columns()
 
     allowed_seconds: int = SECONDS_PER_HOUR
 
@@ -33,11 +35,11 @@ class LatenessGate(StreamJob):
 
     def read(self) -> DataFrame:
         """The accepted messages, each once."""
-        return self._outputs.read(verdict={"accepted"}).drop("copies", "verdict", "batch_id")
+        return conform(self._outputs.read(verdict={"accepted"}), self.columns)
 
     def late(self) -> DataFrame:
         """The late messages, with the number of `copies` that each came in."""
-        return self._outputs.read(verdict={"late"}).drop("verdict", "batch_id")
+        return conform(self._outputs.read(verdict={"late"}), f"{self.columns}, copies bigint")
 
     def account(self) -> DataFrame:
         """What became of the rows of each landing day and feed; the counts add up to all rows."""
@@ -59,9 +61,10 @@ class LatenessGate(StreamJob):
         progress = self._advance(batch_id, newest)
         if not newest:
             return
-        # Copies share their landing day, so only batches since that day began can hold one.
-        since = min(progress[str(day)]["first_batch"] for day in newest)
-        earlier = self._outputs.read(verdict={"accepted"}, batch_id=range(since, batch_id))
+        # Copies share their landing day, so only batches that reached that day can hold one.
+        earlier = self._outputs.read(
+            verdict={"accepted"}, reached=Days(first=min(newest)), batch_id=range(batch_id)
+        )
         message = F.any_value(F.struct(*batch.drop("seq").columns)).alias("message")
         distinct = batch.groupBy("seq").agg(message, F.count("*").alias("copies"))
         verdict = (
@@ -69,33 +72,34 @@ class LatenessGate(StreamJob):
             .when(F.col("seen"), "repeat")
             .otherwise("accepted")
         )
+        place = {"verdict": verdict, "reached": F.lit(max(newest)), "batch_id": F.lit(batch_id)}
         self._outputs.overwrite(
             distinct.select("seq", "message.*", "copies")
             .join(earlier.selectExpr("seq", "true AS seen"), "seq", "left")
-            .withColumns({"verdict": verdict, "batch_id": F.lit(batch_id)})
+            .withColumns(place)
         )
 
-    def _advance(self, batch_id: int, newest: dict[date, int]) -> dict[str, dict[str, int]]:
-        """Each landing day's greatest ts and first batch, as of this batch."""
+    def _advance(self, batch_id: int, newest: dict[date, int]) -> dict[str, int]:
+        """Each landing day's greatest ts, as of this batch."""
         ledger = Ledger(self.folder / "progress")
         if (recorded := ledger.get(str(batch_id))) is not None:
             return recorded
         progress = ledger.get(str(batch_id - 1)) or {}
         for day, ts in newest.items():
-            known = progress.setdefault(str(day), {"ts": ts, "first_batch": batch_id})
-            known["ts"] = max(known["ts"], ts)
+            progress[str(day)] = max(progress.get(str(day), ts), ts)
         ledger.record(str(batch_id), progress)
         return progress
 
-    def _cutoff(self, progress: dict[str, dict[str, int]], days: set[date]) -> Column:
+    def _cutoff(self, progress: dict[str, int], days: set[date]) -> Column:
         """The least ts that is in time on a row's landing day; null on the very first day."""
         cutoffs = [F.lit(None).cast("bigint")]
         for day in days:
-            before = [known["ts"] for other, known in progress.items() if other < str(day)]
-            if before:
+            if before := [ts for other, ts in progress.items() if other < str(day)]:
                 cutoffs.append(F.expr(f"IF(dt = DATE '{day}', {max(before)}L, NULL)"))
         return F.coalesce(*cutoffs) - self.allowed_seconds
 
     @property
     def _outputs(self) -> PartitionedTable:
-        return PartitionedTable(self.folder / "output", self.columns, ("verdict", "batch_id"))
+        """A folder per verdict and batch, under the last landing day that the batch `reached`."""
+        columns = f"{self.columns}, copies bigint, verdict string, reached date, batch_id bigint"
+        return PartitionedTable(self.folder / "output", columns, ("verdict", "reached", "batch_id"))

@@ -10,8 +10,9 @@ from shopstrata.session import scratch_folder
 from shopstrata.sources.feeds import CHANGE_TOPIC, LOG_TOPIC
 from shopstrata.sources.parsing import parse_change_lines
 from shopstrata.standalone import HISTORY, open_archive
+from shopstrata.streaming.arrivals import PageVisitorWindows, UserReturnWindows
 from shopstrata.streaming.catalog import new_job
-from shopstrata.streaming.enrichment import SKU_FIELDS, SPU_FIELDS, CachedDimension, LiveEnrichment
+from shopstrata.streaming.enrichment import LiveEnrichment, product_caches
 from shopstrata.streaming.jobs import running_together
 from shopstrata.streaming.lateness import LatenessGate
 from shopstrata.streaming.orders import OrderLineAssembly, PaymentMatching
@@ -23,12 +24,7 @@ from shopstrata.streaming.trade_windows import (
     SkuOrderWindows,
     UserTradeWindows,
 )
-from shopstrata.streaming.traffic_windows import (
-    KeywordWindows,
-    PageVisitorWindows,
-    TrafficWindows,
-    UserReturnWindows,
-)
+from shopstrata.streaming.traffic_windows import KeywordWindows, TrafficWindows
 
 
 def realtime_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,18 +64,13 @@ def stream_live_dimension_lookup(spark: SparkSession, data_dir: str) -> DataFram
     """Order lines labelled from product tables that a second stream fills at the same time."""
     archive, root = open_archive(spark, data_dir), scratch_folder(spark)
     dimensions = DimensionSync(root, archive.route_rules)
-    skus = CachedDimension(dimensions, "dim_sku", SKU_FIELDS)
-    spus = CachedDimension(dimensions, "dim_spu", SPU_FIELDS)
-    enrichment = LiveEnrichment(root, skus, spus)
     lines = archive.topic_stream(CHANGE_TOPIC)
-    try:
+    with product_caches(dimensions) as caches:
+        enrichment = LiveEnrichment(root, *caches)
         with running_together() as queries:
             queries.append(dimensions.start(lines))
             queries.append(enrichment.start(parse_change_lines(lines)))
         enrichment.retry_waiting()
-    finally:
-        skus.release()
-        spus.release()
     return days_as_text(enrichment.read())
 
 

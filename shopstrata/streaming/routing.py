@@ -41,7 +41,7 @@ def apply_rules(envelopes: DataFrame, rules: DataFrame, sink_kind: str) -> DataF
     routed = envelopes.join(of_kind, matches, "left").withColumn("kept", kept)
     described = {
         "row_id": F.expr("CAST(data['id'] AS string)"),
-        "field_names": F.array_join(F.sort_array(F.map_keys("kept")), ","),
+        "field_names": F.array_join(F.sort_array(F.array_distinct(F.map_keys("kept"))), ","),
         "payload": F.to_json("kept"),
     }
     return routed.withColumns(described)

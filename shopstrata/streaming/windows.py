@@ -64,10 +64,8 @@ class WindowJob(StreamJob):
         marks = F.array(
             *(F.struct(F.lit(k).alias("mark"), v.alias("value")) for k, v in marked.items())
         )
-        if self.memory_days is not None:
-            # A clock set far ahead would move the watermark past all honest rows.
-            messages = messages.where(utc_day(seconds) <= F.date_add("dt", 1))
-        events = messages.select(
+        plausible = self.without_future(messages, seconds)
+        events = plausible.select(
             F.timestamp_seconds(valid_seconds(seconds)).alias("event_time"),
             *self.keys,
             *(term.alias(name) for name, term in sums.items()),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
 
@@ -14,6 +16,8 @@ from shopstrata.sinks.files import Folder
 from shopstrata.sources.raw import RawTables
 from shopstrata.tables import Table
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -59,7 +63,10 @@ class Warehouse:
 
     def _build(self, spans: Mapping[Table, Days], seen_by: Callable[[Table], Warehouse]) -> None:
         def build(table: Table) -> None:
+            started = time.monotonic()
             table.build(seen_by(table), spans[table])
+            seconds = time.monotonic() - started
+            logger.info("built %s for %s in %.1f s", table.name, spans[table], seconds)
 
         is_daily = all(days.is_single for days in spans.values())
         settings = BATCH_SETTINGS if is_daily else BATCH_SETTINGS | MANY_DAYS_SETTINGS

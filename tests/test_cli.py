@@ -1,5 +1,8 @@
 """The command line, from source tables to a built layer."""
 
+import re
+import shlex
+
 import pytest
 
 from shopstrata import cli
@@ -15,7 +18,7 @@ from tests.support import assert_rows, assert_same, june, stated
 @pytest.fixture
 def run(spark, folder, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    return lambda command: cli.main(["--warehouse", folder.path, *command.split()])
+    return lambda command: cli.main(["--warehouse", folder.path, *shlex.split(command)])
 
 
 @pytest.mark.parametrize("command", ["extract", "load-logs", "facts", "reports", "run-day"])
@@ -77,6 +80,16 @@ def test_a_query_writes_its_result_but_never_over_another(run, folder, shop_dir)
     assert_same(written.toArrow(), stated("mask_user_contacts", shop_dir))
 
 
+def test_stored_and_raw_tables_can_be_checked_and_asked(run, folder, shop_dir, capsys):
+    run(f"--archive {shop_dir} facts --table dwd_cart_snapshot --day 2026-06-19")
+    run("check-day --day 2026-06-19")
+    shown = re.search(r"dwd_cart_snapshot *\|2026-06-19\|(\d+)", capsys.readouterr().out)
+
+    statement = "SELECT id FROM dwd_cart_snapshot JOIN ods_cart_info_full USING (dt, id)"
+    run(f"--archive {shop_dir} sql '{statement}' {folder.path}/answer")
+    assert folder.spark.read.parquet(f"{folder.path}/answer").count() == int(shown[1]) > 0
+
+
 def test_a_job_that_needs_the_archive_says_so(run):
     with pytest.raises(SystemExit, match="--archive"):
         run("receive")

@@ -12,6 +12,7 @@ from shopstrata.dimensions import user_history
 from shopstrata.facts.interactions import cart_adds
 from shopstrata.facts.orders import order_flow
 from shopstrata.plans import layers, runs
+from shopstrata.plans.views import register_views
 from shopstrata.serving.delivery import served
 from shopstrata.sinks.files import Folder
 from shopstrata.sources import feeds
@@ -55,7 +56,7 @@ def test_a_repeated_run_serves_a_report_once(grown):
 
 
 def test_stored_tables_can_be_queried_with_sql(grown, spark):
-    layers.register_views(grown)
+    register_views(grown)
     days = spark.sql("SELECT count(*) FROM ads_user_change").first()[0]
     assert days == len(list(Days(LOADED_DAYS[0], LAST_DAY)))
 

@@ -13,11 +13,12 @@ from shopstrata.sources import feeds
 from shopstrata.sources.archive import RULE_COLUMNS, Archive
 from shopstrata.sources.kafka import lines_from_records
 from shopstrata.sources.parsing import parse_change_lines
-from shopstrata.streaming.enrichment import SKU_FIELDS, SPU_FIELDS, CachedDimension, LiveEnrichment
+from shopstrata.streaming.arrivals import PageVisitorWindows, UserReturnWindows
+from shopstrata.streaming.enrichment import LiveEnrichment, product_caches
 from shopstrata.streaming.lateness import LatenessGate
 from shopstrata.streaming.orders import OrderLineAssembly
 from shopstrata.streaming.routing import DimensionSync, FactRouting
-from shopstrata.streaming.traffic_windows import TrafficWindows, UserReturnWindows
+from shopstrata.streaming.traffic_windows import TrafficWindows
 from tests.support import arrow_table, assert_rows, frame, june
 
 DIMENSION_RULES = (
@@ -84,37 +85,54 @@ def test_an_older_change_never_revives_a_deleted_row(spark, folder, inbox):
 
 def test_a_line_that_overtakes_its_product_gains_labels_as_they_arrive(spark, folder, inbox):
     dimensions = DimensionSync(folder, lambda: frame(spark, RULE_COLUMNS, *DIMENSION_RULES))
-    skus = CachedDimension(dimensions, "dim_sku", SKU_FIELDS)
-    spus = CachedDimension(dimensions, "dim_spu", SPU_FIELDS)
-    job = LiveEnrichment(folder, skus, spus)
-
-    job.catch_up(parse_change_lines(inbox.send_lines(change("order_detail", id=1, sku_id=7))))
-    assert_rows(job.read().select("sku_name", "spu_name"), (None, None))
-    for line, labels in (
+    arrivals = (
         (change("sku_info", id=7, spu_id=8, sku_name="lamp"), ("lamp", None)),
         (change("spu_info", id=8, spu_name="lamps"), ("lamp", "lamps")),
         (change("spu_info", "update", ts=2, id=8, spu_name="lights"), ("lamp", "lamps")),
-    ):
-        dimensions.catch_up(inbox.send_lines(line))
+    )
+    with product_caches(dimensions) as caches:
+        job = LiveEnrichment(folder, *caches)
+        job.catch_up(parse_change_lines(inbox.send_lines(change("order_detail", id=1, sku_id=7))))
+        assert_rows(job.read().select("sku_name", "spu_name"), (None, None))
+        for line, labels in arrivals:
+            dimensions.catch_up(inbox.send_lines(line))
+            job.retry_waiting()
+            assert_rows(job.read().select("sku_name", "spu_name"), labels)
+
+
+def test_bounded_memory_stops_waiting_for_a_product_but_keeps_the_line(spark, folder, inbox):
+    dimensions = DimensionSync(folder, lambda: frame(spark, RULE_COLUMNS, *DIMENSION_RULES))
+    line = {"feed": "order_detail", "type": "insert", "ts": 1, "data": {"sku_id": "7"}}
+    lines = [{**line, "seq": day, "dt": june(day)} for day in (1, 5)]
+    inbox.send("db_changes", feeds.change_columns(), *lines)
+    with product_caches(dimensions) as caches:
+        job = LiveEnrichment(folder, *caches, memory_days=2).catch_up(inbox.archive.change_stream())
+        dimensions.catch_up(inbox.send_lines(change("sku_info", id=7, sku_name="lamp")))
         job.retry_waiting()
-        assert_rows(job.read().select("sku_name", "spu_name"), labels)
-    skus.release()
-    spus.release()
+    assert_rows(job.read().select("dt", "sku_name"), (june(1), None), (june(5), "lamp"))
 
 
-def test_bounded_memory_drops_only_rows_that_are_too_late_or_from_the_future(folder, inbox):
+@pytest.mark.parametrize(
+    ("kind", "counts"),
+    [
+        (TrafficWindows, ["page_count", "visitor_count"]),
+        (PageVisitorWindows, ["view_count", "first_visitor_count"]),
+    ],
+)
+def test_bounded_memory_drops_only_rows_too_late_or_from_the_future(folder, inbox, kind, counts):
     def view(seq, landed, happened):
         moment = datetime(2026, 6, happened, tzinfo=UTC).timestamp()
-        return {"seq": seq, "dt": june(landed), "ts": int(moment * 1000), "page": {}}
+        visit = {"page": {"page_id": "home"}, "common": {"mid": "1"}}
+        return {"seq": seq, "dt": june(landed), "ts": int(moment * 1000), **visit}
 
-    job = TrafficWindows(folder, memory_days=2)
+    job = kind(folder, memory_days=2)
     for views in (
         [view(1, landed=10, happened=10), view(2, landed=10, happened=30)],
         [view(1, 10, 10), view(3, landed=11, happened=9), view(4, landed=11, happened=5)],
     ):
         inbox.send("app_log", feeds.LOG_COLUMNS, *views)
         job.catch_up(inbox.archive.log_stream())
-    assert_rows(job.read().select("dt", "page_count"), (june(9), 1), (june(10), 1))
+    assert_rows(job.read().select("dt", *counts), (june(9), 1, 1), (june(10), 1, 1))
 
 
 def test_a_late_view_moves_a_users_first_day_and_takes_back_their_return(folder, inbox):
