@@ -24,7 +24,7 @@ from shopstrata.sources.feeds import SNAPSHOT_FEEDS, snapshot_columns
 from shopstrata.sources.landing import LandingArea
 from shopstrata.sources.parsing import parse_snapshot_lines
 from shopstrata.standalone import REPORT_DAY, open_archive, scratch_warehouse
-from shopstrata.summaries.daily import user_sku_orders
+from shopstrata.summaries.daily import cart_add_totals, user_sku_orders
 from shopstrata.summaries.to_date import user_login_totals
 
 RECEIPT_COLUMNS = """
@@ -73,17 +73,12 @@ def export_report_replace_by_key(
 ) -> DataFrame:
     """Cart additions per day and user, exported at noon of `day` and brought up to date later."""
     warehouse = scratch_warehouse(spark, data_dir)
-    adds = warehouse.read(cart_adds).where("user_id IS NOT NULL AND date_id IS NOT NULL")
+    adds = warehouse.read(cart_adds).where("user_id IS NOT NULL")
     versions = VersionedTable(warehouse.folder / "cart_adds", CART_EXPORT_COLUMNS, "dt")
     target = KeyedTable(versions, keys=("dt", "user_id"))
     exports = {1: F.col("create_time") < f"{day} 12:00:00", 2: F.col("date_id") >= day}
     for number, included in exports.items():
-        summary = (
-            adds.where(included)
-            .groupBy(F.col("date_id").alias("dt"), "user_id")
-            .agg(F.count("*").alias("cart_add_count"), F.sum("sku_num").alias("cart_add_num"))
-            .withColumn("export_no", F.lit(number))
-        )
+        summary = cart_add_totals(adds.where(included)).withColumn("export_no", F.lit(number))
         export_by_key(summary, warehouse.folder / f"export_{number}", target)
     return days_as_text(conform(target.read(), CART_EXPORT_COLUMNS))
 

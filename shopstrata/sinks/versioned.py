@@ -122,10 +122,9 @@ class VersionedTable:
     def _write(self, rows: DataFrame, number: int) -> list[str]:
         name = _write_prefix(number) + uuid.uuid4().hex[:12]
         target = self.folder / "data" / name
-        rows = conform(rows, self.columns)
-        if self.partition_by is not None:
-            rows = rows.hint("rebalance", self.partition_by)
-        rows.write.save(target.path, self.file_format, partitionBy=self.partition_by)
+        levels = [self.partition_by] if self.partition_by else []
+        gathered = conform(rows, self.columns).hint("rebalance", *levels)
+        gathered.write.save(target.path, self.file_format, partitionBy=levels)
         return self._folders_of(name)
 
     def _folders_of(self, write: str) -> list[str]:

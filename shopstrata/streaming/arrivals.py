@@ -29,6 +29,7 @@ from shopstrata.streaming.jobs import StreamJob
 class CorrectableCounts(StreamJob):
     """Keeps the `counts` per hour and `keys`. A row whose counts are all 0 is gone."""
 
+    stored_by_day = True
     keys: ClassVar[tuple[str, ...]] = ()
     counts: ClassVar[tuple[str, ...]]
 

@@ -21,7 +21,6 @@ from shopstrata.sinks.files import Folder
 # to the state pays for a lookup just to count its rows.
 STREAM_SETTINGS = {
     **BATCH_SETTINGS,
-    **MANY_DAYS_SETTINGS,
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -43,6 +42,7 @@ class StreamJob(ABC):
 
     name: ClassVar[str]
     columns: ClassVar[str]
+    stored_by_day: ClassVar[bool] = False
 
     root: Folder
     _: KW_ONLY
@@ -91,6 +91,8 @@ class StreamJob(ABC):
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", (self.folder / "checkpoint").path)
         spark, settings = self.root.spark, dict(STREAM_SETTINGS)
+        if self.stored_by_day:
+            settings |= MANY_DAYS_SETTINGS
         if on_one_machine(spark):
             # Each partition opens state stores of its own, so more than one per core only costs.
             settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

@@ -47,6 +47,7 @@ class OrderLineAssembly(StreamJob):
     """
 
     name = "order_lines"
+    stored_by_day = True
     columns = """
         seq bigint, id string, order_id string, user_id string, sku_id string, province_id string,
         activity_id string, activity_rule_id string, coupon_id string, create_time string,

@@ -28,23 +28,21 @@ ROUTED_COLUMNS = """
 """
 
 
-def apply_rules(envelopes: DataFrame, rules: DataFrame, sink_kind: str) -> DataFrame:
-    """A row per message and matching rule of this kind, with the `ROUTED_COLUMNS` added.
+def apply_rules(envelopes: DataFrame, rules: DataFrame) -> DataFrame:
+    """A row per message and matching rule, with the `ROUTED_COLUMNS` added.
 
     The payload has only the fields that the rule keeps. Without a rule, sink_table is null.
     """
-    of_kind = rules.where(F.col("sink_kind") == sink_kind).withColumn(
-        "wanted", F.transform(F.split("sink_columns", ","), lambda name: F.trim(name))
-    )
+    wanted = F.transform(F.split("sink_columns", ","), lambda name: F.trim(name))
     matches = F.expr("source_table = feed AND coalesce(source_type, type) = type")
     kept = F.expr("map_filter(data, (name, _) -> wanted IS NULL OR array_contains(wanted, name))")
-    routed = envelopes.join(of_kind, matches, "left").withColumn("kept", kept)
+    routed = envelopes.join(rules.withColumn("wanted", wanted), matches, "left")
     described = {
         "row_id": F.expr("CAST(data['id'] AS string)"),
         "field_names": F.array_join(F.sort_array(F.array_distinct(F.map_keys("kept"))), ","),
         "payload": F.to_json("kept"),
     }
-    return routed.withColumns(described)
+    return routed.withColumn("kept", kept).withColumns(described)
 
 
 @dataclass(frozen=True)
@@ -70,7 +68,8 @@ class FactRouting(StreamJob):
         return self._outputs.read(outcome={"quarantined"}).select("seq", "dt", "line")
 
     def _route(self, lines: DataFrame, batch_id: int) -> None:
-        messages = apply_rules(parse_envelopes(lines), self.current_rules(), "fact")
+        rules = self.current_rules().where("sink_kind = 'fact'")
+        messages = apply_rules(parse_envelopes(lines), rules)
         is_bad = F.isnull("feed")
         sorted_out = {
             "outcome": F.when(is_bad, "quarantined").otherwise("routed"),
@@ -117,7 +116,10 @@ class DimensionSync(StreamJob):
         return KeyedTable(VersionedTable(folder, self.columns), ("row_id",), ("ts", "seq"))
 
     def _upsert(self, lines: DataFrame, batch_id: int) -> None:
-        messages = apply_rules(parse_envelopes(lines), self.current_rules(), "dim")
+        rules = self.current_rules().where("sink_kind = 'dim'")
+        # Few messages are about dimensions, so the others are not parsed beyond their table.
+        is_wanted = F.expr("get_json_object(line, '$.table') = source_table")
+        messages = apply_rules(parse_envelopes(lines.join(rules, is_wanted, "left_semi")), rules)
         key = ["row_id", "sink_table"]
         newest = latest(conform(messages, self.columns).dropna(subset=key), key, ["ts", "seq"])
 

@@ -21,6 +21,7 @@ from shopstrata.streaming.jobs import StreamJob
 class WindowJob(StreamJob):
     """Keeps one row per window and `keys`; a micro-batch upserts the rows that it changed."""
 
+    stored_by_day = True
     length: ClassVar[str] = "1 hour"
     keys: ClassVar[tuple[str, ...]] = ()
 

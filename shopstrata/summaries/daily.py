@@ -91,9 +91,13 @@ def province_orders(warehouse: Warehouse, days: Days) -> DataFrame:
 )
 def user_cart_adds(warehouse: Warehouse, days: Days) -> DataFrame:
     """Cart additions and their units per user."""
+    return cart_add_totals(warehouse.read(cart_adds, days))
+
+
+def cart_add_totals(adds: DataFrame) -> DataFrame:
+    """The count and units of the given cart additions per day and user."""
     return (
-        warehouse.read(cart_adds, days)
-        .where("date_id IS NOT NULL")
+        adds.where("date_id IS NOT NULL")
         .groupBy(F.col("date_id").alias("dt"), "user_id")
         .agg(F.count("*").alias("cart_add_count_1d"), F.sum("sku_num").alias("cart_add_num_1d"))
     )

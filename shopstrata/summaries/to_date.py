@@ -63,9 +63,10 @@ def user_login_totals(warehouse: Warehouse, days: Days) -> DataFrame:
 def _contributions(
     warehouse: Warehouse, table: DayTable, days: Days, activity_of: Callable[[Days], DataFrame]
 ) -> DataFrame:
-    """The stored totals of the day before and what happened since; lacking those, all history."""
+    """The latest totals stored before the days and what happened since, or else all history."""
     first, last = days.bounds()
-    day_before = first - ONE_DAY
-    if day_before not in table.stored_days(warehouse):
+    base = max((day for day in table.stored_days(warehouse) if day < first), default=None)
+    if base is None:
         return activity_of(Days(last=last))
-    return warehouse.read(table, Days.only(day_before)).unionByName(activity_of(days))
+    since = activity_of(Days(base + ONE_DAY, last))
+    return warehouse.read(table, Days.only(base)).unionByName(since)

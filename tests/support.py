@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from shopstrata.crosscheck import plain_sql
 from shopstrata.schemas import struct_of
+from shopstrata.sources import feeds
 
 CASES_AT_ONCE = 5
 
@@ -37,6 +38,28 @@ def arrow_table(columns: str, records: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(records), to_arrow_schema(struct_of(columns)))
 
 
+class GivenRows:
+    """Raw tables that hold only the given messages and snapshot rows, in the order given."""
+
+    def __init__(self, spark, rows):
+        self._spark = spark
+        self._rows = [{"seq": place, "ts": place, **row} for place, row in enumerate(rows)]
+
+    def log(self, days):
+        return self._frame(feeds.LOG_COLUMNS, days, lambda row: "common" in row)
+
+    def changes(self, feed, days):
+        return self._frame(feeds.change_columns([feed]), days, lambda row: row.get("feed") == feed)
+
+    def snapshot(self, feed, days):
+        columns = f"dt date, {feeds.snapshot_columns(feed)}"
+        return self._frame(columns, days, lambda row: row.get("listed_in") == feed)
+
+    def _frame(self, columns, days, belongs):
+        rows = arrow_table(columns, filter(belongs, self._rows))
+        return self._spark.createDataFrame(rows).where(days.covers("dt"))
+
+
 def read_records(data_dir: str | Path, table: str) -> list[dict]:
     return pq.read_table(Path(data_dir) / f"{table}.parquet").to_pylist()
 

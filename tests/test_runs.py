@@ -4,23 +4,22 @@ from dataclasses import replace
 
 import pyarrow.compute as pc
 import pytest
-from pyspark.sql import functions as F
 
 from shopstrata import summaries
 from shopstrata.days import ALL_DAYS, OPEN_DAY, Days
 from shopstrata.dimensions import user_history
 from shopstrata.facts.interactions import cart_adds
 from shopstrata.facts.orders import order_flow
+from shopstrata.facts.traffic import logins
 from shopstrata.plans import layers, runs
 from shopstrata.plans.views import register_views
 from shopstrata.serving.delivery import served
 from shopstrata.sinks.files import Folder
-from shopstrata.sources import feeds
 from shopstrata.sources.archive import Archive
 from shopstrata.summaries.to_date import user_login_totals
 from shopstrata.warehouse import Warehouse
 from tests.made_up_shop import LOADED_DAYS
-from tests.support import arrow_table, assert_rows, assert_same, june, stated
+from tests.support import GivenRows, assert_rows, assert_same, june, stated
 
 LAST_DAY = LOADED_DAYS[-1]
 PROMOTION_LISTS = {"dim_promotion_pos", "dim_promotion_refer"}
@@ -69,6 +68,15 @@ def test_a_carried_table_catches_up_on_missed_days_and_replays_reruns(folder, sh
     assert_same(warehouse.published(table).toArrow(), stated(table.name, shop_dir))
 
 
+def test_totals_keep_a_history_that_was_taken_over_across_a_gap_of_days(folder, shop_dir):
+    warehouse = Warehouse(folder, Archive(Folder(folder.spark, shop_dir)))
+    warehouse.build_only({user_login_totals: Days.only(june(13))})
+    for table in (logins, user_login_totals):
+        warehouse.build([table], Days.only(june(17)))
+    totals = warehouse.published(user_login_totals, Days.only(june(17)))
+    assert_same(totals.toArrow(), stated("dws_user_login_td", shop_dir, [june(17)]))
+
+
 def test_a_backfill_resumes_without_redoing_finished_days(folder, shop_dir, monkeypatch):
     warehouse = Warehouse(folder, Archive(Folder(folder.spark, shop_dir)), [user_login_totals])
     started = []
@@ -108,23 +116,15 @@ def test_a_failed_step_stops_later_ones_and_a_restart_begins_with_it(folder):
     assert "".join(ran) == "ab" + "bc" + "abc"
 
 
-class Changes:
-    """Raw tables that hold only the given changes, as (landing day, feed, data)."""
-
-    def __init__(self, spark, *changes):
-        messages = (
-            {"seq": seq, "ts": seq, "type": "insert", "dt": day, "feed": feed, "data": data}
-            for seq, (day, feed, data) in enumerate(changes)
-        )
-        self.rows = spark.createDataFrame(arrow_table(feeds.change_columns(), messages))
-
-    def changes(self, feed, days):
-        return self.rows.where((F.col("feed") == feed) & days.covers("dt"))
+def inserts(spark, *changes):
+    """Raw tables that hold only these inserts, given as (landing day, feed, data)."""
+    messages = (dict(zip(("dt", "feed", "data"), change, strict=True)) for change in changes)
+    return GivenRows(spark, [{"type": "insert", **message} for message in messages])
 
 
 def test_the_last_order_to_finish_leaves_the_open_set_empty_for_good(folder):
     finish = {"order_id": "1", "order_status": "1004", "create_time": "2026-06-02 10:00:00"}
-    raw = Changes(
+    raw = inserts(
         folder.spark,
         (june(1), "order_info", {"id": "1"}),
         (june(2), "order_status_log", finish),
@@ -141,11 +141,11 @@ def test_a_rerun_of_a_landing_day_replaces_only_its_share_of_earlier_days(folder
         (june(day), "cart_info", {"id": str(day), "create_time": "2026-06-01 10:00:00"})
         for day in (1, 2)
     )
-    warehouse = Warehouse(folder, Changes(folder.spark, on_time, late))
+    warehouse = Warehouse(folder, inserts(folder.spark, on_time, late))
     for day in (1, 2, 2):
         warehouse.build([cart_adds], Days.only(june(day)))
     assert_rows(warehouse.read(cart_adds, Days.only(june(1))).select("id"), ("1",), ("2",))
 
-    corrected = replace(warehouse, raw=Changes(folder.spark, on_time))
+    corrected = replace(warehouse, raw=inserts(folder.spark, on_time))
     corrected.build([cart_adds], Days.only(june(2)))
     assert_rows(corrected.read(cart_adds).select("id"), ("1",))
