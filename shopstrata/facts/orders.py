@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shopstrata.days import OPEN_DAY, Days
 from shopstrata.functions.numbers import MONEY
 from shopstrata.functions.times import day_of
+from shopstrata.operators.joins import left_join_all, splittable_left_join
 from shopstrata.operators.lookups import decode
 from shopstrata.operators.milestones import first_landed, timelines
 from shopstrata.operators.unions import stack
@@ -61,11 +62,13 @@ def order_lines(warehouse: Warehouse, days: Days) -> DataFrame:
     coupon_links = events.COUPON_APPLIED.read(raw, days).selectExpr(
         "dt", "order_detail_id AS id", "coupon_id"
     )
-    return (
-        lines.join(orders, ["order_id", "dt"], "left")
-        .join(activity_links, ["id", "dt"], "left")
-        .join(coupon_links, ["id", "dt"], "left")
-        .withColumns({"date_id": day_of("create_time"), "landed_on": F.col("dt")})
+    partners = [
+        (orders, ["order_id", "dt"]),
+        (activity_links, ["id", "dt"]),
+        (coupon_links, ["id", "dt"]),
+    ]
+    return left_join_all(lines, partners).withColumns(
+        {"date_id": day_of("create_time"), "landed_on": F.col("dt")}
     )
 
 
@@ -93,7 +96,8 @@ def paid_lines(warehouse: Warehouse, days: Days) -> DataFrame:
         payments, dictionary, codes.PAYMENT_TYPES, "payment_type_code", "payment_type_name"
     )
     lines = warehouse.read(order_lines, days).where("landed_on = date_id")
-    return payments.join(lines, F.expr("pays_for = order_id AND dt = date_id"), "left").withColumns(
+    payable = lines.withColumns({"pays_for": F.col("order_id"), "dt": F.col("date_id")})
+    return splittable_left_join(payments, payable, ["pays_for", "dt"]).withColumns(
         {
             "date_id": day_of("callback_time"),
             "landed_on": F.col("dt"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shopstrata.days import Days
 from shopstrata.functions.numbers import integer_from_text
 from shopstrata.functions.times import day_of, seconds_from_millis, utc_day, utc_text
+from shopstrata.operators.joins import left_join_all
 from shopstrata.operators.picks import earliest
 from shopstrata.sources import events
 from shopstrata.tables import DayTable
@@ -92,7 +93,7 @@ def registrations(warehouse: Warehouse, days: Days) -> DataFrame:
         "dt", F.col("id").alias("user_id"), "create_time", day_of("create_time").alias("date_id")
     )
     views = _messages(warehouse, days).where("page.page_id = 'register'")
-    return users.join(views.select("dt", "user_id", *_CLIENT), ["user_id", "dt"], "left")
+    return left_join_all(users, [(views.select("user_id", "dt", *_CLIENT), ["user_id", "dt"])])
 
 
 @DayTable.declare(

@@ -78,7 +78,8 @@ def export_report_replace_by_key(
     target = KeyedTable(versions, keys=("dt", "user_id"))
     exports = {1: F.col("create_time") < f"{day} 12:00:00", 2: F.col("date_id") >= day}
     for number, included in exports.items():
-        summary = cart_add_totals(adds.where(included)).withColumn("export_no", F.lit(number))
+        totals = cart_add_totals(adds.where(included)).withColumn("export_no", F.lit(number))
+        summary = totals.toDF(*(name.removesuffix("_1d") for name in totals.columns))
         export_by_key(summary, warehouse.folder / f"export_{number}", target)
     return days_as_text(conform(target.read(), CART_EXPORT_COLUMNS))
 

@@ -27,6 +27,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._file_system.getFileStatus(self._location).isFile()
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files under the folder."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
     def names(self) -> list[str]:
         """The visible entries, sorted. A folder that does not exist has none."""
         if not self.exists():
