@@ -28,7 +28,7 @@ def parse_object(text: Column, schema: StructType, is_good: Callable[[Column], C
     """A list of the one object that all of the text is, if it `is_good`; else an empty list.
 
     Unpacking the list with a generator keeps the optimizer from copying the parse into each later
-    filter. `is_good` sees lists and decimals as variants.
+    filter. The object's lists and decimals are still variants, for `typed` to finish.
     """
     # The reader gets to a mark that follows the text in a list only if the text is one whole value.
     listed = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":true}}]'))
@@ -37,7 +37,20 @@ def parse_object(text: Column, schema: StructType, is_good: Callable[[Column], C
         F.array(F.from_json(listed, ArrayType(marked), STRICT_SYNTAX)),
         lambda values: (F.size(values) == 2) & F.get(values, 1)[END_MARK] & is_good(values[0]),
     )
-    return F.transform(accepted, lambda values: _members(values[0], schema))
+    return F.transform(accepted, lambda values: values[0])
+
+
+def typed(value: Column, data_type: DataType) -> Column:
+    """A member of a parsed object in its declared type."""
+    if _deferred(data_type) == data_type:
+        return value
+    if isinstance(data_type, ArrayType):
+        return _list_of_records(value, data_type.elementType)
+    if isinstance(data_type, DecimalType):
+        passes_for_number = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+        return F.when(~passes_for_number, value.try_cast(data_type.simpleString()))
+    members = (typed(value[f.name], f.dataType).alias(f.name) for f in data_type)
+    return F.when(value.isNotNull(), F.struct(*members))
 
 
 def string_only(value: Column) -> Column:
@@ -58,21 +71,6 @@ def _deferred(data_type: DataType) -> DataType:
     return VariantType() if isinstance(data_type, ArrayType | DecimalType) else data_type
 
 
-def _finish(value: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, ArrayType):
-        return _list_of_records(value, data_type.elementType)
-    if isinstance(data_type, DecimalType):
-        passes_for_number = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-        return F.when(~passes_for_number, value.try_cast(data_type.simpleString()))
-    if _deferred(data_type) == data_type:
-        return value
-    return F.when(value.isNotNull(), _members(value, data_type))
-
-
-def _members(value: Column, schema: StructType) -> Column:
-    return F.struct(*(_finish(value[f.name], f.dataType).alias(f.name) for f in schema))
-
-
 def _list_of_records(value: Column, record: StructType) -> Column:
     """A variant as a list of flat records. "7" and true are not numbers, and 7.5 is no integer."""
     integers = [member.name for member in record if isinstance(member.dataType, LongType)]

@@ -17,7 +17,9 @@ BATCH_SETTINGS = {
     # Split the hot partition of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task writes to few partitions, so it keeps a file open for each instead of sorting its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # The JVM never compiles a method of more bytes, such as Spark makes for a wide change message.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 # Making a file takes time however few rows it gets, so many small days are not left to one task.

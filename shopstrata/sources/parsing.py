@@ -22,7 +22,10 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     all members.
     """
     messages = _parse_json(lines, feeds.LOG_MESSAGE, lambda message: message["ts"].isNotNull())
-    return messages.withColumn("status", F.when(F.isnull("ts"), REJECTED).otherwise(LOADED))
+    members = struct_of(feeds.LOG_MESSAGE)
+    finished = {f.name: json_values.typed(F.col(f.name), f.dataType) for f in members}
+    status = F.when(F.isnull("ts"), REJECTED).otherwise(LOADED)
+    return messages.withColumns({**finished, "status": status})
 
 
 def parse_envelopes(lines: DataFrame, data_type: str = "map<string,variant>") -> DataFrame:
@@ -45,11 +48,12 @@ def parse_envelopes(lines: DataFrame, data_type: str = "map<string,variant>") ->
 def parse_change_lines(lines: DataFrame) -> DataFrame:
     """Envelopes with a status, and with typed data and old for the 13 declared feeds only."""
     as_sent, as_declared = [], []
-    for name in feeds.change_fields():
-        spelling, is_id = feeds.SOURCE_SPELLINGS.get(name, name), name.split("_")[-1] == "id"
-        as_sent.append(f"{spelling}:{'variant' if is_id else feeds.field_type(name)}")
-        value = F.col(f"data.{spelling}")
-        as_declared.append((json_values.identifier(value) if is_id else value).alias(name))
+    for field in struct_of(feeds.change_data_type()):
+        spelling = feeds.SOURCE_SPELLINGS.get(field.name, field.name)
+        sent, is_id = F.col(f"data.{spelling}"), field.name.split("_")[-1] == "id"
+        value = json_values.identifier(sent) if is_id else json_values.typed(sent, field.dataType)
+        as_sent.append(f"{spelling}:{'variant' if is_id else field.dataType.simpleString()}")
+        as_declared.append(value.alias(field.name))
     envelopes = parse_envelopes(lines, f"struct<{', '.join(as_sent)}>")
     is_declared = F.col("feed").isin(*feeds.CHANGE_FEEDS)
     status = F.when(is_declared, LOADED).when(F.col("feed").isNotNull(), OTHER_TABLE)
@@ -94,6 +98,6 @@ def _typed(text: Column, field: str) -> Column:
 
 
 def _parse_json(lines: DataFrame, members: str, is_good: Callable[[Column], Column]) -> DataFrame:
-    """seq, dt, line and the declared members, which are all null unless the message `is_good`."""
+    """seq, dt, line and the parsed members, which are all null unless the message `is_good`."""
     message = json_values.parse_object(F.col("line"), struct_of(members), is_good)
-    return lines.select("seq", "dt", "line", F.inline_outer(message))
+    return lines.select("seq", "dt", "line", F.inline_outer(message)).drop(json_values.END_MARK)
