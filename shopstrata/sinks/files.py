@@ -55,11 +55,14 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, content: Any) -> None:
+        self.create_file(name, json.dumps(content).encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Add a small file that appears whole or not at all. An existing one is never replaced."""
         draft, final = self / f".{name}.{uuid.uuid4().hex}", self / name
         stream = self._file_system.create(draft._location)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         if final.exists() or not self._file_system.rename(draft._location, final._location):
