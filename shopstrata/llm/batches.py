@@ -26,7 +26,8 @@ def map_batches(
 ) -> DataFrame:
     """Apply `work` to slices of the rows. It yields tuples that hold one array per result column.
 
-    A slice has at most `slice_bytes` of text and binary values besides those of its last row.
+    Besides its last row, a slice has at most `slice_bytes` of text and binary values, counting
+    eight more bytes for each row.
     """
     ship_package(rows.sparkSession)
     schema = to_arrow_schema(struct_of(columns))
@@ -40,8 +41,21 @@ def map_batches(
     return rows.mapInArrow(run, columns)
 
 
+def map_groups(
+    rows: DataFrame, keys: str | list[str], work: Callable[[pa.RecordBatch], Sequence], columns: str
+) -> DataFrame:
+    """Apply `work` to each group, which must be of bounded size. It returns an array per column."""
+    ship_package(rows.sparkSession)
+    schema = to_arrow_schema(struct_of(columns))
+
+    def run(group: pa.Table) -> pa.Table:
+        return pa.table(list(work(pa.concat_batches(group.to_batches()))), schema=schema)
+
+    return rows.groupBy(keys).applyInArrow(run, columns)
+
+
 def _slices(batch: pa.RecordBatch, slice_bytes: int) -> Iterator[pa.RecordBatch]:
-    sizes = np.zeros(batch.num_rows, np.int64)
+    sizes = np.full(batch.num_rows, 8)
     for column in batch.columns:
         if column.type in (pa.string(), pa.binary(), pa.large_string(), pa.large_binary()):
             sizes += pc.binary_length(column).fill_null(0).to_numpy()
@@ -58,6 +72,10 @@ def joined_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
 @cache
 def ship_package(spark: SparkSession) -> None:
     """Let the executors import this library, whether or not it is installed on their machines."""

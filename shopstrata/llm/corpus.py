@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.session import materialize
+from shopstrata.session import default_settings, materialize
 
 # The characters that separate words, for use inside a character class.
 BLANKS = r"\x20\x09-\x0D"
@@ -13,11 +13,20 @@ BLANKS = r"\x20\x09-\x0D"
 # The rows of the bitmap that stands for a set of ids, of 64 bits each, however large the set is.
 BITMAP_ROWS = 2**20
 
+# Shuffle files otherwise stay on disk until the JVM happens to collect the plan that made them.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows as a table in shared scratch space. The shuffles that made them are freed at once."""
+    with default_settings(rows.sparkSession, FREE_SHUFFLES):
+        return materialize(rows)
+
+
 def texts_of(docs: DataFrame, *more: str | Column) -> DataFrame:
     """`doc_id` and `text`, which is never null and has its invalid UTF-8 replaced."""
     text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
@@ -41,7 +50,7 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def _id_set(ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The distinct ids, and a bitmap of their hashes that spares other texts the join's shuffle."""
-    listed = materialize(ids.select("doc_id").distinct())
+    listed = stored(ids.select("doc_id").distinct())
     row, bit = _bitmap_place(F.col("doc_id"))
     return listed, F.broadcast(listed.groupBy(row.alias("row")).agg(F.bit_or(bit).alias("bits")))
 
