@@ -1,37 +1,107 @@
 """Each training-data operator, with production settings, over the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.llm.corpus import read_table
 from shopstrata.llm.exact_dedup import find_exact_copies
+from shopstrata.llm.language import LanguageModel
+from shopstrata.llm.minhash import Similarity
 from shopstrata.llm.mixing import plan_mix
+from shopstrata.llm.near_dedup import find_near_copies
 from shopstrata.llm.packing import CAPACITY, pack_documents
+from shopstrata.llm.pii import PiiTagger, spans_as_text
+from shopstrata.llm.pii_examples import starter_examples
+from shopstrata.llm.pii_patterns import KINDS
+from shopstrata.llm.quality import score_quality
+from shopstrata.llm.search import PivotIndex, quantize
 from shopstrata.llm.token_counts import count_tokens
 from shopstrata.llm.tokenizer import tokenizer_file
+from shopstrata.llm.toxicity import ToxicityModel
 
 TOKENIZER = "word_bpe_49k.json"
 
 # The weights of the sources in their order, repeating.
 SOURCE_WEIGHTS = (5, 2, 1)
 
+TOXIC_FROM = 0.7
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest inner product in 64ths."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize(F.col("embedding"), 64).alias("vector"))
+    return PivotIndex.build(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's size takes from each document, three times at most."""
     return plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, which share four fifths of their pairs of words."""
+    return find_near_copies(read_table(spark, data_dir, "documents"), Similarity(shingle_words=2))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 2,048 tokens."""
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(TOKENIZER))
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from two thirds of the labels; the rest is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    model = ToxicityModel.train(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the standard forms, and all spans."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("pattern_spans", lambda span: span["kind"] == kind)).cast("bigint")
+
+    docs = read_table(spark, data_dir, "documents")
+    found = PiiTagger.train(starter_examples(docs)).find(docs)
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(spans_as_text("pattern_spans"), 256).alias("base_sha256"),
+        spans_as_text("spans").alias("spans"),
+    )
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that are equal but for runs of blanks, and who stays."""
     return find_exact_copies(read_table(spark, data_dir, "documents"))
 
 
+def quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the well-labelled ones, and whether it stays."""
+    return score_quality(read_table(spark, data_dir, "documents"), trusted_ids(spark, data_dir))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from three quarters of them; the rest is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    identified = LanguageModel.train(docs.where(~held_out)).identify(docs)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is longer than a training sequence."""
     counted = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(TOKENIZER))
     return counted.withColumn("over_limit", F.col("n_tokens") > CAPACITY)
+
+
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents whose quality is labelled 1."""
+    return read_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold
