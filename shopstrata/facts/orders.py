@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shopstrata.days import OPEN_DAY, Days
 from shopstrata.functions.numbers import MONEY
 from shopstrata.functions.times import day_of
-from shopstrata.operators.joins import left_join_all, splittable_left_join
+from shopstrata.operators.joins import left_join_all
 from shopstrata.operators.lookups import decode
 from shopstrata.operators.milestones import first_landed, timelines
 from shopstrata.operators.unions import stack
@@ -97,7 +97,7 @@ def paid_lines(warehouse: Warehouse, days: Days) -> DataFrame:
     )
     lines = warehouse.read(order_lines, days).where("landed_on = date_id")
     payable = lines.withColumns({"pays_for": F.col("order_id"), "dt": F.col("date_id")})
-    return splittable_left_join(payments, payable, ["pays_for", "dt"]).withColumns(
+    return left_join_all(payments, [(payable, ["pays_for", "dt"])]).withColumns(
         {
             "date_id": day_of("callback_time"),
             "landed_on": F.col("dt"),
@@ -114,6 +114,7 @@ def paid_lines(warehouse: Warehouse, days: Days) -> DataFrame:
     order_coupon_amount decimal(16,2), order_total_amount decimal(16,2),
     payment_amount decimal(16,2), dt date""",
     internal="placed_on date, paid_on date, finished_on date",
+    searched_by=("payment_date_id",),
 )
 def order_flow(warehouse: Warehouse, days: Days, carried: Carried) -> DataFrame:
     """One row per order with its first payment and first finish, stored under the finish's day.
@@ -149,7 +150,8 @@ def order_flow(warehouse: Warehouse, days: Days, carried: Carried) -> DataFrame:
 def _ids_in_range(orders: DataFrame, sought: DataFrame) -> DataFrame:
     """The orders' ids that lie between the least and the greatest sought one.
 
-    Ids rise with time, so a day's range lets the scan skip nearly all of a long history.
+    Ids mostly rise with time, so file statistics let the scan skip much of a long history. An old
+    id that is sent again, or a step to more digits, widens the range for that day.
     """
     least, greatest = (sought.select(end("order_id")).scalar() for end in (F.min, F.max))
     return orders.where(F.col("order_id").between(least, greatest)).select("order_id")

@@ -1,81 +1,54 @@
-"""Left joins whose right side may have a key on a large share of its rows.
+"""Left joins that hold up when a key has a large share of the rows of either side.
 
-Spark splits a hot key only on the left side of a left join. A message that a sender has repeated
-millions of times on the right side would reach one task, which would also write all its pairs.
+Spark splits a hot key only on the left of a left join, but on both sides of an inner join. So the
+right side gets an empty row for each key that it lacks, and is joined inner. Its equal rows, like
+a message that a sender has repeated millions of times, are counted before they are shuffled.
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.operators.unions import stack
-from shopstrata.sinks.files import Folder
 
-# A key with more rows than this is hot.
-ROWS_PER_KEY = 100_000
-
-# So many of those rows are expected in the sample by which hot keys are recognised.
-SAMPLED_ROWS_PER_KEY = 100
-
-# On less input than this, a hot key delays a join by less than guarding against it does.
-SMALL_INPUT_BYTES = 128 * 2**20
+# The copies of a row are made in parts of at most so many, which go to different tasks.
+ROWS_PER_PART = 100_000
 
 Side = tuple[DataFrame, list[str]]
 
 
-def splittable_left_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """A left join as an inner join, which Spark can split on both sides, plus the lone rows."""
-    if _is_small(right):
-        return left.join(right, keys, "left")
-    alone = left.join(right.select(*keys).distinct(), keys, "left_anti")
-    return stack([left.join(right, keys), alone])
-
-
 def left_join_all(
-    rows: DataFrame, sides: Sequence[Side], rows_per_key: int = ROWS_PER_KEY
+    rows: DataFrame, sides: Sequence[Side], rows_per_part: int = ROWS_PER_PART
 ) -> DataFrame:
-    """Left join each side on its keys: plainly, or where it has a hot key by counting its copies.
-
-    A sample only chooses between the two ways. The result is the same either way.
-    """
-    hot = _sides_with_hot_keys(sides, rows_per_key)
-    for place, (side, keys) in enumerate(sides):
-        if place in hot:
-            counted = side.groupBy(*side.columns).agg(F.count("*").alias("copies"))
-            rows = _repeated(splittable_left_join(rows, counted, keys), rows_per_key)
-        else:
-            rows = rows.join(side, keys, "left")
-    return rows
-
-
-def _is_small(rows: DataFrame) -> bool:
-    """Whether the rows come from files, and those are small together."""
-    files = [Folder(rows.sparkSession, unquote(uri)) for uri in rows.inputFiles()]
-    totals = accumulate(file.size() for file in files)
-    return bool(files) and all(total < SMALL_INPUT_BYTES for total in totals)
-
-
-def _sides_with_hot_keys(sides: Sequence[Side], rows_per_key: int) -> set[int]:
-    if all(_is_small(side) for side, _ in sides):
-        return set()
-    share = min(1.0, SAMPLED_ROWS_PER_KEY / rows_per_key)
-    sample = stack(
-        side.select(*keys).dropna().sample(share, seed=0).withColumn("place", F.lit(place))
-        for place, (side, keys) in enumerate(sides)
+    """Left join each side on its keys, which are columns of `rows`. Null keys match nothing."""
+    joined = rows.withColumn("copies", F.lit(1))
+    for side, keys in sides:
+        renamed = {key: f"offered_{key}" for key in keys}
+        offers = _offers(rows, side, keys).withColumnsRenamed(renamed)
+        joined = (
+            joined.join(offers, F.expr(" AND ".join(map(" <=> ".join, renamed.items()))))
+            .withColumn("copies", F.expr("copies * greatest(offered_copies, 1)"))
+            .drop("offered_copies", *renamed.values())
+        )
+    return _repeated(joined, rows_per_part)
+
+
+def _offers(rows: DataFrame, side: DataFrame, keys: list[str]) -> DataFrame:
+    """The side's distinct rows with their number, and a row of nulls for each key that it lacks."""
+    present = side.dropna(subset=keys).withColumn("present", F.lit(True))
+    counted = (
+        stack([present, rows.select(*keys)])
+        .groupingSets([side.columns, keys], *side.columns)
+        .agg(F.count("present").alias("offered_copies"), (F.grouping_id() > 0).alias("whole_key"))
     )
-    hot = sample.groupBy(*sample.columns).count().where(F.col("count") > share * rows_per_key)
-    # At most one row per side.
-    return {row.place for row in hot.select("place").distinct().collect()}
+    return counted.where("whole_key = (offered_copies = 0)").drop("whole_key")
 
 
 def _repeated(rows: DataFrame, rows_per_part: int) -> DataFrame:
-    """Each row `copies` times, once if that is null, in parts that are dealt out to all tasks."""
-    copies = F.coalesce("copies", F.lit(1))
-    starts = F.sequence(F.lit(0), copies - 1, F.lit(rows_per_part))
-    part = F.sequence(F.lit(1), F.least(copies - F.col("copies_before"), F.lit(rows_per_part)))
+    """Each row `copies` times, in parts that are dealt out to all tasks."""
+    starts = F.expr(f"sequence(0, copies - 1, {rows_per_part})")
+    part = F.expr(f"sequence(1, least(copies - copies_before, {rows_per_part}))")
     # A fixed number of tasks, since Spark would merge partitions that still look small.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,8 @@ BATCH_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # The JVM never compiles a method of more bytes, such as Spark makes for a wide change message.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A JSON object that repeats a key is read with the last value instead of being given up.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # Making a file takes time however few rows it gets, so many small days are not left to one task.
@@ -27,6 +31,9 @@ MANY_DAYS_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize":
 
 CONCURRENT_JOBS = 8
 
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_lending = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -48,15 +55,25 @@ def build_session(
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of the settings that the session leaves unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply, for the length of the block, those of the settings that the session leaves unset.
+
+    Jobs that run side by side share a setting, and the last of them to end takes it back.
+    """
+    with _lending:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        lent = [key for key in settings if key in unset or _borrowers[spark, key]]
+        _borrowers.update((spark, key) for key in lent)
+        for key in unset:
+            spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _lending:
+            for key in lent:
+                _borrowers[spark, key] -= 1
+                if not _borrowers[spark, key]:
+                    del _borrowers[spark, key]
+                    spark.conf.unset(key)
 
 
 def on_one_machine(spark: SparkSession) -> bool:

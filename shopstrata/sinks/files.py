@@ -25,7 +25,7 @@ class Folder:
         return self._file_system.exists(self._location)
 
     def is_file(self) -> bool:
-        return self._file_system.getFileStatus(self._location).isFile()
+        return self._file_system.isFile(self._location)
 
     def size(self) -> int:
         """The bytes in the file, or in all files under the folder."""
@@ -38,13 +38,29 @@ class Folder:
         names = (item.getPath().getName() for item in self._file_system.listStatus(self._location))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each visible entry, in the order of their names."""
+        listed = self._file_system.listStatus(self._location)
+        sizes = sorted((item.getPath().getName(), item.getLen()) for item in listed)
+        return {name: size for name, size in sizes if not name.startswith((".", "_"))}
+
+    def made(self) -> Folder:
+        """This folder, after making it if it did not exist."""
+        self._file_system.mkdirs(self._location)
+        return self
+
+    def rename_to(self, target: Folder) -> None:
+        """Give a finished draft its final name, which must be free."""
+        self._file_system.mkdirs(target._location.getParent())
+        if target.exists() or not self._file_system.rename(self._location, target._location):
+            raise FileExistsError(f"another run has already written {target.path}")
+
     def temporary_child(self, name: str) -> Folder:
         """Make a subfolder that did not exist before, to be removed when the application ends."""
         child = self / name
         if child.exists():
             raise FileExistsError(child.path)
-        self._file_system.mkdirs(child._location)
-        self._file_system.deleteOnExit(child._location)
+        self._file_system.deleteOnExit(child.made()._location)
         return child
 
     def read_json(self, name: str) -> Any:
@@ -59,14 +75,13 @@ class Folder:
 
     def create_file(self, name: str, content: bytes) -> None:
         """Add a small file that appears whole or not at all. An existing one is never replaced."""
-        draft, final = self / f".{name}.{uuid.uuid4().hex}", self / name
+        draft = self / f".{name}.{uuid.uuid4().hex}"
         stream = self._file_system.create(draft._location)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if final.exists() or not self._file_system.rename(draft._location, final._location):
-            raise FileExistsError(f"another run has already written {final.path}")
+        draft.rename_to(self / name)
 
     @cached_property
     def _location(self) -> Any:

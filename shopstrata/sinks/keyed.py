@@ -16,11 +16,12 @@ from shopstrata.sinks.versioned import WRITE_COLUMN, Version, VersionedTable
 class KeyedTable:
     """An upsert writes only its own rows; reading picks each key's winner.
 
-    That keeps the cost of a micro-batch independent of the table's size. A partition that has
-    gathered more than `most_pieces` writes is folded into one. The winner is the row that is
-    greatest in `newest_by`, and among equals the one written last. A key stays in one partition.
+    That keeps the cost of a micro-batch independent of the table's size. When a partition has
+    gathered more than `most_pieces` writes, the newest are folded into one, and an older piece only
+    joins them once they are half its size. The winner is the row that is greatest in `newest_by`,
+    and among equals the one written last. A key stays in one partition.
 
-    In a table whose other columns are all `summed`, rows add to their key instead of replacing it.
+    Columns that are `summed` add to what their key holds instead of replacing it.
     """
 
     table: VersionedTable
@@ -29,15 +30,16 @@ class KeyedTable:
     summed: tuple[str, ...] = ()
     most_pieces: int = 16
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Apply rows with distinct keys, all at once. A `batch_id` seen before changes nothing."""
-        if batch_id is None:
-            self._fold(self.table.commit(rows))
-        elif self.table.has_batch(batch_id):
-            # A stream saves its state only when the batch is read, so it is read all the same.
-            rows.write.save(format="noop", mode="append")
-        else:
-            self._fold(self.table.commit(rows, note={"batch_id": batch_id}))
+    def upsert(self, rows: DataFrame, batch_id: int | None = None, **progress: object) -> None:
+        """Apply rows with distinct keys, all at once. A `batch_id` seen before changes nothing.
+
+        The writer's `progress` is added to the table's note in the same commit.
+        """
+        if batch_id is not None:
+            if self.table.has_batch(batch_id):
+                return
+            progress["batch_id"] = batch_id
+        self._fold(self.table.commit(rows, note=self.table.head().note | progress))
 
     def read(
         self, partitions: Container | None = None, version: Version | None = None
@@ -48,17 +50,25 @@ class KeyedTable:
             if partitions is None or value in partitions:
                 (contested if len(folders) > 1 else settled).extend(folders)
         rows = self.table.read_folders(settled).drop(WRITE_COLUMN)
-        if contested:
-            rows = rows.unionByName(self._merged(self.table.read_folders(contested)))
-        return rows
+        return rows.unionByName(self._merged(contested)) if contested else rows
 
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        if self.summed:
-            return rows.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in self.summed))
-        return latest(rows, self.keys, [*self.newest_by, WRITE_COLUMN]).drop(WRITE_COLUMN)
+    def _merged(self, folders: list[str]) -> DataFrame:
+        rows, order = self.table.read_folders(folders), [*self.newest_by, WRITE_COLUMN]
+        if not self.summed:
+            return latest(rows, self.keys, order).drop(WRITE_COLUMN)
+        replaced = rows.drop(*self.keys, *self.summed, WRITE_COLUMN).columns
+        return rows.groupBy(*self.keys).agg(
+            *(F.sum(name).alias(name) for name in self.summed),
+            *(F.max_by(name, F.struct(*order)).alias(name) for name in replaced),
+        )
 
     def _fold(self, version: Version) -> None:
-        pieces = self.table.pieces(version)
-        crowded = {value for value, folders in pieces.items() if len(folders) > self.most_pieces}
-        if crowded:
-            self.table.commit(self.read(crowded, version), replacing=crowded, note=version.note)
+        folded = []
+        for folders in self.table.pieces(version).values():
+            if len(folders) > self.most_pieces:
+                sizes, first = list(map(self.table.size, folders)), len(folders) - 2
+                while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+                    first -= 1
+                folded += folders[first:]
+        if folded:
+            self.table.commit(self._merged(folded), dropping=folded, note=version.note)

@@ -10,13 +10,16 @@ from __future__ import annotations
 import uuid
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Container
+from collections.abc import Container, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shopstrata.operators.spans import Span, in_spans
 from shopstrata.schemas import conform
 from shopstrata.sinks.files import Folder
 from shopstrata.sinks.ledger import Ledger
@@ -34,16 +37,30 @@ class Version:
     parent: int = 0
     folders: list[str] = field(default_factory=list)
     note: dict[str, Any] = field(default_factory=dict)
+    spans: dict[str, dict[str, Span]] = field(default_factory=dict)
+
+    def may_hold(self, folder: str, column: str, wanted: Sequence[Span]) -> bool:
+        """Whether the folder's noted range of the column, if it has one, meets a wanted range."""
+        if column not in self.spans.get(folder, {}):
+            return True
+        least, greatest = self.spans[folder][column]
+        plain = [tuple(map(_plain, span)) for span in wanted]
+        return least is not None and any(low <= greatest and least <= high for low, high in plain)
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """Columnar files, optionally partitioned by one column, that change by whole commits."""
+    """Columnar files, optionally partitioned by one column, that change by whole commits.
+
+    A commit notes each new folder's range of the columns it is `spanned_by`, so that a search by
+    those need not open the others.
+    """
 
     folder: Folder
     columns: str
     partition_by: str | None = None
     file_format: str = "parquet"
+    spanned_by: tuple[str, ...] = ()
 
     def head(self) -> Version:
         """The version that readers see now.
@@ -77,6 +94,18 @@ class VersionedTable:
         folders = [folder for value in wanted for folder in pieces[value]]
         return self.read_folders(folders).drop(WRITE_COLUMN)
 
+    def search(self, wanted: Mapping[str, Sequence[Span]]) -> DataFrame:
+        """The stored rows whose value of each named column lies in one of its ranges."""
+        head = self.head()
+        folders = [f for f in head.folders if all(head.may_hold(f, *by) for by in wanted.items())]
+        rows = self.read_folders(folders).drop(WRITE_COLUMN)
+        for column, spans in wanted.items() if folders else ():
+            rows = rows.where(in_spans(column, spans))
+        return rows
+
+    def size(self, folder: str) -> int:
+        return (self.folder / "data" / folder).size()
+
     def read_folders(self, folders: list[str]) -> DataFrame:
         """The rows of these folders, each with the write that it came from."""
         data, columns = self.folder / "data", f"{self.columns}, {WRITE_COLUMN} string"
@@ -88,10 +117,11 @@ class VersionedTable:
         rows: DataFrame,
         *,
         replacing: Container = (),
+        dropping: Container[str] = (),
         base: Version | None = None,
         note: dict[str, Any] | None = None,
     ) -> Version:
-        """Publish `base` (default the head) without the `replacing` partitions, plus `rows`."""
+        """Publish `rows` and `base` (default the head), less some partitions or folders of it."""
         head = self.head()
         base = base or head
         kept = [
@@ -99,9 +129,12 @@ class VersionedTable:
             for value, folders in self.pieces(base).items()
             if value not in replacing
             for folder in folders
+            if folder not in dropping
         ]
         number = head.number + 1
-        version = Version(number, base.number, kept + self._write(rows, number), note or {})
+        added = self._write(rows, number)
+        spans = {folder: base.spans[folder] for folder in kept if folder in base.spans}
+        version = Version(number, base.number, kept + added, note or {}, spans | self._spans(added))
         self._ledger.record(_entry(number), asdict(version))
         return version
 
@@ -124,19 +157,49 @@ class VersionedTable:
         target = self.folder / "data" / name
         levels = [self.partition_by] if self.partition_by else []
         gathered = conform(rows, self.columns).hint("rebalance", *levels)
+        if self.spanned_by:
+            # Sorted files let a search skip most pages of the folders that it does open.
+            gathered = gathered.sortWithinPartitions(*levels, self.spanned_by[0])
         gathered.write.save(target.path, self.file_format, partitionBy=levels)
         return self._folders_of(name)
 
+    def _spans(self, folders: list[str]) -> dict[str, dict[str, Span]]:
+        """The ranges in the folders of one write, of which each partition has one."""
+        if not (self.spanned_by and folders):
+            return {}
+        ends = [F.array(F.min(column), F.max(column)) for column in self.spanned_by]
+        by_partition = self.read_folders(folders).groupBy(self.partition_by or F.lit(None))
+        pieces = self.pieces(Version(folders=folders))
+        spans = {folder: dict.fromkeys(self.spanned_by, (None, None)) for folder in folders}
+        for value, *found in by_partition.agg(*ends).collect():
+            plain = (tuple(map(_plain, span)) for span in found)
+            spans[pieces[value][0]] = dict(zip(self.spanned_by, plain, strict=True))
+        return spans
+
     def _folders_of(self, write: str) -> list[str]:
-        if self.partition_by is None:
-            return [write]
-        return [f"{write}/{partition}" for partition in (self.folder / "data" / write).names()]
+        """The write's partitions, or the write itself if it holds files."""
+        names = (self.folder / "data" / write).names()
+        return [f"{write}/{name}" for name in names] if all("=" in n for n in names) else [write]
 
     @property
     def _ledger(self) -> Ledger:
         return Ledger(self.folder / "versions")
 
 
+def unused_folders_under(root: Folder, versions_kept: int, depth: int = 3) -> list[str]:
+    """The unused folders of all versioned tables that lie at most so deep below a folder."""
+    if (root / "versions").exists():
+        return VersionedTable(root, columns="").unused_folders(versions_kept)
+    below = [root / name for name in root.names()] if depth and not root.is_file() else []
+    found = (unused_folders_under(child, versions_kept, depth - 1) for child in below)
+    return [path for paths in found for path in paths]
+
+
+def _plain(value: Any) -> Any:
+    """The value as JSON can hold it, in the same order."""
+    return value.isoformat() if isinstance(value, date) else value
+
+
 def _entry(number: int) -> str:
     return f"{number:010d}"
 

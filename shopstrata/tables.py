@@ -1,4 +1,4 @@
-"""The three kinds of warehouse table, and the decorators that declare them.
+"""The kinds of warehouse table, and the decorators that declare them.
 
 A table is a name, a schema and a function that computes its rows for a range of days. The kind
 decides how those rows are stored so that running the same days again changes nothing.
@@ -13,8 +13,10 @@ from datetime import date
 from typing import TYPE_CHECKING, Any, NamedTuple, Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shopstrata.days import ALL_DAYS, ONE_DAY, OPEN_DAY, Days
+from shopstrata.operators.picks import latest
 from shopstrata.schemas import conform, no_rows
 from shopstrata.sinks.partitioned import PartitionedTable
 from shopstrata.sinks.versioned import Version, VersionedTable
@@ -60,10 +62,11 @@ class DayTable(Table):
     """One partition per business day, replaced whole. Defined by `(warehouse, days)`.
 
     A table made `row_by_row` from raw data is as clustered by day as that is, and so is written
-    without any shuffle.
+    without any shuffle. Where a `key` is needed, it tells the rows of one day apart.
     """
 
     row_by_row: bool = False
+    key: tuple[str, ...] = ()
 
     def compute(self, warehouse: Warehouse, days: Days) -> DataFrame:
         return conform(self.define(warehouse, days), self.stored_columns)
@@ -86,6 +89,38 @@ class DayTable(Table):
         return PartitionedTable(folder, self.stored_columns, ("dt",), warehouse.file_format)
 
 
+@dataclass(frozen=True)
+class CorrectedTable(DayTable):
+    """A day table whose stored days take corrections for single keys without being rewritten.
+
+    Corrections lie beside the table, by day and by the landing day that made them necessary.
+    """
+
+    def load(self, warehouse: Warehouse, days: Days) -> DataFrame:
+        rows, corrections = super().load(warehouse, days), self._corrections(warehouse)
+        if not corrections.partitions(dt=days):
+            return rows
+        key = [*self.key, "dt"]
+        newest = latest(corrections.read(dt=days), key, ["landed_on"]).drop("landed_on")
+        return rows.join(newest, key, "left_anti").unionByName(newest)
+
+    def build(self, warehouse: Warehouse, days: Days) -> None:
+        super().build(warehouse, days)
+        corrections = self._corrections(warehouse)
+        if corrections.partitions(dt=days):
+            corrections.overwrite(no_rows(warehouse.spark, corrections.columns), dt=days)
+
+    def correct(self, warehouse: Warehouse, rows: DataFrame, landed: Days) -> None:
+        """Let the rows stand for the stored ones of their key and day; a rerun replaces them."""
+        dated = rows.withColumn("landed_on", F.lit(landed.last)).hint("rebalance", "dt")
+        self._corrections(warehouse).overwrite(dated, landed_on=landed)
+
+    def _corrections(self, warehouse: Warehouse) -> PartitionedTable:
+        folder = warehouse.folder / f"{self.name}_corrections"
+        columns = f"{self.stored_columns}, landed_on date"
+        return PartitionedTable(folder, columns, ("dt", "landed_on"), warehouse.file_format)
+
+
 @dataclass(frozen=True)
 class EventTable(Table):
     """Facts kept under the day they happened, whenever they land. Defined by `(warehouse, days)`.
@@ -113,6 +148,11 @@ class EventTable(Table):
         partitions = self._files(warehouse).partitions(landed_on=landed)
         return {values["date_id"] for _, values in partitions} - {None}
 
+    def landed_late(self, warehouse: Warehouse, landed: Days) -> DataFrame:
+        """The stored rows that these landing days brought to days before them."""
+        earlier = Days(last=landed.first - ONE_DAY)
+        return self._files(warehouse).read(date_id=earlier, landed_on=landed)
+
     def _files(self, warehouse: Warehouse) -> PartitionedTable:
         folder, levels = warehouse.folder / self.name, ("date_id", "landed_on")
         return PartitionedTable(folder, self.stored_columns, levels, warehouse.file_format)
@@ -133,6 +173,8 @@ class CarriedTable(Table):
     still open. Closed rows are only ever added to; the open set is replaced in the same commit.
     """
 
+    searched_by: tuple[str, ...] = ()
+
     def compute(self, warehouse: Warehouse, days: Days) -> DataFrame:
         nothing = no_rows(warehouse.spark, self.stored_columns)
         rows = self.define(warehouse, ALL_DAYS, Carried(nothing, nothing))
@@ -160,9 +202,15 @@ class CarriedTable(Table):
         rows = self.define(warehouse, Days(since, through), carried)
         versions.commit(rows, base=base, replacing={OPEN_DAY}, note={"through": str(through)})
 
+    def search(self, warehouse: Warehouse, column: str, days: Days) -> DataFrame:
+        """The rows with a date it is `searched_by` in range, from the folders that can hold one."""
+        if not warehouse.stores(self):
+            return self.compute(warehouse, ALL_DAYS).where(days.covers(column))
+        return self.versions(warehouse).search({column: [days.bounds()]})
+
     def versions(self, warehouse: Warehouse) -> VersionedTable:
-        folder = warehouse.folder / self.name
-        return VersionedTable(folder, self.stored_columns, self.day_column, warehouse.file_format)
+        layout = self.day_column, warehouse.file_format, self.searched_by
+        return VersionedTable(warehouse.folder / self.name, self.stored_columns, *layout)
 
 
 def _merged_through(version: Version) -> date:

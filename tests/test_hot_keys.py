@@ -1,4 +1,4 @@
-"""The ways taken for hot keys in large data give the same tables as the plain ways."""
+"""Tables stay the same when their hot keys are cut into the smallest parts."""
 
 from functools import partial
 
@@ -15,9 +15,8 @@ TABLES = (orders.order_lines, orders.paid_lines, traffic.registrations, visits.p
 
 @pytest.fixture(autouse=True)
 def every_repeat_is_hot(monkeypatch):
-    monkeypatch.setattr(joins, "SMALL_INPUT_BYTES", 0)
     for module in (orders, traffic):
-        monkeypatch.setattr(module, "left_join_all", partial(joins.left_join_all, rows_per_key=1))
+        monkeypatch.setattr(module, "left_join_all", partial(joins.left_join_all, rows_per_part=1))
     monkeypatch.setattr(visits, "number_steps", partial(sequences.number_steps, rows_per_window=9))
 
 

@@ -56,8 +56,8 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert set(map(frozenset, found.values())) == groups_of(proper)
 
 
-@pytest.mark.parametrize("rows_per_key", [7, 1000], ids=["counted", "plain"])
-def test_left_joins_give_every_pair_however_often_a_row_is_repeated(spark, rows_per_key):
+@pytest.mark.parametrize("rows_per_part", [7, 1000])
+def test_left_joins_give_every_pair_however_often_a_row_is_repeated(spark, rows_per_part):
     keys = ["hot", "hot", "cold", "alone", None]
     first = [*[("hot", 1)] * 21, *[("hot", None)] * 8, ("cold", 2), *[(None, 3)] * 9]
     second = [("hot", 4), ("hot", 4), ("alone", 5)]
@@ -68,14 +68,14 @@ def test_left_joins_give_every_pair_however_often_a_row_is_repeated(spark, rows_
     sides = [frame(spark, "key string, a int", *first), frame(spark, "key string, b int", *second)]
     rows = frame(spark, "key string", *zip(keys))
     assert_rows(
-        left_join_all(rows, [(side, ["key"]) for side in sides], rows_per_key),
+        left_join_all(rows, [(side, ["key"]) for side in sides], rows_per_part),
         *((key, a, b) for key in keys for a in partners(key, first) for b in partners(key, second)),
     )
 
 
 def test_the_pairs_of_a_much_repeated_row_are_made_by_several_tasks(spark):
     copies = spark.range(20_000).selectExpr("0L AS id", "'same' AS detail")
-    pairs = left_join_all(spark.range(3), [(copies, ["id"])], rows_per_key=1000)
+    pairs = left_join_all(spark.range(3), [(copies, ["id"])], rows_per_part=1000)
     sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 20_002
     assert max(sizes) < 12_000

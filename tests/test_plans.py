@@ -62,4 +62,9 @@ def test_a_hot_group_is_cut_to_its_leaders_before_the_shuffle(plan_of, table):
 
 
 def test_both_links_of_an_order_line_share_one_shuffle_of_the_lines(plan_of):
-    assert plan_of(order_lines, "simple").count("Exchange") == 5
+    # Two of the lines, two of each of the three partners, and one that deals out the copies.
+    assert plan_of(order_lines, "simple").count("Exchange") == 9
+
+
+def test_order_lines_have_only_joins_that_can_be_split_on_both_sides(plan_of):
+    assert re.findall(r"Join type: (\w+)", plan_of(order_lines)) == ["Inner"] * 3
