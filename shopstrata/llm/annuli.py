@@ -1,4 +1,4 @@
-"""Searching the vectors of one pivot, sorted by their distance to it, for the top inner products."""
+"""Searching one pivot's vectors, sorted by their distance to it, for the top inner products."""
 
 from typing import NamedTuple
 
@@ -71,7 +71,9 @@ class Shard:
             np.maximum.reduceat(lengths(vectors), starts),
         )
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int) -> Hits:
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int
+    ) -> Hits:
         """Each query's best k among the other vectors that score at least its floor.
 
         Annuli are opened from the most promising on. Each raises the floors to the k-th score so

@@ -22,7 +22,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """The rows as a table in shared scratch space. The shuffles that made them are freed at once."""
+    """The rows as a table in shared scratch space. The shuffles behind it are freed at once."""
     with default_settings(rows.sparkSession, FREE_SHUFFLES):
         return materialize(rows)
 

@@ -6,7 +6,6 @@ array operation handles the n-th token of every sequence that has one and nothin
 
 from __future__ import annotations
 
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -74,12 +73,12 @@ class Crf(NamedTuple):
 
 
 def _steps(opens: np.ndarray) -> list[np.ndarray]:
-    """The first tokens of all sequences, then the second ones, and so on; longest sequence first."""
+    """The first tokens of all sequences, then the second ones, and so on; longest ones first."""
     starts = np.flatnonzero(opens)
     lengths = np.diff(starts, append=len(opens))
     starts = starts[np.argsort(-lengths, kind="stable")]
     unfinished = len(starts) - np.cumsum(np.bincount(lengths))
-    return [starts[:count] + step for step, (count, _) in enumerate(pairwise(unfinished))]
+    return [starts[:count] + step for step, count in enumerate(unfinished[:-1])]
 
 
 def _normalised(weights: np.ndarray) -> np.ndarray:

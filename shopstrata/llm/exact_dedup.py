@@ -68,7 +68,7 @@ def frequent_values(rows: DataFrame, column: str, counters: int) -> DataFrame:
 
 
 def _summarise(counts: DataFrame, column: str, counters: int) -> DataFrame:
-    """Add up each summary's counts, take the first that has no counter off all, keep what is left."""
+    """Add up each summary's counts, and lower them by the highest for which it has no counter."""
     added = counts.groupBy("summary", column).agg(F.sum("count").alias("count"))
     by_count = (
         Window.partitionBy("summary")

@@ -60,7 +60,8 @@ class ByteGru(NamedTuple):
             at_state, at_gates = carried + from_outputs[position], at_inputs[position]
             at_gates[2] = at_state * (1 - step.keep) * (1 - step.candidate**2)
             at_gates[1] = at_gates[2] * step.recalled * 2 * step.reset * (1 - step.reset)
-            at_gates[0] = at_state * (step.before - step.candidate) * 2 * step.keep * (1 - step.keep)
+            at_keep = at_state * (step.before - step.candidate)
+            at_gates[0] = at_keep * 2 * step.keep * (1 - step.keep)
             at_recalled = np.stack([at_gates[0], at_gates[1], at_gates[2] * step.reset])
             recurrent += step.before.mT @ at_recalled
             carried = at_state * step.keep + (at_recalled @ self.recurrent.mT).sum(axis=0)

@@ -64,7 +64,7 @@ class KneserNey:
         return cls(contexts, dict.fromkeys(range(1, order + 1), PLAIN_DISCOUNTS) | estimated, order)
 
     def probabilities(self, grams: DataFrame) -> DataFrame:
-        """Add the `probability` of each `gram`'s last byte, by one join with the counts per order."""
+        """Add the `probability` of each `gram`'s last byte, by a join with each order's counts."""
         rows = grams.withColumn("probability", F.lit(1 / 256))
         for order in range(1, self.order + 1):
             contexts = self.contexts.where(F.col("order") == order)
@@ -87,7 +87,7 @@ class KneserNey:
         """Each `doc_id` with its `positions`, one per byte and one for the end, and `perplexity`.
 
         An empty text has no perplexity. Rows that share an id, or have none, are scored together.
-        Each distinct n-gram of the corpus meets the counts once. The costs of frequent ones are then
+        Each distinct n-gram of the corpus meets the counts once. The costs of frequent ones are
         added up where the texts are read, and the others are joined, which gives the same sums.
         """
         texts, order = texts_of(docs), self.order
@@ -131,12 +131,13 @@ def _last_byte(gram: Column) -> Column:
 
 
 def _adjusted_counts(counts: DataFrame, order: int) -> DataFrame:
-    """The longest n-grams as counted, and each shorter one by the different bytes seen before it."""
+    """The longest n-grams as counted, and shorter ones by the different bytes seen before them."""
     extensions = [
         F.struct(F.lit(n).alias("order"), _ending(n).alias("gram"), _ending(n + 1).alias("longer"))
         for n in range(1, order)
     ]
-    shorter = counts.select(F.inline(F.array(extensions))).distinct().groupBy("order", "gram").count()
+    extended = counts.select(F.inline(F.array(extensions))).distinct()
+    shorter = extended.groupBy("order", "gram").count()
     return shorter.unionByName(counts.withColumn("order", F.lit(order)))
 
 
@@ -152,16 +153,19 @@ def _gram_counts(texts: DataFrame, order: int) -> DataFrame:
 def _grams(texts: pa.Array, order: int) -> Iterator[np.ndarray]:
     """The n-gram that ends at each byte and at each text's end, a bounded number at a time."""
     before, end = bytes([_BEFORE] * (order - 1)), bytes([_END])
-    data = before + (end + before).join(texts.cast(pa.binary()).to_pylist()) + end + bytes(8 - order)
+    joined = (end + before).join(texts.cast(pa.binary()).to_pylist())
+    data = b"".join([before, joined, end, bytes(8 - order)])
     eights = np.ndarray(len(data) - 7, ">u8", data, strides=(1,))
     for first in range(0, len(eights), _POSITIONS_AT_ONCE):
         grams = eights[first : first + _POSITIONS_AT_ONCE] >> (64 - 8 * order) | 256**order
         yield grams[grams.astype(np.uint8) != _BEFORE].view(np.int64)
 
 
-def _terms(batch: pa.RecordBatch, order: int, known: pd.Index, costs: np.ndarray) -> Iterator[tuple]:
+def _terms(
+    batch: pa.RecordBatch, order: int, known: pd.Index, costs: np.ndarray
+) -> Iterator[tuple]:
     """Per document, one row for all its n-grams of known cost and one for each of the others."""
-    documents = pa.record_batch({"doc_id": batch["doc_id"], "has_text": pc.not_equal(batch["text"], "")})
+    documents = batch.select(["doc_id"]).append_column("has_text", pc.not_equal(batch["text"], ""))
     first_row = 0
     for grams in _grams(batch["text"], order):
         ends = np.flatnonzero(grams.astype(np.uint8) == _END) + 1

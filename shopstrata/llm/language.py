@@ -80,7 +80,8 @@ class LanguageModel:
         def identify(batch: pa.RecordBatch) -> Iterator[tuple]:
             pooled, readable = self.probabilities(batch["text"]), np.asarray(batch["has_letter"])
             best = np.array(self.languages, object)[pooled.argmax(axis=1)]
-            yield batch["doc_id"], np.where(readable, best, UNDETERMINED), pooled.max(axis=1) * readable
+            score = pooled.max(axis=1) * readable
+            yield batch["doc_id"], np.where(readable, best, UNDETERMINED), score
 
         texts = texts_of(docs).withColumn("has_letter", F.col("text").rlike(_LETTER))
         return map_batches(texts, identify, "doc_id bigint, lang_pred string, score double")
@@ -107,12 +108,13 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _training_sample(docs: DataFrame, training_rows: int) -> pa.Table:
     labelled = texts_of(docs, F.col("lang").cast("string")).dropna(subset="lang")
     sizes = stored(labelled.groupBy("lang").count())
+    commonest = sizes.orderBy(F.desc("count"), "lang").limit(training_rows)
     # About the place that a document would have among those of its language, were they shuffled.
     place = uniform_draw("doc_id") * F.col("count")
     spare = F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(0))
     start = F.pmod(F.hash("doc_id"), spare + 1) + 1
     return (
-        labelled.join(F.broadcast(sizes.orderBy(F.desc("count"), "lang").limit(training_rows)), "lang")
+        labelled.join(F.broadcast(commonest), "lang")
         .where(place <= training_rows / max(sizes.count(), 1))
         .withColumn("text", F.substr("text", start, F.lit(EXCERPT_CHARACTERS)))
         .where(F.col("text").rlike(_LETTER))

@@ -12,6 +12,8 @@ from functools import cached_property
 import numpy as np
 import xxhash
 
+from shopstrata.llm.batches import sorted_distinct
+
 HASHES = 240
 HASHES_PER_BATCH = 40
 
@@ -63,8 +65,7 @@ class Similarity:
         for shift in range(1, min(self.shingle_words, len(words))):
             mixed = hashes[:-1] * _WORD_MIXER + words[shift:]
             hashes = (mixed ^ mixed >> 29) * _WORD_MIXER
-        hashes = np.sort(hashes)
-        return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
+        return sorted_distinct(hashes)
 
     @cached_property
     def band_width(self) -> int:
@@ -90,7 +91,7 @@ class Similarity:
     def survivors(
         self, signatures: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Those of the pairs of rows that may be similar, and how many hashes each has in common."""
+        """Those pairs of rows that may be similar, and how many hashes each has in common."""
         smaller, larger = np.sort([sizes[left], sizes[right]], axis=0)
         stays = 100 * smaller >= self.percent * larger
         matches = np.zeros(len(left), np.int64)

@@ -17,7 +17,7 @@ from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstrata.llm.batches import joined_bytes, map_batches, map_groups
@@ -35,6 +35,8 @@ DOCUMENTS_PER_BLOCK = 256
 
 FIVE_WORD_SHINGLES = Similarity()
 
+LINKS = "left bigint, right bigint"
+
 
 def find_near_copies(docs: DataFrame, similarity: Similarity = FIVE_WORD_SHINGLES) -> DataFrame:
     """For every row: `doc_id`, `n_shingles`, `component_id` and `kept`.
@@ -89,7 +91,8 @@ def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
         F.xxhash64(F.lit(start), F.substring("signature", start + 1, width))
         for start in range(0, HASHES * HASH_TYPE.itemsize, width)
     ]
-    banded = sketches.select("doc_id", "n_shingles", F.posexplode(F.array(keys)).alias("band", "bucket"))
+    bands = F.posexplode(F.array(keys)).alias("band", "bucket")
+    banded = sketches.select("doc_id", "n_shingles", bands)
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
     return banded.join(sizes.where("bucket_size > 1"), "bucket")
 
@@ -120,10 +123,10 @@ def _links_to_centres(
         yield linked["left"], linked["right"]
 
     candidates = _with_both_ends(pairs.where("left != right").distinct(), signatures)
-    survivors = map_batches(candidates, screen, "left bigint, right bigint, matches bigint")
+    survivors = map_batches(candidates, screen, f"{LINKS}, matches bigint")
     place = F.row_number().over(Window.partitionBy("right").orderBy(F.desc("matches"), "left"))
     likeliest = survivors.withColumn("place", place).where(F.col("place") <= CENTRES_TRIED_FIRST)
-    return stored(map_batches(_with_both_ends(likeliest, texts), verify, "left bigint, right bigint"))
+    return stored(map_batches(_with_both_ends(likeliest, texts), verify, LINKS))
 
 
 def _with_both_ends(pairs: DataFrame, details: DataFrame) -> DataFrame:
@@ -141,16 +144,11 @@ def _links_across(
     suspects = map_groups(
         tiles,
         "tile",
-        lambda tile: _screen_tile(tile, similarity),
+        lambda tile: _screen(tile, similarity),
         "tile bigint, doc_id bigint, component bigint, partners array<bigint>",
     )
-    links = map_groups(
-        suspects.join(texts, "doc_id"),
-        "tile",
-        lambda tile: _verify_tile(tile, similarity),
-        "left bigint, right bigint",
-    )
-    return stored(links)
+    with_texts = suspects.join(texts, "doc_id")
+    return stored(map_groups(with_texts, "tile", lambda tile: _verify(tile, similarity), LINKS))
 
 
 def _tiles(members: DataFrame) -> DataFrame:
@@ -169,10 +167,11 @@ def _tiles(members: DataFrame) -> DataFrame:
     )
     inner, outer, block = F.col("inner_blocks"), F.col("outer_blocks"), F.col("block")
     inside, draw = F.col("component") == F.col("largest"), F.xxhash64("doc_id")
+    own_block = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     partner_blocks = F.when(inside, outer).otherwise(outer + inner)
     return (
         members.join(buckets.where(outer > 0), "bucket")
-        .withColumn("block", F.when(inside, outer + _part(draw, inner)).otherwise(_part(draw, outer)))
+        .withColumn("block", own_block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), partner_blocks - 1)))
         .select(
             F.xxhash64("bucket", F.least(block, "other"), F.greatest(block, "other")).alias("tile"),
@@ -185,15 +184,10 @@ def _tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _part(draw: Column, parts: Column) -> Column:
-    return F.pmod(draw, F.greatest(parts, F.lit(1)))
-
-
-def _screen_tile(tile: pa.RecordBatch, similarity: Similarity) -> tuple:
+def _screen(tile: pa.RecordBatch, similarity: Similarity) -> tuple:
     """The documents of the tile's surviving pairs, each row's likeliest partner first."""
-    ids, components, sizes, in_rows, in_columns = (
-        np.asarray(tile[name]) for name in ("doc_id", "component", "n_shingles", "in_rows", "in_columns")
-    )
+    ids, components, sizes = map(np.asarray, tile.select(["doc_id", "component", "n_shingles"]))
+    in_rows, in_columns = map(np.asarray, tile.select(["in_rows", "in_columns"]))
     rows, columns = np.flatnonzero(in_rows), np.flatnonzero(in_columns)
     # A block that is set against itself holds each pair twice.
     differ = np.less if (in_rows & in_columns).any() else np.not_equal
@@ -202,7 +196,8 @@ def _screen_tile(tile: pa.RecordBatch, similarity: Similarity) -> tuple:
     left, right, matches = similarity.survivors(signatures, sizes, rows[left], columns[right])
 
     # A pair that shares several buckets is left to the first of them.
-    own = similarity.first_shared_band(signatures[left], signatures[right]) == tile["band"][0].as_py()
+    first_band = similarity.first_shared_band(signatures[left], signatures[right])
+    own = first_band == tile["band"][0].as_py()
     pairs = np.flatnonzero(own)[np.argsort(-matches[own], kind="stable")]
     partners = defaultdict(list)
     for row, partner in zip(left[pairs].tolist(), ids[right[pairs]].tolist(), strict=True):
@@ -212,7 +207,7 @@ def _screen_tile(tile: pa.RecordBatch, similarity: Similarity) -> tuple:
     return tile["tile"].take(needed), ids[needed], components[needed], listed
 
 
-def _verify_tile(tile: pa.RecordBatch, similarity: Similarity) -> tuple:
+def _verify(tile: pa.RecordBatch, similarity: Similarity) -> tuple:
     """Links between the tile's components. A pair whose sides are joined by then is passed over."""
     rows = {row["doc_id"]: row for row in tile.to_pylist()}
     shingles = cache(lambda doc_id: similarity.shingles(rows[doc_id]["text"]))

@@ -62,7 +62,7 @@ def pack_documents(
 
 
 def sequences_of(pieces: DataFrame) -> DataFrame:
-    """`sequence_id` and its `ids`, little-endian 32-bit numbers, of pieces packed with their ids."""
+    """`sequence_id` and its `ids`, as little-endian 32-bit numbers, of pieces that kept theirs."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
     joined = F.aggregate(in_order, F.lit(b""), lambda before, ids: F.concat(before, ids))
     return pieces.groupBy("sequence_id").agg(joined.alias("ids"))

@@ -37,7 +37,7 @@ PASSAGE_CHARACTERS = 2**19
 
 @dataclass(frozen=True)
 class PiiTagger:
-    """Label 0 is outside any span; 2k + 1 begins a span of the k-th kind and 2k + 2 continues it."""
+    """Label 0 is outside any span; 2k + 1 begins a span of the k-th kind, 2k + 2 continues it."""
 
     kinds: list[str]
     field: Crf
@@ -117,7 +117,8 @@ class PiiTagger:
         labels = self.field.decode(tokens.features, tokens.opens)
         marked = np.flatnonzero(labels)
         kinds, inside = np.divmod(labels[marked] - 1, 2)
-        adjoins = (np.diff(marked, prepend=-2) == 1) & (np.diff(tokens.lines[marked], prepend=0) == 0)
+        same_line = np.diff(tokens.lines[marked], prepend=0) == 0
+        adjoins = same_line & (np.diff(marked, prepend=-2) == 1)
         firsts = np.flatnonzero(~(adjoins & (inside == 1) & (np.diff(kinds, prepend=-1) == 0)))
         lasts = np.roll(firsts, -1) - 1
         starts, ends = tokens.starts[marked[firsts]].tolist(), tokens.ends[marked[lasts]].tolist()
@@ -137,5 +138,5 @@ def _passages(text: str) -> Iterator[tuple[int, str]]:
 
 def spans_as_text(spans: str) -> Column:
     """The spans of a column as kind:start:end, joined by commas."""
-    written = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in Span._fields)))
+    written = F.transform(spans, lambda span: F.concat_ws(":", *map(span.getField, Span._fields)))
     return F.array_join(written, ",")

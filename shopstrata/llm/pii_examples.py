@@ -50,7 +50,7 @@ LOOK_ALIKES = (
 
 
 def starter_examples(docs: DataFrame, examples: int = EXAMPLES, seed: int = 0) -> DataFrame:
-    """About so many rows of `text` and its `spans`, for `PiiTagger.train`; none of an empty table."""
+    """About so many rows of `text` and its `spans` to train on; none if there are no documents."""
     excerpts = texts_of(docs).withColumn("text", F.left("text", F.lit(CONTEXT_CHARACTERS)))
     contexts = bounded_sample(excerpts, "doc_id", CONTEXT_DOCUMENTS)
     each = max(1, examples // max(1, min(docs.count(), CONTEXT_DOCUMENTS)))
@@ -73,7 +73,8 @@ def _example(words: list[str], rng: random.Random) -> tuple[str, list[tuple]]:
     text, spans = some_words(), []
     for _ in range(rng.choice((1, 1, 2))):
         kind = rng.choice([*FORMS, None, None, None])
-        value = re.sub("[DNHW]", lambda sign: _draw(sign[0], rng), rng.choice(FORMS.get(kind, LOOK_ALIKES)))
+        form = rng.choice(FORMS.get(kind, LOOK_ALIKES))
+        value = re.sub("[DNHW]", lambda sign: _draw(sign[0], rng), form)
         if kind:
             spans.append((kind, len(text), len(text) + len(value)))
         ending = rng.choice(["", "", "", ".", ",", rng.choice("!#$%&*?;") * rng.randint(1, 3)])

@@ -31,7 +31,8 @@ def pattern_spans(text: str) -> list[Span]:
     """The leftmost non-overlapping matches of each kind that are plausible, by kind and start."""
     spans = list(_emails(text))
     for kind, pattern in _PATTERNS.items():
-        spans += [Span(kind, *hit.span()) for hit in pattern.finditer(text) if plausible(kind, hit[0])]
+        hits = pattern.finditer(text)
+        spans += [Span(kind, *hit.span()) for hit in hits if plausible(kind, hit[0])]
     return spans
 
 

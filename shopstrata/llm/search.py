@@ -31,6 +31,7 @@ FITTING_PASSES = 8
 BYTES_PER_SHARD = 4 * 2**20
 
 _ROWS_AT_ONCE = 1024
+_SHARD = ["pivot", "shard"]
 _PROBES = "pivot bigint, shard bigint, queries binary, floors binary"
 
 
@@ -79,8 +80,9 @@ class PivotIndex:
             return shard["pivot"][:1], shard["shard"][:1], [records.tobytes()]
 
         columns = "pivot bigint, shard bigint, records binary"
-        shards = map_groups(_with_shard(keyed, shard_counts), ["pivot", "shard"], pack, columns)
-        return cls(stored(shards), record, context.broadcast(Annuli(pivots, *figures[1:])), shard_counts)
+        shards = map_groups(_with_shard(keyed, shard_counts), _SHARD, pack, columns)
+        cells = context.broadcast(Annuli(pivots, *figures[1:]))
+        return cls(stored(shards), record, cells, shard_counts)
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """`query_id`, `rank`, `vec_id` and `score` of each query's k highest inner products.
@@ -100,7 +102,8 @@ class PivotIndex:
         bounded = homed.join(floors, "vec_id", "left")
         floor = F.coalesce("floor", F.lit(LOWEST))
         far = self._visit(bounded.withColumn("floor", floor), record, k, home=False)
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(best_first)
         ranked = near.union(far).select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= k)
 
@@ -110,7 +113,7 @@ class PivotIndex:
 
         def address(batch: pa.RecordBatch) -> Iterator[tuple]:
             records = joined_bytes(batch["record"])[0].view(record)
-            pivots, shards, floors = (np.asarray(batch[name]) for name in ("pivot", "shard", "floor"))
+            pivots, shards, floors = map(np.asarray, batch.select(["pivot", "shard", "floor"]))
             in_reach = cells.value.ceilings(records["vector"]) >= floors[:, None]
             for pivot in np.unique(pivots) if home else np.flatnonzero(in_reach.any(axis=0)):
                 for shard in range(shard_counts[pivot]):
@@ -122,14 +125,15 @@ class PivotIndex:
             for row in batch.to_pylist():
                 stock = np.frombuffer(row["records"], held)
                 shard = Shard(cells.value.pivots[row["pivot"]], stock["id"], stock["vector"])
-                asked, floors = np.frombuffer(row["queries"], record), np.frombuffer(row["floors"], np.int64)
+                asked = np.frombuffer(row["queries"], record)
+                floors = np.frombuffer(row["floors"], np.int64)
                 for part in _parts(len(asked)):
                     hits = shard.search(asked["id"][part], asked["vector"][part], floors[part], k)
                     yield asked["id"][part][hits.queries], hits.ids, hits.scores
 
-        together = queries.repartition("pivot", "shard").sortWithinPartitions("pivot", "shard", "distance")
+        together = queries.repartition(*_SHARD).sortWithinPartitions(*_SHARD, "distance")
         probes = map_batches(together, address, _PROBES, _ROWS_AT_ONCE * record.itemsize)
-        visits = probes.join(self.shards, ["pivot", "shard"])
+        visits = probes.join(self.shards, _SHARD)
         return map_batches(visits, search, "query_id bigint, vec_id bigint, score bigint")
 
 
@@ -155,7 +159,8 @@ def _matrix(vectors: pa.Array, size: int) -> np.ndarray:
 
 
 def _nearest(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    return np.concatenate([distances(vectors[p], pivots).argmin(axis=1) for p in _parts(len(vectors))])
+    parts = (vectors[part] for part in _parts(len(vectors)))
+    return np.concatenate([distances(part, pivots).argmin(axis=1) for part in parts])
 
 
 def _fit_pivots(sample: np.ndarray, wanted: int) -> np.ndarray:

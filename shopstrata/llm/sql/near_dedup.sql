@@ -22,4 +22,5 @@ WITH RECURSIVE worded AS (
     SELECT reachable.doc_id, partner FROM reachable JOIN links ON reached = links.doc_id
 )
 SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
-FROM sets JOIN (SELECT doc_id, min(reached) AS component_id FROM reachable GROUP BY ALL) USING (doc_id)
+FROM sets
+JOIN (SELECT doc_id, min(reached) AS component_id FROM reachable GROUP BY ALL) USING (doc_id)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.llm.batches import code_points, map_batches
+from shopstrata.llm.batches import code_points, map_batches, sorted_distinct
 from shopstrata.llm.corpus import bounded_sample, stored, texts_of
 
 SHORTEST_GRAM, LONGEST_GRAM = 3, 12
@@ -116,13 +116,13 @@ def _present_grams(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.
             hashes >> _ROW_BITS << _ROW_BITS | ends.searchsorted(first + starts, "right").view("u8")
             for starts, hashes in _word_grams(points, wanted)
         ]
-        found.append(np.unique_counts(np.concatenate(keys)).values)
-    keys = np.unique_counts(np.concatenate(found)).values
+        found.append(sorted_distinct(np.concatenate(keys)))
+    keys = sorted_distinct(np.concatenate(found))
     return (keys & 2**_ROW_BITS - 1).view(np.int64), (keys >> _ROW_BITS).view(np.int64)
 
 
 def _word_grams(points: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Size by size, the starts and hashes of wanted n-grams that have no blank but at their ends."""
+    """Size by size, the starts and hashes of wanted n-grams with no blank but at their ends."""
     in_word = _word_characters().take(points, mode="clip")
     points = points * in_word
     hashes, unbroken = np.ones(len(points) + 1, np.uint64), np.ones(len(points) + 1, bool)

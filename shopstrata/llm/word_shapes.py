@@ -1,7 +1,7 @@
 """Cutting text into tokens and describing each by its own shape and those of its neighbours.
 
 A token is a run of letters and digits, or one other sign. Its coarse shape is the kinds of
-characters in it, or the sign itself, and whether a blank precedes it. Its fine shape adds its length.
+characters in it, or the sign itself, and whether a blank precedes it. The fine one adds its length.
 """
 
 from functools import cache
@@ -47,7 +47,8 @@ def tokenize(text: str) -> Tokens:
     ends = np.flatnonzero(cut & (kinds[:-1] != _BLANK))
 
     lines = np.cumsum(points == ord("\n"), dtype=np.int32)[starts]
-    coarse = np.bitwise_or.reduceat(kinds, starts + 1) | (kinds[starts] == _BLANK) * np.uint8(_SPACED)
+    spaced = (kinds[starts] == _BLANK) * np.uint8(_SPACED)
+    coarse = np.bitwise_or.reduceat(kinds, starts + 1) | spaced
     fine = coarse + (np.minimum(ends - starts, _LONGEST) << 8)
     # Empty places between the lines keep their tokens out of each other's reach.
     places = np.arange(len(starts)) + _REACH * np.cumsum(np.diff(lines, prepend=0) > 0)
@@ -58,7 +59,9 @@ def tokenize(text: str) -> Tokens:
     return Tokens(starts, ends, lines, np.stack(features), _sequence_openings(lines, coarse))
 
 
-def _hashed(shapes: np.ndarray, places: np.ndarray, templates: tuple, salt: int) -> list[np.ndarray]:
+def _hashed(
+    shapes: np.ndarray, places: np.ndarray, templates: tuple, salt: int
+) -> list[np.ndarray]:
     spread = np.zeros(places.max(initial=0) + _REACH + 1, np.uint32)
     spread[places] = shapes
     features = []

@@ -10,9 +10,9 @@ from tests.support import frame
 COLUMNS = "doc_id bigint, text string, lang string, source string"
 
 # Names that the operators use for their own columns.
-CLASHING = """bits bucket component copies copy count document draw fingerprint gram has_letter keep_id
-    kept left length limit offset perplexity place place_in_key row score serial shard size spans
-    text_sha256 toxic trusted wanted_id""".split()
+CLASHING = """bits bucket component copies copy count document draw fingerprint gram has_letter
+    keep_id kept left length limit offset perplexity place place_in_key row score serial shard size
+    spans text_sha256 toxic trusted wanted_id""".split()
 
 
 def prose(seed: object, words: int = 60, syllables: str = "ta ne ri so lu mi ka do pe") -> str:

@@ -1,4 +1,4 @@
-"""Patterns, the random field and the tagger. All addresses and numbers are made up for the tests."""
+"""Patterns, random field and tagger. All addresses and numbers are made up for the tests."""
 
 import re
 from itertools import product
@@ -85,7 +85,8 @@ def test_the_tagger_adds_other_spellings_and_leaves_look_alikes_alone(spark, tag
         "202-555-0178": "phone",
         "192[.]0[.]2[.]44": "ip",
         "4111.1111.1111.1111": "card",
-        **dict.fromkeys(["4111111111111112", "300.1.1.1", "2026-06-19 10:30:00", "v2.4.1", "1,200"]),
+        **dict.fromkeys(["4111111111111112", "300.1.1.1", "2026-06-19 10:30:00"]),
+        **dict.fromkeys(["v2.4.1", "1,200"]),
     }
     texts = [f"𠮷 {prose(value, 5)} {value} {prose(0, 3)}." for value in values]
     found = by_id(tagger.find(documents(spark, *enumerate(texts))))

@@ -1,4 +1,4 @@
-"""The queries on the sample data: equal to their SQL, or accurate on rows they did not learn from."""
+"""The queries on the sample data: equal to their SQL, or accurate against the given labels."""
 
 import pytest
 from pyspark.sql import functions as F

@@ -63,7 +63,8 @@ def test_the_length_table_answers_only_for_the_very_pre_token():
 
 def test_packed_sequences_unpack_to_the_documents(spark):
     docs, capacity = documents(spark, *ROWS), 512
-    packed = pack_documents(docs, tokenizer_file(TOKENIZER), capacity, 0, True, pieces_per_shard=300)
+    path = tokenizer_file(TOKENIZER)
+    packed = pack_documents(docs, path, capacity, keep_ids=True, pieces_per_shard=300)
     sequences = dict(sequences_of(packed).collect())
     found, layouts = Counter(), defaultdict(list)
     for row in sorted(packed.collect(), key=lambda row: row.offset):

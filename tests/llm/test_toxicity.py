@@ -19,7 +19,8 @@ def model(spark):
 
 def test_an_insult_is_found_in_any_case_and_at_the_end_of_a_long_text(spark, model):
     texts = ["BLORF!!", "you snürks", f"{prose('long', 100_000)} blorf"]
-    assert all(row.score >= 0.7 for row in model.score(documents(spark, *enumerate(texts))).collect())
+    scores = model.score(documents(spark, *enumerate(texts))).collect()
+    assert all(row.score >= 0.7 for row in scores)
 
 
 def test_clean_and_odd_rows_each_get_a_low_score(spark, model):
