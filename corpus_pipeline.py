@@ -17,7 +17,7 @@ from shopstrata.llm.tokenizer import tokenizer_file
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null and empty texts, and those whose perplexity is well above usual in their language."""
+    """Drop null and empty texts, and those with a perplexity well above their language's usual."""
     return drop_low_quality(docs, trusted_ids(spark, sf_dir))
 
 
@@ -32,7 +32,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each whole document 0 to 3 times, under its own id, so that sources meet their weights."""
+    """Give each whole document 0 to 3 times, under its own id, so sources meet their weights."""
     return mix_documents(docs, SOURCE_WEIGHTS)
 
 
