@@ -2,10 +2,12 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
 
 from shopstrata.functions.text import matches_wholly
 
 MONEY = "decimal(16,2)"
+CONTROL_TOTAL = "decimal(28,2)"
 
 
 def integer_from_text(text: Column, most_digits: int = 18) -> Column:
@@ -23,6 +25,13 @@ def sum_or_zero(values: Column | str) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
 
 
+def sum_of_numbers(schema: StructType) -> Column:
+    """All of a row's numbers added up, with 0 for null: its share of a control total."""
+    numbers = [column.name for column in schema if isinstance(column.dataType, NumericType)]
+    terms = [f"coalesce(CAST(`{name}` AS decimal(22,2)), 0)" for name in numbers]
+    return F.expr(" + ".join(terms) or "0").cast(CONTROL_TOTAL)
+
+
 def truncated_ratio(numerator: Column, denominator: Column) -> Column:
     """The quotient as a bigint, cut toward zero; null for a zero denominator."""
     return F.when(denominator != 0, F.call_function("div", numerator, denominator))

@@ -34,15 +34,17 @@ def per_period(rows: DataFrame, periods: Sequence[int] = REPORT_PERIODS) -> Data
     return rows.withColumn("recent_days", F.explode(F.lit(list(periods))))
 
 
-def padded_periods(daily: DataFrame, days: Days, measures: Sequence[str]) -> DataFrame:
-    """Daily rows by report day and recent_days, ready to be summed.
+def by_period(
+    daily: DataFrame, rolling: DataFrame, keys: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """dt, the keys, recent_days and the measures, of a one-day summary and its rolling totals."""
 
-    The 7-day period also gets the older rows of the 30 days, with 0 for their `measures`, so that
-    both periods list the same groups. The 1-day period has only the report day's rows.
-    """
-    in_period = F.col("age") < F.col("recent_days")
-    rows = per_period(seen_from_report_days(daily, days)).where("age = 0 OR recent_days > 1")
-    return rows.withColumns({name: F.when(in_period, rows[name]).otherwise(0) for name in measures})
+    def unpivot(rows: DataFrame, periods: Sequence[int]) -> DataFrame:
+        values = [f"{n}, {', '.join(f'{measure}_{n}d' for measure in measures)}" for n in periods]
+        names = ", ".join(["recent_days", *measures])
+        return rows.selectExpr("dt", *keys, f"stack({len(periods)}, {', '.join(values)}) ({names})")
+
+    return unpivot(daily, REPORT_PERIODS[:1]).union(unpivot(rolling, REPORT_PERIODS[1:]))
 
 
 def rolling_totals(

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from shopstrata.days import ALL_DAYS, OPEN_DAY, Days
 from shopstrata.dimensions.users import user_history
 from shopstrata.facts.orders import order_flow
+from shopstrata.functions.numbers import sum_of_numbers
 from shopstrata.operators.cumulative import carry_forward
 from shopstrata.operators.periods import for_every_day
 from shopstrata.operators.unions import stack
@@ -63,14 +63,9 @@ def carried_state(warehouse: Warehouse, days: Days) -> DataFrame:
 
 
 def _control_terms(warehouse: Warehouse, table: Table, days: Days) -> DataFrame:
-    numbers = [
-        f"coalesce(CAST({column.name} AS decimal(22,2)), 0)"
-        for column in struct_of(table.columns)
-        if isinstance(column.dataType, NumericType)
-    ]
-    return warehouse.read(table, days).selectExpr(
-        f"'{table.name}' AS table_name",
-        f"{table.day_column} AS dt",
-        "1 AS row_count",
-        f"CAST({' + '.join(numbers) or 0} AS decimal(28,2)) AS control_total",
+    return warehouse.read(table, days).select(
+        F.lit(table.name).alias("table_name"),
+        F.col(table.day_column).alias("dt"),
+        F.lit(1).alias("row_count"),
+        sum_of_numbers(struct_of(table.columns)).alias("control_total"),
     )

@@ -1,5 +1,6 @@
 """Whole layers and whole runs on a data folder. Each returns figures on what it stored."""
 
+from contextlib import suppress
 from dataclasses import replace
 from datetime import date
 
@@ -14,7 +15,7 @@ from shopstrata.operators.unions import stack
 from shopstrata.plans import layers
 from shopstrata.plans.inventory import carried_state, control_totals
 from shopstrata.plans.layout import landing_area, raw_tables
-from shopstrata.plans.runs import backfill, run_day
+from shopstrata.plans.runs import ReportsCancelled, backfill, run_day
 from shopstrata.plans.shortcuts import store_report_inputs, take_over_history
 from shopstrata.standalone import HISTORY, NEXT_DAY, REPORT_DAY, open_archive, scratch_warehouse
 from shopstrata.summaries.daily import province_orders, user_sku_orders
@@ -89,7 +90,9 @@ def warehouse_daily_run(spark: SparkSession, data_dir: str, day: date = NEXT_DAY
     warehouse = replace(empty, raw=raw_tables(empty.folder, archive, day - ONE_DAY))
     take_over_history(warehouse, day - ONE_DAY)
     landing_area(warehouse.folder).receive(archive.lines(Days.only(day)))
-    run_day(warehouse, day)
+    # The reports are stored even if one of them is unfit to be served.
+    with suppress(ReportsCancelled):
+        run_day(warehouse, day)
     return control_totals(warehouse, layers.REPORTS.tables, Days.only(day))
 
 

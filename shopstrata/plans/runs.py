@@ -4,6 +4,7 @@ Every step can be repeated without harm, so a run that stops is simply started a
 """
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import date
 from itertools import batched
@@ -13,12 +14,12 @@ from shopstrata.dimensions import provinces, skus
 from shopstrata.facts.orders import order_lines
 from shopstrata.plans import layers
 from shopstrata.plans.layout import landing_area, loaded_tables
-from shopstrata.serving.bulk import Receipt
+from shopstrata.serving.bulk import CANCELLED, Receipt
 from shopstrata.serving.delivery import load_report_files, write_report_files
 from shopstrata.sinks.ledger import Ledger
 from shopstrata.summaries import EVENT_DAY_SUMMARIES
-from shopstrata.summaries.to_date import user_order_totals
-from shopstrata.tables import EventTable, Table
+from shopstrata.summaries.to_date import correct_order_totals
+from shopstrata.tables import EventTable
 from shopstrata.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -28,6 +29,10 @@ DAYS_PER_RUN = 30
 Step = tuple[str, Callable[[Warehouse, Days], object]]
 
 
+class ReportsCancelled(Exception):
+    """Some reports had too many bad rows to be served. The others have been."""
+
+
 def load_logs(warehouse: Warehouse, days: Days) -> None:
     loaded_tables(warehouse.folder).load_logs(landing_area(warehouse.folder), days)
 
@@ -41,25 +46,28 @@ def restate_earlier_days(warehouse: Warehouse, days: Days) -> None:
 
     Later periods and totals build on those summaries. Reports already issued stay as they are.
     """
-    touched = _earlier_days_touched(warehouse, layers.FACTS.tables, days)
-    # A history that was taken over has no stored dimensions until a late row needs their labels.
+    # A history that was taken over has no stored dimensions until a late line needs their labels.
+    ordered_on = _earlier_days_touched(warehouse, order_lines, days)
     for dimension in (skus, provinces):
-        for stretch in Days.stretches(touched - dimension.stored_days(warehouse)):
+        for stretch in Days.stretches(ordered_on - dimension.stored_days(warehouse)):
             warehouse.build([dimension], stretch)
-    for stretch in Days.stretches(touched):
-        warehouse.build(EVENT_DAY_SUMMARIES, stretch)
-    since = min(_earlier_days_touched(warehouse, [order_lines], days), default=days.first)
-    stored = user_order_totals.stored_days(warehouse)
-    for stretch in Days.stretches(day for day in stored if since <= day < days.first):
-        warehouse.build([user_order_totals], stretch)
+    stale = defaultdict(list)
+    for fact, summaries in EVENT_DAY_SUMMARIES.items():
+        for stretch in Days.stretches(_earlier_days_touched(warehouse, fact, days)):
+            stale[stretch] += summaries
+    for stretch, summaries in stale.items():
+        warehouse.build(summaries, stretch)
+    correct_order_totals(warehouse, days)
 
 
 def serve_reports(warehouse: Warehouse, days: Days) -> list[Receipt]:
-    """Write each day's report files and submit them to the serving tables."""
+    """Write each day's report files and submit them for serving; fail if any is refused."""
     receipts = []
     for day in days:
         write_report_files(warehouse, day)
         receipts += load_report_files(warehouse, day)
+    if cancelled := [receipt.label for receipt in receipts if receipt.status == CANCELLED]:
+        raise ReportsCancelled(f"too many bad rows, so not loaded: {', '.join(cancelled)}")
     return receipts
 
 
@@ -120,11 +128,5 @@ def _finished_runs(warehouse: Warehouse) -> Ledger:
     return Ledger(warehouse.folder / "runs" / "finished")
 
 
-def _earlier_days_touched(warehouse: Warehouse, tables: Sequence[Table], landed: Days) -> set[date]:
-    return {
-        day
-        for table in tables
-        if isinstance(table, EventTable) and warehouse.stores(table)
-        for day in table.days_touched(warehouse, landed)
-        if day < landed.first
-    }
+def _earlier_days_touched(warehouse: Warehouse, fact: EventTable, landed: Days) -> set[date]:
+    return {day for day in fact.days_touched(warehouse, landed) if day < landed.first}

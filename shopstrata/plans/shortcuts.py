@@ -64,5 +64,5 @@ def store_report_inputs(warehouse: Warehouse, days: Days) -> None:
             to_date.user_order_totals: days,
             skus: days,
         },
-        {rolling.recent_user_sku_orders: days},
+        {rolling.recent_user_sku_orders: days, rolling.recent_province_orders: days},
     )

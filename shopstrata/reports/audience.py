@@ -50,6 +50,7 @@ def lost_and_returned_users(warehouse: Warehouse, days: Days) -> DataFrame:
     "ads_user_retention",
     """dt date, create_date date, retention_day int, retention_count bigint, new_user_count bigint,
     retention_rate decimal(16,2)""",
+    key=("create_date",),
 )
 def retention(warehouse: Warehouse, days: Days) -> DataFrame:
     """For the new users of each of the last seven days, the percentage that logged in again."""
@@ -70,7 +71,9 @@ def retention(warehouse: Warehouse, days: Days) -> DataFrame:
 
 
 @DayTable.declare(
-    "ads_user_stats", "dt date, recent_days bigint, new_user_count bigint, active_user_count bigint"
+    "ads_user_stats",
+    "dt date, recent_days bigint, new_user_count bigint, active_user_count bigint",
+    key=("recent_days",),
 )
 def new_and_active_users(warehouse: Warehouse, days: Days) -> DataFrame:
     """Users with a login in each period, and those of them who had none before it."""
@@ -116,7 +119,9 @@ def funnel(warehouse: Warehouse, days: Days) -> DataFrame:
 
 
 @DayTable.declare(
-    "ads_new_order_user_stats", "dt date, recent_days bigint, new_order_user_count bigint"
+    "ads_new_order_user_stats",
+    "dt date, recent_days bigint, new_order_user_count bigint",
+    key=("recent_days",),
 )
 def first_time_buyers(warehouse: Warehouse, days: Days) -> DataFrame:
     """Users whose first order ever lies in each period."""

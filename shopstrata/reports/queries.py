@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.days import Days
+from shopstrata.operators.periods import LONGEST_PERIOD
 from shopstrata.reports import audience, merchandise, trade, visits
-from shopstrata.standalone import HISTORY, REPORT_DAY, build_alone
+from shopstrata.standalone import HISTORY, REPORT_DAY, build_alone, scratch_warehouse
+from shopstrata.summaries.daily import province_orders, user_sku_orders
+from shopstrata.tables import Table
 
 ONE_REPORT_DAY = Days.only(REPORT_DAY)
 
@@ -64,14 +67,14 @@ def ads_order_stats_by_tm(
     spark: SparkSession, data_dir: str, days: Days = ONE_REPORT_DAY
 ) -> DataFrame:
     """Order lines and buyers per brand over 1, 7 and 30 days."""
-    return build_alone(spark, data_dir, merchandise.orders_by_brand, days)
+    return _over_periods(spark, data_dir, user_sku_orders, merchandise.orders_by_brand, days)
 
 
 def ads_order_stats_by_cate(
     spark: SparkSession, data_dir: str, days: Days = ONE_REPORT_DAY
 ) -> DataFrame:
     """Order lines and buyers per category over 1, 7 and 30 days."""
-    return build_alone(spark, data_dir, merchandise.orders_by_category, days)
+    return _over_periods(spark, data_dir, user_sku_orders, merchandise.orders_by_category, days)
 
 
 def ads_sku_cart_num_top_by_cate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +98,18 @@ def ads_order_by_province(
     spark: SparkSession, data_dir: str, days: Days = ONE_REPORT_DAY
 ) -> DataFrame:
     """Orders and their value per province over 1, 7 and 30 days."""
-    return build_alone(spark, data_dir, trade.orders_by_province, days)
+    return _over_periods(spark, data_dir, province_orders, trade.orders_by_province, days)
 
 
 def ads_coupon_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's uses and users per coupon."""
     return build_alone(spark, data_dir, trade.coupon_usage)
+
+
+def _over_periods(
+    spark: SparkSession, data_dir: str, summary: Table, report: Table, days: Days
+) -> DataFrame:
+    """Store the one-day summary on which all of the report's periods rest, and then the report."""
+    warehouse = scratch_warehouse(spark, data_dir, [summary, report])
+    warehouse.build_only({summary: days.reaching_back(LONGEST_PERIOD - 1)}, {report: days})
+    return warehouse.published(report, days)

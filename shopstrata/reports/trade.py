@@ -8,9 +8,9 @@ from shopstrata.dimensions.places import PROVINCE_LABELS
 from shopstrata.facts.orders import order_flow
 from shopstrata.functions.numbers import truncated_ratio
 from shopstrata.functions.times import seconds_between
-from shopstrata.operators.periods import for_every_day, padded_periods
+from shopstrata.operators.periods import by_period, for_every_day
 from shopstrata.summaries.daily import province_orders, user_coupon_uses
-from shopstrata.summaries.rolling import read_recent
+from shopstrata.summaries.rolling import recent_province_orders
 from shopstrata.tables import DayTable
 from shopstrata.warehouse import Warehouse
 
@@ -18,10 +18,8 @@ from shopstrata.warehouse import Warehouse
 @DayTable.declare("ads_order_to_pay_interval_avg", "dt date, order_to_pay_interval_avg bigint")
 def time_to_pay(warehouse: Warehouse, days: Days) -> DataFrame:
     """The mean seconds from order to payment of the orders paid on the day; null without any."""
-    waits = (
-        warehouse.read(order_flow)
-        .where(days.covers("payment_date_id"))
-        .select("payment_date_id", seconds_between("order_time", "payment_time").alias("wait"))
+    waits = order_flow.search(warehouse, "payment_date_id", days).select(
+        "payment_date_id", seconds_between("order_time", "payment_time").alias("wait")
     )
     means = waits.groupBy(F.col("payment_date_id").alias("dt")).agg(
         truncated_ratio(F.sum("wait"), F.count("wait")).alias("order_to_pay_interval_avg")
@@ -34,24 +32,21 @@ def time_to_pay(warehouse: Warehouse, days: Days) -> DataFrame:
     """dt date, recent_days bigint, province_id string, province_name string, area_code string,
     iso_code string, iso_code_3166_2 string, order_count bigint,
     order_total_amount decimal(16,2)""",
+    key=("recent_days", "province_id", "province_name", "area_code", "iso_code", "iso_code_3166_2"),
 )
 def orders_by_province(warehouse: Warehouse, days: Days) -> DataFrame:
     """Orders and their value per province and period."""
-    daily = read_recent(warehouse, province_orders, days)
-    return (
-        padded_periods(daily, days, ["order_count_1d", "order_total_amount_1d"])
-        .groupBy("dt", "recent_days", "province_id", *PROVINCE_LABELS)
-        .agg(
-            F.sum("order_count_1d").alias("order_count"),
-            F.sum("order_total_amount_1d").alias("order_total_amount"),
-        )
-        .withColumnRenamed("iso_3166_2", "iso_code_3166_2")
-    )
+    daily = warehouse.read(province_orders, days)
+    rolling = warehouse.read(recent_province_orders, days)
+    keys, measures = ["province_id", *PROVINCE_LABELS], ["order_count", "order_total_amount"]
+    figures = by_period(daily, rolling, keys, measures)
+    return figures.withColumnRenamed("iso_3166_2", "iso_code_3166_2")
 
 
 @DayTable.declare(
     "ads_coupon_stats",
     "dt date, coupon_id string, coupon_name string, used_count bigint, used_user_count bigint",
+    key=("coupon_id",),
 )
 def coupon_usage(warehouse: Warehouse, days: Days) -> DataFrame:
     """Uses and users per coupon."""

@@ -18,6 +18,7 @@ from shopstrata.warehouse import Warehouse
     "ads_traffic_stats_by_channel",
     """dt date, recent_days bigint, channel string, uv_count bigint, avg_duration_sec bigint,
     avg_page_count bigint, sv_count bigint, bounce_rate decimal(16,2)""",
+    key=("recent_days", "channel"),
 )
 def traffic_by_channel(warehouse: Warehouse, days: Days) -> DataFrame:
     """Visitors, sessions, their mean length and the share that saw one page only, per channel."""
@@ -42,7 +43,11 @@ def traffic_by_channel(warehouse: Warehouse, days: Days) -> DataFrame:
     )
 
 
-@DayTable.declare("ads_page_path", "dt date, source string, target string, path_count bigint")
+@DayTable.declare(
+    "ads_page_path",
+    "dt date, source string, target string, path_count bigint",
+    key=("source", "target"),
+)
 def page_paths(warehouse: Warehouse, days: Days) -> DataFrame:
     """How often sessions moved from one page to another at each step.
 

@@ -58,7 +58,8 @@ class LabelledTable:
             return Receipt(label, CANCELLED, line_count, bad_count, 0)
         good = conform(rows.where("NOT malformed"), self.columns)
         good.write.parquet(self._load_path(label), mode="overwrite")
-        receipt = Receipt(label, LOADED, line_count, bad_count, line_count - bad_count)
+        stored = self.folder.spark.read.schema(self.columns).parquet(self._load_path(label))
+        receipt = Receipt(label, LOADED, line_count, bad_count, stored.count())
         self._ledger.record(label, asdict(receipt))
         return receipt
 

@@ -1,22 +1,24 @@
 """The summary layer: one-day totals, and the rolling and to-date totals made from them."""
 
+from itertools import chain
+
+from shopstrata.facts.interactions import cart_adds
+from shopstrata.facts.orders import order_lines, paid_lines
 from shopstrata.summaries import daily, rolling, sketches, to_date
 
-# One-day summaries of facts that lie under the day they happened: late rows change earlier days.
-EVENT_DAY_SUMMARIES = (
-    daily.user_sku_orders,
-    daily.user_orders,
-    daily.user_cart_adds,
-    daily.user_payments,
-    daily.province_orders,
-)
+# Facts that lie under the day they happened, and the one-day summaries that their late rows change.
+EVENT_DAY_SUMMARIES = {
+    order_lines: (daily.user_sku_orders, daily.user_orders, daily.province_orders),
+    cart_adds: (daily.user_cart_adds,),
+    paid_lines: (daily.user_payments,),
+}
 LANDING_DAY_SUMMARIES = (
     daily.user_coupon_uses,
     daily.sku_favor_adds,
     daily.sessions,
     daily.visitor_pages,
 )
-DAILY_SUMMARIES = (*EVENT_DAY_SUMMARIES, *LANDING_DAY_SUMMARIES)
+DAILY_SUMMARIES = (*chain(*EVENT_DAY_SUMMARIES.values()), *LANDING_DAY_SUMMARIES)
 SKETCHES = (sketches.visitor_sketches,)
 
 ROLLING_SUMMARIES = (rolling.recent_user_sku_orders, rolling.recent_province_orders)

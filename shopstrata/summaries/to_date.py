@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.days import ONE_DAY, Days
+from shopstrata.facts.orders import order_lines
 from shopstrata.facts.traffic import logins
 from shopstrata.operators.cumulative import carry_forward
 from shopstrata.summaries.daily import user_orders
-from shopstrata.tables import DayTable
+from shopstrata.tables import CorrectedTable, DayTable
 from shopstrata.warehouse import Warehouse
 
 # Each lifetime order total, and the one-day figure that adds to it.
@@ -21,27 +22,48 @@ _ORDER_TOTALS = {
     "coupon_reduce_amount_td": "coupon_reduce_amount_1d",
     "total_amount_td": "order_total_amount_1d",
 }
+_ORDER_COMBINERS = {
+    "order_date_first": F.min,
+    "order_date_last": F.max,
+    **dict.fromkeys(_ORDER_TOTALS, F.sum),
+}
 
 
-@DayTable.declare(
+@CorrectedTable.declare(
     "dws_user_order_td",
     """dt date, user_id string, order_date_first date, order_date_last date, order_count_td bigint,
     order_num_td bigint, original_amount_td decimal(16,2), activity_reduce_amount_td decimal(16,2),
     coupon_reduce_amount_td decimal(16,2), total_amount_td decimal(16,2)""",
+    key=("user_id",),
 )
 def user_order_totals(warehouse: Warehouse, days: Days) -> DataFrame:
     """First and last order day, and all orders, units and amounts so far."""
+    return carry_forward(_order_contributions(warehouse, days), days, "user_id", _ORDER_COMBINERS)
+
 
+def correct_order_totals(warehouse: Warehouse, landed: Days) -> None:
+    """Correct the stored totals of earlier days, for just those users whose lines landed late."""
+    since = min(order_lines.days_touched(warehouse, landed), default=landed.first)
+    stale = [day for day in user_order_totals.stored_days(warehouse) if since <= day < landed.first]
+    if not stale:
+        return
+    days = Days(min(stale), max(stale))
+    late = order_lines.landed_late(warehouse, landed)
+    buyers = late.groupBy("user_id").agg(F.min("date_id").alias("stale_since"))
+    theirs = _order_contributions(warehouse, days).join(buyers, "user_id", "left_semi")
+    totals = carry_forward(theirs, days, "user_id", _ORDER_COMBINERS).join(buyers, "user_id")
+    changed = totals.where(F.col("dt").isin(stale) & (F.col("dt") >= F.col("stale_since")))
+    user_order_totals.correct(warehouse, changed, landed)
+
+
+def _order_contributions(warehouse: Warehouse, days: Days) -> DataFrame:
     def orders_of(span: Days) -> DataFrame:
         figures = [f"coalesce({daily}, 0) AS {total}" for total, daily in _ORDER_TOTALS.items()]
         return warehouse.read(user_orders, span).selectExpr(
             "dt", "user_id", "dt AS order_date_first", "dt AS order_date_last", *figures
         )
 
-    totals = {"order_date_first": F.min, "order_date_last": F.max}
-    totals |= dict.fromkeys(_ORDER_TOTALS, F.sum)
-    contributions = _contributions(warehouse, user_order_totals, days, orders_of)
-    return carry_forward(contributions, days, "user_id", totals)
+    return _contributions(warehouse, user_order_totals, days, orders_of)
 
 
 @DayTable.declare(

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from shopstrata.session import build_session
 from shopstrata.sinks.files import Folder
+from tests.inbox import Inbox
 from tests.made_up_shop import write_shop
 
 # The tests run many short jobs, so a JVM that warms up and starts processes quickly pays off.
@@ -42,9 +43,16 @@ def folder(spark: SparkSession, tmp_path: Path) -> Folder:
     return Folder(spark, str(tmp_path))
 
 
+@pytest.fixture
+def inbox(folder: Folder) -> Inbox:
+    return Inbox(folder)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The given data at the middle size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -1,5 +1,6 @@
 """Building day by day, stopping and starting again all end in the same tables."""
 
+import re
 from dataclasses import replace
 
 import pyarrow.compute as pc
@@ -9,15 +10,18 @@ from shopstrata import summaries
 from shopstrata.days import ALL_DAYS, OPEN_DAY, Days
 from shopstrata.dimensions import user_history
 from shopstrata.facts.interactions import cart_adds
-from shopstrata.facts.orders import order_flow
+from shopstrata.facts.orders import order_flow, order_lines
 from shopstrata.facts.traffic import logins
 from shopstrata.plans import layers, runs
 from shopstrata.plans.views import register_views
+from shopstrata.reports import merchandise, trade
 from shopstrata.serving.delivery import served
 from shopstrata.sinks.files import Folder
 from shopstrata.sources.archive import Archive
-from shopstrata.summaries.to_date import user_login_totals
+from shopstrata.summaries.daily import user_orders
+from shopstrata.summaries.to_date import correct_order_totals, user_login_totals, user_order_totals
 from shopstrata.warehouse import Warehouse
+from tests.inbox import inserted, paid
 from tests.made_up_shop import LOADED_DAYS
 from tests.support import GivenRows, assert_rows, assert_same, june, stated
 
@@ -34,8 +38,11 @@ def grown(spark, shop_dir, tmp_path_factory):
     root = Folder(spark, str(tmp_path_factory.mktemp("grown")))
     warehouse = Warehouse(root, Archive(Folder(spark, shop_dir)), file_format="orc")
     runs.backfill(warehouse, Days(LOADED_DAYS[0], june(19)), days_per_run=31)
-    runs.run_day(warehouse, LAST_DAY)
-    runs.run_day(warehouse, LAST_DAY)
+    # Some of the shop's names hold tabs, so that its days are built but never wholly served.
+    runs.run_steps(warehouse, Days.only(LAST_DAY), runs.BUILD_STEPS)
+    for _ in range(2):
+        with pytest.raises(runs.ReportsCancelled):
+            runs.run_day(warehouse, LAST_DAY)
     return warehouse
 
 
@@ -54,6 +61,17 @@ def test_a_repeated_run_serves_a_report_once(grown):
     assert_rows(served(grown, report).read().select("dt"), (LAST_DAY,))
 
 
+@pytest.mark.parametrize(
+    "report",
+    [merchandise.orders_by_brand, merchandise.orders_by_category, trade.orders_by_province],
+    ids=lambda report: report.name,
+)
+def test_reports_over_periods_read_one_day_of_the_daily_and_the_rolling_summary(grown, report):
+    files = report.compute(grown, Days.only(LAST_DAY)).inputFiles()
+    folders = {re.search(r"_(\w\w/dt=[-\d]+)/", file)[1] for file in files}
+    assert folders == {f"1d/dt={LAST_DAY}", f"nd/dt={LAST_DAY}"}
+
+
 def test_stored_tables_can_be_queried_with_sql(grown, spark):
     register_views(grown)
     days = spark.sql("SELECT count(*) FROM ads_user_change").first()[0]
@@ -149,3 +167,48 @@ def test_a_rerun_of_a_landing_day_replaces_only_its_share_of_earlier_days(folder
     corrected = replace(warehouse, raw=inserts(folder.spark, on_time))
     corrected.build([cart_adds], Days.only(june(2)))
     assert_rows(corrected.read(cart_adds).select("id"), ("1",))
+
+
+def test_a_very_late_line_corrects_its_buyer_and_rewrites_nobody_else(folder):
+    def order(landed, user, placed):
+        line = {"order_id": f"{user}{landed}", "create_time": f"{placed} 10:00:00", "sku_num": 1}
+        header = {"id": line["order_id"], "user_id": user}
+        return (june(landed), "order_info", header), (june(landed), "order_detail", line)
+
+    orders = (*order(1, "a", june(1)), *order(1, "b", june(1)), *order(3, "a", "2020-01-01"))
+    warehouse = Warehouse(folder, inserts(folder.spark, *orders, *order(3, "c", june(2))))
+    for table in (order_lines, user_orders, user_order_totals):
+        warehouse.build([table], Days(june(1), june(2)))
+    untouched = warehouse.read(user_order_totals).inputFiles()
+
+    warehouse.build([order_lines], Days.only(june(3)))
+    runs.restate_earlier_days(warehouse, Days.only(june(3)))
+    correct_order_totals(warehouse, Days.only(june(3)))
+    warehouse.build([user_order_totals], Days.only(june(3)))
+    totals = warehouse.read(user_order_totals)
+    assert set(untouched) <= set(totals.inputFiles())
+    expected = {"a": {1: 2, 2: 2, 3: 2}, "b": {1: 1, 2: 1, 3: 1}, "c": {2: 1, 3: 1}}
+    assert_rows(
+        totals.select("user_id", "dt", "order_count_td"),
+        *((user, june(day), n) for user, counts in expected.items() for day, n in counts.items()),
+    )
+    corrections = folder.spark.read.parquet(f"{folder.path}/dws_user_order_td_corrections")
+    assert_rows(corrections.select("user_id"), ("a",), ("a",), ("c",))
+
+
+def test_the_time_to_pay_opens_only_folders_with_payments_of_its_day(folder):
+    def paid_and_finished(day):
+        row = {"id": str(day), "order_id": str(day), "create_time": f"{june(day)} 10:00:00"}
+        messages = (
+            inserted("order_info", 0, **row),
+            paid(0, **row, callback_time=f"{june(day)} 10:00:0{day}"),
+            inserted("order_status_log", 0, **row, order_status="1004"),
+        )
+        return [message | {"dt": june(day)} for message in messages]
+
+    raw = GivenRows(folder.spark, [row for day in (1, 2, 3) for row in paid_and_finished(day)])
+    warehouse = Warehouse(folder, raw)
+    warehouse.build([order_flow], ALL_DAYS)
+    report = trade.time_to_pay.compute(warehouse, Days.only(june(2)))
+    assert_rows(report, (june(2), 2))
+    assert [file.split("/")[-2] for file in report.inputFiles()] == [f"dt={june(2)}"]
