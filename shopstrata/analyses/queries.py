@@ -4,12 +4,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstrata.analyses import carts, churn, health, orders, payments, visitors
-from shopstrata.days import Days
+from shopstrata.analyses import carts, chains, churn, health, orders, payments, visitors
+from shopstrata.days import ALL_DAYS, Days
 from shopstrata.operators.periods import LONGEST_PERIOD
 from shopstrata.schemas import days_as_text
 from shopstrata.session import materialize
 from shopstrata.standalone import HISTORY, open_archive, scratch_warehouse
+from shopstrata.streaming.catalog import new_job
+from shopstrata.streaming.jobs import running_together
+from shopstrata.streaming.trade_windows import ProvinceOrderWindows
+from shopstrata.summaries.daily import province_orders
 from shopstrata.summaries.sketches import visitor_sketches
 
 CHURN_CUTOFF = date(2026, 6, 13)
@@ -25,6 +29,18 @@ def approx_pay_interval_percentiles(spark: SparkSession, data_dir: str) -> DataF
     return payments.time_to_pay_percentiles(scratch_warehouse(spark, data_dir))
 
 
+def reconcile_live_with_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's orders per province on the live board and in the daily summary, side by side."""
+    archive = open_archive(spark, data_dir)
+    warehouse = scratch_warehouse(spark, data_dir, [province_orders])
+    live = new_job(ProvinceOrderWindows, warehouse.folder, archive, HISTORY.last)
+    with running_together() as queries:
+        queries.append(live.start(archive.change_stream()))
+        warehouse.build([province_orders], ALL_DAYS)
+    compared = chains.compare_province_orders(live.read(), warehouse.read(province_orders))
+    return days_as_text(compared)
+
+
 def orders_by_user_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's orders by the level and gender that their buyers had then."""
     return days_as_text(orders.orders_by_profile(scratch_warehouse(spark, data_dir)))

@@ -2,7 +2,7 @@ WITH sessions AS (
     SELECT dt, count(*) AS views, list(page.page_id) AS pages,
            first(page.refer_id ORDER BY ts NULLS LAST, seq)
                FILTER (page.refer_id IS NOT NULL) AS refer_id
-    FROM app_log WHERE page IS NOT NULL AND common.sid IS NOT NULL
+    FROM app_log WHERE page IS NOT NULL
     GROUP BY dt, common.sid
 )
 SELECT s.dt::VARCHAR AS dt, refer_id, c.name AS refer_name, count(*) AS session_count,

@@ -48,13 +48,13 @@ def position_clicks(warehouse: Warehouse, days: Days = ALL_DAYS) -> DataFrame:
 def referred_sessions(warehouse: Warehouse, days: Days = ALL_DAYS) -> DataFrame:
     """Each day's sessions per outside channel, and how many saw a product or the register page.
 
-    A session counts, with all its views, for the first channel that it shows on that day.
+    A session counts, with all its views, for the first channel that it shows on that day. Views
+    without a session id make up one session, as they do in the summaries.
     """
     goals = {"product_session_count": "good_detail", "register_session_count": "register"}
     referral = F.when(F.isnotnull("refer_id"), F.struct(F.isnull("ts"), "ts", "seq", "refer_id"))
     channels = (
         warehouse.read(page_views, days)
-        .where("session_id IS NOT NULL")
         .groupBy("session_id", "dt")
         .agg(
             F.min(referral)["refer_id"].alias("refer_id"),

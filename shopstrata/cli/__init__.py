@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from shopstrata.cli.arguments import build_parser
 from shopstrata.cli.invocation import Invocation
+from shopstrata.plans.runs import ReportsCancelled
 from shopstrata.session import build_session
 from shopstrata.sinks.files import Folder
 
@@ -13,4 +14,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shopstrata").setLevel(logging.INFO)
-    options.command(Invocation(options, Folder(build_session(), options.warehouse)))
+    try:
+        options.command(Invocation(options, Folder(build_session(), options.warehouse)))
+    except ReportsCancelled as refusal:
+        raise SystemExit(str(refusal)) from refusal

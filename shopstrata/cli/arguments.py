@@ -10,7 +10,6 @@ from shopstrata.cli.invocation import EVERY_TABLE, Invocation
 from shopstrata.days import yesterday
 from shopstrata.ingest.loaded import BUSINESS_TABLES
 from shopstrata.plans import layers, runs
-from shopstrata.sources.feeds import SNAPSHOT_FEEDS
 from shopstrata.streaming.catalog import JOBS
 
 
@@ -33,7 +32,17 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    _with_database(_with_day(add(commands.extract), SNAPSHOT_FEEDS), required=False)
+    extracting = _with_database(_with_day(add(commands.extract)), required=False)
+    extracting.add_argument("--dump", metavar="FOLDER", help="a source of Parquet tables")
+    extracting.add_argument("--tables", nargs="+", metavar="TABLE", help="default: all")
+    extracting.add_argument(
+        "--shards",
+        nargs="+",
+        action="append",
+        default=[],
+        metavar="TABLE",
+        help="tables that land as one, under the first's name; once per such group",
+    )
     _with_day(add(commands.receive))
     _with_day(add(commands.load_logs))
     _with_day(add(commands.load_business_feeds), BUSINESS_TABLES)
@@ -41,9 +50,8 @@ def build_parser() -> argparse.ArgumentParser:
         _with_day(add(commands.build_layer, layer.name), layer.by_name).set_defaults(layer=layer)
     _with_day(add(commands.restate_earlier_days))
     _with_day(add(commands.serve_reports))
-    exporting = _with_database(_with_day(add(commands.export)), required=True)
-    exporting.add_argument("report", choices=layers.REPORTS.by_name, metavar="REPORT")
-    exporting.add_argument("--keys", nargs="+", required=True, metavar="COLUMN")
+    _with_database(_with_reports(add(commands.export)), required=True)
+    _with_reports(add(commands.export_to_folder)).add_argument("path", help="the targets' folder")
 
     _with_day(add(commands.run_day))
     _with_day(add(commands.take_over_history))
@@ -83,6 +91,13 @@ def _with_span(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
     return command
 
 
+def _with_reports(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    reports, default = layers.REPORTS.by_name, "default: all that the target has"
+    command.add_argument("--tables", nargs="+", choices=reports, metavar="REPORT", help=default)
+    command.add_argument("--since", type=date.fromisoformat, metavar="DAY", help="default: ever")
+    return command
+
+
 def _with_database(command: argparse.ArgumentParser, required: bool) -> argparse.ArgumentParser:
     command.add_argument("--jdbc-url", action="append", required=required, help="once per shard")
     command.add_argument("--jdbc-properties", metavar="FILE", help="JSON: user, password, ...")
@@ -93,5 +108,4 @@ def _with_topics(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
     command.add_argument("--kafka", metavar="SERVERS", help="default: the archive's lines")
     command.add_argument("--every", help="such as '30 seconds'; default: catch up and stop")
     command.add_argument("--batch-limit", type=int, help="most Kafka records or files in a batch")
-    command.add_argument("--memory-days", type=int, help="ignore rows later than this")
     return command

@@ -1,37 +1,46 @@
 """The commands. A function's name is its command, and its docstring is the help text."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from shopstrata.catalog import QUERIES
 from shopstrata.cli.invocation import EVERY_TABLE, Invocation
+from shopstrata.days import Days
 from shopstrata.dimensions import calendar
 from shopstrata.ingest.extract import extract_snapshots, unite_shards
 from shopstrata.ingest.loaded import BUSINESS_TABLES
 from shopstrata.plans import layers, runs, shortcuts
 from shopstrata.plans.database_sync import export_report
 from shopstrata.plans.inventory import control_totals
-from shopstrata.plans.layout import landing_area, loaded_tables, realtime_folder
+from shopstrata.plans.layout import landing_area, loaded_tables, realtime_folder, streams_folder
 from shopstrata.plans.views import register_views
-from shopstrata.serving.bulk import CANCELLED
+from shopstrata.serving.targets import TargetTables, export_reports
+from shopstrata.sinks.versioned import unused_folders_under
 from shopstrata.sources.feeds import SNAPSHOT_FEEDS
-from shopstrata.streaming.catalog import JOBS, messages_for, new_job
-from shopstrata.streaming.realtime import RealtimeWarehouse
+from shopstrata.streaming.catalog import JOBS, lists_of, messages_for, new_job
+from shopstrata.streaming.realtime import LayeredWarehouse
 from shopstrata.tables import CarriedTable
 
 
 def extract(call: Invocation) -> None:
-    """Land the day's full copy of the source tables, from the database's shards or the archive."""
-    databases = call.databases
+    """Land the day's full copy of source tables: of a database, a dump of one, or the archive."""
+    sources, options, landing = call.sources, call.options, landing_area(call.root)
+    if not sources:
+        feeds = options.tables or SNAPSHOT_FEEDS
+        read_archived = partial(call.archive.snapshot, days=call.days)
+        extract_snapshots(read_archived, landing, options.day, feeds)
+        return
+    shards = {names[0]: names for names in options.shards}
+    others = {name for names in options.shards for name in names[1:]}
 
-    def read_source(feed: str) -> DataFrame:
-        if databases:
-            return unite_shards([database.read(feed) for database in databases])
-        return call.archive.snapshot(feed, call.days)
+    def read_source(table: str) -> DataFrame:
+        names = shards.get(table, [table])
+        return unite_shards([source.read(name) for source in sources for name in names])
 
-    feeds = call.chosen(SNAPSHOT_FEEDS)
-    extract_snapshots(read_source, landing_area(call.root), call.options.day, feeds)
+    tables = [name for name in options.tables or sources[0].table_names() if name not in others]
+    extract_snapshots(read_source, landing, options.day, tables)
 
 
 def receive(call: Invocation) -> None:
@@ -63,18 +72,25 @@ def restate_earlier_days(call: Invocation) -> None:
 
 def serve_reports(call: Invocation) -> None:
     """Load the day's reports into their serving tables, once per label."""
-    receipts = runs.serve_reports(call.warehouse, call.days)
-    for receipt in receipts:
+    for receipt in runs.serve_reports(call.warehouse, call.days):
         print(receipt)
-    if any(receipt.status == CANCELLED for receipt in receipts):
-        raise SystemExit("some reports had too many bad rows and were not loaded")
 
 
 def export(call: Invocation) -> None:
-    """Put the day's rows of one report into a database, replacing rows by key."""
-    report = layers.REPORTS.by_name[call.options.report]
+    """Put report histories into the tables of their names in a database, replacing rows by key."""
+    reports, days = layers.REPORTS.by_name, Days(first=call.options.since)
     for database in call.databases:
-        export_report(call.warehouse, report, call.days, database, call.options.keys)
+        for name in call.options.tables or sorted(reports.keys() & database.table_names()):
+            export_report(call.warehouse, reports[name], days, database)
+
+
+def export_to_folder(call: Invocation) -> None:
+    """Put report histories into a folder's keyed tables. A new folder gets one for each report."""
+    targets, days = TargetTables(call.folder(call.options.path)), Days(first=call.options.since)
+    if not targets.table_names():
+        targets.create_for_reports()
+    for receipt in export_reports(call.warehouse, targets, call.options.tables, days):
+        print(receipt)
 
 
 def run_day(call: Invocation) -> None:
@@ -103,17 +119,17 @@ def load_calendar(call: Invocation) -> None:
 
 
 def realtime(call: Invocation) -> None:
-    """Run the chain from both topics to the live board, under the archive's routing rules."""
-    root, options = realtime_folder(call.root), call.options
-    chain = RealtimeWarehouse(root, call.archive.route_rules, options.every, options.memory_days)
+    """Run every streaming module as one chain, with the archive's rules and the day's lists."""
+    rules, lists = call.archive.route_rules, lists_of(call.warehouse.raw, call.options.day)
+    chain = LayeredWarehouse(realtime_folder(call.root), rules, lists, call.options.every)
     chain.run(call.topic_stream)
 
 
 def stream(call: Invocation) -> None:
     """Run one streaming job on its topic, with labels from the day's snapshots."""
     options, kind = call.options, JOBS[call.options.job]
-    job = new_job(kind, realtime_folder(call.root), call.warehouse.raw, options.day)
-    paced = replace(job, every=options.every, memory_days=options.memory_days)
+    job = new_job(kind, streams_folder(call.root), call.warehouse.raw, options.day)
+    paced = replace(job, every=options.every)
     paced.start(messages_for(kind, call.topic_stream)).awaitTermination()
 
 
@@ -137,8 +153,9 @@ def query(call: Invocation) -> None:
 
 
 def unused_folders(call: Invocation) -> None:
-    """List the folders of carried tables that only older versions read. Nothing is removed."""
-    for table in layers.ALL_TABLES:
-        if isinstance(table, CarriedTable):
-            for path in table.versions(call.warehouse).unused_folders(call.options.keep):
-                print(path)
+    """List the folders of carried and streamed tables that only older versions read."""
+    carried = [table.name for table in layers.ALL_TABLES if isinstance(table, CarriedTable)]
+    streamed = realtime_folder(call.root), streams_folder(call.root)
+    for root in (*(call.root / name for name in carried), *streamed):
+        for path in unused_folders_under(root, call.options.keep):
+            print(path)

@@ -14,6 +14,7 @@ from shopstrata.sinks.files import Folder
 from shopstrata.sources import kafka
 from shopstrata.sources.archive import Archive
 from shopstrata.sources.database import Database
+from shopstrata.sources.tables import ParquetTables, TableSource
 from shopstrata.warehouse import Warehouse
 
 EVERY_TABLE = "all"
@@ -53,6 +54,11 @@ class Invocation:
         properties = json.loads(Path(file).read_text(encoding="utf-8")) if file else {}
         return [Database(self.root.spark, url, properties) for url in self.options.jdbc_url or ()]
 
+    @property
+    def sources(self) -> list[TableSource]:
+        dump = self.options.dump
+        return [ParquetTables(self.folder(dump))] if dump else self.databases
+
     def chosen(self, tables: Collection[str]) -> Collection[str]:
         return tables if self.options.table == EVERY_TABLE else [self.options.table]
 

@@ -1,5 +1,7 @@
 """The product dimension."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,14 +54,19 @@ def sku_labels(warehouse: Warehouse, days: Days) -> DataFrame:
 
 
 def labelled_skus(raw: RawTables, days: Days) -> DataFrame:
-    """Product snapshots with the same day's brand, and the path up through the categories."""
-    brands = raw.snapshot("base_trademark", days)
-    products = lookup(raw.snapshot("sku_info", days), brands, "tm_id", tm_name="name")
+    """Product snapshots with the same day's brand and categories."""
+    products = raw.snapshot("sku_info", days)
+    return with_brand_and_categories(products, lambda feed: raw.snapshot(feed, days))
+
+
+def with_brand_and_categories(products: DataFrame, lists: Callable[[str], DataFrame]) -> DataFrame:
+    """Add the brand's name and the path up through the categories, from the feeds' `lists`."""
+    products = lookup(products, lists("base_trademark"), "tm_id", tm_name="name")
     for level in (3, 2, 1):
         labels = {f"category{level}_name": "name"}
         if level > 1:
             labels[f"category{level - 1}_id"] = "parent_id"
-        categories = raw.snapshot(f"base_category{level}", days)
+        categories = lists(f"base_category{level}")
         products = lookup(products, categories, f"category{level}_id", **labels)
     return products
 

@@ -11,10 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DataType,
     DecimalType,
     LongType,
+    StringType,
     StructField,
     StructType,
     VariantType,
@@ -28,16 +28,19 @@ def parse_object(text: Column, schema: StructType, is_good: Callable[[Column], C
     """A list of the one object that all of the text is, if it `is_good`; else an empty list.
 
     Unpacking the list with a generator keeps the optimizer from copying the parse into each later
-    filter. The object's lists and decimals are still variants, for `typed` to finish.
+    filter. The object's decimals and list elements are left for `typed` to finish.
     """
     # The reader gets to a mark that follows the text in a list only if the text is one whole value.
-    listed = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":true}}]'))
-    marked = StructType([*_deferred(schema), StructField(END_MARK, BooleanType())])
+    # The mark is the text's hash, which the text cannot itself contain.
+    mark = F.xxhash64(text)
+    ending = F.lit(f',{{"{END_MARK}":'), mark.cast("string"), F.lit("}]")
+    listed = F.concat(F.lit("["), text, *ending)
+    marked = StructType([*_deferred(schema), StructField(END_MARK, LongType())])
     accepted = F.filter(
         F.array(F.from_json(listed, ArrayType(marked), STRICT_SYNTAX)),
-        lambda values: (F.size(values) == 2) & F.get(values, 1)[END_MARK] & is_good(values[0]),
+        lambda read: (F.size(read) == 2) & (F.get(read, 1)[END_MARK] == mark) & is_good(read[0]),
     )
-    return F.transform(accepted, lambda values: values[0])
+    return F.transform(accepted, lambda read: read[0])
 
 
 def typed(value: Column, data_type: DataType) -> Column:
@@ -45,14 +48,31 @@ def typed(value: Column, data_type: DataType) -> Column:
     if _deferred(data_type) == data_type:
         return value
     if isinstance(data_type, ArrayType):
-        return _list_of_records(value, data_type.elementType)
+        return F.transform(value, lambda element: _record(element, data_type.elementType))
     if isinstance(data_type, DecimalType):
-        passes_for_number = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-        return F.when(~passes_for_number, value.try_cast(data_type.simpleString()))
+        return scalar(value, data_type)
     members = (typed(value[f.name], f.dataType).alias(f.name) for f in data_type)
     return F.when(value.isNotNull(), F.struct(*members))
 
 
+def scalar(value: Column, data_type: DataType) -> Column:
+    """A variant as text or a number. "7" and true are not numbers, and 7.5 is no integer."""
+    sent_as, converted = F.schema_of_variant(value), value.try_cast(data_type.simpleString())
+    if isinstance(data_type, DecimalType):
+        return F.when(~sent_as.isin("STRING", "BOOLEAN"), converted)
+    return F.when(sent_as == "BIGINT", converted) if isinstance(data_type, LongType) else converted
+
+
+def without_strings(elements: Column, text: Column, member: str) -> Column:
+    """A parsed list member with null for its strings, of which one might look like an object."""
+    suspect = text.contains('"{') | text.contains('"\\u007')
+    as_sent = F.try_variant_get(F.try_parse_json(text), f"$.{member}", "array<variant>")
+    checked = F.zip_with(
+        elements, as_sent, lambda element, sent: F.when(F.isnull(string_only(sent)), element)
+    )
+    return F.coalesce(F.when(suspect, checked), elements)
+
+
 def string_only(value: Column) -> Column:
     """A variant's text if it is a JSON string, else null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
@@ -65,25 +85,14 @@ def identifier(value: Column) -> Column:
 
 
 def _deferred(data_type: DataType) -> DataType:
-    """The type with variants in place of what the JSON reader cannot be trusted with."""
+    """The type with variants or text in place of what the JSON reader cannot be trusted with."""
     if isinstance(data_type, StructType):
         return StructType([StructField(f.name, _deferred(f.dataType)) for f in data_type])
-    return VariantType() if isinstance(data_type, ArrayType | DecimalType) else data_type
-
-
-def _list_of_records(value: Column, record: StructType) -> Column:
-    """A variant as a list of flat records. "7" and true are not numbers, and 7.5 is no integer."""
-    integers = [member.name for member in record if isinstance(member.dataType, LongType)]
-    untyped = [
-        StructField(member.name, VariantType()) if member.name in integers else member
-        for member in record
-    ]
-    records = F.try_variant_get(value, "$", ArrayType(StructType(untyped)).simpleString())
+    if isinstance(data_type, ArrayType):
+        return ArrayType(StringType())
+    return VariantType() if isinstance(data_type, DecimalType) else data_type
 
-    def type_integers(element: Column) -> Column:
-        for name in integers:
-            is_integer = F.schema_of_variant(element[name]) == "BIGINT"
-            element = element.withField(name, F.when(is_integer, element[name].try_cast("bigint")))
-        return element
 
-    return F.transform(records, type_integers) if integers else records
+def _record(element: Column, record: StructType) -> Column:
+    """The JSON text of a list's element as a flat record; null if it is no object."""
+    return F.when(element.startswith("{"), F.from_json(element, record))

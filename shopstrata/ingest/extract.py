@@ -3,32 +3,79 @@
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    FloatType,
+    IntegralType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
+from shopstrata.functions.numbers import sum_or_zero
+from shopstrata.functions.times import utc_text
 from shopstrata.operators.unions import stack
 from shopstrata.schemas import conform
 from shopstrata.session import in_parallel
 from shopstrata.sinks.files import Folder
 from shopstrata.sinks.partitioned import PartitionedTable
-from shopstrata.sources.feeds import SNAPSHOT_FEEDS
+from shopstrata.sources.feeds import SNAPSHOT_FEEDS, snapshot_fields
 from shopstrata.sources.landing import LandingArea
-from shopstrata.sources.parsing import format_snapshot_lines
+
+PROFILE_COLUMNS = """
+    table_name string, column_name string, position int, landing_type string, row_count bigint,
+    empty_count bigint, control_total double
+"""
 
 
 def extract_snapshots(
     read_source: Callable[[str], DataFrame],
     landing: LandingArea,
     day: date,
-    feeds: Iterable[str] = SNAPSHOT_FEEDS,
+    tables: Iterable[str] = SNAPSHOT_FEEDS,
 ) -> None:
-    """Land each feed's source table, as `read_source` gives it now, as the day's snapshot."""
+    """Land each table, as `read_source` gives it now, as the day's tab-separated snapshot.
+
+    A table lands with its own columns in their order, whatever they are called. Only one that has
+    all the fields of a declared feed by name is cut to those, in the order in which it is loaded.
+    """
+
+    def extract(table: str) -> None:
+        rows = read_source(table)
+        if table in SNAPSHOT_FEEDS and set(snapshot_fields(table)) <= set(rows.columns):
+            rows = rows.select(*snapshot_fields(table))
+        line = F.concat_ws("\t", *map(_field_text, rows.schema))
+        landing.put(table, day, rows.select(line.alias("line")))
+
+    in_parallel(landing.folder.spark, extract, tables)
+
+
+def profile_landed(lines: DataFrame, table: str, schema: StructType) -> DataFrame:
+    """Per column of a source table, what its landed lines hold, to be held against the source.
+
+    The control total adds up the lengths of a text column, or a number's finite absolute values.
+    """
 
-    def extract(feed: str) -> None:
-        landing.put(feed, day, format_snapshot_lines(read_source(feed), feed))
+    def profile(place: int, column: StructField) -> Column:
+        text, kind = F.get("fields", place), landing_type(column.dataType)
+        size = F.length(text) if kind == "string" else F.abs(text.try_cast(kind).cast("double"))
+        return F.struct(
+            F.lit(column.name).alias("column_name"),
+            F.lit(place + 1).alias("position"),
+            F.lit(kind).alias("landing_type"),
+            F.count_if(text == "").alias("empty_count"),
+            sum_or_zero(F.when(size < float("inf"), size)).cast("double").alias("control_total"),
+        )
 
-    in_parallel(landing.folder.spark, extract, feeds)
+    profiles = F.array([profile(place, column) for place, column in enumerate(schema)])
+    split = lines.select(F.split("line", "\t").alias("fields"))
+    totals = split.agg(F.count("*").alias("row_count"), profiles.alias("profiles"))
+    named = totals.select(F.lit(table).alias("table_name"), "row_count", F.inline("profiles"))
+    return conform(named, PROFILE_COLUMNS)
 
 
 def landing_type(source_type: DataType) -> str:
@@ -45,7 +92,12 @@ def landing_columns(source: DataFrame) -> str:
 
 def unite_shards(shards: Sequence[DataFrame]) -> DataFrame:
     """The shards as one table with the first shard's columns, matched by name, in landing types."""
-    return stack(conform(shard, landing_columns(shards[0])) for shard in shards)
+
+    def aligned(shard: DataFrame) -> DataFrame:
+        timed = shard.select(*(_with_times_as_text(f).alias(f.name) for f in shard.schema))
+        return conform(timed, landing_columns(shards[0]))
+
+    return stack(map(aligned, shards))
 
 
 def extract_shards(shards: Sequence[DataFrame], folder: Folder, day: date) -> DataFrame:
@@ -54,3 +106,18 @@ def extract_shards(shards: Sequence[DataFrame], folder: Folder, day: date) -> Da
     table = PartitionedTable(folder, columns, ("extracted_on",))
     table.overwrite(unite_shards(shards).withColumn("extracted_on", F.lit(day)), extracted_on={day})
     return table.read(extracted_on={day}).drop("extracted_on")
+
+
+def _field_text(column: StructField) -> Column:
+    """Empty for null, and with a space for each tab and line break."""
+    text = F.coalesce(_with_times_as_text(column).cast("string"), F.lit(""))
+    return F.regexp_replace(text, r"[\t\r\n]", " ")
+
+
+def _with_times_as_text(column: StructField) -> Column:
+    """The column's value, and a time as text in UTC, to the second."""
+    value = F.col(f"`{column.name}`")
+    if isinstance(column.dataType, TimestampType):
+        return utc_text(F.unix_seconds(value))
+    is_local_time = isinstance(column.dataType, TimestampNTZType)
+    return F.substring_index(value.cast("string"), ".", 1) if is_local_time else value

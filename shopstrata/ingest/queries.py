@@ -7,14 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.days import ALL_DAYS, Days
-from shopstrata.ingest.extract import extract_snapshots
+from shopstrata.ingest.extract import extract_snapshots, profile_landed
 from shopstrata.ingest.loaded import LoadedTables
+from shopstrata.operators.unions import stack
 from shopstrata.schemas import conform, days_as_text
-from shopstrata.session import scratch_folder
+from shopstrata.session import in_parallel, scratch_folder
+from shopstrata.sinks.files import Folder
 from shopstrata.sources.feeds import CHANGE_TOPIC, LOG_MESSAGE, LOG_TOPIC, SNAPSHOT_FEEDS
 from shopstrata.sources.landing import LandingArea
+from shopstrata.sources.tables import ParquetTables
 from shopstrata.standalone import REPORT_DAY, open_archive
 
+# A wholesaler's tables, of whose layout the warehouse knows nothing.
+WHOLESALE_TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem")
+
 
 def extract_full_snapshots(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """The lines that extracting the day's copy of all 17 source tables puts in the landing area."""
@@ -23,6 +29,19 @@ def extract_full_snapshots(spark: SparkSession, data_dir: str, day: date = REPOR
     return days_as_text(landing.read(SNAPSHOT_FEEDS).select("feed", "dt", "line"))
 
 
+def extract_source_database(
+    spark: SparkSession,
+    data_dir: str,
+    tables: Collection[str] = WHOLESALE_TABLES,
+    day: date = REPORT_DAY,
+) -> DataFrame:
+    """Counts and control totals of every column, read back from extracts of undeclared tables."""
+    source, landing = ParquetTables(Folder(spark, data_dir)), LandingArea(scratch_folder(spark))
+    found = dict(zip(tables, in_parallel(spark, source.read, tables), strict=True))
+    extract_snapshots(found.get, landing, day, tables)
+    return stack(profile_landed(landing.read([name]), name, found[name].schema) for name in tables)
+
+
 def load_log_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed log line after loading: its status and its typed members."""
     landing, loaded = _land(spark, data_dir, [LOG_TOPIC])

@@ -13,10 +13,12 @@ from shopstrata.facts.interactions import cart_adds
 from shopstrata.facts.orders import dated_order_lines, order_lines
 from shopstrata.operators.unions import stack
 from shopstrata.plans.shortcuts import store_report_inputs
+from shopstrata.reports import REPORTS
 from shopstrata.schemas import conform, days_as_text, no_rows
 from shopstrata.serving.bulk import LabelledTable, Receipt, day_label
 from shopstrata.serving.delivery import export_by_key, load_report_files, write_report_files
 from shopstrata.serving.history import MergeMode, merge_report
+from shopstrata.serving.targets import ExportReceipt, TargetTables, export_reports
 from shopstrata.session import in_parallel, materialize, scratch_folder
 from shopstrata.sinks.keyed import KeyedTable
 from shopstrata.sinks.versioned import VersionedTable
@@ -31,6 +33,10 @@ RECEIPT_COLUMNS = """
     label string, attempt int, status string, line_count bigint, bad_count bigint,
     stored_count bigint
 """
+EXPORT_RECEIPT_COLUMNS = """
+    table_name string, attempt int, added_count bigint, replaced_count bigint, stored_count bigint,
+    control_total decimal(28,2)
+"""
 CART_EXPORT_COLUMNS = """
     dt date, user_id string, cart_add_count bigint, cart_add_num bigint, export_no int
 """
@@ -51,6 +57,19 @@ def load_reports_to_serving(
     return receipts.withColumnsRenamed({"line_count": "row_count", "stored_count": "served_count"})
 
 
+def export_all_reports(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
+    """The receipts for exporting all 16 report histories as of the day before, then of the day."""
+    days = Days.only(day).reaching_back(1)
+    warehouse = scratch_warehouse(spark, data_dir, stored=None)
+    store_report_inputs(warehouse, days)
+    warehouse.build(REPORTS, days)
+    targets = TargetTables(warehouse.folder / "targets")
+    targets.create_for_reports()
+    exports = [export_reports(warehouse, targets, days=Days(last=through)) for through in days]
+    receipts = _receipt_frame(spark, exports, EXPORT_RECEIPT_COLUMNS)
+    return receipts.withColumnRenamed("attempt", "export_no")
+
+
 def bulk_load_with_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receipts for submitting each landed snapshot file twice."""
     folder = scratch_folder(spark)
@@ -108,12 +127,16 @@ def _province_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def _receipt_frame(spark: SparkSession, attempts: Sequence[Sequence[Receipt]]) -> DataFrame:
+def _receipt_frame(
+    spark: SparkSession,
+    attempts: Sequence[Sequence[Receipt | ExportReceipt]],
+    columns: str = RECEIPT_COLUMNS,
+) -> DataFrame:
     rows = [
         {**asdict(receipt), "attempt": attempt}
         for attempt, receipts in enumerate(attempts, start=1)
         for receipt in receipts
     ]
     if not rows:
-        return no_rows(spark, RECEIPT_COLUMNS)
-    return conform(spark.createDataFrame(pa.Table.from_pylist(rows)), RECEIPT_COLUMNS)
+        return no_rows(spark, columns)
+    return conform(spark.createDataFrame(pa.Table.from_pylist(rows)), columns)

@@ -33,6 +33,7 @@ RULE_COLUMNS = """
     sink_table string, sink_kind string, source_table string, source_type string,
     sink_columns string
 """
+RULE_CHANGE_COLUMNS = f"seq bigint, op string, ts bigint, dt date, {RULE_COLUMNS}"
 
 
 @dataclass(frozen=True)
@@ -73,6 +74,10 @@ class Archive:
     def route_rules(self) -> DataFrame:
         return self._read("route_config", RULE_COLUMNS)
 
+    def route_changes(self) -> DataFrame:
+        """The inserts, updates and deletes of routing rules, each with the ts it holds from."""
+        return self._read("route_changes", RULE_CHANGE_COLUMNS)
+
     def log_stream(self) -> DataFrame:
         return self._stream("app_log", feeds.LOG_COLUMNS)
 

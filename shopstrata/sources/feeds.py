@@ -114,14 +114,14 @@ def change_fields(feeds: Iterable[str] = CHANGE_FEEDS) -> list[str]:
     return list(dict.fromkeys(listed.split()))
 
 
-def change_data_type(feeds: Iterable[str] = CHANGE_FEEDS) -> str:
-    """The type of a changed row."""
-    return f"struct<{', '.join(f'{name}:{field_type(name)}' for name in change_fields(feeds))}>"
+def row_type(fields: Iterable[str]) -> str:
+    """The type of a changed row with these fields."""
+    return f"struct<{', '.join(f'{name}:{field_type(name)}' for name in fields)}>"
 
 
 def change_columns(feeds: Iterable[str] = CHANGE_FEEDS) -> str:
     """The schema of the feeds' messages; ts is the commit time in epoch seconds."""
     return f"""
         seq bigint, dt date, feed string, type string, ts bigint,
-        data {change_data_type(feeds)}, old map<string,string>
+        data {row_type(change_fields(feeds))}, old map<string,string>
     """

@@ -1,6 +1,6 @@
 """From raw lines to typed rows, in batches and streams alike. No line is ever dropped here."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,10 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     """
     messages = _parse_json(lines, feeds.LOG_MESSAGE, lambda message: message["ts"].isNotNull())
     members = struct_of(feeds.LOG_MESSAGE)
-    finished = {f.name: json_values.typed(F.col(f.name), f.dataType) for f in members}
+    sent = {name: F.col(name) for name in members.names}
+    for name in ("actions", "displays"):
+        sent[name] = json_values.without_strings(sent[name], F.col("line"), name)
+    finished = {f.name: json_values.typed(sent[f.name], f.dataType) for f in members}
     status = F.when(F.isnull("ts"), REJECTED).otherwise(LOADED)
     return messages.withColumns({**finished, "status": status})
 
@@ -48,9 +51,9 @@ def parse_envelopes(lines: DataFrame, data_type: str = "map<string,variant>") ->
 def parse_change_lines(lines: DataFrame) -> DataFrame:
     """Envelopes with a status, and with typed data and old for the 13 declared feeds only."""
     as_sent, as_declared = [], []
-    for field in struct_of(feeds.change_data_type()):
+    for field in struct_of(feeds.row_type(feeds.change_fields())):
         spelling = feeds.SOURCE_SPELLINGS.get(field.name, field.name)
-        sent, is_id = F.col(f"data.{spelling}"), field.name.split("_")[-1] == "id"
+        sent, is_id = F.col(f"data.{spelling}"), _is_id(field.name)
         value = json_values.identifier(sent) if is_id else json_values.typed(sent, field.dataType)
         as_sent.append(f"{spelling}:{'variant' if is_id else field.dataType.simpleString()}")
         as_declared.append(value.alias(field.name))
@@ -66,6 +69,18 @@ def parse_change_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_typed_data(envelopes: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The envelopes of the declared feeds with these fields of data typed, without a new parse."""
+    typed = []
+    for field in struct_of(feeds.row_type(fields)):
+        sent = F.col("data")[feeds.SOURCE_SPELLINGS.get(field.name, field.name)]
+        is_id, kind = _is_id(field.name), field.dataType
+        value = json_values.identifier(sent) if is_id else json_values.scalar(sent, kind)
+        typed.append(value.alias(field.name))
+    declared = envelopes.where(F.col("feed").isin(*feeds.CHANGE_FEEDS))
+    return declared.withColumn("data", F.struct(*typed))
+
+
 def parse_snapshot_lines(lines: DataFrame, feed: str) -> DataFrame:
     """seq, dt, the feed's fields, and `malformed` for null lines and wrong field counts.
 
@@ -82,13 +97,8 @@ def parse_snapshot_lines(lines: DataFrame, feed: str) -> DataFrame:
     return split.select("seq", "dt", *values, malformed.alias("malformed"))
 
 
-def format_snapshot_lines(rows: DataFrame, feed: str) -> DataFrame:
-    """Each row as a snapshot `line`. Tabs and line breaks inside a value become spaces."""
-    values = [
-        rf"regexp_replace(coalesce(CAST(`{name}` AS string), ''), '[\t\r\n]', ' ')"
-        for name in feeds.snapshot_fields(feed)
-    ]
-    return rows.select(F.concat_ws("\t", *map(F.expr, values)).alias("line"))
+def _is_id(field: str) -> bool:
+    return field.split("_")[-1] == "id"
 
 
 def _typed(text: Column, field: str) -> Column:

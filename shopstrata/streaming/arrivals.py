@@ -6,59 +6,29 @@ this batch and what they count for now, and the difference is added to the store
 thus touches only its own people and reads no earlier output.
 """
 
-from abc import abstractmethod
 from dataclasses import dataclass
-from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopstrata.functions import times
-from shopstrata.functions.numbers import sum_or_zero
-from shopstrata.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR
+from shopstrata.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, seconds_from_millis
 from shopstrata.operators.unions import stack
 from shopstrata.reports.audience import CHURN_DAYS
-from shopstrata.schemas import conform
-from shopstrata.sinks.keyed import KeyedTable
-from shopstrata.sinks.versioned import VersionedTable
-from shopstrata.streaming.jobs import StreamJob
+from shopstrata.streaming.jobs import cached
+from shopstrata.streaming.memory import batch_time
+from shopstrata.streaming.windows import WindowJob
 
 
 @dataclass(frozen=True)
-class CorrectableCounts(StreamJob):
-    """Keeps the `counts` per hour and `keys`. A row whose counts are all 0 is gone."""
-
-    stored_by_day = True
-    keys: ClassVar[tuple[str, ...]] = ()
-    counts: ClassVar[tuple[str, ...]]
-
-    @abstractmethod
-    def corrections(self, views: DataFrame) -> DataFrame:
-        """`hour`, the keys and what to add to the counts, from page views with their `hour`."""
-
-    def start(self, source: DataFrame) -> StreamingQuery:
-        seconds = times.valid_seconds(times.seconds_from_millis(F.col("ts")))
-        views = source.withColumn("hour", times.floor_to(seconds, SECONDS_PER_HOUR))
-        timed = views.where("page IS NOT NULL AND hour IS NOT NULL")
-        return self.launch_batches(self.corrections(timed), self._add)
+class CorrectableCounts(WindowJob):
+    """Hourly counts from which a batch may also take. A row whose counts are all 0 is gone."""
 
     def read(self) -> DataFrame:
-        return conform(self._without_zeros(self._table.read()), self.columns)
+        return super().read().where(" OR ".join(f"{name} != 0" for name in self.table.summed))
 
-    def _add(self, corrections: DataFrame, batch_id: int) -> None:
-        sums = [sum_or_zero(name).alias(name) for name in self.counts]
-        net = self._without_zeros(corrections.groupBy("hour", *self.keys).agg(*sums))
-        place = {"dt": times.utc_day(F.col("hour")), "window_start": times.utc_text(F.col("hour"))}
-        self._table.upsert(net.withColumns(place), batch_id)
-
-    def _without_zeros(self, rows: DataFrame) -> DataFrame:
-        return rows.where(" OR ".join(f"{name} != 0" for name in self.counts))
-
-    @property
-    def _table(self) -> KeyedTable:
-        versions = VersionedTable(self.folder / "output", self.columns, "dt")
-        return KeyedTable(versions, ("dt", "window_start", *self.keys), summed=self.counts)
+    def quarantined(self) -> DataFrame:
+        return super().quarantined().distinct()
 
 
 @dataclass(frozen=True)
@@ -67,21 +37,54 @@ class PageVisitorWindows(CorrectableCounts):
 
     name = "page_visitor_windows"
     keys = ("page_id",)
-    counts = ("view_count", "first_visitor_count")
     columns = """
         dt date, window_start string, page_id string, view_count bigint, first_visitor_count bigint
     """
 
-    def corrections(self, views: DataFrame) -> DataFrame:
-        hour = F.col("hour")
-        midnight = F.timestamp_seconds(times.floor_to(hour, SECONDS_PER_DAY)).alias("midnight")
-        pages = self.without_future(views, hour).where("page.page_id IS NOT NULL")
-        visits = self.remembering(
-            pages.select("seq", "page.page_id", "common.mid", "hour", midnight), "midnight"
+    def marks(self, source: DataFrame) -> DataFrame:
+        return self.window_marks(
+            source.select("*", "page.page_id").where("page_id IS NOT NULL"),
+            seconds_from_millis(F.col("ts")),
+            sums={"view_count": F.lit(1)},
+            distinct={"first_visitor_count": F.col("common.mid")},
         )
-        first_deliveries = visits.drop("mid").dropDuplicates(["seq", "midnight"])
-        counted = first_deliveries.selectExpr("hour", "page_id", "1 AS view_count")
-        return stack([counted, _moves_of_first_hours(visits.where("mid IS NOT NULL"))])
+
+    def start(self, source: DataFrame) -> StreamingQuery:
+        marks = self.marks(source)
+        is_passing = F.isnull("window") | (F.col("mark") == "message") & self.distinct_source
+        noted_by_hour = [
+            F.expr(f"min(IF(pmod(window, {SECONDS_PER_DAY}) = {start}, noted_at, NULL))")
+            for start in range(0, SECONDS_PER_DAY, SECONDS_PER_HOUR)
+        ]
+        by_day = self.memory.grouped(marks.where(~is_passing), "value", "mark", "page_id")
+        firsts = by_day.agg(F.array(noted_by_hour).alias("noted")).withColumns(
+            {
+                "now": _first_hour(F.transform("noted", F.isnotnull)),
+                "before": _first_hour(F.transform("noted", lambda noted: noted != batch_time())),
+            }
+        )
+        rows = stack([firsts.drop("noted"), marks.where(is_passing)])
+        return self.launch_batches(rows, self._move)
+
+    def _move(self, batch: DataFrame, batch_id: int) -> None:
+        """Count each mark in its first hour of the day, and no longer in the one before."""
+        identity = ["dt", "value", "mark", "page_id"]
+        with cached(batch):
+            firsts = batch.where("term IS NOT NULL").select(*identity, "term", "now", "before")
+            kept = firsts.drop("before")
+            earlier = self.memory.recall(kept).groupBy(*identity).agg(F.min("now").alias("earlier"))
+            moves = firsts.join(earlier, identity, "left").selectExpr(
+                *identity,
+                "stack(2, least(now, earlier), 1, least(before, earlier), -1) AS (window, sign)",
+            )
+            signed = moves.where("window IS NOT NULL").selectExpr(
+                "window",
+                "page_id",
+                "IF(mark = 'message', sign, 0) AS view_count",
+                "IF(mark = 'message', 0, sign) AS first_visitor_count",
+            )
+            self.memory.keep(kept, batch_id)
+            self.publish(stack([signed, batch.where("term IS NULL")]), batch_id)
 
 
 @dataclass(frozen=True)
@@ -89,75 +92,63 @@ class UserReturnWindows(CorrectableCounts):
     """Active, new and returning users.
 
     One late view can change its day's hour, which day is a user's first, and whether the next is a
-    return. A user's state is therefore all their active hours, and `memory_days` does not cut it.
+    return. So this job alone keeps state for good: each user's active hours.
     """
 
     name = "user_return_windows"
-    counts = ("active_user_count", "new_user_count", "back_user_count")
     columns = """
         dt date, window_start string, active_user_count bigint, new_user_count bigint,
         back_user_count bigint
     """
 
-    def corrections(self, views: DataFrame) -> DataFrame:
+    def marks(self, source: DataFrame) -> DataFrame:
+        views = source.where("page IS NOT NULL AND common.uid IS NOT NULL")
+        seconds = seconds_from_millis(F.col("ts"))
+        return self.window_marks(views, seconds, sums={}, distinct={"user": F.col("common.uid")})
+
+    def start(self, source: DataFrame) -> StreamingQuery:
+        marks = self.marks(source)
         # However busy a user is, this leaves at most 24 rows a day to be collected.
-        active_hours = views.select("common.uid", "hour").dropna().dropDuplicates()
-        seen_before = F.filter("seen", lambda known: known["noted_at"] != _batch_time())
-        days_away = F.col("days_away")
-        is_new = days_away.isNull()
-        return (
-            active_hours.withColumn("noted_at", _batch_time())
-            .groupBy("uid")
-            .agg(F.sort_array(F.collect_list(F.struct("hour", "noted_at"))).alias("seen"))
-            .withColumn("seen_before", seen_before)
-            .selectExpr("stack(2, 1, seen.hour, -1, seen_before.hour) AS (sign, hours)")
-            .select("sign", F.inline(_with_days_away(F.col("hours"))))
-            .select(
-                "hour",
-                F.when(is_new | (days_away > 0), F.col("sign")).alias("active_user_count"),
-                F.when(is_new, F.col("sign")).alias("new_user_count"),
-                F.when(days_away > CHURN_DAYS, F.col("sign")).alias("back_user_count"),
+        active_hours = marks.where("mark = 'user'").select("value", "window").dropna().distinct()
+        seen_before = F.filter("seen", lambda known: known["noted_at"] != batch_time())
+        corrections = (
+            active_hours.withColumn("noted_at", batch_time())
+            .groupBy("value")
+            .agg(F.sort_array(F.collect_list(F.struct("window", "noted_at"))).alias("seen"))
+            .withColumn("earlier", seen_before)
+            .withColumns({"now": _arrivals(F.col("seen")), "before": _arrivals(F.col("earlier"))})
+            .selectExpr("array_except(now, before) AS gained", "array_except(before, now) AS lost")
+            .selectExpr("stack(2, 1, gained, -1, lost) AS (sign, changed)")
+            .select("sign", F.inline("changed"))
+            .selectExpr(
+                "window",
+                "sign AS active_user_count",
+                "IF(is_new, sign, 0) AS new_user_count",
+                "IF(is_back, sign, 0) AS back_user_count",
             )
         )
+        return self.launch_batches(stack([corrections, marks.where("window IS NULL")]), self._add)
 
+    def _add(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            self.publish(batch, batch_id)
 
-def _batch_time() -> Column:
-    """In a stream this is the start of the micro-batch, and stays so if the batch is redone."""
-    return F.current_timestamp()
-
-
-def _moves_of_first_hours(visits: DataFrame) -> DataFrame:
-    """A first_visitor_count of 1 for a visitor's new first hour, and of -1 for their old one."""
-    noted_by_hour = [
-        F.expr(f"min(IF(pmod(hour, {SECONDS_PER_DAY}) = {start}, noted_at, NULL))")
-        for start in range(0, SECONDS_PER_DAY, SECONDS_PER_HOUR)
-    ]
-    # Places count from 1; 0 stands for none.
-    now = F.array_position(F.transform("noted", F.isnotnull), True)
-    before = F.array_position(F.transform("noted", lambda noted: noted != _batch_time()), True)
-    return (
-        visits.withColumn("noted_at", _batch_time())
-        .groupBy("mid", "page_id", "midnight")
-        .agg(F.array(*noted_by_hour).alias("noted"))
-        .withColumns({"now": now, "before": before})
-        .selectExpr("page_id", "midnight", "stack(2, now, 1, before, -1) AS (place, sign)")
-        .where("place > 0")
-        .selectExpr(
-            f"unix_seconds(midnight) + (place - 1) * {SECONDS_PER_HOUR} AS hour",
-            "page_id",
-            "sign AS first_visitor_count",
-        )
-    )
+
+def _first_hour(flags: Column) -> Column:
+    """The start of the first of dt's 24 hours whose flag is set; null if there is none."""
+    place = F.nullif(F.array_position(flags, True), F.lit(0))
+    return F.unix_date("dt").cast("bigint") * SECONDS_PER_DAY + (place - 1) * SECONDS_PER_HOUR
 
 
-def _with_days_away(hours: Column) -> Column:
-    """Each of a user's ascending hours with the days since the one before; null for the first."""
+def _arrivals(seen: Column) -> Column:
+    """Of a user's ascending hours, each day's first, and whether the user was new or back then."""
 
     def day_number(hour: Column) -> Column:
-        return F.floor(hour / SECONDS_PER_DAY)
+        return F.floor(hour["window"] / SECONDS_PER_DAY)
 
     def describe(hour: Column, place: Column) -> Column:
-        days_away = day_number(hour) - day_number(F.get(hours, place - 1))
-        return F.struct(hour.alias("hour"), days_away.alias("days_away"))
+        days_away = day_number(hour) - day_number(F.get(seen, place - 1))
+        flags = (place == 0).alias("is_new"), (days_away > CHURN_DAYS).alias("is_back")
+        return F.when(~days_away.eqNullSafe(0), F.struct(hour["window"].alias("window"), *flags))
 
-    return F.transform(hours, describe)
+    return F.array_compact(F.transform(seen, describe))

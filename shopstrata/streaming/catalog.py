@@ -14,6 +14,7 @@ from shopstrata.sources.parsing import LOADED, parse_change_lines, parse_log_lin
 from shopstrata.sources.raw import RawTables
 from shopstrata.streaming import arrivals, lateness, orders, trade_windows, traffic_windows
 from shopstrata.streaming.jobs import StreamJob
+from shopstrata.streaming.payments import PaymentMatching
 
 LOG_JOBS = (
     traffic_windows.TrafficWindows,
@@ -24,7 +25,7 @@ LOG_JOBS = (
 CHANGE_JOBS = (
     lateness.LatenessGate,
     orders.OrderLineAssembly,
-    orders.PaymentMatching,
+    PaymentMatching,
     trade_windows.UserTradeWindows,
     trade_windows.ProvinceOrderWindows,
     trade_windows.SkuOrderWindows,
@@ -32,7 +33,7 @@ CHANGE_JOBS = (
 JOBS = {kind.name: kind for kind in (*LOG_JOBS, *CHANGE_JOBS)}
 
 _LABELS: dict[type[StreamJob], Callable[[RawTables, Days], DataFrame]] = {
-    orders.PaymentMatching: lambda raw, day: raw.snapshot("base_dic", day),
+    PaymentMatching: lambda raw, day: raw.snapshot("base_dic", day),
     trade_windows.ProvinceOrderWindows: lambda raw, day: raw.snapshot("base_province", day),
     trade_windows.SkuOrderWindows: lambda raw, day: with_family(labelled_skus(raw, day), raw, day),
 }
@@ -45,6 +46,11 @@ def new_job[Job: StreamJob](kind: type[Job], root: Folder, raw: RawTables, label
     return kind(root, _LABELS[kind](raw, Days.only(labels_of)).drop("dt"))
 
 
+def lists_of(raw: RawTables, day: date) -> Callable[[str], DataFrame]:
+    """The rows of any snapshot feed as they were on one day."""
+    return lambda feed: raw.snapshot(feed, Days.only(day)).drop("dt")
+
+
 def messages_for(kind: type[StreamJob], topic_stream: Callable[[str], DataFrame]) -> DataFrame:
     """The typed messages that this kind of job consumes, parsed from the lines of its topic."""
     if kind in LOG_JOBS:

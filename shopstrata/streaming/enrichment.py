@@ -1,18 +1,25 @@
-"""Labelling streamed order lines from dimensions that another stream is updating."""
+"""Labelling streamed rows from product dimensions that another stream is updating.
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+A row gets the labels that its product had at the row's own time. The two streams run apart, so a
+row can overtake a change that concerns it. It is published with what is known, and published again
+when the change has arrived. The final labels so depend on neither arrival order nor batch sizes.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from contextlib import AbstractContextManager
+from dataclasses import dataclass
 from threading import Lock
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopstrata.operators.lookups import lookup
 from shopstrata.operators.picks import latest
 from shopstrata.operators.unions import stack
-from shopstrata.schemas import conform, no_rows
+from shopstrata.schemas import conform
 from shopstrata.sinks.keyed import KeyedTable
 from shopstrata.sinks.versioned import VersionedTable
 from shopstrata.sources import events
@@ -23,99 +30,135 @@ LINE_COLUMNS = """
     seq bigint, dt date, ts bigint, id string, order_id string, sku_id string, sku_num bigint,
     split_total_amount decimal(16,2)
 """
-SKU_FIELDS = "sku_name string, spu_id string, tm_id string, category3_id string"
-SPU_FIELDS = "spu_name string"
-
-
-class CachedDimension:
-    """Some fields of a synchronised dimension, cached on the executors until the table changes."""
-
-    def __init__(self, dimensions: DimensionSync, sink_table: str, fields: str) -> None:
-        self._dimensions, self._sink_table, self._fields = dimensions, sink_table, fields
-        self._version_number: int | None = None
-        self._rows: DataFrame | None = None
-
-    def current(self) -> DataFrame:
-        """id and the fields at the newest committed version."""
-        head = self._dimensions.dimension(self._sink_table).table.head()
-        if head.number != self._version_number:
-            self.release()
-            rows = self._dimensions.current_rows(self._sink_table, head)
-            typed = rows.withColumn("fields", F.from_json("payload", self._fields))
-            self._rows = typed.selectExpr("row_id AS id", "fields.*").persist()
-            self._version_number = head.number
-        return self._rows
-
-    def release(self) -> None:
-        if self._rows is not None:
-            self._rows.unpersist()
-        self._version_number = self._rows = None
-
-
-@contextmanager
-def product_caches(dimensions: DimensionSync) -> Iterator[tuple[CachedDimension, CachedDimension]]:
-    """The products and their families, released when the block ends."""
-    skus = CachedDimension(dimensions, "dim_sku", SKU_FIELDS)
-    spus = CachedDimension(dimensions, "dim_spu", SPU_FIELDS)
-    try:
-        yield skus, spus
-    finally:
-        skus.release()
-        spus.release()
+
+# The dimensions that describe a product, and the labels that each gives.
+PRODUCT_LABELS = {
+    "dim_sku": "sku_name string, spu_id string, tm_id string, category3_id string",
+    "dim_spu": "spu_name string",
+}
+
+EARLIEST, LATEST = -(2**63), 2**63 - 1
+
+
+class CachedHistory:
+    """A dimension's versions, cached on the executors piece by piece, so that each is read once."""
+
+    def __init__(self, table: VersionedTable, fields: str) -> None:
+        self._table, self._fields = table, fields
+        self._pieces: dict[str, DataFrame] = {}
+
+    def current(self) -> tuple[DataFrame, int]:
+        """All versions committed so far, and the last batch that brought any."""
+        head = self._table.head()
+        self.release(keeping=head.folders)
+        for folder in head.folders - self._pieces.keys():
+            self._pieces[folder] = self._versions([folder]).persist()
+        return stack(self._pieces.values() or [self._versions([])]), head.note.get("batch_id", -1)
+
+    def release(self, keeping: list[str] | None = None) -> None:
+        for folder in self._pieces.keys() - set(keeping or ()):
+            self._pieces.pop(folder).unpersist()
+
+    def _versions(self, folders: list[str]) -> DataFrame:
+        """A first copy describes the time before it too, and a delete leaves no labels."""
+        valid_from = F.when(F.col("type") == "bootstrap-insert", EARLIEST).otherwise(F.col("ts"))
+        labels = F.when(F.col("type") != "delete", F.from_json("payload", self._fields))
+        return self._table.read_folders(folders).select(
+            F.col("row_id").alias("version_of"),
+            *("ts", "seq", "batch_id"),
+            valid_from.alias("valid_from"),
+            labels.alias("labels"),
+        )
+
+
+class KnownProducts(NamedTuple):
+    """The versions of products and families, up to a batch of each."""
+
+    skus: DataFrame
+    spus: DataFrame
+    batches: list[int]
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add the labels that each row's sku_id had at its ts."""
+        return _as_of(_as_of(rows, self.skus, "sku_id"), self.spus, "spu_id")
+
+    def outdated(self, table: VersionedTable, batches: list[int]) -> DataFrame:
+        """The stored rows that a version from after those batches may concern."""
+        skus = self.skus.where(F.col("batch_id") > batches[0])
+        spus = self.spus.where(F.col("batch_id") > batches[1])
+        since = stack(new.select("valid_from") for new in (skus, spus)).groupBy().min().first()[0]
+        families = spus.select(F.col("version_of").alias("family"))
+        members = self.skus.join(families, F.col("labels.spu_id") == F.col("family"), "left_semi")
+        changed = skus.union(members).select(F.col("version_of").alias("sku_id"))
+        stored = table.search({"ts": [] if since is None else [(since, LATEST)]})
+        return stored.join(changed, "sku_id", "left_semi")
+
+
+class LiveProducts(AbstractContextManager):
+    """The product dimensions' histories for any number of jobs, cached until the block ends."""
+
+    def __init__(self, dimensions: DimensionSync) -> None:
+        self._caches = [
+            CachedHistory(dimensions.history(name).table, fields)
+            for name, fields in PRODUCT_LABELS.items()
+        ]
+        self._refreshing = Lock()
+
+    def __exit__(self, *_: object) -> None:
+        for cache in self._caches:
+            cache.release()
+
+    def update(
+        self, table: KeyedTable, relabel: Callable[[DataFrame, KnownProducts], DataFrame]
+    ) -> KnownProducts:
+        """Bring the labels of a table that is spanned by ts up to date; return what they show."""
+        with self._refreshing:
+            (skus, sku_batch), (spus, spu_batch) = (cache.current() for cache in self._caches)
+        known = KnownProducts(skus, spus, [sku_batch, spu_batch])
+        shown = table.table.head().note.get("products", [-1, -1])
+        if shown != known.batches:
+            corrected = relabel(known.outdated(table.table, shown), known)
+            table.upsert(corrected, products=known.batches)
+        return known
+
+
+def _as_of(rows: DataFrame, versions: DataFrame, key: str) -> DataFrame:
+    wanted = versions.join(rows.select(key).distinct(), F.expr(f"version_of = {key}"), "left_semi")
+    in_order = Window.partitionBy("version_of").orderBy("valid_from")
+    spells = latest(wanted, ["version_of", "valid_from"], ["ts", "seq"]).select(
+        "version_of", "labels", "valid_from", F.lead("valid_from").over(in_order).alias("valid_to")
+    )
+    holds = F.expr(f"version_of = {key} AND valid_from <= ts AND (ts < valid_to) IS NOT FALSE")
+    return rows.join(spells, holds, "left").select(*rows.columns, "labels.*")
 
 
 @dataclass(frozen=True)
 class LiveEnrichment(StreamJob):
-    """Order lines from typed change messages, labelled with the product as it is known now.
-
-    A line can overtake its product, since the two streams run apart. It is then published without
-    labels and kept waiting, and is published again as the product and its family become known.
-    """
+    """Order lines from typed change messages, with their products as they were when ordered."""
 
     name = "live_enrichment"
-    columns = f"{LINE_COLUMNS}, {SKU_FIELDS}, {SPU_FIELDS}"
+    columns = ", ".join([LINE_COLUMNS, *PRODUCT_LABELS.values()])
 
-    skus: CachedDimension
-    spus: CachedDimension
-    _writing: Lock = field(default_factory=Lock, init=False, repr=False)
+    products: LiveProducts
 
     def start(self, source: DataFrame) -> StreamingQuery:
         lines = source.where(events.LINE_ORDERED.occurs()).select("seq", "dt", "ts", "data.*")
-        new_lines = self.first_deliveries(conform(lines, LINE_COLUMNS))
-        return self.launch_batches(new_lines, lambda batch, _: self._label(batch))
+        return self.launch_batches(conform(lines, LINE_COLUMNS), self._add)
 
     def read(self) -> DataFrame:
         return conform(self._output.read(), self.columns)
 
-    def retry_waiting(self) -> None:
-        """Complete the waiting lines that can be, without waiting for the next order."""
-        self._label(no_rows(self.root.spark, LINE_COLUMNS))
-
-    def _label(self, new_lines: DataFrame) -> None:
-        with self._writing:
-            candidates = latest(stack([new_lines, self._waiting.read()]), ["seq"], ["found_before"])
-            skus, spus = self.skus.current(), self.spus.current()
-            lines = lookup(candidates, skus, "sku_id", *skus.columns[1:], known_sku="id")
-            lines = lookup(lines, spus, "spu_id", *spus.columns[1:], known_spu="id")
-            found = F.expr("int(known_sku IS NOT NULL) + int(known_spu IS NOT NULL)")
-            is_complete = F.expr("sku_id <=> known_sku AND spu_id <=> known_spu")
-            with cached(lines):
-                has_news = is_complete | ~found.eqNullSafe(F.col("found_before"))
-                self._output.upsert(lines.where(has_news))
-                waiting = lines.where(~is_complete).withColumn("found_before", found)
-                self._waiting.commit(waiting.where(self._is_recent(lines)), replacing={None})
-
-    def _is_recent(self, lines: DataFrame) -> Column:
-        """Whether a line is still worth waiting for; some products never become known."""
-        if self.memory_days is None:
-            return F.lit(True)
-        return F.datediff(lines.select(F.max("dt")).scalar(), "dt") <= self.memory_days
+    def update_labels(self) -> KnownProducts:
+        """Apply the product changes that came after their lines. Every batch begins with this."""
+        return self.products.update(
+            self._output, lambda lines, known: known.label(conform(lines, LINE_COLUMNS).distinct())
+        )
 
-    @property
-    def _output(self) -> KeyedTable:
-        return KeyedTable(VersionedTable(self.folder / "output", self.columns, "dt"), ("seq",))
+    def _add(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.distinct()) as lines:
+            self._output.upsert(self.update_labels().label(lines), batch_id)
 
     @property
-    def _waiting(self) -> VersionedTable:
-        """The incomplete lines, with how many of their two lookups had succeeded."""
-        return VersionedTable(self.folder / "waiting", f"{LINE_COLUMNS}, found_before int")
+    def _output(self) -> KeyedTable:
+        versions = VersionedTable(self.folder / "output", self.columns, "dt", spanned_by=("ts",))
+        return KeyedTable(versions, ("seq",))

@@ -1,24 +1,32 @@
-"""What all streaming jobs share: a folder, a checkpoint, a trigger and how long they remember."""
+"""What all streaming jobs share: a folder, a checkpoint, a trigger and a way to see rows once."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import KW_ONLY, dataclass, replace
+from functools import partial
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shopstrata.functions.times import SECONDS_PER_DAY, utc_day
-from shopstrata.schemas import conform
-from shopstrata.session import BATCH_SETTINGS, MANY_DAYS_SETTINGS, default_settings, on_one_machine
+from shopstrata.operators.unions import stack
+from shopstrata.session import (
+    BATCH_SETTINGS,
+    MANY_DAYS_SETTINGS,
+    default_settings,
+    in_parallel,
+    on_one_machine,
+)
+from shopstrata.sinks.batches import BatchLog
 from shopstrata.sinks.files import Folder
+from shopstrata.streaming.memory import Memory, batch_time
 
-# State lives on disk, not in the heap; a checkpoint uploads only what a batch changed; and no write
-# to the state pays for a lookup just to count its rows.
+# State lives on disk, not in the heap; a checkpoint uploads only what a batch changed; no write to
+# the state pays for a lookup just to count its rows; and old state waits for a batch with data.
 STREAM_SETTINGS = {
     **BATCH_SETTINGS,
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,18 +34,21 @@ STREAM_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
 
+# What is done with a micro-batch and its number. It must bear being done again after a stop.
+Apply = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
     """A streaming query that resumes from its checkpoint without losing or doubling rows.
 
     With `every`, such as '30 seconds', it runs until stopped; without, it takes what is waiting and
-    ends. By default no row is too late, so its state keeps growing. `memory_days` bounds the state
-    with a watermark, at the price of ignoring rows that come more than so many days late.
+    ends. No row is too late for any job.
     """
 
     name: ClassVar[str]
@@ -47,46 +58,25 @@ class StreamJob(ABC):
     root: Folder
     _: KW_ONLY
     every: str | None = None
-    memory_days: int | None = None
 
     @property
     def folder(self) -> Folder:
         return self.root / self.name
 
+    @property
+    def memory(self) -> Memory:
+        return Memory(self.folder / "memory")
+
     @abstractmethod
     def start(self, source: DataFrame) -> StreamingQuery:
         """Start consuming the source stream."""
 
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The job's output so far."""
-
     def catch_up(self, source: DataFrame) -> Self:
         """Consume everything that is waiting in the source, then stop."""
         with running_together() as queries:
             queries.append(replace(self, every=None).start(source))
         return self
 
-    def first_deliveries(self, messages: DataFrame) -> DataFrame:
-        """Each seq once. Copies share their landing day, which no sender's clock can distort."""
-        if self.memory_days is None:
-            return messages.dropDuplicates(["seq"])
-        landed_at = F.timestamp_seconds(F.unix_date("dt").cast("bigint") * SECONDS_PER_DAY)
-        stamped = self.remembering(messages.withColumn("landed_at", landed_at), "landed_at")
-        return stamped.dropDuplicates(["seq", "landed_at"]).drop("landed_at")
-
-    def remembering(self, rows: DataFrame, time_column: str) -> DataFrame:
-        """The rows with the watermark that `memory_days` asks for, if any."""
-        if self.memory_days is None:
-            return rows
-        return rows.withWatermark(time_column, f"{self.memory_days} days")
-
-    def without_future(self, messages: DataFrame, seconds: Column) -> DataFrame:
-        """Under a watermark, leave out clocks so far ahead that they would make all others late."""
-        if self.memory_days is None:
-            return messages
-        return messages.where(utc_day(seconds) <= F.date_add("dt", 1))
-
     def launch(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", (self.folder / "checkpoint").path)
@@ -99,10 +89,8 @@ class StreamJob(ABC):
         with default_settings(spark, settings):
             return writer.trigger(**trigger).start()
 
-    def launch_batches(
-        self, rows: DataFrame, apply: Callable[[DataFrame, int], None]
-    ) -> StreamingQuery:
-        """Hand each micro-batch's new or changed rows to `apply`, which must bear redelivery."""
+    def launch_batches(self, rows: DataFrame, apply: Apply) -> StreamingQuery:
+        """Hand each micro-batch's new or changed rows to `apply`."""
 
         def apply_adaptively(batch: DataFrame, batch_id: int) -> None:
             # Spark turns adaptive execution off for a stream with state, and so for what is done
@@ -117,32 +105,44 @@ class StreamJob(ABC):
 
         return self.launch(rows.writeStream.outputMode("update").foreachBatch(apply_adaptively))
 
+    def launch_distinct(
+        self, rows: DataFrame, keys: Sequence[str], apply: Apply, passing: DataFrame | None = None
+    ) -> StreamingQuery:
+        """Hand `apply` each distinct row once, and every `passing` row with a null `term`.
 
-@dataclass(frozen=True)
-class AppendingJob(StreamJob):
-    """A job that only adds rows. Spark's file sink commits each batch once, across all folders."""
+        Rows that agree in dt and the keys must be copies. Copies are merged in the tasks that read
+        them, so a much repeated row burdens no single one.
+        """
+        identity = ["dt", *keys]
+        copies = self.memory.grouped(rows, *rows.drop("dt").columns)
+        noted = copies.agg(F.min("noted_at").alias("noted_at"))
+        firsts = noted.where(F.col("noted_at") == batch_time()).drop("noted_at")
 
-    partition_by: ClassVar[tuple[str, ...]] = ()
+        def apply_to_new(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch):
+                sighted = batch.select(*identity, "term")
+                known = self.memory.recall(sighted).select(F.struct(*identity).alias("known"))
+                is_known = F.isnotnull("term") & (F.struct(*identity) == F.col("known"))
+                new = batch.join(known, is_known, "left_anti")
+                work = [partial(apply, new), partial(self.memory.keep, sighted)]
+                in_parallel(batch.sparkSession, lambda task: task(batch_id), work)
 
-    @abstractmethod
-    def transform(self, source: DataFrame) -> DataFrame:
-        """The stream of output rows."""
+        stream = firsts if passing is None else stack([firsts, passing])
+        return self.launch_batches(stream, apply_to_new)
 
-    def start(self, source: DataFrame) -> StreamingQuery:
-        writer = conform(self.transform(source), self.columns).writeStream.format("parquet")
-        return self.launch(writer.partitionBy(*self.partition_by).option("path", self._output))
 
-    def read(self) -> DataFrame:
-        rows = self.root.spark.read.schema(self.columns).parquet(self._output)
-        return conform(rows, self.columns)
+@dataclass(frozen=True)
+class AppendingJob(StreamJob):
+    """A job that only adds rows, each batch's all at once, and that the next layer can follow."""
 
-    def read_stream(self) -> DataFrame:
-        """The output as a stream for the next layer. The job must have been started before."""
-        return self.root.spark.readStream.schema(self.columns).parquet(self._output)
+    partition_by: ClassVar[tuple[str, ...]] = ()
 
     @property
-    def _output(self) -> str:
-        return (self.folder / "output").path
+    def output(self) -> BatchLog:
+        return BatchLog(self.folder / "output", self.columns, self.partition_by)
+
+    def read(self) -> DataFrame:
+        return self.output.read()
 
 
 @contextmanager

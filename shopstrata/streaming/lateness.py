@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopstrata.days import Days
 from shopstrata.functions.times import SECONDS_PER_HOUR
+from shopstrata.operators.unions import stack
 from shopstrata.schemas import conform
+from shopstrata.sinks.batches import BatchLog
 from shopstrata.sinks.ledger import Ledger
-from shopstrata.sinks.partitioned import PartitionedTable
 from shopstrata.sources import feeds
 from shopstrata.streaming.jobs import StreamJob
 
@@ -21,7 +21,7 @@ class LatenessGate(StreamJob):
     """Sorts typed change messages, arriving in order of landing day, by verdict.
 
     A message is 'late' if its ts is more than `allowed_seconds` below the greatest ts of earlier
-    landing days, 'repeat' if an earlier batch accepted its seq, else 'accepted'. Spark's own
+    landing days, a repeat if its seq has been accepted before, else 'accepted'. Spark's own
     watermark would drop late rows unseen and move with batch boundaries, so the gate keeps its own.
     """
 
@@ -31,15 +31,16 @@ class LatenessGate(StreamJob):
     allowed_seconds: int = SECONDS_PER_HOUR
 
     def start(self, source: DataFrame) -> StreamingQuery:
-        return self.launch_batches(source, self._sort_out)
+        return self.launch_distinct(source, ["seq"], self._sort_out, passing=source)
 
     def read(self) -> DataFrame:
         """The accepted messages, each once."""
-        return conform(self._outputs.read(verdict={"accepted"}), self.columns)
+        return conform(self._outputs.read().where("verdict = 'accepted'"), self.columns)
 
     def late(self) -> DataFrame:
         """The late messages, with the number of `copies` that each came in."""
-        return conform(self._outputs.read(verdict={"late"}), f"{self.columns}, copies bigint")
+        late = self._outputs.read().where("verdict = 'late'")
+        return conform(late, f"{self.columns}, copies bigint")
 
     def account(self) -> DataFrame:
         """What became of the rows of each landing day and feed; the counts add up to all rows."""
@@ -59,25 +60,18 @@ class LatenessGate(StreamJob):
         # One row per landing day.
         newest = dict(batch.groupBy("dt").agg(F.max("ts")).collect())
         progress = self._advance(batch_id, newest)
-        if not newest:
-            return
-        # Copies share their landing day, so only batches that reached that day can hold one.
-        earlier = self._outputs.read(
-            verdict={"accepted"}, reached=Days(first=min(newest)), batch_id=range(batch_id)
-        )
+        is_late = F.coalesce(F.col("ts") < self._cutoff(progress, set(newest)), F.lit(False))
+        firsts, arrivals = batch.where("term IS NOT NULL"), batch.where("term IS NULL")
+        copies = F.count("*").alias("copies")
         message = F.any_value(F.struct(*batch.drop("seq").columns)).alias("message")
-        distinct = batch.groupBy("seq").agg(message, F.count("*").alias("copies"))
-        verdict = (
-            F.when(F.col("ts") < self._cutoff(progress, set(newest)), "late")
-            .when(F.col("seen"), "repeat")
-            .otherwise("accepted")
-        )
-        place = {"verdict": verdict, "reached": F.lit(max(newest)), "batch_id": F.lit(batch_id)}
-        self._outputs.overwrite(
-            distinct.select("seq", "message.*", "copies")
-            .join(earlier.selectExpr("seq", "true AS seen"), "seq", "left")
-            .withColumns(place)
-        )
+        late = arrivals.where(is_late).groupBy("seq").agg(message, copies)
+        verdicts = {
+            "accepted": firsts.where(~is_late),
+            "late": late.select("seq", "message.*", "copies"),
+            "in_time": arrivals.where(~is_late).groupBy("dt", "feed").agg(copies),
+        }
+        judged = stack(rows.withColumn("verdict", F.lit(name)) for name, rows in verdicts.items())
+        self._outputs.append(judged, batch_id)
 
     def _advance(self, batch_id: int, newest: dict[date, int]) -> dict[str, int]:
         """Each landing day's greatest ts, as of this batch."""
@@ -99,7 +93,7 @@ class LatenessGate(StreamJob):
         return F.coalesce(*cutoffs) - self.allowed_seconds
 
     @property
-    def _outputs(self) -> PartitionedTable:
-        """A folder per verdict and batch, under the last landing day that the batch `reached`."""
-        columns = f"{self.columns}, copies bigint, verdict string, reached date, batch_id bigint"
-        return PartitionedTable(self.folder / "output", columns, ("verdict", "reached", "batch_id"))
+    def _outputs(self) -> BatchLog:
+        """Accepted and late messages, and tallies of all the copies that came in time."""
+        columns = f"{self.columns}, copies bigint, verdict string"
+        return BatchLog(self.folder / "output", columns, ("verdict",))

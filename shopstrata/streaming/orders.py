@@ -6,21 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopstrata.days import days_in
 from shopstrata.facts.orders import line_amounts
-from shopstrata.functions.times import SECONDS_PER_DAY, floor_to, utc_day, valid_seconds
-from shopstrata.operators.lookups import decode
+from shopstrata.functions.times import floor_to, utc_day
 from shopstrata.operators.picks import earliest
+from shopstrata.operators.spans import time_spans
 from shopstrata.operators.unions import stack
 from shopstrata.schemas import conform
+from shopstrata.session import in_parallel
 from shopstrata.sinks.keyed import KeyedTable
 from shopstrata.sinks.versioned import VersionedTable
-from shopstrata.sources import codes, events
-from shopstrata.streaming.jobs import AppendingJob, StreamJob, cached
+from shopstrata.sources import events
+from shopstrata.streaming.jobs import StreamJob, cached
 
-# An order's messages are committed together, and it is paid within two days or not at all.
+# An order's messages are committed together.
 PARTNER_SECONDS = 60
-PAYMENT_SECONDS = 2 * SECONDS_PER_DAY
 
 # The feeds that complete a line: the line's column that finds them, and the fields they give.
 PARTNERS = {
@@ -43,7 +42,7 @@ class OrderLineAssembly(StreamJob):
 
     A streaming outer join would hold a line back until a watermark passed, and drop late partners.
     Here a line is published at once and corrected when a partner arrives, however late. Messages
-    are kept by the day of their ts, and a batch reads only the days that it can have partners in.
+    are stored in order of ts, and a batch reads only those within two minutes of its own.
     """
 
     name = "order_lines"
@@ -68,16 +67,15 @@ class OrderLineAssembly(StreamJob):
         return self.launch_batches(conform(messages, _MESSAGE_COLUMNS), self._assemble)
 
     def read(self) -> DataFrame:
-        return conform(self._keyed("output", self.columns).read(), self.columns)
+        return conform(self._output.read(), self.columns)
 
     def _assemble(self, batch: DataFrame, batch_id: int) -> None:
-        store = self._keyed("messages", _MESSAGE_COLUMNS)
         is_line = F.col("feed") == events.LINE_ORDERED.feed
         with cached(batch.distinct()) as new:
             # A new partner reaches a line, and that line reaches its other partners.
-            reach = F.array(*map(utc_day, _span_around_ts(2 * PARTNER_SECONDS)))
-            known = store.table.read(days_in(new.select(F.explode(reach).alias("dt"))))
-            new_links = new.where(~is_line).select("feed", "link")
+            reach = time_spans(new, 2 * PARTNER_SECONDS, 2 * PARTNER_SECONDS)
+            known = self._messages.table.search({"ts": reach})
+            new_links = new.where(~is_line).select("feed", "link").distinct()
             revisited = _seeking_partners(known.where(is_line)).join(
                 new_links, ["feed", "link"], "left_semi"
             )
@@ -85,11 +83,17 @@ class OrderLineAssembly(StreamJob):
                 lines=conform(stack([new.where(is_line), revisited]), _LINE_COLUMNS),
                 partners=stack([new, known]).where(~is_line),
             )
-            self._keyed("output", self.columns).upsert(assembled, batch_id)
-            store.upsert(new, batch_id)
+            writes = {self._output: assembled, self._messages: new}
+            in_parallel(batch.sparkSession, lambda to: to.upsert(writes[to], batch_id), writes)
 
-    def _keyed(self, name: str, columns: str) -> KeyedTable:
-        return KeyedTable(VersionedTable(self.folder / name, columns, "dt"), ("seq",))
+    @property
+    def _messages(self) -> KeyedTable:
+        table = VersionedTable(self.folder / "messages", _MESSAGE_COLUMNS, "dt", spanned_by=("ts",))
+        return KeyedTable(table, ("seq",))
+
+    @property
+    def _output(self) -> KeyedTable:
+        return KeyedTable(VersionedTable(self.folder / "output", self.columns, "dt"), ("seq",))
 
 
 def _span_around_ts(seconds: int) -> list[Column]:
@@ -112,7 +116,9 @@ def _with_partners(lines: DataFrame, partners: DataFrame) -> DataFrame:
     """
     slot_seconds, span = 2 * PARTNER_SECONDS, _span_around_ts(PARTNER_SECONDS)
     given = [name for _, names in PARTNERS.values() for name in names]
-    offers = partners.select("feed", "link", "ts", F.struct("seq", *given).alias("partner"))
+    links = _seeking_partners(lines).select("feed", "link").distinct()
+    sought = partners.join(links, ["feed", "link"], "left_semi")
+    offers = sought.select("feed", "link", "ts", F.struct("seq", *given).alias("partner"))
     slotted = earliest(offers, ["link", "feed", "ts"], ["partner.seq"]).select(
         "feed",
         "link",
@@ -132,52 +138,3 @@ def _with_partners(lines: DataFrame, partners: DataFrame) -> DataFrame:
     fields = [f"{feed}.{name}" for feed, (_, names) in PARTNERS.items() for name in names]
     matched = stack([own, candidates]).groupBy("seq").agg(F.min("line").alias("line"), *best)
     return matched.select("seq", "line.*", *fields).withColumns(line_amounts())
-
-
-@dataclass(frozen=True)
-class PaymentMatching(AppendingJob):
-    """Successful payments joined to the lines ordered in the two days before, in either order.
-
-    Streaming joins have no adaptive skew handling. The lines of an order are therefore spread over
-    `salts` state partitions, and its payment is sent to each of them.
-    """
-
-    name = "paid_lines"
-    columns = """
-        payment_seq bigint, line_seq bigint, id string, order_id string, user_id string,
-        sku_id string, payment_type_code string, payment_type_name string, callback_time string,
-        sku_num bigint, split_payment_amount decimal(16,2)
-    """
-
-    dictionary: DataFrame
-    salts: int = 4
-
-    def transform(self, source: DataFrame) -> DataFrame:
-        lines = self._side(
-            source.where(events.LINE_ORDERED.occurs()),
-            "line",
-            ["order_id", "id", "sku_id", "sku_num", "split_total_amount AS split_payment_amount"],
-        ).withColumn("line_salt", F.pmod(F.hash("line_seq"), F.lit(self.salts)))
-        payments = self._side(
-            source.where(events.PAID.occurs()),
-            "payment",
-            ["order_id AS pays_for", "user_id", "callback_time", "payment_type"],
-        ).withColumn("payment_salt", F.explode(F.lit(list(range(self.salts)))))
-        pairs = lines.join(
-            payments,
-            F.expr(
-                f"""order_id = pays_for AND line_salt = payment_salt AND payment_time >= line_time
-                AND payment_time <= line_time + INTERVAL {PAYMENT_SECONDS} SECONDS"""
-            ),
-        ).withColumnRenamed("payment_type", "payment_type_code")
-        return decode(
-            pairs, self.dictionary, codes.PAYMENT_TYPES, "payment_type_code", "payment_type_name"
-        )
-
-    def _side(self, messages: DataFrame, side: str, fields: list[str]) -> DataFrame:
-        """`<side>_seq`, `<side>_time` and the fields of each distinct message with an order."""
-        seq, time = f"{side}_seq", f"{side}_time"
-        committed_at = F.timestamp_seconds(valid_seconds(F.col("ts")))
-        rows = messages.select(F.col("seq").alias(seq), committed_at.alias(time), "data.*")
-        narrow = rows.where("order_id IS NOT NULL").selectExpr(seq, time, *fields)
-        return self.remembering(narrow, time).dropDuplicates([seq, time])

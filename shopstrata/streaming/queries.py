@@ -5,19 +5,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstrata.functions.numbers import CONTROL_TOTAL, sum_of_numbers
+from shopstrata.operators.unions import stack
 from shopstrata.schemas import days_as_text
 from shopstrata.session import scratch_folder
 from shopstrata.sources.feeds import CHANGE_TOPIC, LOG_TOPIC
 from shopstrata.sources.parsing import parse_change_lines
 from shopstrata.standalone import HISTORY, open_archive
 from shopstrata.streaming.arrivals import PageVisitorWindows, UserReturnWindows
-from shopstrata.streaming.catalog import new_job
-from shopstrata.streaming.enrichment import LiveEnrichment, product_caches
+from shopstrata.streaming.catalog import lists_of, new_job
+from shopstrata.streaming.enrichment import PRODUCT_LABELS, LiveEnrichment, LiveProducts
 from shopstrata.streaming.jobs import running_together
 from shopstrata.streaming.lateness import LatenessGate
-from shopstrata.streaming.orders import OrderLineAssembly, PaymentMatching
-from shopstrata.streaming.realtime import RealtimeWarehouse
-from shopstrata.streaming.routing import DimensionSync, FactRouting
+from shopstrata.streaming.orders import OrderLineAssembly
+from shopstrata.streaming.payments import PaymentMatching
+from shopstrata.streaming.realtime import LayeredWarehouse, RealtimeWarehouse
+from shopstrata.streaming.routing import DimensionSync, FactRouting, dated_rules
 from shopstrata.streaming.splits import FactSplit, LogSplit
 from shopstrata.streaming.trade_windows import (
     ProvinceOrderWindows,
@@ -35,14 +38,40 @@ def realtime_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.board.read().drop("dt")
 
 
+def realtime_layered_run(
+    spark: SparkSession, data_dir: str, labels_of: date = HISTORY.last
+) -> DataFrame:
+    """Control figures, per table and window, after both topics have passed every module."""
+    archive = open_archive(spark, data_dir)
+    lists = lists_of(archive, labels_of)
+    chain = LayeredWarehouse(scratch_folder(spark), archive.route_rules, lists)
+    chain.run(archive.topic_stream)
+    tables = {
+        "stream_log_split": _log_parts(chain.log),
+        "stream_change_routing": chain.routed_facts.read(),
+        "stream_dim_upsert": _dimension_rows(chain.dimensions),
+        "stream_fact_split": _facts(chain.facts),
+        "stream_order_detail": chain.order_lines.read(),
+        "stream_pay_detail": chain.paid_lines.read(),
+        "stream_traffic_windows": chain.traffic.read(),
+        "stream_page_visitor_windows": chain.page_visitors.read(),
+        "stream_user_return_windows": chain.user_returns.read(),
+        "stream_user_trade_windows": chain.user_trade.read(),
+        "stream_province_order_windows": chain.provinces.read(),
+        "stream_sku_order_windows": chain.skus.read(),
+    }
+    terms = stack(_control_terms(name, rows) for name, rows in tables.items())
+    return terms.groupBy("table_name", "window_start").agg(
+        F.count("*").alias("row_count"),
+        F.sum("numbers").cast(CONTROL_TOTAL).alias("control_total"),
+        F.sum(F.length("labels")).alias("label_length"),
+    )
+
+
 def stream_log_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all outputs of the log split, each with the one detail that identifies it."""
     lines = open_archive(spark, data_dir).topic_stream(LOG_TOPIC)
-    parts = LogSplit(scratch_folder(spark)).catch_up(lines).read()
-    error = F.col("err.error_code").cast("string")
-    detail = F.coalesce("page.page_id", "start.entry", "action.action_id", "display.item", error)
-    device = F.col("common.mid").alias("mid_id")
-    return parts.select("sink", "seq", "element_no", device, "ts", detail.alias("detail"))
+    return _log_parts(LogSplit(scratch_folder(spark)).catch_up(lines))
 
 
 def stream_change_routing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,33 +81,38 @@ def stream_change_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(archive.topic_stream(CHANGE_TOPIC)).read()
 
 
+def stream_live_route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change messages, each routed by the fact rules that held when it was committed."""
+    archive = open_archive(spark, data_dir)
+    job = FactRouting(scratch_folder(spark), lambda: dated_rules(archive.route_changes()))
+    return job.catch_up(archive.topic_stream(CHANGE_TOPIC)).read()
+
+
 def stream_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current rows of all dimension tables that the rules define."""
     archive = open_archive(spark, data_dir)
     job = DimensionSync(scratch_folder(spark), archive.route_rules)
-    rows = job.catch_up(archive.topic_stream(CHANGE_TOPIC)).read()
-    return rows.select("sink_table", "row_id", "seq", "ts", "field_names", "payload")
+    return _dimension_rows(job.catch_up(archive.topic_stream(CHANGE_TOPIC)))
 
 
 def stream_live_dimension_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines labelled from product tables that a second stream fills at the same time."""
     archive, root = open_archive(spark, data_dir), scratch_folder(spark)
-    dimensions = DimensionSync(root, archive.route_rules)
+    dimensions = DimensionSync(root, archive.route_rules, with_history=PRODUCT_LABELS)
     lines = archive.topic_stream(CHANGE_TOPIC)
-    with product_caches(dimensions) as caches:
-        enrichment = LiveEnrichment(root, *caches)
+    with LiveProducts(dimensions) as products:
+        enrichment = LiveEnrichment(root, products)
         with running_together() as queries:
             queries.append(dimensions.start(lines))
             queries.append(enrichment.start(parse_change_lines(lines)))
-        enrichment.retry_waiting()
+        enrichment.update_labels()
     return days_as_text(enrichment.read())
 
 
 def stream_fact_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of nine business processes, each message once."""
     changes = open_archive(spark, data_dir).change_stream()
-    facts = FactSplit(scratch_folder(spark)).catch_up(changes).read()
-    return facts.select("seq", "fact", "id", "user_id", "sku_id", "order_id", "event_time")
+    return _facts(FactSplit(scratch_folder(spark)).catch_up(changes))
 
 
 def stream_order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,3 +182,30 @@ def stream_sku_order_windows(
     archive = open_archive(spark, data_dir)
     job = new_job(SkuOrderWindows, scratch_folder(spark), archive, labels_of)
     return job.catch_up(archive.change_stream()).read().drop("dt")
+
+
+def _log_parts(job: LogSplit) -> DataFrame:
+    error = F.col("err.error_code").cast("string")
+    detail = F.coalesce("page.page_id", "start.entry", "action.action_id", "display.item", error)
+    device = F.col("common.mid").alias("mid_id")
+    return job.read().select("sink", "seq", "element_no", device, "ts", detail.alias("detail"))
+
+
+def _dimension_rows(job: DimensionSync) -> DataFrame:
+    return job.read().select("sink_table", "row_id", "seq", "ts", "field_names", "payload")
+
+
+def _facts(job: FactSplit) -> DataFrame:
+    user = "IF(fact = 'register', data.id, data.user_id) AS user_id"
+    ids = ("data.id", user, "data.sku_id", "data.order_id")
+    return job.read().selectExpr("seq", "fact", *ids, "event_time")
+
+
+def _control_terms(table_name: str, rows: DataFrame) -> DataFrame:
+    names = [column for column in rows.columns if column.endswith("_name")]
+    return rows.select(
+        F.lit(table_name).alias("table_name"),
+        *{"window_start"}.intersection(rows.columns),
+        sum_of_numbers(rows.schema).alias("numbers"),
+        F.concat_ws("", *names).alias("labels"),
+    )

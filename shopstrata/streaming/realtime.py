@@ -1,22 +1,52 @@
 """The whole real-time chain, from the two raw topics to the figures on the live board."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shopstrata.functions.times import seconds_from_millis
 from shopstrata.operators.unions import stack
+from shopstrata.session import in_parallel
 from shopstrata.sinks.files import Folder
-from shopstrata.sources import events
 from shopstrata.sources.feeds import CHANGE_TOPIC, LOG_TOPIC
-from shopstrata.sources.parsing import parse_change_lines
-from shopstrata.streaming.jobs import await_all, running_together
+from shopstrata.sources.parsing import parse_envelopes, with_typed_data
+from shopstrata.streaming import arrivals, trade_windows, traffic_windows
+from shopstrata.streaming.enrichment import PRODUCT_LABELS, LiveProducts
+from shopstrata.streaming.jobs import StreamJob, await_all, cached, running_together
+from shopstrata.streaming.orders import OrderLineAssembly
+from shopstrata.streaming.payments import PaymentMatching
 from shopstrata.streaming.routing import DimensionSync, FactRouting
-from shopstrata.streaming.splits import BUSINESS_PROCESSES, FactSplit, LogSplit
+from shopstrata.streaming.splits import FACT_FIELDS, FactSplit, LogSplit, OrderPartSplit
 from shopstrata.streaming.windows import WindowJob
 
+# A job behind the fact layer, and the stream that it reads.
+Follower = tuple[StreamJob, DataFrame]
+
+
+@dataclass(frozen=True)
+class ChangeIntake(StreamJob):
+    """Reads, deduplicates and parses the change topic once, for all the jobs that take from it."""
+
+    name = "change_intake"
+
+    routers: Sequence[DimensionSync | FactRouting]
+    splits: Sequence[FactSplit]
+
+    def start(self, source: DataFrame) -> StreamingQuery:
+        return self.launch_distinct(source.select("seq", "dt", "line"), ["seq"], self._hand_on)
+
+    def _hand_on(self, lines: DataFrame, batch_id: int) -> None:
+        with cached(parse_envelopes(lines)) as envelopes:
+            typed = with_typed_data(envelopes, FACT_FIELDS)
+
+            def feed(job: DimensionSync | FactRouting | FactSplit) -> None:
+                job.apply(typed if isinstance(job, FactSplit) else envelopes, batch_id)
+
+            in_parallel(lines.sparkSession, feed, [*self.routers, *self.splits])
+
 
 @dataclass(frozen=True)
 class BoardWindows(WindowJob):
@@ -29,7 +59,7 @@ class BoardWindows(WindowJob):
         payment_amount decimal(16,2)
     """
 
-    def aggregate(self, source: DataFrame) -> DataFrame:
+    def marks(self, source: DataFrame) -> DataFrame:
         counted = {
             "page_views": "page_view",
             "registrations": "register",
@@ -39,49 +69,85 @@ class BoardWindows(WindowJob):
         }
         sums = {name: F.when(F.col("fact") == fact, 1) for name, fact in counted.items()}
         for fact in ("order", "payment"):
-            sums[f"{fact}_amount"] = F.when(F.col("fact") == fact, F.col("amount"))
+            sums[f"{fact}_amount"] = F.when(F.col("fact") == fact, F.col("data.total_amount"))
         shown = source.where(F.col("fact").isin(*counted.values()))
-        return self.window_totals(shown, F.col("ts"), sums, {"visitors": F.col("mid_id")})
+        return self.window_marks(shown, F.col("ts"), sums, {"visitors": F.col("mid_id")})
 
 
 class RealtimeWarehouse:
-    """All streaming layers under one folder. `every` and `memory_days` are as for a single job."""
+    """The dimension and fact layers and the live board, under one folder.
+
+    Only the fact layer reads the topics; every later job follows its outputs. `every` is as for a
+    single job.
+    """
 
     def __init__(
-        self,
-        root: Folder,
-        current_rules: Callable[[], DataFrame],
-        every: str | None = None,
-        memory_days: int | None = None,
+        self, root: Folder, current_rules: Callable[[], DataFrame], every: str | None = None
     ) -> None:
-        pace = {"every": every, "memory_days": memory_days}
-        self.dimensions = DimensionSync(root, current_rules, **pace)
-        self.routed_facts = FactRouting(root, current_rules, **pace)
-        self.facts = FactSplit(root, {**BUSINESS_PROCESSES, "order": events.ORDER_PLACED}, **pace)
-        self.log = LogSplit(root, **pace)
-        self.board = BoardWindows(root, **pace)
+        self.dimensions = DimensionSync(root, current_rules, with_history=PRODUCT_LABELS)
+        self.routed_facts = FactRouting(root, current_rules)
+        self.facts, self.order_parts = FactSplit(root), OrderPartSplit(root)
+        routers, splits = [self.dimensions, self.routed_facts], [self.facts, self.order_parts]
+        self._intake = ChangeIntake(root, routers, splits, every=every)
+        self.log = LogSplit(root, every=every)
+        self.board = BoardWindows(root, every=every, distinct_source=True)
 
     def run(self, topic_stream: Callable[[str], DataFrame]) -> None:
         """Run all layers until they have caught up or, with `every`, until one of them fails."""
         with running_together() as running:
+            running.append(self._intake.start(topic_stream(CHANGE_TOPIC)))
             running.append(self.log.start(topic_stream(LOG_TOPIC)))
-            running.append(self.facts.start(parse_change_lines(topic_stream(CHANGE_TOPIC))))
-            board_inputs = list(running)
-            running.append(self.dimensions.start(topic_stream(CHANGE_TOPIC)))
-            running.append(self.routed_facts.start(topic_stream(CHANGE_TOPIC)))
-            if self.board.every is None:
-                await_all(board_inputs)
-            running.append(self.board.start(self._board_source()))
-
-    def _board_source(self) -> DataFrame:
-        pages = self.log.read_stream().where("sink = 'page'")
+            pages = self.log.output.read_stream().where("sink = 'page'")
+            facts = stack(split.output.read_stream() for split in self._intake.splits)
+            if self._intake.every is None:
+                await_all(running)
+            for job, source in self._followers(pages, facts):
+                running.append(job.start(source))
+
+    def _followers(self, pages: DataFrame, facts: DataFrame) -> Iterator[Follower]:
         views = pages.select(
+            *("seq", "dt"),
             F.lit("page_view").alias("fact"),
-            "seq",
-            "dt",
             seconds_from_millis(F.col("ts")).alias("ts"),
             F.col("common.mid").alias("mid_id"),
         )
-        both = stack([views, self.facts.read_stream().select("fact", "seq", "dt", "ts", "amount")])
-        # The two topics number their messages apart, so seq alone does not identify a message.
-        return both.withColumn("seq", F.concat_ws(":", "fact", "seq"))
+        yield self.board, stack([views, facts])
+
+
+class LayeredWarehouse(RealtimeWarehouse):
+    """The same with every further module: order assembly, payment matching and all windows.
+
+    `lists` gives the rows of a small lookup feed, such as base_province. Product labels are live.
+    """
+
+    def __init__(
+        self,
+        root: Folder,
+        current_rules: Callable[[], DataFrame],
+        lists: Callable[[str], DataFrame],
+        every: str | None = None,
+    ) -> None:
+        super().__init__(root, current_rules, every)
+        fed = {"every": every, "distinct_source": True}
+        self._products = LiveProducts(self.dimensions)
+        self.order_lines = OrderLineAssembly(root, every=every)
+        self.paid_lines = PaymentMatching(root, lists("base_dic"), every=every)
+        self.user_trade = trade_windows.UserTradeWindows(root, **fed)
+        self.provinces = trade_windows.ProvinceOrderWindows(root, lists("base_province"), **fed)
+        self.skus = trade_windows.LiveSkuWindows(root, self._products, lists, **fed)
+        self.traffic = traffic_windows.TrafficWindows(root, **fed)
+        self.keywords = traffic_windows.KeywordWindows(root, **fed)
+        self.page_visitors = arrivals.PageVisitorWindows(root, **fed)
+        self.user_returns = arrivals.UserReturnWindows(root, **fed)
+
+    def run(self, topic_stream: Callable[[str], DataFrame]) -> None:
+        with self._products:
+            super().run(topic_stream)
+            self.skus.update_labels()
+
+    def _followers(self, pages: DataFrame, facts: DataFrame) -> Iterator[Follower]:
+        yield from super()._followers(pages, facts)
+        for job in (self.skus, self.order_lines, self.paid_lines, self.user_trade, self.provinces):
+            yield job, facts
+        for job in (self.traffic, self.keywords, self.page_visitors, self.user_returns):
+            yield job, pages

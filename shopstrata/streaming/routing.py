@@ -2,13 +2,14 @@
 
 Rules are asked for anew in every micro-batch, so a rule that is added, changed or removed applies
 to the messages that follow, without a restart. Source tables need no declared schema.
+Rules may also be dated, and then apply to the messages that were committed while they held.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,9 +17,10 @@ from shopstrata.operators.picks import latest
 from shopstrata.operators.unions import stack
 from shopstrata.schemas import conform, no_rows
 from shopstrata.session import in_parallel
+from shopstrata.sinks.files import Folder
 from shopstrata.sinks.keyed import KeyedTable
 from shopstrata.sinks.partitioned import PartitionedTable
-from shopstrata.sinks.versioned import Version, VersionedTable
+from shopstrata.sinks.versioned import VersionedTable
 from shopstrata.sources.parsing import parse_envelopes
 from shopstrata.streaming.jobs import StreamJob, cached
 
@@ -28,6 +30,16 @@ ROUTED_COLUMNS = """
 """
 
 
+def dated_rules(changes: DataFrame) -> DataFrame:
+    """The versions of the rules, each valid from its own ts until that of the rule's next change.
+
+    Of changes in one second the greatest seq counts. A delete only ends the version before it.
+    """
+    valid_to = F.lead("ts").over(Window.partitionBy("sink_table").orderBy("ts", "seq"))
+    versions = changes.withColumns({"valid_from": F.col("ts"), "valid_to": valid_to})
+    return versions.where("op != 'delete'").drop("seq", "op", "ts", "dt")
+
+
 def apply_rules(envelopes: DataFrame, rules: DataFrame) -> DataFrame:
     """A row per message and matching rule, with the `ROUTED_COLUMNS` added.
 
@@ -35,6 +47,8 @@ def apply_rules(envelopes: DataFrame, rules: DataFrame) -> DataFrame:
     """
     wanted = F.transform(F.split("sink_columns", ","), lambda name: F.trim(name))
     matches = F.expr("source_table = feed AND coalesce(source_type, type) = type")
+    if "valid_from" in rules.columns:
+        matches &= F.expr("valid_from <= ts AND (ts < valid_to) IS NOT FALSE")
     kept = F.expr("map_filter(data, (name, _) -> wanted IS NULL OR array_contains(wanted, name))")
     routed = envelopes.join(rules.withColumn("wanted", wanted), matches, "left")
     described = {
@@ -58,7 +72,11 @@ class FactRouting(StreamJob):
     current_rules: Callable[[], DataFrame]
 
     def start(self, source: DataFrame) -> StreamingQuery:
-        return self.launch_batches(self.first_deliveries(source), self._route)
+        return self.launch_distinct(
+            source.select("seq", "dt", "line"),
+            ["seq"],
+            lambda lines, batch_id: self.apply(parse_envelopes(lines), batch_id),
+        )
 
     def read(self) -> DataFrame:
         return conform(self._outputs.read(outcome={"routed"}), self.columns)
@@ -67,9 +85,9 @@ class FactRouting(StreamJob):
         """seq, dt and text of the lines that are no change messages."""
         return self._outputs.read(outcome={"quarantined"}).select("seq", "dt", "line")
 
-    def _route(self, lines: DataFrame, batch_id: int) -> None:
-        rules = self.current_rules().where("sink_kind = 'fact'")
-        messages = apply_rules(parse_envelopes(lines), rules)
+    def apply(self, envelopes: DataFrame, batch_id: int) -> None:
+        """Route messages that no earlier batch had."""
+        messages = apply_rules(envelopes, self.current_rules().where("sink_kind = 'fact'"))
         is_bad = F.isnull("feed")
         sorted_out = {
             "outcome": F.when(is_bad, "quarantined").otherwise("routed"),
@@ -93,41 +111,54 @@ class DimensionSync(StreamJob):
 
     The change with the greatest ts, then seq, wins whenever it arrives, so repeats and disorder
     need no state. A delete is kept as a marker, so that an older change cannot bring its row back.
+    The dimensions named in `with_history` also keep every version of their rows.
     """
 
     name = "dimension_sync"
     columns = ROUTED_COLUMNS
 
     current_rules: Callable[[], DataFrame]
+    with_history: Collection[str] = ()
 
     def start(self, source: DataFrame) -> StreamingQuery:
-        return self.launch_batches(source, self._upsert)
+        return self.launch_batches(source, self._apply_to_lines)
 
     def read(self) -> DataFrame:
+        """The rows of all dimensions that are not deleted."""
         names = [unquote(name.partition("=")[2]) for name in (self.folder / "output").names()]
-        return stack([no_rows(self.root.spark, self.columns), *map(self.current_rows, names)])
-
-    def current_rows(self, sink_table: str, version: Version | None = None) -> DataFrame:
-        """One dimension's rows that are not deleted."""
-        return self.dimension(sink_table).read(version=version).where("type != 'delete'")
+        tables = [self.dimension(name).read() for name in names]
+        return stack([no_rows(self.root.spark, self.columns), *tables]).where("type != 'delete'")
 
     def dimension(self, sink_table: str) -> KeyedTable:
-        folder = self.folder / "output" / f"sink_table={quote(sink_table, safe='')}"
-        return KeyedTable(VersionedTable(folder, self.columns), ("row_id",), ("ts", "seq"))
+        table = VersionedTable(self._folder_of("output", sink_table), self.columns)
+        return KeyedTable(table, ("row_id",), ("ts", "seq"))
 
-    def _upsert(self, lines: DataFrame, batch_id: int) -> None:
-        rules = self.current_rules().where("sink_kind = 'dim'")
-        # Few messages are about dimensions, so the others are not parsed beyond their table.
-        is_wanted = F.expr("get_json_object(line, '$.table') = source_table")
-        messages = apply_rules(parse_envelopes(lines.join(rules, is_wanted, "left_semi")), rules)
-        key = ["row_id", "sink_table"]
-        newest = latest(conform(messages, self.columns).dropna(subset=key), key, ["ts", "seq"])
+    def history(self, sink_table: str) -> KeyedTable:
+        """Every change of a dimension, with the batch that brought it."""
+        columns = f"{self.columns}, batch_id bigint"
+        return KeyedTable(VersionedTable(self._folder_of("history", sink_table), columns), ("seq",))
+
+    def apply(self, envelopes: DataFrame, batch_id: int) -> None:
+        routed = apply_rules(envelopes, self.current_rules().where("sink_kind = 'dim'"))
+        changes = conform(routed, self.columns).dropna(subset=["row_id", "sink_table"])
 
         def upsert(sink_table: str) -> None:
-            rows = newest.where(F.col("sink_table") == sink_table)
-            self.dimension(sink_table).upsert(rows, batch_id)
+            own = changes.where(F.col("sink_table") == sink_table)
+            self.dimension(sink_table).upsert(latest(own, ["row_id"], ["ts", "seq"]), batch_id)
+            if sink_table in self.with_history:
+                versions = own.distinct().withColumn("batch_id", F.lit(batch_id))
+                self.history(sink_table).upsert(versions, batch_id)
 
-        with cached(newest):
+        with cached(changes):
             # At most one name per rule.
-            changed = [row.sink_table for row in newest.select("sink_table").distinct().collect()]
+            changed = [row.sink_table for row in changes.select("sink_table").distinct().collect()]
             in_parallel(self.root.spark, upsert, changed)
+
+    def _apply_to_lines(self, lines: DataFrame, batch_id: int) -> None:
+        # Few messages are about dimensions, so the others are not parsed beyond their table.
+        rules = self.current_rules().where("sink_kind = 'dim'")
+        named = lines.select("*", F.json_tuple("line", "table").alias("source_table"))
+        self.apply(parse_envelopes(named.join(rules, "source_table", "left_semi")), batch_id)
+
+    def _folder_of(self, area: str, sink_table: str) -> Folder:
+        return self.folder / area / f"sink_table={quote(sink_table, safe='')}"

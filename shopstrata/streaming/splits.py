@@ -1,10 +1,12 @@
 """Splitting the two raw streams into one output per kind of event."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shopstrata.sources import events, feeds
 from shopstrata.sources.parsing import REJECTED, parse_log_lines
@@ -32,6 +34,12 @@ BUSINESS_PROCESSES = {
     "refund_paid": events.REFUNDED,
 }
 
+# The fields of a changed row that facts keep. None of them says who or where a person is.
+FACT_FIELDS = """id user_id sku_id order_id order_detail_id province_id activity_id activity_rule_id
+    coupon_id create_time used_time callback_time payment_type payment_status refund_status sku_num
+    refund_num order_price split_activity_amount split_coupon_amount split_total_amount total_amount
+    refund_amount""".split()
+
 
 @dataclass(frozen=True)
 class LogSplit(AppendingJob):
@@ -48,8 +56,11 @@ class LogSplit(AppendingJob):
         display {feeds.LOG_DISPLAY}, err {feeds.LOG_ERROR}, line string
     """
 
-    def transform(self, source: DataFrame) -> DataFrame:
-        messages = parse_log_lines(self.first_deliveries(source))
+    def start(self, source: DataFrame) -> StreamingQuery:
+        return self.launch_distinct(source.select("seq", "dt", "line"), ["seq"], self._split)
+
+    def _split(self, lines: DataFrame, batch_id: int) -> None:
+        messages = parse_log_lines(lines)
         places = F.expr(
             f"""concat(
                 IF(status = '{REJECTED}', array(('dirty', 0)), array()),
@@ -63,43 +74,53 @@ class LogSplit(AppendingJob):
         parts = messages.select("*", F.inline(places).alias("sink", "element_no")).withColumns(
             {kind: F.get(f"{kind}s", F.col("element_no") - 1) for kind in ("action", "display")}
         )
-        return parts.withColumns(
-            {own: F.when(F.col("sink") == sink, F.col(own)) for sink, own in LOG_OUTPUTS.items()}
-        )
+        sink = F.col("sink")
+        owned = {own: F.when(sink == name, F.col(own)) for name, own in LOG_OUTPUTS.items()}
+        self.output.append(parts.withColumns(owned), batch_id)
 
 
 @dataclass(frozen=True)
 class FactSplit(AppendingJob):
-    """Typed change messages to one output folder per business process, without personal data."""
+    """Typed change messages to one output folder per business process, without personal data.
+
+    A fact keeps the shape of its message, so a job can take its rows from here or from the topic.
+    """
 
     name = "fact_split"
     partition_by = ("fact",)
-    columns = """
-        seq bigint, fact string, id string, user_id string, sku_id string, order_id string,
-        event_time string, dt date, ts bigint, units bigint, amount decimal(16,2)
+    processes: ClassVar[Mapping[str, events.Event]] = BUSINESS_PROCESSES
+    columns = f"""
+        seq bigint, fact string, event_time string, dt date, ts bigint, feed string, type string,
+        data {feeds.row_type(FACT_FIELDS)}, old map<string,string>
     """
 
-    processes: Mapping[str, events.Event] = field(default_factory=BUSINESS_PROCESSES.copy)
+    def start(self, source: DataFrame) -> StreamingQuery:
+        return self.launch_distinct(self._facts(source), ["seq"], self.output.append)
 
-    def transform(self, source: DataFrame) -> DataFrame:
+    def apply(self, messages: DataFrame, batch_id: int) -> None:
+        """Add the facts among messages that no earlier batch had."""
+        self.output.append(self._facts(messages), batch_id)
+
+    def _facts(self, messages: DataFrame) -> DataFrame:
         recognised = [
             F.when(event.occurs(), F.expr(f"('{fact}' fact, data.{event.time_field} event_time)"))
             for fact, event in self.processes.items()
         ]
-        facts = source.withColumn("event", F.coalesce(*recognised)).where("event IS NOT NULL")
-        return self.first_deliveries(
-            facts.selectExpr(
-                "seq",
-                "dt",
-                "ts",
-                "event.*",
-                "data.id",
-                "IF(feed = 'user_info', data.id, data.user_id) AS user_id",
-                "data.sku_id",
-                "data.order_id",
-                "IF(feed = 'order_refund_info', data.refund_num, data.sku_num) AS units",
-                """CASE feed WHEN 'order_detail' THEN data.split_total_amount
-                    WHEN 'order_refund_info' THEN data.refund_amount
-                    ELSE data.total_amount END AS amount""",
-            )
+        facts = messages.withColumn("event", F.coalesce(*recognised)).where("event IS NOT NULL")
+        return facts.select(
+            *("seq", "event.*", "dt", "ts", "feed", "type"),
+            F.struct(*(f"data.{name}" for name in FACT_FIELDS)).alias("data"),
+            F.map_filter("old", lambda name, _: name.isin(FACT_FIELDS)).alias("old"),
         )
+
+
+@dataclass(frozen=True)
+class OrderPartSplit(FactSplit):
+    """The orders themselves, and the links of their lines to activities and coupons."""
+
+    name = "order_part_split"
+    processes = {
+        "order": events.ORDER_PLACED,
+        "activity_link": events.ACTIVITY_APPLIED,
+        "coupon_link": events.COUPON_APPLIED,
+    }

@@ -1,14 +1,17 @@
 """Live hourly trade figures, from typed change messages by their commit time."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.dimensions.products import CATEGORY_COLUMNS, SKU_LABELS
+from shopstrata.dimensions.products import CATEGORY_COLUMNS, SKU_LABELS, with_brand_and_categories
 from shopstrata.facts.orders import line_amounts
 from shopstrata.operators.lookups import lookup
+from shopstrata.sinks.keyed import KeyedTable
 from shopstrata.sources import events
+from shopstrata.streaming.enrichment import KnownProducts, LiveProducts
 from shopstrata.streaming.windows import WindowJob
 
 
@@ -24,10 +27,10 @@ class UserTradeWindows(WindowJob):
         payment_amount decimal(16,2)
     """
 
-    def aggregate(self, source: DataFrame) -> DataFrame:
+    def marks(self, source: DataFrame) -> DataFrame:
         carted, ordered = events.CART_ADDED.occurs(), events.ORDER_PLACED.occurs()
         paid = events.PAID.occurs()
-        return self.window_totals(
+        return self.window_marks(
             source.where(carted | ordered | paid).select("*", "data.user_id"),
             F.col("ts"),
             sums={
@@ -56,8 +59,8 @@ class ProvinceOrderWindows(WindowJob):
 
     provinces: DataFrame
 
-    def aggregate(self, source: DataFrame) -> DataFrame:
-        return self.window_totals(
+    def marks(self, source: DataFrame) -> DataFrame:
+        return self.window_marks(
             source.where(events.ORDER_PLACED.occurs()).select("*", "data.province_id"),
             F.col("ts"),
             sums={"order_amount": F.col("data.total_amount")},
@@ -69,10 +72,9 @@ class ProvinceOrderWindows(WindowJob):
 
 
 @dataclass(frozen=True)
-class SkuOrderWindows(WindowJob):
-    """Lines, units and amounts per product. `products` has the labels and family of each id."""
+class SkuWindows(WindowJob):
+    """Lines, units and amounts per product."""
 
-    name = "sku_order_windows"
     keys = ("sku_id",)
     columns = f"""
         dt date, window_start string, sku_id string, sku_name string, spu_id string,
@@ -81,11 +83,9 @@ class SkuOrderWindows(WindowJob):
         coupon_amount decimal(16,2), total_amount decimal(16,2)
     """
 
-    products: DataFrame
-
-    def aggregate(self, source: DataFrame) -> DataFrame:
+    def marks(self, source: DataFrame) -> DataFrame:
         lines = source.where(events.LINE_ORDERED.occurs()).select("seq", "dt", "ts", "data.*")
-        return self.window_totals(
+        return self.window_marks(
             lines.withColumns(line_amounts()),
             F.col("ts"),
             sums={
@@ -98,5 +98,52 @@ class SkuOrderWindows(WindowJob):
             },
         )
 
+
+@dataclass(frozen=True)
+class SkuOrderWindows(SkuWindows):
+    """Product windows with fixed labels: `products` has the labels and family of each id."""
+
+    name = "sku_order_windows"
+
+    products: DataFrame
+
     def label(self, totals: DataFrame) -> DataFrame:
         return lookup(totals, self.products, "sku_id", "spu_id", "spu_name", *SKU_LABELS)
+
+
+@dataclass(frozen=True)
+class LiveSkuWindows(SkuWindows):
+    """Product windows labelled as the product was at their last line, whose ts they store.
+
+    `lists` gives the rows of a brand or category feed.
+    """
+
+    name = "live_sku_windows"
+
+    products: LiveProducts
+    lists: Callable[[str], DataFrame]
+
+    def totals(self) -> list[Column]:
+        return [*super().totals(), F.max("ts").alias("ts")]
+
+    def store(self, totals: DataFrame, batch_id: int) -> None:
+        self.table.upsert(self._labelled(totals, self.update_labels()), batch_id)
+
+    def update_labels(self) -> KnownProducts:
+        """Apply the product changes that came after their lines. Every batch begins with this."""
+
+        def relabel(windows: DataFrame, known: KnownProducts) -> DataFrame:
+            last = windows.groupBy(*self.table.keys).agg(F.max("ts").alias("ts"))
+            nothing_added = dict.fromkeys(self.table.summed, F.lit(0))
+            return self._labelled(last.withColumns(nothing_added), known)
+
+        return self.products.update(self.table, relabel)
+
+    @property
+    def table(self) -> KeyedTable:
+        plain = super().table
+        timed = replace(plain.table, columns=f"{self.columns}, ts bigint", spanned_by=("ts",))
+        return replace(plain, table=timed, newest_by=("ts",))
+
+    def _labelled(self, totals: DataFrame, known: KnownProducts) -> DataFrame:
+        return with_brand_and_categories(known.label(totals), self.lists)

@@ -15,15 +15,15 @@ class TrafficWindows(WindowJob):
     """Views, visitors, sessions and time spent per ten minutes, channel and new-visitor flag."""
 
     name = "traffic_windows"
-    length = "10 minutes"
+    seconds = 600
     keys = ("channel", "is_new")
     columns = """
         dt date, window_start string, channel string, is_new string, page_count bigint,
         visitor_count bigint, session_count bigint, during_time bigint
     """
 
-    def aggregate(self, source: DataFrame) -> DataFrame:
-        return self.window_totals(
+    def marks(self, source: DataFrame) -> DataFrame:
+        return self.window_marks(
             with_common_fields(source.where("page IS NOT NULL")),
             seconds_from_millis(F.col("ts")),
             sums={"page_count": F.lit(1), "during_time": page_duration()},
@@ -41,9 +41,9 @@ class KeywordWindows(WindowJob):
         dt date, window_start string, keyword string, search_count bigint, visitor_count bigint
     """
 
-    def aggregate(self, source: DataFrame) -> DataFrame:
+    def marks(self, source: DataFrame) -> DataFrame:
         searches = source.where("page.item_type = 'keyword' AND trim(page.item) != ''")
-        return self.window_totals(
+        return self.window_marks(
             searches.withColumn("keyword", F.lower(F.trim("page.item"))),
             seconds_from_millis(F.col("ts")),
             sums={"search_count": F.lit(1)},

@@ -2,16 +2,18 @@
 
 from abc import abstractmethod
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import NumericType
 
 from shopstrata.functions.numbers import sum_or_zero
-from shopstrata.functions.times import utc_day, utc_text, valid_seconds
-from shopstrata.schemas import conform
+from shopstrata.functions.times import SECONDS_PER_HOUR, floor_to, utc_day, utc_text, valid_seconds
+from shopstrata.schemas import conform, struct_of
+from shopstrata.sinks.batches import BatchLog
 from shopstrata.sinks.keyed import KeyedTable
 from shopstrata.sinks.versioned import VersionedTable
 from shopstrata.streaming.jobs import StreamJob
@@ -19,70 +21,86 @@ from shopstrata.streaming.jobs import StreamJob
 
 @dataclass(frozen=True)
 class WindowJob(StreamJob):
-    """Keeps one row per window and `keys`; a micro-batch upserts the rows that it changed."""
+    """Keeps one row per window and `keys`; a micro-batch adds what is new in it to their numbers.
+
+    No row is too late or too early. One whose time no calendar can express is quarantined. From a
+    `distinct_source`, such as the fact layer, every message is known to come only once.
+    """
 
     stored_by_day = True
-    length: ClassVar[str] = "1 hour"
+    seconds: ClassVar[int] = SECONDS_PER_HOUR
     keys: ClassVar[tuple[str, ...]] = ()
 
+    distinct_source: bool = field(default=False, kw_only=True)
+
     @abstractmethod
-    def aggregate(self, source: DataFrame) -> DataFrame:
-        """The streaming totals, made with `window_totals`."""
+    def marks(self, source: DataFrame) -> DataFrame:
+        """What the stream's messages count for, made with `window_marks`."""
 
     def label(self, totals: DataFrame) -> DataFrame:
         """Add descriptive columns to changed rows. Doing so last keeps them out of the state."""
         return totals
 
     def start(self, source: DataFrame) -> StreamingQuery:
-        return self.launch_batches(self.aggregate(source), self.publish)
+        marks, passing = self.marks(source), None
+        if self.distinct_source:
+            marks, passing = marks.where("mark != 'message'"), marks.where("mark = 'message'")
+        identity = ["value", "mark", "window", *self.keys]
+        return self.launch_distinct(marks, identity, self.publish, passing)
+
+    def publish(self, marks: DataFrame, batch_id: int) -> None:
+        timeless = marks.where("window IS NULL AND mark = 'message'")
+        if timeless.count():
+            self._quarantine.append(timeless.withColumnRenamed("value", "seq"), batch_id)
+        totals = marks.dropna(subset="window").groupBy("window", *self.keys).agg(*self.totals())
+        place = {"dt": utc_day(F.col("window")), "window_start": utc_text(F.col("window"))}
+        self.store(totals.withColumns(place), batch_id)
+
+    def totals(self) -> list[Column]:
+        return [sum_or_zero(name).alias(name) for name in self.table.summed]
 
-    def publish(self, changed: DataFrame, batch_id: int) -> None:
-        # The rows are whole totals, not increments, so upserting a redelivered batch is harmless.
-        self.table.upsert(self.label(changed))
+    def store(self, totals: DataFrame, batch_id: int) -> None:
+        self.table.upsert(self.label(totals), batch_id)
 
     def read(self) -> DataFrame:
         return conform(self.table.read(), self.columns)
 
+    def quarantined(self) -> DataFrame:
+        """seq, landing day and ts of the messages without a usable time."""
+        return self._quarantine.read()
+
     @property
     def table(self) -> KeyedTable:
         versions = VersionedTable(self.folder / "output", self.columns, "dt")
-        return KeyedTable(versions, ("window_start", *self.keys))
+        numbers = (f.name for f in struct_of(self.columns) if isinstance(f.dataType, NumericType))
+        return KeyedTable(versions, ("dt", "window_start", *self.keys), summed=tuple(numbers))
 
-    def window_totals(
+    def window_marks(
         self,
         messages: DataFrame,
         seconds: Column,
         sums: Mapping[str, Column],
         distinct: Mapping[str, Column] | None = None,
     ) -> DataFrame:
-        """dt, window_start, the keys, the `sums` and the counts of `distinct` non-null values.
+        """dt, `window`, the keys, and terms for the `sums` and the counts of `distinct` values.
 
         Streams cannot count distinct values directly. So a message leaves one mark for itself and
-        one per value, a single deduplication drops the marks that its window has seen, and the rest
-        are added up. State is spread by mark, so no busy window or key gathers in one place.
+        one per non-null value, and a mark counts only the first time that its window sees it. State
+        is spread by mark, so no busy window or key gathers in one place.
         """
         marked = {"message": F.col("seq").cast("string"), **(distinct or {})}
-        marks = F.array(
-            *(F.struct(F.lit(k).alias("mark"), v.alias("value")) for k, v in marked.items())
-        )
-        plausible = self.without_future(messages, seconds)
-        events = plausible.select(
-            F.timestamp_seconds(valid_seconds(seconds)).alias("event_time"),
-            *self.keys,
-            *(term.alias(name) for name, term in sums.items()),
-            F.inline(marks),
-        ).where("value IS NOT NULL")
-        is_message = F.col("mark") == "message"
-        totals = (
-            self.remembering(events, "event_time")
-            .withColumn("window", F.window("event_time", self.length))
-            .drop("event_time")
-            .dropDuplicates(["window", *self.keys, "mark", "value"])
-            .groupBy("window", *self.keys)
-            .agg(
-                *(sum_or_zero(F.when(is_message, F.col(name))).alias(name) for name in sums),
-                *(F.count_if(F.col("mark") == name).alias(name) for name in distinct or {}),
-            )
+        marks = [F.struct(F.lit(k).alias("mark"), v.alias("value")) for k, v in marked.items()]
+        window, mark = floor_to(valid_seconds(seconds), self.seconds), F.col("mark")
+        rows = messages.select("*", F.inline(F.array(marks))).where("value IS NOT NULL")
+        return rows.select(
+            F.coalesce(utc_day(seconds), "dt").alias("dt"),
+            window.alias("window"),
+            *("mark", "value", *self.keys),
+            F.when(mark == "message", F.col("ts")).alias("ts"),
+            *(F.when(mark == "message", term).alias(name) for name, term in sums.items()),
+            *(F.when(mark == name, 1).alias(name) for name in distinct or {}),
         )
-        start = F.unix_seconds("window.start")
-        return totals.withColumns({"dt": utc_day(start), "window_start": utc_text(start)})
+
+    @property
+    def _quarantine(self) -> BatchLog:
+        return BatchLog(self.folder / "quarantine", "seq bigint, dt date, ts bigint")

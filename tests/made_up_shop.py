@@ -15,7 +15,12 @@ from typing import Any
 import pyarrow.parquet as pq
 
 from shopstrata.sources import feeds
-from shopstrata.sources.archive import HOLIDAY_COLUMNS, RULE_COLUMNS, SHARED_SNAPSHOT_TABLES
+from shopstrata.sources.archive import (
+    HOLIDAY_COLUMNS,
+    RULE_CHANGE_COLUMNS,
+    RULE_COLUMNS,
+    SHARED_SNAPSHOT_TABLES,
+)
 from tests.support import arrow_table, june
 
 # Few days, with gaps, placed on both sides of where the 7- and 30-day periods begin.
@@ -60,6 +65,15 @@ RULES = (
     ("fact_no_source", "fact", None, None, None),
     ("no_kind", None, "cart_info", None, None),
 )
+NOON = int(datetime(2026, 6, 21, 12, tzinfo=UTC).timestamp())
+RULE_CHANGES = (
+    *((seq, "insert", 0, june(1), *rule) for seq, rule in enumerate(RULES)),
+    *[(21, "update", NOON, june(21), "fact_cart", "fact", "order_info", None, "id")] * 2,
+    (20, "delete", NOON, june(22), *RULES[4]),
+    (22, "delete", NOON, june(21), *RULES[6]),
+    (23, "insert", NOON + 43_261, june(21), *RULES[6]),
+    (24, "delete", NOON, june(21), "never_inserted", "fact", "cart_info", None, None),
+)
 HOLIDAYS = ((june(19), "b"), (june(19), "a"), (june(19), "a"), (june(18), None), (None, "c"))
 NOT_MESSAGES = (None, "", "null", "[]", "{}", '{"ts":"soon"}', "plain\ntext\\n", '{"ts":1} {')
 
@@ -71,6 +85,7 @@ def write_shop(target: Path, seed: int = 1) -> None:
         "db_changes": (feeds.change_columns(), shop.changes(LOADED_DAYS)),
         "landing_lines": (feeds.LINE_COLUMNS, shop.lines()),
         "route_config": (RULE_COLUMNS, _named(RULE_COLUMNS, RULES)),
+        "route_changes": (RULE_CHANGE_COLUMNS, _named(RULE_CHANGE_COLUMNS, RULE_CHANGES)),
         "holidays": (HOLIDAY_COLUMNS, _named(HOLIDAY_COLUMNS, HOLIDAYS)),
     }
     for table, own_feeds in snapshot_tables().items():

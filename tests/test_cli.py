@@ -2,6 +2,7 @@
 
 import re
 import shlex
+import uuid
 
 import pytest
 
@@ -9,10 +10,14 @@ from shopstrata import cli
 from shopstrata.days import yesterday
 from shopstrata.dimensions import provinces
 from shopstrata.dimensions.calendar import read_calendar
-from shopstrata.plans.layout import loaded_tables, realtime_folder
+from shopstrata.plans import runs
+from shopstrata.plans.layout import landing_area, loaded_tables, streams_folder
+from shopstrata.serving.bulk import CANCELLED, Receipt
+from shopstrata.serving.targets import TargetTables
+from shopstrata.sources.database import Database
 from shopstrata.streaming.trade_windows import ProvinceOrderWindows
 from shopstrata.warehouse import Warehouse
-from tests.support import assert_rows, assert_same, june, stated
+from tests.support import assert_rows, assert_same, frame, june, stated
 
 
 @pytest.fixture
@@ -34,7 +39,7 @@ def test_a_table_of_another_layer_is_refused(capsys):
 
 def test_one_table_goes_from_extraction_to_its_dimension(run, folder, sample_dir):
     for feed in ("base_province", "base_region"):
-        run(f"--archive {sample_dir} extract --table {feed} --day 2026-06-19")
+        run(f"--archive {sample_dir} extract --tables {feed} --day 2026-06-19")
     run("load-business-feeds --day 2026-06-19")
     run("dimensions --table dim_province --day 2026-06-19")
 
@@ -46,6 +51,46 @@ def test_one_table_goes_from_extraction_to_its_dimension(run, folder, sample_dir
     )
 
 
+def test_all_tables_of_a_source_land_and_named_shards_land_as_one(run, spark, folder):
+    tables = {"t_0": "a int, b string", "t_1": "b int, a string", "other": "x int, y string"}
+    for name, columns in tables.items():
+        frame(spark, columns, (1, "2")).write.parquet(f"{folder.path}/dump/{name}.parquet")
+    run(f"extract --dump {folder.path}/dump --shards t_0 t_1")
+    landed = landing_area(folder).read(tables).select("feed", "line")
+    assert_rows(landed, ("t_0", "1\t2"), ("t_0", "2\t1"), ("other", "1\t2"))
+
+
+def test_exports_take_tables_columns_and_keys_from_their_target(run, spark, folder):
+    # An embedded database that lives in this process's memory; it is no server.
+    database = Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    database.execute("CREATE TABLE unrelated (n INT)")
+    database.execute(
+        'CREATE TABLE ads_coupon_stats ("used_count" BIGINT, "coupon_id" VARCHAR(9) PRIMARY KEY)'
+    )
+    targets = TargetTables(folder / "targets")
+    targets.create("ads_coupon_stats", "used_count bigint, coupon_id string", ["coupon_id"])
+    for day, rows in {june(1): [(1, "a"), (2, "b\t")], june(2): [(3, "a")]}.items():
+        report = frame(spark, "used_count bigint, coupon_id string", *rows)
+        report.write.parquet(f"{folder.path}/ads_coupon_stats/dt={day}")
+        run(f"export --jdbc-url {database.url} --since {day}")
+        run(f"export-to-folder {targets.folder.path} --since {day}")
+    for held in (database.read("ads_coupon_stats"), targets.table("ads_coupon_stats").read()):
+        assert_rows(held, (3, "a"), (2, "b\t"))
+
+
+def test_a_day_with_a_cancelled_report_fails_and_stays_unfinished(run, folder, monkeypatch):
+    receipts, warehouse = [Receipt("unfit", CANCELLED, 1, 1, 0)], Warehouse(folder, raw=None)
+    monkeypatch.setattr(runs, "DAILY_STEPS", runs.DAILY_STEPS[-1:])
+    monkeypatch.setattr(runs, "load_report_files", lambda *_: receipts)
+    with pytest.raises(SystemExit, match="unfit"):
+        run("run-day")
+    assert not runs.finished_days(warehouse)
+
+    receipts.clear()
+    run("run-day")
+    assert runs.finished_days(warehouse) == {yesterday()}
+
+
 def test_received_log_lines_are_loaded_for_their_day_only(run, folder, shop_dir):
     run(f"--archive {shop_dir} receive --day 2026-06-22")
     run("load-logs --day 2026-06-22")
@@ -61,7 +106,7 @@ def test_the_calendar_covers_the_given_days(run, folder, shop_dir):
 
 def test_a_stream_goes_from_topic_lines_to_labelled_windows(run, folder, sample_dir):
     run(f"--archive {sample_dir} stream province_order_windows --day 2026-06-20 --batch-limit 1")
-    windows = ProvinceOrderWindows(realtime_folder(folder), provinces=None).read().collect()
+    windows = ProvinceOrderWindows(streams_folder(folder), provinces=None).read().collect()
     orders = {
         line["seq"]: line["total_amount"] or 0
         for line in stated("read_change_lines", sample_dir).to_pylist()

@@ -4,10 +4,14 @@ from decimal import Decimal
 
 import pytest
 
-from shopstrata.days import Days
+from shopstrata import dimensions
+from shopstrata.analyses import carts, health, visitors
+from shopstrata.days import ALL_DAYS, Days
 from shopstrata.facts.orders import order_flow, paid_lines
+from shopstrata.facts.traffic import registrations
 from shopstrata.reports import audience, merchandise, trade, visits
 from shopstrata.warehouse import Warehouse
+from tests.inbox import seconds_at
 from tests.support import GivenRows, assert_rows, june
 
 
@@ -102,3 +106,122 @@ def test_a_payment_that_lands_after_the_finish_is_not_added_to_the_order(figures
     finish = insert(19, "order_status_log", order_id="a-18", order_status="1004")
     rows = [*order(18, "a", "1"), finish, payment(20, "a-18", "10:00:00")]
     assert_rows(figures(order_flow, 19, rows).select("order_id", "payment_time"), ("a-18", None))
+
+
+def listed(feed, row_id, day=20, **fields):
+    return {"listed_in": feed, "dt": june(day), "id": row_id, **fields}
+
+
+def test_a_product_keeps_what_is_known_of_it_and_each_attribute_once(figures):
+    rows = [
+        listed("sku_info", "1", spu_id="2", category3_id="3", tm_id="gone", is_sale="1"),
+        listed("sku_info", "bare", is_sale="yes"),
+        listed("spu_info", "2", spu_name="lamps"),
+        listed("base_category3", "3", name="desk", parent_id="4"),
+        listed("base_category2", "4", day=19, name="yesterday's"),
+        *(listed("sku_attr_value", row_id, sku_id="1", value_name="red") for row_id in "56"),
+    ]
+    shown = ("id", "is_sale", "spu_name", "category3_name", "category2_id", "category2_name")
+    assert_rows(
+        figures(dimensions.skus, 20, rows).select(*shown, "tm_name", "sku_attr_values.value_name"),
+        ("1", True, "lamps", "desk", "4", None, None, ["red"]),
+        ("bare", *[None] * 7),
+    )
+
+
+def test_a_coupon_is_worded_only_if_complete_and_decoded_only_within_its_group(figures):
+    rows = [
+        listed("coupon_info", "1", type_code="3201", condition_amount=99, benefit_amount=5),
+        listed("coupon_info", "2", type_code="3203", range_type="3201"),
+        listed("base_dic", "3201", name="threshold", parent_id="32"),
+    ]
+    coupons = figures(dimensions.coupons, 20, rows)
+    assert_rows(
+        coupons.select("coupon_type_name", "range_type_name", "benefit_rule"),
+        *[("threshold", None, "满99.00元减5.00元"), (None, None, None)],
+    )
+
+
+def test_a_rule_without_its_activity_keeps_its_wording(figures):
+    rule = {"type_code": "3102", "condition_num": 2, "benefit_discount": Decimal("8.5")}
+    rows = [listed("activity_rule", row_id, activity_id=row_id, **rule) for row_id in "12"]
+    rules = figures(dimensions.activities, 20, [*rows, listed("activity_info", "1", name="sale")])
+    assert_rows(
+        rules.select("activity_rule_id", "activity_id", "activity_name", "benefit_rule"),
+        *[("1", "1", "sale", "满2件打8.50折"), ("2", None, None, "满2件打8.50折")],
+    )
+
+
+def test_a_registration_comes_once_per_view_of_the_register_page_that_day(figures):
+    rows = [insert(20, "user_info", id=user) for user in ("twice", "early", None)]
+    rows += [view(20, "s", "register", user) for user in ("twice", "twice", None)]
+    rows += [view(19, "s", "register", "early"), view(20, "s", "home", "early")]
+    assert_rows(
+        figures(registrations, 20, rows).select("user_id", "mid_id"),
+        *[("twice", "device"), ("twice", "device"), ("early", None), (None, None)],
+    )
+
+
+def test_the_funnel_counts_devices_and_users_once_and_has_no_pages_without_a_log(figures):
+    rows = [view(20, "a"), view(20, "b"), *order(20, "a", "1", "2"), *order(20, "b", "1")]
+    rows += [*[insert(20, "cart_info", user_id="a")] * 2, payment(20, "a-20", "13:00:00")]
+    assert_rows(figures(audience.funnel, 20, rows), (1, 0, 1, 2, 1))
+    assert_rows(figures(audience.funnel, 19, rows), (None, None, 0, 0, 0))
+
+
+def test_a_category_without_lines_this_week_has_a_week_of_zeros_and_no_day(figures):
+    rows = [listed("sku_info", "1", day, category3_id=str(day)) for day in (13, 20)]
+    rows += [*order(13, "a", "1", "1"), *order(20, "a", "1"), *order(20, "b", "1")]
+    stats = figures(merchandise.orders_by_category, 20, rows)
+    assert_rows(
+        stats.select("category3_id", "recent_days", "order_count", "order_user_count"),
+        *[("13", 7, 0, 0), ("13", 30, 2, 1), *(("20", days, 2, 2) for days in (1, 7, 30))],
+    )
+
+
+def test_a_province_counts_orders_and_its_old_lines_add_zero_to_the_week(figures):
+    rows = [insert(day, "order_info", id=str(day), province_id=str(day)) for day in (13, 14)]
+    rows += [insert(13, "order_detail", order_id="13", split_total_amount=n) for n in (2, 3)]
+    rows += [insert(14, "order_detail", order_id="14")]
+    stats = figures(trade.orders_by_province, 20, rows)
+    assert_rows(
+        stats.select("province_id", "recent_days", "order_count", "order_total_amount"),
+        *[("13", 7, 0, 0), ("13", 30, 1, 5), ("14", 7, 1, None), ("14", 30, 1, None)],
+    )
+
+
+def test_carts_disagree_until_a_late_change_has_landed(spark):
+    rows = [listed("cart_info", cart, day, sku_num=2) for cart in ("1", "lost") for day in (19, 20)]
+    rows += [insert(19, "cart_info", id=cart, sku_num=1) for cart in ("1", "removed")]
+    rows += [insert(20, "cart_info", id="1", sku_num=2) | {"type": "update"}]
+    rows += [insert(20, "cart_info", id="removed") | {"type": "delete"}]
+    assert_rows(
+        carts.cart_disagreements(GivenRows(spark, rows)),
+        *[(june(19), "1", "differs", 2, 1), (june(19), "removed", "only_in_changes", None, 1)],
+        *((june(day), "lost", "only_in_snapshot", 2, None) for day in (19, 20)),
+    )
+
+
+def test_a_session_counts_for_its_first_channel_even_without_an_id(folder):
+    rows = [view(20, "a"), view(20, "a"), view(20, "a", "register"), view(20, None), view(20, "b")]
+    for row, channel in zip(rows, (None, "first", "second", "first", None), strict=True):
+        row["page"]["refer_id"] = channel
+    warehouse = Warehouse(folder, GivenRows(folder.spark, rows), stored=())
+    assert_rows(visitors.referred_sessions(warehouse), (june(20), "first", None, 2, 4, 0, 1))
+
+
+def test_delays_count_from_the_day_of_the_clock_and_copies_apart(spark):
+    sent = {"feed": "cart_info", "ts": seconds_at(18, hour=23)}
+    rows = [*[{**sent, "dt": june(20), "seq": 7}] * 3, {**sent, "dt": june(17)}]
+    raw = GivenRows(spark, [*rows, view(20, "a") | {"ts": None}])
+    assert_rows(
+        health.arrival_delays(raw.log(ALL_DAYS), raw.changes("cart_info", ALL_DAYS)).drop("dt"),
+        *[("cart_info", 2, 1, 2), ("cart_info", -1, 1, 0), ("app_log", None, 1, 0)],
+    )
+
+
+def test_a_versions_error_rate_is_that_of_its_devices(spark):
+    rows = [{"common": {"mid": "a"}, "err": {}, "start": {"loading_time": ms}} for ms in (1, 2)]
+    rows += [{"common": {"mid": device}, "start": {}} for device in ("b", "c", None)]
+    raw = GivenRows(spark, [row | {"dt": june(20)} for row in rows])
+    assert_rows(health.health_by_version(raw), (june(20), None, 3, 5, 1, 2, Decimal("33.33")))

@@ -1,17 +1,21 @@
 """Parsing, landing and loading. The damaged lines are made up for the tests."""
 
 import gzip
+from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopstrata.days import ALL_DAYS, Days
-from shopstrata.ingest.extract import extract_snapshots, unite_shards
+from shopstrata.ingest.extract import extract_snapshots, profile_landed, unite_shards
 from shopstrata.ingest.loaded import LoadedTables
+from shopstrata.ingest.queries import extract_source_database
+from shopstrata.sinks.files import Folder
 from shopstrata.sources import feeds, parsing
 from shopstrata.sources.landing import LandingArea
-from tests.support import assert_rows, frame, june
+from tests.support import assert_rows, frame, june, second_engine
 
 CART_INSERT = '{"table":"cart_info","type":"insert","ts":1,"data":{"id":1}}'
 
@@ -26,6 +30,7 @@ def test_a_log_line_must_be_one_whole_object_with_an_integer_time(spark):
     bad = [
         *(None, "", "null", "5", '[{"ts":1}]', '{"ts":1', "{'ts':1}", '{"ts":1,"x":NaN}'),
         *('{"ts":1} x', '{"ts":1},{"ts":2}', '{"ts":1}]', '{"ts":1},{}]'),
+        '{"ts":1},{"end_of_parsed_text":true}] junk',
         *('{"ts":1.5}', '{"ts":"1"}', '{"page":{},"ts":null}', '{"ts":99999999999999999999}'),
     ]
     parsed = parsing.parse_log_lines(lines_of(spark, feeds.LOG_TOPIC, *good, *bad))
@@ -86,6 +91,33 @@ def test_files_from_other_tools_can_be_dropped_into_the_landing_area(folder):
     assert_rows(loaded.log_lines().where("status = 'rejected'").select("line"), ('{"ts":',))
 
 
+def test_dropped_lines_are_numbered_by_file_name_and_place(spark, tmp_path):
+    texts = [f"{number:040}\n" for number in range(9000)]
+    day_folder = tmp_path / "feed=topic_db" / "dt=2026-06-01"
+    day_folder.mkdir(parents=True)
+    (day_folder / "a b+c%.gz").write_bytes(gzip.compress("".join(texts[:10]).encode()))
+    (day_folder / "b").write_text("".join(texts[10:8000]))
+    (day_folder / "c").write_text("".join(texts[8000:]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "70k")
+    lines = LandingArea(Folder(session, str(tmp_path))).read([feeds.CHANGE_TOPIC]).collect()
+    by_seq = {row.seq: f"{row.line}\n" for row in lines}
+    assert [by_seq[seq] for seq in sorted(by_seq)] == texts
+
+
+def test_a_snapshot_has_one_line_per_id_and_is_read_without_a_shuffle(spark, folder, capsys):
+    landing, loaded = LandingArea(folder / "landing"), LoadedTables(folder / "ods")
+    for texts in (["1\tgone"] * 9, ["1\tfirst", "1\tsecond", "\tnameless", "\tnameless"]):
+        lines = lines_of(spark, "base_region", *texts)
+        landing.receive(lines.union(lines))
+        loaded.load_business_feeds(landing, ALL_DAYS)
+    regions = loaded.snapshot("base_region").select("region_name")
+    assert_rows(regions, ("first",), *[("nameless",)] * 4)
+    assert loaded.snapshot_lines("base_region").count() == 8
+    regions.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_a_reload_replaces_its_day_and_leaves_skipped_feeds_alone(spark, folder):
     landing, loaded = LandingArea(folder / "landing"), LoadedTables(folder / "ods")
     favor_insert = CART_INSERT.replace("cart_info", "favor_info")
@@ -111,6 +143,39 @@ def test_an_extract_replaces_its_folder_with_gzip_text(spark, folder):
     assert b"".join(gzip.decompress(file.read_bytes()) for file in files) == b"1\tfar east \t\t\n"
 
 
+def test_a_table_lands_with_its_own_columns_whatever_they_are_called(spark, folder):
+    moment = datetime(2026, 6, 1, 23, 59, 59, 999, UTC)
+    columns = "`dic code` smallint, `dic.name` string, line double, dt timestamp, at timestamp_ntz"
+    filled = (-2, "𠮷\t", -0.1, moment, moment.replace(tzinfo=None))
+    rows = [filled, (None, "", float("inf"), None, None)]
+    table, landing = frame(spark, columns, *rows), LandingArea(folder)
+    sources = {"base_dic": table, "none": table.limit(0)}
+    extract_snapshots(sources.get, landing, june(1), sources)
+    lines = landing.read(["base_dic"])
+    assert_rows(
+        lines.select("line"),
+        ("-2\t𠮷 \t-0.1\t2026-06-01 23:59:59\t2026-06-01 23:59:59",),
+        ("\t\tInfinity\t\t",),
+    )
+    assert_rows(
+        profile_landed(lines, "base_dic", table.schema).drop("table_name", "row_count"),
+        *[("dic code", 1, "bigint", 1, 2), ("dic.name", 2, "string", 1, 2)],
+        *[("line", 3, "double", 0, 0.1), ("dt", 4, "string", 1, 19), ("at", 5, "string", 1, 19)],
+    )
+    empty = profile_landed(landing.read(["none"]), "none", table.schema)
+    assert_rows(empty.select("row_count", "empty_count", "control_total"), *[(0, 0, 0)] * 5)
+
+
+def test_the_extract_of_undeclared_tables_adds_up_to_their_source(spark, sample_dir):
+    engine = second_engine(sample_dir)
+    profiles = extract_source_database(spark, sample_dir).collect()
+    assert len(profiles) == 37
+    for table, column, _, kind, *figures in profiles:
+        size = f"length({column}::VARCHAR)" if kind == "string" else f"abs({column})"
+        source = engine.sql(f"SELECT count(*), count_if({size} IS NULL), sum({size}) FROM {table}")
+        assert figures == pytest.approx(list(source.fetchall()[0]))
+
+
 def test_shards_are_matched_by_name_and_land_in_wide_types(spark):
     columns = "n int, price decimal(8,2), ratio float, dt date"
     first = frame(spark, columns, (1, Decimal(2), 0.5, june(1)))

@@ -16,7 +16,7 @@ JOBS = """realtime_warehouse_run stream_order_detail stream_pay_detail stream_lo
     stream_change_routing stream_dim_upsert stream_fact_split stream_late_and_repeated_rows
     stream_traffic_windows stream_page_visitor_windows stream_user_return_windows
     stream_keyword_windows stream_user_trade_windows stream_province_order_windows
-    stream_sku_order_windows""".split()
+    stream_sku_order_windows stream_live_dimension_lookup""".split()
 
 
 @pytest.fixture(scope="module")

@@ -1,59 +1,35 @@
-"""What streaming jobs do between batches: new rules, late dimensions and bounded memory."""
+"""What streaming jobs do between batches, on made-up messages with answers worked out by hand."""
 
-import json
-from datetime import UTC, datetime
-from itertools import count
-from pathlib import Path
+from datetime import UTC, date, datetime
+from decimal import Decimal
 
-import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shopstrata.sinks.versioned import VersionedTable
 from shopstrata.sources import feeds
-from shopstrata.sources.archive import RULE_COLUMNS, Archive
+from shopstrata.sources.archive import RULE_COLUMNS
 from shopstrata.sources.kafka import lines_from_records
-from shopstrata.sources.parsing import parse_change_lines
+from shopstrata.sources.parsing import parse_change_lines, parse_log_lines
+from shopstrata.streaming import arrivals, jobs, memory, trade_windows
 from shopstrata.streaming.arrivals import PageVisitorWindows, UserReturnWindows
-from shopstrata.streaming.enrichment import LiveEnrichment, product_caches
+from shopstrata.streaming.enrichment import PRODUCT_LABELS, LiveEnrichment, LiveProducts
 from shopstrata.streaming.lateness import LatenessGate
 from shopstrata.streaming.orders import OrderLineAssembly
+from shopstrata.streaming.payments import PaymentMatching
 from shopstrata.streaming.routing import DimensionSync, FactRouting
-from shopstrata.streaming.traffic_windows import TrafficWindows
-from tests.support import arrow_table, assert_rows, frame, june
+from shopstrata.streaming.splits import LogSplit
+from shopstrata.streaming.traffic_windows import KeywordWindows, TrafficWindows
+from tests.inbox import DIMENSION_RULES, change, inserted, paid, seconds_at
+from tests.support import assert_rows, frame, june
 
-DIMENSION_RULES = (
-    ("dim_sku", "dim", "sku_info", None, None),
-    ("dim_spu", "dim", "spu_info", None, None),
-)
-
-
-class Inbox:
-    """A data folder to which a test sends rows, one file at a time."""
-
-    def __init__(self, folder):
-        self.archive, self._numbers = Archive(folder / "inbox"), count()
-
-    def send(self, table, columns, *records):
-        target = Path(self.archive.folder.path) / f"{table}.parquet"
-        target.mkdir(parents=True, exist_ok=True)
-        draft = target / "_draft"
-        pq.write_table(arrow_table(columns, records), draft)
-        draft.rename(target / f"{next(self._numbers)}.parquet")
-
-    def send_lines(self, *lines):
-        shared = {"dt": june(1), "feed": feeds.CHANGE_TOPIC}
-        numbered = ({**shared, "seq": next(self._numbers), "line": line} for line in lines)
-        self.send("landing_lines", feeds.LINE_COLUMNS, *numbered)
-        return self.archive.topic_stream(feeds.CHANGE_TOPIC)
+LIST_COLUMNS = "id string, name string, parent_id string"
 
 
 @pytest.fixture
-def inbox(folder):
-    return Inbox(folder)
-
-
-def change(table, kind="insert", ts=1, **data):
-    return json.dumps({"table": table, "type": kind, "ts": ts, "data": data})
+def dimensions(spark, folder):
+    rules = frame(spark, RULE_COLUMNS, *DIMENSION_RULES)
+    return DimensionSync(folder, lambda: rules, with_history=PRODUCT_LABELS)
 
 
 def test_changed_rules_apply_to_later_messages_without_a_restart(spark, folder, inbox):
@@ -76,40 +52,73 @@ def test_changed_rules_apply_to_later_messages_without_a_restart(spark, folder,
     assert_rows(job.quarantined().select("line"), ("no message",))
 
 
-def test_an_older_change_never_revives_a_deleted_row(spark, folder, inbox):
-    job = DimensionSync(folder, lambda: frame(spark, RULE_COLUMNS, *DIMENSION_RULES))
-    job.catch_up(inbox.send_lines(change("sku_info", "delete", ts=5, id=1)))
-    job.catch_up(inbox.send_lines(*(change("sku_info", ts=4, id=row) for row in (1, 2))))
-    assert_rows(job.read().select("row_id"), ("2",))
+def test_an_older_change_never_revives_a_deleted_row(dimensions, inbox):
+    dimensions.catch_up(inbox.send_lines(change("sku_info", "delete", ts=5, id=1)))
+    dimensions.catch_up(inbox.send_lines(*(change("sku_info", ts=4, id=row) for row in (1, 2))))
+    assert_rows(dimensions.read().select("row_id"), ("2",))
+
+
+def test_batch_and_stream_agree_on_which_change_lines_are_good(spark, folder, dimensions, inbox):
+    repeated_key = '{"table":"sku_info","type":"insert","ts":1,"data":{"id":1,"x":{"a":1,"a":2}}}'
+    own_end_mark = change("sku_info", id=2) + ',{"end_of_parsed_text":true}] junk'
+    lines = inbox.send_lines(repeated_key, own_end_mark)
+    statuses = parse_change_lines(inbox.archive.lines()).select("line", "status")
+    assert_rows(statuses, (repeated_key, "other_table"), (own_end_mark, "rejected"))
+
+    rules = frame(spark, RULE_COLUMNS, ("skus", "fact", "sku_info", None, None))
+    routing = FactRouting(folder, lambda: rules)
+    for job in (dimensions, routing):
+        assert_rows(job.catch_up(lines).read().select("payload"), ('{"id":1,"x":{"a":2}}',))
+    assert_rows(routing.quarantined().select("line"), (own_end_mark,))
+
+
+def test_batch_and_stream_agree_on_the_elements_of_log_lines(folder, inbox):
+    lines = inbox.send_lines(
+        '{"ts":1,"actions":[{"item":"a","item":"b"},{"action_id":"ok"}]}',
+        '{"ts":1,"page":{"page_id":10.0},"displays":[{"item":10.0},"{\\"item\\":1}"]}',
+        '{"ts":1},{"end_of_parsed_text":true}] junk',
+        topic=feeds.LOG_TOPIC,
+    )
+    assert_rows(
+        parse_log_lines(inbox.archive.lines()).select("status", "actions.item", "displays.item"),
+        ("loaded", ["b", None], None),
+        ("loaded", None, ["10.0", None]),
+        ("rejected", None, None),
+    )
+    assert_rows(
+        LogSplit(folder).catch_up(lines).read().selectExpr(
+            "sink", "element_no", "coalesce(action.action_id, page.page_id, display.item)"
+        ),
+        *[("action", 1, None), ("action", 2, "ok"), ("page", 0, "10.0")],
+        *[("display", 1, "10.0"), ("display", 2, None), ("dirty", 0, None)],
+    )
 
 
-def test_a_line_that_overtakes_its_product_gains_labels_as_they_arrive(spark, folder, inbox):
-    dimensions = DimensionSync(folder, lambda: frame(spark, RULE_COLUMNS, *DIMENSION_RULES))
-    arrivals = (
-        (change("sku_info", id=7, spu_id=8, sku_name="lamp"), ("lamp", None)),
-        (change("spu_info", id=8, spu_name="lamps"), ("lamp", "lamps")),
-        (change("spu_info", "update", ts=2, id=8, spu_name="lights"), ("lamp", "lamps")),
+def test_rows_that_overtake_their_product_gain_the_labels_of_their_time(
+    spark, folder, dimensions, inbox
+):
+    lines = inbox.send_changes(*(inserted("order_detail", ts, sku_id="7") for ts in (10, 20, 3600)))
+    renamed = change("sku_info", "update", ts=15, id=7, spu_id=8, sku_name="light", tm_id=1)
+    with LiveProducts(dimensions) as products:
+        brands = frame(spark, LIST_COLUMNS, ("1", "brand", None))
+        enriched = LiveEnrichment(folder, products).catch_up(lines)
+        windows = trade_windows.LiveSkuWindows(folder, products, lambda _: brands).catch_up(lines)
+        assert_rows(enriched.read().select("sku_name"), *[(None,)] * 3)
+        for changes in (
+            [renamed, change("sku_info", "bootstrap-insert", 12, id=7, spu_id=8, sku_name="lamp")],
+            [change("spu_info", id=8, spu_name="lamps"), change("sku_info", "delete", 99, id=7)],
+        ):
+            dimensions.catch_up(inbox.send_lines(*changes))
+            enriched.update_labels()
+            windows.update_labels()
+    assert_rows(
+        enriched.read().select("ts", "sku_name", "spu_name"),
+        *[(10, "lamp", "lamps"), (20, "light", "lamps"), (3600, None, None)],
+    )
+    assert_rows(
+        windows.read().select("line_count", "sku_name", "spu_name", "tm_name"),
+        *[(2, "light", "lamps", "brand"), (1, None, None, None)],
     )
-    with product_caches(dimensions) as caches:
-        job = LiveEnrichment(folder, *caches)
-        job.catch_up(parse_change_lines(inbox.send_lines(change("order_detail", id=1, sku_id=7))))
-        assert_rows(job.read().select("sku_name", "spu_name"), (None, None))
-        for line, labels in arrivals:
-            dimensions.catch_up(inbox.send_lines(line))
-            job.retry_waiting()
-            assert_rows(job.read().select("sku_name", "spu_name"), labels)
-
-
-def test_bounded_memory_stops_waiting_for_a_product_but_keeps_the_line(spark, folder, inbox):
-    dimensions = DimensionSync(folder, lambda: frame(spark, RULE_COLUMNS, *DIMENSION_RULES))
-    line = {"feed": "order_detail", "type": "insert", "ts": 1, "data": {"sku_id": "7"}}
-    lines = [{**line, "seq": day, "dt": june(day)} for day in (1, 5)]
-    inbox.send("db_changes", feeds.change_columns(), *lines)
-    with product_caches(dimensions) as caches:
-        job = LiveEnrichment(folder, *caches, memory_days=2).catch_up(inbox.archive.change_stream())
-        dimensions.catch_up(inbox.send_lines(change("sku_info", id=7, sku_name="lamp")))
-        job.retry_waiting()
-    assert_rows(job.read().select("dt", "sku_name"), (june(1), None), (june(5), "lamp"))
 
 
 @pytest.mark.parametrize(
@@ -119,37 +128,96 @@ def test_bounded_memory_stops_waiting_for_a_product_but_keeps_the_line(spark, fo
         (PageVisitorWindows, ["view_count", "first_visitor_count"]),
     ],
 )
-def test_bounded_memory_drops_only_rows_too_late_or_from_the_future(folder, inbox, kind, counts):
-    def view(seq, landed, happened):
-        moment = datetime(2026, 6, happened, tzinfo=UTC).timestamp()
-        visit = {"page": {"page_id": "home"}, "common": {"mid": "1"}}
-        return {"seq": seq, "dt": june(landed), "ts": int(moment * 1000), **visit}
-
-    job = kind(folder, memory_days=2)
-    for views in (
-        [view(1, landed=10, happened=10), view(2, landed=10, happened=30)],
-        [view(1, 10, 10), view(3, landed=11, happened=9), view(4, landed=11, happened=5)],
+def test_old_state_is_dropped_and_yet_no_row_is_lost_or_doubled(
+    spark, folder, inbox, monkeypatch, kind, counts
+):
+    def view(seq, seconds, device="1"):
+        visit = {"page": {"page_id": "home"}, "common": {"mid": device}}
+        return {"seq": seq, "ts": seconds * 1000, **visit}
+
+    first, far_ahead, timeless = view(1, seconds_at(1)), view(2, 4_102_444_800), view(3, 10**15)
+    job = kind(folder)
+    for today, views in (
+        (1, [first, far_ahead, timeless]),
+        (12, [view(4, seconds_at(12))]),
+        (13, [first, far_ahead, timeless, view(5, seconds_at(1)), view(6, seconds_at(1), "2")]),
+        (27, [view(7, seconds_at(27))]),
+        (28, [view(7, seconds_at(27))]),
     ):
-        inbox.send("app_log", feeds.LOG_COLUMNS, *views)
-        job.catch_up(inbox.archive.log_stream())
-    assert_rows(job.read().select("dt", *counts), (june(9), 1, 1), (june(10), 1, 1))
+        for module in (memory, jobs, arrivals):
+            now = F.timestamp_seconds(F.lit(seconds_at(today)))
+            monkeypatch.setattr(module, "batch_time", lambda now=now: now)
+        job.catch_up(inbox.send_views(*views))
+
+    later = [(day, 1, 1) for day in (june(12), june(27), date(2100, 1, 1))]
+    assert_rows(job.read().select("dt", *counts), (june(1), 3, 2), *later)
+    assert_rows(job.quarantined().select("seq"), (3,))
+    state = spark.read.format("statestore").load((job.folder / "checkpoint").path)
+    assert_rows(state.select("key.dt").distinct(), (june(27),))
+
+
+def test_a_payment_matches_lines_of_up_to_exactly_two_days_before(spark, folder, inbox):
+    job = PaymentMatching(folder, frame(spark, LIST_COLUMNS, ("1101", "card", "11")))
+    waits = {"early": -1, "at once": 0, "last": 172_800, "late": 172_801}
+    lines = [inserted("order_detail", seconds_at(1), order_id=order) for order in waits]
+    payments = [
+        paid(seconds_at(1) + wait, order_id=order, payment_type="1101") | {"seq": 1000 + wait}
+        for order, wait in waits.items()
+    ]
+    for messages in ([*lines[:2], *payments[2:]], [*lines[2:], *payments[:2]], payments):
+        job.catch_up(inbox.send_changes(*messages))
+    matched = job.read().select("order_id", "payment_type_name")
+    assert_rows(matched, ("at once", "card"), ("last", "card"))
+
+
+def test_trade_windows_count_orders_once_but_add_every_amount(spark, folder, inbox):
+    order = {"id": "1", "user_id": "a", "province_id": "9", "total_amount": Decimal(5)}
+    changes = inbox.send_changes(
+        *(inserted("order_info", ts, **order) for ts in (0, 3599, 3600)),
+        *(paid(ts, user_id="a", order_id="1", total_amount=Decimal(4)) for ts in (1, 2)),
+        inserted("cart_info", 3, sku_num=2),
+        inserted("order_detail", 4, sku_id="7", sku_num=3, order_price=Decimal(2)),
+        inserted("order_detail", 5, sku_id="7", split_coupon_amount=Decimal(1)),
+    )
+    users = trade_windows.UserTradeWindows(folder).catch_up(changes).read()
+    assert_rows(
+        users.drop("dt", "window_start"),
+        *[("a", 0, 0, 1, 10, 1, 8), ("a", 0, 0, 1, 5, 0, 0), (None, 1, 2, 0, 0, 0, 0)],
+    )
+    names = frame(spark, LIST_COLUMNS, ("9", "north", None))
+    provinces = trade_windows.ProvinceOrderWindows(folder, names).catch_up(changes).read()
+    assert_rows(
+        provinces.drop("dt", "province_id"),
+        *[("1970-01-01 00:00:00", "north", 1, 1, 10), ("1970-01-01 01:00:00", "north", 1, 1, 5)],
+    )
+    with LiveProducts(DimensionSync(folder, current_rules=None)) as products:
+        skus = trade_windows.LiveSkuWindows(folder, products, lambda _: names).catch_up(changes)
+    assert_rows(skus.read().select("sku_id", *skus.table.summed), ("7", 2, 3, 6, 0, 1, 0))
+
+
+def test_keywords_differ_in_neither_case_nor_outer_blanks(folder, inbox):
+    def search(item, device, kind="keyword"):
+        return {"ts": 0, "page": {"item": item, "item_type": kind}, "common": {"mid": device}}
+
+    views = search(" Lamp", "1"), search("lamp", "1"), search(" ", "2"), search("lamp", "3", "sku")
+    job = KeywordWindows(folder).catch_up(inbox.send_views(*views))
+    assert_rows(job.read().drop("dt", "window_start"), ("lamp", 2, 1))
 
 
 def test_a_late_view_moves_a_users_first_day_and_takes_back_their_return(folder, inbox):
     def view(day, hour):
-        moment = datetime(2026, 6, day, hour, tzinfo=UTC).timestamp()
-        return {"ts": int(moment * 1000), "common": {"uid": "1"}, "page": {}}
+        return {"ts": seconds_at(day, hour) * 1000, "common": {"uid": "1"}, "page": {}}
 
     job = UserReturnWindows(folder)
-    inbox.send("app_log", feeds.LOG_COLUMNS, view(2, 9), view(10, 9))
+    job.catch_up(inbox.send_views(view(2, 9), view(10, 9)))
     assert_rows(
-        job.catch_up(inbox.archive.log_stream()).read().drop("dt"),
+        job.read().drop("dt"),
         ("2026-06-02 09:00:00", 1, 1, 0),
         ("2026-06-10 09:00:00", 1, 0, 1),
     )
-    inbox.send("app_log", feeds.LOG_COLUMNS, view(1, 9), view(5, 9), view(10, 8), view(10, 9))
+    job.catch_up(inbox.send_views(view(1, 9), view(5, 9), view(10, 8), view(10, 9)))
     assert_rows(
-        job.catch_up(inbox.archive.log_stream()).read().drop("dt"),
+        job.read().drop("dt"),
         ("2026-06-01 09:00:00", 1, 1, 0),
         ("2026-06-02 09:00:00", 1, 0, 0),
         ("2026-06-05 09:00:00", 1, 0, 0),
@@ -158,17 +226,12 @@ def test_a_late_view_moves_a_users_first_day_and_takes_back_their_return(folder,
 
 
 def test_a_corrected_line_keeps_a_partner_from_the_other_side_of_midnight(folder, inbox):
-    def insert(feed, seconds_after_midnight, **data):
-        ts = int(datetime(2026, 6, 2, tzinfo=UTC).timestamp()) + seconds_after_midnight
-        return {"seq": ts, "dt": june(2), "ts": ts, "feed": feed, "type": "insert", "data": data}
-
-    line = insert("order_detail", -40, id="1", order_id="2")
-    coupon = insert("order_detail_coupon", 10, order_detail_id="1", coupon_id="3")
-    order = insert("order_info", -90, id="2", user_id="4")
+    line = inserted("order_detail", seconds_at(2) - 40, id="1", order_id="2")
+    coupon = inserted("order_detail_coupon", seconds_at(2) + 10, order_detail_id="1", coupon_id="3")
+    order = inserted("order_info", seconds_at(2) - 90, id="2", user_id="4")
     job = OrderLineAssembly(folder)
     for messages in ([line, coupon], [order]):
-        inbox.send("db_changes", feeds.change_columns(), *messages)
-        job.catch_up(inbox.archive.change_stream())
+        job.catch_up(inbox.send_changes(*messages))
     assert_rows(job.read().select("coupon_id", "user_id"), ("3", "4"))
 
 
@@ -181,8 +244,7 @@ def test_the_gate_passes_a_message_once_and_keeps_late_ones_aside(folder, inbox)
         [message(1, 1, 10_000), message(2, 1, 0)],
         [message(1, 1, 10_000), message(3, 2, 6_400), *[message(4, 2, 6_399)] * 2],
     ):
-        inbox.send("db_changes", feeds.change_columns(), *messages)
-        job.catch_up(inbox.archive.change_stream())
+        job.catch_up(inbox.send_changes(*messages))
     assert_rows(job.read().select("seq"), (1,), (2,), (3,))
     assert_rows(job.late().select("seq", "copies"), (4, 2))
 
