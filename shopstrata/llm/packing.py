@@ -92,16 +92,17 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     stock = _SumIndex(capacity)
     for length in lengths.tolist():
         stock.add(length)
-    full, residuals = [], []
+    closed, residuals = [], []
     for longest in range(capacity, 0, -1):
         while stock.has(longest):
             stock.remove(longest)
-            complement = stock.take_exactly(capacity - longest)
-            if complement is None:
-                residuals.append(longest)
+            filling = stock.greatest_sum(up_to=capacity - longest)
+            # A piece of over half the capacity opens a sequence anyway, so it is fitted now.
+            if longest + filling == capacity or 2 * longest > capacity:
+                closed.append([longest, *stock.take_sum(filling)])
             else:
-                full.append([longest, *complement])
-    return full + _best_fit(residuals, capacity)
+                residuals.append(longest)
+    return closed + _best_fit(residuals, capacity)
 
 
 class _SumIndex:
@@ -122,17 +123,20 @@ class _SumIndex:
         for count in (1, 2, 3):
             self._ways[count, length:] -= self._ways[count - 1, :-length]
 
-    def take_exactly(self, gap: int) -> list[int] | None:
-        """Remove and return the fewest pieces that sum to the gap, if three or fewer do."""
-        counts = np.flatnonzero(self._ways[:, gap])
-        return self._take(gap, counts[0]) if len(counts) else None
+    def greatest_sum(self, up_to: int) -> int:
+        return int(np.flatnonzero(self._ways[:, : up_to + 1].any(axis=0))[-1])
+
+    def take_sum(self, total: int) -> list[int]:
+        """Remove and return the fewest pieces that make a sum which the index has."""
+        return self._take(total, np.flatnonzero(self._ways[:, total])[0])
 
     def _take(self, gap: int, count: int) -> list[int]:
         if count == 0:
             return []
-        # Long pieces are the hardest to place, so they are used first.
-        fitting = np.logical_and(self._ways[1, : gap + 1], self._ways[count - 1, gap::-1])
-        for length in map(int, np.flatnonzero(fitting)[::-1]):
+        fits = np.logical_and(self._ways[1, : gap + 1], self._ways[count - 1, gap::-1])
+        lengths = np.flatnonzero(fits)
+        # The most even pair spares the short pieces, which the last gaps will need.
+        for length in map(int, lengths[2 * lengths >= gap] if count == 2 else lengths[::-1]):
             self.remove(length)
             # The ways to make the rest may all have needed the very piece just taken.
             if self._ways[count - 1, gap - length]:

@@ -100,7 +100,7 @@ def test_exact_complements_save_the_sequence_that_best_fit_alone_would_need():
 
 def test_a_shard_of_usual_lengths_needs_hardly_more_than_the_least_possible():
     lengths = np.random.default_rng(0).lognormal(6.4, 1, 4000).astype(int) % 2048 + 1
-    assert len(pack_lengths(lengths, 2048)) <= math.ceil(lengths.sum() / 2048 * 1.003)
+    assert len(pack_lengths(lengths, 2048)) <= math.ceil(lengths.sum() / 2048) + 1
 
 
 def test_an_empty_table_has_no_counts(spark):
