@@ -109,7 +109,7 @@ class UserReturnWindows(CorrectableCounts):
     def start(self, source: DataFrame) -> StreamingQuery:
         marks = self.marks(source)
         # However busy a user is, this leaves at most 24 rows a day to be collected.
-        active_hours = marks.where("mark = 'user'").select("value", "window").dropna().distinct()
+        active_hours = _distinct(marks.where("mark = 'user'").select("value", "window").dropna())
         seen_before = F.filter("seen", lambda known: known["noted_at"] != batch_time())
         corrections = (
             active_hours.withColumn("noted_at", batch_time())
@@ -134,6 +134,13 @@ class UserReturnWindows(CorrectableCounts):
             self.publish(batch, batch_id)
 
 
+def _distinct(rows: DataFrame) -> DataFrame:
+    """Copies first meet only those from the same task, so that a hot row burdens no single one."""
+    spread = rows.withColumns({"task": F.spark_partition_id(), "read_at": batch_time()})
+    thinned = spread.withWatermark("read_at", "1 hour").dropDuplicates()
+    return thinned.select(*rows.columns).dropDuplicates()
+
+
 def _first_hour(flags: Column) -> Column:
     """The start of the first of dt's 24 hours whose flag is set; null if there is none."""
     place = F.nullif(F.array_position(flags, True), F.lit(0))

@@ -18,7 +18,7 @@ from shopstrata.streaming.lateness import LatenessGate
 from shopstrata.streaming.orders import OrderLineAssembly
 from shopstrata.streaming.payments import PaymentMatching
 from shopstrata.streaming.routing import DimensionSync, FactRouting
-from shopstrata.streaming.splits import LogSplit
+from shopstrata.streaming.splits import FactSplit, LogSplit
 from shopstrata.streaming.traffic_windows import KeywordWindows, TrafficWindows
 from tests.inbox import DIMENSION_RULES, change, inserted, paid, seconds_at
 from tests.support import assert_rows, frame, june
@@ -52,6 +52,20 @@ def test_changed_rules_apply_to_later_messages_without_a_restart(spark, folder,
     assert_rows(job.quarantined().select("line"), ("no message",))
 
 
+def test_a_job_can_follow_a_fact_output_that_is_still_empty(folder, inbox):
+    facts = FactSplit(folder)
+    job = trade_windows.UserTradeWindows(folder, every="50 milliseconds", distinct_source=True)
+    query = job.start(facts.output.read_stream().where("fact = 'cart_add'"))
+    try:
+        query.processAllAvailable()
+        facts.catch_up(inbox.send_changes(inserted("cart_info", 1, user_id="a", sku_num=3)))
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.read().select("user_id", "cart_add_num"), ("a", 3))
+
+
 def test_an_older_change_never_revives_a_deleted_row(dimensions, inbox):
     dimensions.catch_up(inbox.send_lines(change("sku_info", "delete", ts=5, id=1)))
     dimensions.catch_up(inbox.send_lines(*(change("sku_info", ts=4, id=row) for row in (1, 2))))
