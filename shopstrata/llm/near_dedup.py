@@ -9,6 +9,7 @@
 
 Every comparison first prunes by signature and then verifies the survivors on their full sets. Texts
 are shuffled only for documents that share a bucket, and the pairs of a tile never become rows.
+A group's totals are stored before they are joined back, as only then can Spark split a hot group.
 """
 
 from collections import defaultdict
@@ -48,9 +49,9 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = FIVE_WORD_SHINGLE
     texts = texts_of(docs).withColumn("text", F.col("text").cast("binary"))
     sketches = stored(_sketches(texts, similarity))
     linkable = sketches.dropna(subset=["doc_id", "fingerprint"])
-    distinct = earliest(linkable, ["fingerprint"], ["doc_id"])
+    distinct = stored(earliest(linkable, ["fingerprint"], ["doc_id"]).drop("fingerprint"))
     members = stored(_shared_buckets(distinct, similarity))
-    signatures = stored(having_ids(distinct.drop("fingerprint"), members))
+    signatures = stored(having_ids(distinct, members))
     texts = stored(having_ids(texts, members).distinct())
 
     first = stored(connected_components(_links_to_centres(members, signatures, texts, similarity)))
@@ -63,8 +64,8 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = FIVE_WORD_SHINGLE
         .where("stand_in < last")
     )
     stand_in = F.when(F.col("doc_id").isNotNull(), F.coalesce("stand_in", "doc_id"))
-    rows = sketches.join(equal_sets, "fingerprint", "left").withColumn("component", stand_in)
-    named = _follow(rows, _named_by_smallest(first, second))
+    rows = sketches.join(stored(equal_sets), "fingerprint", "left")
+    named = _follow(rows.withColumn("component", stand_in), _named_by_smallest(first, second))
     kept = F.col("doc_id").eqNullSafe(F.col("component"))
     return named.select(
         "doc_id", "n_shingles", F.col("component").alias("component_id"), kept.alias("kept")
@@ -94,7 +95,7 @@ def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     bands = F.posexplode(F.array(keys)).alias("band", "bucket")
     banded = sketches.select("doc_id", "n_shingles", bands)
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
-    return banded.join(sizes.where("bucket_size > 1"), "bucket")
+    return banded.join(stored(sizes.where("bucket_size > 1")), "bucket")
 
 
 def _links_to_centres(
@@ -107,7 +108,7 @@ def _links_to_centres(
         .groupBy("bucket")
         .agg(F.max(F.struct("reach", "doc_id"))["doc_id"].alias("left"))
     )
-    pairs = members.join(centres, "bucket").select("left", F.col("doc_id").alias("right"))
+    pairs = members.join(stored(centres), "bucket").select("left", F.col("doc_id").alias("right"))
 
     def screen(batch: pa.RecordBatch) -> Iterator[tuple]:
         sizes = np.concatenate([batch["left_n_shingles"], batch["right_n_shingles"]])
@@ -170,7 +171,7 @@ def _tiles(members: DataFrame) -> DataFrame:
     own_block = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     partner_blocks = F.when(inside, outer).otherwise(outer + inner)
     return (
-        members.join(buckets.where(outer > 0), "bucket")
+        members.join(stored(buckets.where(outer > 0)), "bucket")
         .withColumn("block", own_block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), partner_blocks - 1)))
         .select(
@@ -243,5 +244,5 @@ def _named_by_smallest(first: DataFrame, second: DataFrame) -> DataFrame:
     second = stored(second)
     newcomers = second.join(first, "node", "left_anti")
     nodes = _follow(first, second).unionByName(newcomers)
-    names = nodes.groupBy("component").agg(F.min("node").alias("name"))
+    names = stored(nodes.groupBy("component").agg(F.min("node").alias("name")))
     return nodes.join(names, "component").select("node", F.col("name").alias("component"))
