@@ -9,9 +9,8 @@ Texts are equal when they are identical after each run of blanks has become one
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstrata.llm.corpus import BLANKS
+from shopstrata.llm.corpus import BLANKS, stored
 from shopstrata.operators.picks import earliest
-from shopstrata.session import materialize
 
 COUNTERS = 1024
 
@@ -29,9 +28,14 @@ def find_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     digests = _digests(docs)
     heavy = F.broadcast(heavy_groups(digests, counters))
     rest = digests.join(heavy, "text_sha256", "left_anti")
-    decided = digests.join(heavy, "text_sha256").union(rest.join(_groups(rest), "text_sha256"))
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    return decided.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
+    shuffled = rest.join(_groups(rest), "text_sha256", "left")
+    return shuffled.union(digests.join(heavy, "text_sha256")).selectExpr(
+        "doc_id",
+        "coalesce(keep_id, doc_id) AS keep_id",
+        "coalesce(group_size, 1) AS group_size",
+        "doc_id <=> coalesce(keep_id, doc_id) AS kept",
+        "text_sha256",
+    )
 
 
 def drop_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
@@ -48,8 +52,7 @@ def drop_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
 def heavy_groups(digests: DataFrame, counters: int) -> DataFrame:
     """The exact winner and size of each frequent digest's group."""
     frequent = F.broadcast(frequent_values(digests, "text_sha256", counters))
-    groups = _groups(digests.join(frequent, "text_sha256", "left_semi"))
-    return materialize(groups.where("group_size > 1"))
+    return _groups(digests.join(frequent, "text_sha256", "left_semi"))
 
 
 def frequent_values(rows: DataFrame, column: str, counters: int) -> DataFrame:
@@ -64,7 +67,7 @@ def frequent_values(rows: DataFrame, column: str, counters: int) -> DataFrame:
     for merged in (MERGED_SUMMARIES, 1):
         regrouped = summaries.withColumn("summary", F.pmod(F.xxhash64("summary"), merged))
         summaries = _summarise(regrouped, column, counters)
-    return materialize(summaries.select(column))
+    return stored(summaries.select(column))
 
 
 def _summarise(counts: DataFrame, column: str, counters: int) -> DataFrame:
@@ -87,10 +90,12 @@ def _digest() -> Column:
 
 
 def _digests(docs: DataFrame) -> DataFrame:
-    return materialize(docs.select("doc_id", _digest()))
+    return stored(docs.select("doc_id", _digest()))
 
 
 def _groups(digests: DataFrame) -> DataFrame:
-    return digests.groupBy("text_sha256").agg(
+    """The groups of more than one row. Stored, they give a join that Spark can split or spare."""
+    groups = digests.groupBy("text_sha256").agg(
         F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
+    return stored(groups.where("group_size > 1"))
