@@ -40,6 +40,7 @@ FITTING_STEPS = 400
 # A 64-bit key is an n-gram's hash followed by so many bits for its row in a slice.
 _ROW_BITS = 20
 _FILTER_BITS = 20
+_SHINGLE_WORDS = 5
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _POSITIONS_AT_ONCE = 2**15
 
@@ -58,13 +59,12 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from the whole texts of at most `training_rows` of the labels (`doc_id`, `toxic`).
 
-        Null labels are ignored, equal texts count once, and of two labels the toxic one holds. With
-        nothing to learn from, every text scores 0.5.
+        Null labels are ignored. Equal texts count once for each label that they have, and so do
+        most near copies. With nothing to learn from, every text scores 0.5.
         """
-        marks = labels.select("doc_id", "toxic").dropna()
+        marks = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
         chosen = F.broadcast(bounded_sample(marks, "doc_id", training_rows))
-        marked = texts_of(docs).join(chosen, "doc_id").groupBy("text")
-        examples = stored(marked.agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic")))
+        examples = stored(_without_copies(texts_of(docs).join(chosen, "doc_id")))
         bayes = cls(*_log_count_ratios(examples))
 
         def describe(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -105,6 +105,18 @@ class ToxicityModel:
         return wanted
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """One text per label and least shingle hash, or a much copied text would fill all features."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - _SHINGLE_WORDS + 1, F.lit(1)))
+    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, _SHINGLE_WORDS)))
+    return (
+        examples.withColumn("words", F.split("text", r"\s+"))
+        .groupBy("toxic", F.array_min(hashes))
+        .agg(F.min("text").alias("text"))
+        .select("text", "toxic")
+    )
+
+
 def _present_grams(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a row and an n-gram's hash, by hash, if its leading bits are wanted."""
     framed = [f" {text.lower()} " for text in texts.to_pylist()]

@@ -2,6 +2,7 @@
 
 import pytest
 
+from shopstrata.llm import toxicity
 from shopstrata.llm.toxicity import ToxicityModel
 from tests.llm.corpus import ODD_ROWS, by_id, documents, prose
 from tests.support import assert_rows, frame
@@ -13,7 +14,7 @@ LABELS = "doc_id bigint, toxic int"
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, f"{prose(n)} {INSULTS[n % 2] * (n < 40)}") for n in range(240)]
-    labels = [*((n, int(n < 40)) for n in range(240)), (0, 0), (-1, 0), (-2, None), (None, 1)]
+    labels = [*((n, int(n < 40)) for n in range(240)), (-6, 0), (-1, 0), (-2, None), (None, 1)]
     return ToxicityModel.train(documents(spark, *rows, *ODD_ROWS), frame(spark, LABELS, *labels))
 
 
@@ -35,6 +36,16 @@ def test_no_n_gram_reaches_from_one_text_into_the_next(spark, model):
     assert len({row.score for row in scores.values()}) == 1
 
 
+def test_a_much_copied_toxic_text_does_not_crowd_out_other_insults(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "FEATURES", 100)
+    rant = prose("rant", 200, "qu zy wx vj gh")
+    texts = [f"{prose(n)} {'blorf' * (n < 20)}" for n in range(200)]
+    texts += [f"{rant} {n}" for n in range(100)]
+    labels = frame(spark, LABELS, *((n, int(not 20 <= n < 200)) for n in range(300)))
+    trained = ToxicityModel.train(documents(spark, *enumerate(texts)), labels)
+    assert trained.score(documents(spark, (1, "blorf"))).first().score >= 0.7
+
+
 def test_without_labels_nothing_is_suspected(spark):
     untrained = ToxicityModel.train(documents(spark), frame(spark, LABELS))
     assert_rows(untrained.score(documents(spark, (1, "blorf"))), (1, 0.5))
