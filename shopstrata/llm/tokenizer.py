@@ -7,9 +7,10 @@ text the ids of its pre-tokens in a row. Any other tokenizer is handed whole tex
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,9 +20,12 @@ import tokenizers
 
 from shopstrata.llm.batches import joined_bytes
 
-# The pre-tokens that a worker remembers, and the bytes of the longest.
-CACHED_PRE_TOKENS = 2**19
-LONGEST_CACHED = 48
+# A worker's cache starts afresh when it has grown to about so many bytes.
+CACHE_BYTES = 256 * 2**20
+
+# What Python needs for a cache entry besides its characters and ids.
+_ENTRY_BYTES = 130
+_MISSES_AT_ONCE = 128
 
 # A text on which tokenizers that mind white space, case or stops differ from their pre-tokens.
 _PROBE = "It's  One, 2.5;\tAnd?! I'M\r\n\nA. Éa,b: \x0b\x0c(Ab). etc.) http://Ab.cd US$ naïve!"
@@ -74,6 +78,7 @@ class Encoder:
             raise ValueError(f"a tokenizer file ends in .json or .model, not in '{suffix}'")
         self._content, self._suffix = content, suffix
         self._cache: dict[str, bytes] = {}
+        self._cached_bytes = 0
 
     @classmethod
     def load(cls, path: str) -> Encoder:
@@ -109,15 +114,13 @@ class Encoder:
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         found = list(map(self._cache.get, distinct))
         missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), 1024):
-            places = missing[first : first + 1024]
-            if len(self._cache) >= CACHED_PRE_TOKENS:
-                self._cache.clear()
-            words = distinct[places].tolist()
+        if self._cached_bytes > CACHE_BYTES:
+            self._cache, self._cached_bytes = {}, 0
+        for places in batched(missing, _MISSES_AT_ONCE):
+            words = distinct.take(places).tolist()
             for place, word, ids in zip(places, words, self._encode_apart(words), strict=True):
-                found[place] = ids
-                if len(word) <= LONGEST_CACHED:
-                    self._cache[word] = ids
+                found[place] = self._cache[word] = ids
+                self._cached_bytes += _ENTRY_BYTES + 2 * len(word) + len(ids)
         return pa.array(found, pa.large_binary()).take(coded.indices)
 
     @cached_property
@@ -135,7 +138,13 @@ class Encoder:
         return np.array(self._library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _encode_apart(self, parts: Sequence[str]) -> list[bytes]:
-        encoding = self._library.encode(parts, is_pretokenized=True, add_special_tokens=False)
+        """One call for all is twice as fast, and its offsets tell the parts' ids apart."""
+        joined = " ".join(parts)
+        if not unicodedata.is_normalized("NFC", joined):
+            # Offsets are only approximate where normalising composes or reorders characters.
+            return list(map(self._encode_whole, parts))
+        encoding = self._library.encode(joined, add_special_tokens=False)
         ids = np.array(encoding.ids, "<u4").tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(parts) + 1)) * 4
+        starts = np.cumsum([0, *(len(part) + 1 for part in parts)])
+        bounds = np.searchsorted([start for start, _ in encoding.offsets], starts) * 4
         return [ids[start:end] for start, end in pairwise(bounds.tolist())]
