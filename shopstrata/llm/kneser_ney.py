@@ -23,7 +23,7 @@ from shopstrata.llm.corpus import most_frequent, stored, texts_of
 ORDER = 5
 
 # The costs of at most so many frequent n-grams are broadcast, which keeps hot keys out of joins.
-BROADCAST_GRAMS = 2**20
+BROADCAST_GRAMS = 2**17
 
 # Costs are whole millionths of a nat, so that their sums do not depend on the order of adding.
 COST_UNITS = 10**6
