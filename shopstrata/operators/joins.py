@@ -1,4 +1,4 @@
-"""Left joins that hold up when a key has a large share of the rows of either side.
+"""Joins that hold up when a key has a large share of the rows of either side.
 
 Spark splits a hot key only on the left of a left join, but on both sides of an inner join. So the
 right side gets an empty row for each key that it lacks, and is joined inner. Its equal rows, like
@@ -34,6 +34,14 @@ def left_join_all(
     return _repeated(joined, rows_per_part)
 
 
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of `keys` in all its columns, none of which is null."""
+    # Spark splits no join that reuses the shuffle of an aggregation, so this one has its own key.
+    key = F.struct(*keys.columns)
+    sought = keys.dropna().distinct().select(key.alias("sought"))
+    return rows.join(sought, key == F.col("sought"), "left_semi")
+
+
 def _offers(rows: DataFrame, side: DataFrame, keys: list[str]) -> DataFrame:
     """The side's distinct rows with their number, and a row of nulls for each key that it lacks."""
     present = side.dropna(subset=keys).withColumn("present", F.lit(True))

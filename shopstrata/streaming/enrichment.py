@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopstrata.operators.joins import having_keys
 from shopstrata.operators.picks import latest
 from shopstrata.operators.unions import stack
 from shopstrata.schemas import conform
@@ -91,7 +92,7 @@ class KnownProducts(NamedTuple):
         members = self.skus.join(families, F.col("labels.spu_id") == F.col("family"), "left_semi")
         changed = skus.union(members).select(F.col("version_of").alias("sku_id"))
         stored = table.search({"ts": [] if since is None else [(since, LATEST)]})
-        return stored.join(changed, "sku_id", "left_semi")
+        return having_keys(stored, changed)
 
 
 class LiveProducts(AbstractContextManager):
@@ -123,7 +124,7 @@ class LiveProducts(AbstractContextManager):
 
 
 def _as_of(rows: DataFrame, versions: DataFrame, key: str) -> DataFrame:
-    wanted = versions.join(rows.select(key).distinct(), F.expr(f"version_of = {key}"), "left_semi")
+    wanted = having_keys(versions, rows.select(F.col(key).alias("version_of")))
     in_order = Window.partitionBy("version_of").orderBy("valid_from")
     spells = latest(wanted, ["version_of", "valid_from"], ["ts", "seq"]).select(
         "version_of", "labels", "valid_from", F.lead("valid_from").over(in_order).alias("valid_to")

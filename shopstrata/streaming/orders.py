@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstrata.facts.orders import line_amounts
 from shopstrata.functions.times import floor_to, utc_day
+from shopstrata.operators.joins import having_keys
 from shopstrata.operators.picks import earliest
 from shopstrata.operators.spans import time_spans
 from shopstrata.operators.unions import stack
@@ -75,10 +76,8 @@ class OrderLineAssembly(StreamJob):
             # A new partner reaches a line, and that line reaches its other partners.
             reach = time_spans(new, 2 * PARTNER_SECONDS, 2 * PARTNER_SECONDS)
             known = self._messages.table.search({"ts": reach})
-            new_links = new.where(~is_line).select("feed", "link").distinct()
-            revisited = _seeking_partners(known.where(is_line)).join(
-                new_links, ["feed", "link"], "left_semi"
-            )
+            new_links = new.where(~is_line).select("feed", "link")
+            revisited = having_keys(_seeking_partners(known.where(is_line)), new_links)
             assembled = _with_partners(
                 lines=conform(stack([new.where(is_line), revisited]), _LINE_COLUMNS),
                 partners=stack([new, known]).where(~is_line),
@@ -116,8 +115,7 @@ def _with_partners(lines: DataFrame, partners: DataFrame) -> DataFrame:
     """
     slot_seconds, span = 2 * PARTNER_SECONDS, _span_around_ts(PARTNER_SECONDS)
     given = [name for _, names in PARTNERS.values() for name in names]
-    links = _seeking_partners(lines).select("feed", "link").distinct()
-    sought = partners.join(links, ["feed", "link"], "left_semi")
+    sought = having_keys(partners, _seeking_partners(lines).select("feed", "link"))
     offers = sought.select("feed", "link", "ts", F.struct("seq", *given).alias("partner"))
     slotted = earliest(offers, ["link", "feed", "ts"], ["partner.seq"]).select(
         "feed",
