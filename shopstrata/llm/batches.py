@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +20,7 @@ from shopstrata.session import scratch_folder
 SLICE_BYTES = 2 * 2**20
 
 Work = Callable[[pa.RecordBatch], Iterable[Sequence]]
+TaskWork = Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]]
 
 
 def map_batches(
@@ -29,14 +31,19 @@ def map_batches(
     Besides its last row, a slice has at most `slice_bytes` of text and binary values, counting
     eight more bytes for each row.
     """
+    return map_tasks(rows, lambda task: chain.from_iterable(map(work, task)), columns, slice_bytes)
+
+
+def map_tasks(
+    rows: DataFrame, work: TaskWork, columns: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
+    """As `map_batches`, but one call of `work` goes through all the slices of a task."""
     ship_package(rows.sparkSession)
     schema = to_arrow_schema(struct_of(columns))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _slices(batch, slice_bytes):
-                for arrays in work(part):
-                    yield pa.record_batch(list(arrays), schema=schema)
+        for arrays in work(part for batch in batches for part in _slices(batch, slice_bytes)):
+            yield pa.record_batch(list(arrays), schema=schema)
 
     return rows.mapInArrow(run, columns)
 

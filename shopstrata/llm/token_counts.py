@@ -1,24 +1,24 @@
 """Counting tokens in the tasks that read the texts, without shuffling a single pre-token.
 
-A broadcast hash table holds the token counts of frequent pre-tokens. What it lacks is encoded
-through the worker's cache. The table only saves time: the counts are exact whatever it holds.
+A broadcast hash table holds the token counts of frequent pre-tokens, which a first pass over all
+texts finds. What it lacks is encoded through the worker's cache. The table only saves time: the
+counts are exact whatever it holds.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shopstrata.llm.batches import joined_bytes, map_batches
-from shopstrata.llm.corpus import bounded_sample, texts_of
+from shopstrata.llm.batches import joined_bytes, map_batches, map_tasks
+from shopstrata.llm.corpus import stored, texts_of
 from shopstrata.llm.tokenizer import Encoder, pre_tokens
 
-# Frequent pre-tokens are recognised in so many characters of each of so many documents.
-SAMPLED_DOCUMENTS = 4096
-SAMPLED_CHARACTERS = 4096
+# A summary counts at most so many pre-tokens. Those of all tasks are merged into so many, then one.
+COUNTERS = 2**17
+MERGED_SUMMARIES = 512
 
 # The table has 2 ** SLOT_BITS slots of 17 bytes, for pre-tokens of up to KEY_BYTES bytes.
 SLOT_BITS = 18
@@ -30,17 +30,19 @@ _MULTIPLIERS = np.array(
 )
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
+_COUNTS = "part string, count bigint"
 
-def count_tokens(
-    docs: DataFrame, tokenizer_path: str, sampled_documents: int = SAMPLED_DOCUMENTS
-) -> DataFrame:
+
+def count_tokens(docs: DataFrame, tokenizer_path: str, counters: int = COUNTERS) -> DataFrame:
     """For every row, repeated ones too: `doc_id`, `n_bytes` of UTF-8 and `n_tokens`.
 
     No special tokens are added. Those written in a text count as the tokenizer has it by default.
-    Null and empty texts have no bytes and no tokens.
+    Null and empty texts have no bytes and no tokens. At most `counters` pre-tokens are broadcast.
     """
-    texts, encoder = texts_of(docs), Encoder.load(tokenizer_path)
-    table = _frequent_lengths(texts, encoder, sampled_documents) if encoder.by_pre_tokens else None
+    texts, encoder, table = texts_of(docs), Encoder.load(tokenizer_path), None
+    if encoder.by_pre_tokens:
+        frequent = frequent_pre_tokens(texts, counters)
+        table = LengthTable(frequent, _encoded_lengths(frequent, encoder))
     tiers = docs.sparkSession.sparkContext.broadcast((table, encoder))
 
     def count(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -50,6 +52,26 @@ def count_tokens(
     return map_batches(texts, count, "doc_id bigint, n_bytes bigint, n_tokens bigint")
 
 
+def frequent_pre_tokens(texts: DataFrame, counters: int) -> pa.Array:
+    """At most `counters` of the pre-tokens that recur and fit a slot, the most frequent first.
+
+    Each task keeps a Misra-Gries summary of its texts. Ever fewer tasks read and merge the stored
+    summaries, so no pre-token is missed that makes up well over 1 / `counters` of all.
+    """
+
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        parts, counts = pc.value_counts(pre_tokens(batch["text"])[0]).flatten()
+        fits = pc.less_equal(pc.binary_length(parts), KEY_BYTES)
+        return pa.record_batch({"part": parts, "count": counts}).filter(fits)
+
+    summaries = map_tasks(texts, lambda task: _summarise(map(count, task), counters), _COUNTS)
+    for merged in (MERGED_SUMMARIES, 1):
+        gathered = stored(summaries).coalesce(merged)
+        summaries = map_tasks(gathered, lambda task: _summarise(task, counters), _COUNTS)
+    summary = summaries.where("count > 1").toArrow()
+    return summary.sort_by([("count", "descending")])["part"].combine_chunks()
+
+
 class LengthTable:
     """Token counts by pre-token. A slot holds the pre-token itself, so a hit is never mistaken."""
 
@@ -96,14 +118,22 @@ def _slots(low: np.ndarray, high: np.ndarray, multipliers: np.ndarray) -> np.nda
     return ((low * multipliers[0] + high * multipliers[1]) >> (64 - SLOT_BITS)).astype(np.intp)
 
 
-def _frequent_lengths(texts: DataFrame, encoder: Encoder, sampled_documents: int) -> LengthTable:
-    excerpts = texts.withColumn("text", F.left("text", F.lit(SAMPLED_CHARACTERS)))
-    sample = bounded_sample(excerpts, "doc_id", sampled_documents).toArrow()
-    parts = [pre_tokens(batch["text"])[0] for batch in sample.to_batches(512)]
-    counted = pc.value_counts(pa.chunked_array(parts, pa.large_string()))
-    repeated = counted.filter(pc.greater(counted.field("counts"), 1))
-    frequent = repeated.sort("descending", by="counts").field("values")[: 2 ** (SLOT_BITS - 1)]
-    return LengthTable(frequent, _encoded_lengths(frequent, encoder))
+def _summarise(counts: Iterable[pa.RecordBatch], counters: int) -> Iterator[list[pa.Array]]:
+    held: list[pa.RecordBatch] = []
+    for batch in counts:
+        held.append(batch)
+        if sum(map(len, held)) > 4 * counters:
+            held = _merged(held, counters)
+    if held:
+        yield from (batch.columns for batch in _merged(held, counters))
+
+
+def _merged(counts: list[pa.RecordBatch], counters: int) -> list[pa.RecordBatch]:
+    """Add up the counts, and lower them by the highest for which there is no counter."""
+    added = pa.Table.from_batches(counts).group_by("part", False).aggregate([("count", "sum")])
+    sums = added["count_sum"].to_numpy()
+    left = sums - (np.sort(sums)[-counters - 1] if len(sums) > counters else 0)
+    return pa.table({"part": added["part"], "count": left}).filter(left > 0).to_batches()
 
 
 def _encoded_lengths(parts: pa.Array, encoder: Encoder) -> np.ndarray:

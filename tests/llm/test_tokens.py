@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from shopstrata.llm.packing import pack_documents, pack_lengths, sequences_of
 from shopstrata.llm.queries import TOKENIZER
-from shopstrata.llm.token_counts import LengthTable, count_tokens
+from shopstrata.llm.token_counts import LengthTable, count_tokens, frequent_pre_tokens
 from shopstrata.llm.tokenizer import Encoder, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_rows
@@ -50,11 +50,18 @@ def test_the_ids_of_pre_tokens_are_those_of_the_whole_text(encoder, texts):
 def test_counts_are_the_librarys(spark, name):
     texts = [(doc_id, text or "") for doc_id, text, *_ in ROWS]
     assert_rows(
-        count_tokens(documents(spark, *ROWS), tokenizer_file(name), sampled_documents=10),
+        count_tokens(documents(spark, *ROWS), tokenizer_file(name), counters=100),
         *((doc_id, len(text.encode()), len(library(name)(text))) for doc_id, text in texts),
     )
 
 
+def test_frequent_pre_tokens_are_found_wherever_they_stand(spark):
+    rare = [(n, " ".join(f"w{n}x{place}" for place in range(500))) for n in range(30)]
+    rows = [*((n, f"{text} {'all ' * 100}") for n, text in rare), (30, rare[0][1] + " end" * 6000)]
+    found = frequent_pre_tokens(documents(spark, *rows), counters=10)
+    assert found.to_pylist() == ["end", "all"]
+
+
 def test_the_length_table_answers_only_for_the_very_pre_token():
     table = LengthTable(pa.array(["a", "fifteen-letters", "sixteen--letters"]), np.array([1, 2, 3]))
     asked = ["a", "a\x00", "fifteen-letters", "fifteen-letterz", "sixteen--letters"]
