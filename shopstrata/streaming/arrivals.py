@@ -19,6 +19,12 @@ from shopstrata.streaming.jobs import cached
 from shopstrata.streaming.memory import batch_time
 from shopstrata.streaming.windows import WindowJob
 
+# A user's active hours are kept in periods of so many days. A stream's checkpoint depends on this.
+PERIOD_DAYS = 28
+
+# The binary digits of a batch's time in milliseconds, which suffice until the year 2248.
+_TIME_BITS = 43
+
 
 @dataclass(frozen=True)
 class CorrectableCounts(WindowJob):
@@ -92,7 +98,9 @@ class UserReturnWindows(CorrectableCounts):
     """Active, new and returning users.
 
     One late view can change its day's hour, which day is a user's first, and whether the next is a
-    return. So this job alone keeps state for good: each user's active hours.
+    return. So this job alone keeps state for good, in rows of a bounded size. A row per user and
+    period has its active hours and those of the week before, and counts every arrival after a quiet
+    week as a return. A row per user has the first hour ever, and makes that return a new user.
     """
 
     name = "user_return_windows"
@@ -110,21 +118,31 @@ class UserReturnWindows(CorrectableCounts):
         marks = self.marks(source)
         # However busy a user is, this leaves at most 24 rows a day to be collected.
         active_hours = _distinct(marks.where("mark = 'user'").select("value", "window").dropna())
-        seen_before = F.filter("seen", lambda known: known["noted_at"] != batch_time())
-        corrections = (
+        hour, lifelong = F.col("window"), F.isnull("period")
+        periods = F.array(F.lit(None), _period(hour), _period(hour + CHURN_DAYS * SECONDS_PER_DAY))
+        known = (
             active_hours.withColumn("noted_at", batch_time())
-            .groupBy("value")
-            .agg(F.sort_array(F.collect_list(F.struct("window", "noted_at"))).alias("seen"))
-            .withColumn("earlier", seen_before)
-            .withColumns({"now": _arrivals(F.col("seen")), "before": _arrivals(F.col("earlier"))})
+            .withColumn("period", F.explode(F.array_distinct(periods)))
+            .groupBy("value", "period")
+            .agg(
+                F.collect_list(F.when(~lifelong, F.struct(hour, "noted_at"))).alias("seen"),
+                F.min(F.when(lifelong, hour)).alias("first"),
+                _min_before_batch(F.when(lifelong, hour)).alias("former_first"),
+            )
+            .withColumn("seen", F.sort_array("seen"))
+            .withColumn("earlier", F.filter("seen", lambda seen: seen["noted_at"] != batch_time()))
+        )
+        corrections = (
+            known.withColumn("now", _arrivals(F.col("seen"), F.col("first")))
+            .withColumn("before", _arrivals(F.col("earlier"), F.col("former_first")))
             .selectExpr("array_except(now, before) AS gained", "array_except(before, now) AS lost")
             .selectExpr("stack(2, 1, gained, -1, lost) AS (sign, changed)")
             .select("sign", F.inline("changed"))
             .selectExpr(
                 "window",
-                "sign AS active_user_count",
-                "IF(is_new, sign, 0) AS new_user_count",
-                "IF(is_back, sign, 0) AS back_user_count",
+                "sign * active AS active_user_count",
+                "sign * new AS new_user_count",
+                "sign * back AS back_user_count",
             )
         )
         return self.launch_batches(stack([corrections, marks.where("window IS NULL")]), self._add)
@@ -147,15 +165,42 @@ def _first_hour(flags: Column) -> Column:
     return F.unix_date("dt").cast("bigint") * SECONDS_PER_DAY + (place - 1) * SECONDS_PER_HOUR
 
 
-def _arrivals(seen: Column) -> Column:
-    """Of a user's ascending hours, each day's first, and whether the user was new or back then."""
+def _min_before_batch(value: Column) -> Column:
+    """The least value that earlier batches noted, from a state of fixed size.
+
+    An earlier time has a 0 in some binary place where this batch's has a 1. So it is enough to keep
+    one minimum per place, over the rows whose `noted_at` has a 0 there.
+    """
+
+    def digit(time: Column, place: int) -> Column:
+        return F.getbit(F.unix_millis(time), F.lit(place))
+
+    def least_at(place: int) -> Column:
+        least = F.min(F.when(digit(F.col("noted_at"), place) == 0, value))
+        return F.when(digit(batch_time(), place) == 1, least)
+
+    return F.least(*map(least_at, range(_TIME_BITS)))
+
+
+def _period(seconds: Column) -> Column:
+    return F.floor(seconds / (PERIOD_DAYS * SECONDS_PER_DAY))
+
+
+def _arrivals(seen: Column, first: Column) -> Column:
+    """What a user counts for, by the ascending hours `seen` for a period or by their first ever."""
+
+    def terms(window: Column, **counts: int | Column) -> Column:
+        named = (F.lit(count).cast("int").alias(name) for name, count in counts.items())
+        return F.struct(window.alias("window"), *named)
 
     def day_number(hour: Column) -> Column:
         return F.floor(hour["window"] / SECONDS_PER_DAY)
 
     def describe(hour: Column, place: Column) -> Column:
         days_away = day_number(hour) - day_number(F.get(seen, place - 1))
-        flags = (place == 0).alias("is_new"), (days_away > CHURN_DAYS).alias("is_back")
-        return F.when(~days_away.eqNullSafe(0), F.struct(hour["window"].alias("window"), *flags))
+        arrives = ~days_away.eqNullSafe(0) & (_period(hour["window"]) == F.col("period"))
+        back = F.coalesce(days_away > CHURN_DAYS, F.lit(True))
+        return F.when(arrives, terms(hour["window"], active=1, new=0, back=back))
 
-    return F.array_compact(F.transform(seen, describe))
+    debut = F.when(first.isNotNull(), terms(first, active=0, new=1, back=-1))
+    return F.array_compact(F.array_append(F.transform(seen, describe), debut))

@@ -1,7 +1,9 @@
 """What streaming jobs do between batches, on made-up messages with answers worked out by hand."""
 
+from collections import Counter
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from shopstrata.sources.archive import RULE_COLUMNS
 from shopstrata.sources.kafka import lines_from_records
 from shopstrata.sources.parsing import parse_change_lines, parse_log_lines
 from shopstrata.streaming import arrivals, jobs, memory, trade_windows
-from shopstrata.streaming.arrivals import PageVisitorWindows, UserReturnWindows
+from shopstrata.streaming.arrivals import PERIOD_DAYS, PageVisitorWindows, UserReturnWindows
 from shopstrata.streaming.enrichment import PRODUCT_LABELS, LiveEnrichment, LiveProducts
 from shopstrata.streaming.lateness import LatenessGate
 from shopstrata.streaming.orders import OrderLineAssembly
@@ -239,6 +241,30 @@ def test_a_late_view_moves_a_users_first_day_and_takes_back_their_return(folder,
     )
 
 
+def test_returning_users_do_not_depend_on_the_order_or_period_of_their_views(folder, inbox):
+    rng = Random(0)
+    hours = [(str(rng.randrange(12)), rng.randrange(-50 * 24, 70 * 24)) for _ in range(240)]
+    # A gap of seven days and one of eight, each ending on the first day of a period.
+    hours += [(f"gap {gap}", (PERIOD_DAYS - back) * 24) for gap in (7, 8) for back in (0, gap)]
+    job = UserReturnWindows(folder)
+    for batch in range(3):
+        views = [
+            {"ts": hour * 3_600_000, "common": {"uid": user}, "page": {}}
+            for user, hour in hours[batch::3]
+        ]
+        job.catch_up(inbox.send_views(*views))
+
+    active, new, back, last_day = Counter(), Counter(), Counter(), {}
+    for user, hour in sorted(hours):
+        start, day = f"{datetime.fromtimestamp(hour * 3600, UTC):%F %T}", hour // 24
+        active[start] += day != last_day.get(user)
+        new[start] += user not in last_day
+        back[start] += day - last_day.get(user, day) >= 8
+        last_day[user] = day
+    expected = [(start, count, new[start], back[start]) for start, count in active.items() if count]
+    assert_rows(job.read().drop("dt"), *expected)
+
+
 def test_a_corrected_line_keeps_a_partner_from_the_other_side_of_midnight(folder, inbox):
     line = inserted("order_detail", seconds_at(2) - 40, id="1", order_id="2")
     coupon = inserted("order_detail_coupon", seconds_at(2) + 10, order_detail_id="1", coupon_id="3")
