@@ -1,8 +1,8 @@
 """Judging documents by their perplexity under a model of trusted text.
 
 Junk surprises the model more than is usual for its language. What is usual is taken from quantiles
-over all documents of the language. The limit lies some way above those, so that a corpus without
-junk loses nothing.
+over the language's trusted texts, which no amount of junk can move. The limit lies some way above
+those, so that a corpus without junk loses nothing.
 """
 
 from dataclasses import dataclass
@@ -10,8 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstrata.llm.corpus import having_ids, stored, without_ids
+from shopstrata.llm.corpus import having_ids, stored, texts_of, without_ids
 from shopstrata.llm.kneser_ney import KneserNey
+from shopstrata.llm.near_dedup import find_near_copies
+from shopstrata.operators.picks import earliest
 
 # Quantiles are exact for perplexities rounded to so many steps per nat.
 STEPS_PER_NAT = 1000
@@ -21,8 +23,11 @@ STEPS_PER_NAT = 1000
 class Threshold:
     """A language's limit is `factor` times the higher of two quantiles of its perplexities.
 
-    That of its trusted documents holds when copies of one easy text fill the language. That of all
-    its documents holds when there is little trusted text, which the model then knows by heart.
+    One is of its trusted texts. The model knows these by heart where they are few, so the other is
+    of a held-out half of them, under a model of the other half. Only if a half has fewer than
+    `least_bytes` does the quantile of all the language's texts stand in for the held-out one, each
+    group of near copies counting once. Equal texts count once in every quantile.
+
     A text may exceed the limit by `allowance` nats in all, so one odd string cannot sink it.
     """
 
@@ -30,6 +35,8 @@ class Threshold:
     trusted_quantile: float = 0.9
     factor: float = 1.15
     allowance: float = 120
+    held_out_quantile: float = 0.5
+    least_bytes: int = 1000
 
 
 USUAL_THRESHOLD = Threshold()
@@ -45,7 +52,8 @@ def score_quality(
     is rejected. Rows that share an id, or have none, are judged as one document, in the first of
     their languages. Equal texts of one language get the same verdict.
     """
-    model = KneserNey.train(having_ids(docs, trusted_ids))
+    trusted = stored(texts_of(having_ids(docs, trusted_ids), F.col("lang").cast("string")))
+    model = KneserNey.train(trusted)
     marks = docs.select("doc_id", F.col("lang").cast("string")).unionByName(
         trusted_ids.select("doc_id", F.lit(True).alias("trusted")), allowMissingColumns=True
     )
@@ -57,9 +65,7 @@ def score_quality(
     )
     excess = F.log(F.col("perplexity") / F.col("limit")) * F.col("positions")
     kept = F.coalesce(excess <= threshold.allowance, F.lit(False))
-    limited = scores.join(
-        _limits(scores, threshold), F.col("lang").eqNullSafe(F.col("language")), "left"
-    )
+    limited = scores.join(_limits(docs, trusted, scores, threshold), _same_language(), "left")
     return limited.select("doc_id", "lang", "perplexity", "limit", kept.alias("kept"))
 
 
@@ -70,26 +76,63 @@ def drop_low_quality(
     return without_ids(docs, score_quality(docs, trusted_ids, threshold).where(~F.col("kept")))
 
 
-def _limits(scores: DataFrame, threshold: Threshold) -> DataFrame:
-    """Each language's limit, from a histogram of some thousand steps however many rows it has."""
-    step = F.round(F.log("perplexity") * STEPS_PER_NAT)
-    histogram = (
-        scores.dropna(subset="perplexity")
-        .groupBy(F.col("lang").alias("language"), step.alias("step"))
-        .agg(F.count("*").alias("corpus"), F.count_if("trusted").alias("trusted"))
+def _limits(
+    docs: DataFrame, trusted: DataFrame, scores: DataFrame, threshold: Threshold
+) -> DataFrame:
+    """Each `language` with its `limit`."""
+    unseen = stored(_held_out_quantiles(trusted, scores, threshold))
+    uncovered = scores.dropna(subset="perplexity").join(unseen, _same_language(), "left_anti")
+    if not uncovered.isEmpty():
+        unseen = unseen.union(_quantiles(_originals(docs, uncovered), threshold.corpus_quantile))
+    usual = unseen.union(_quantiles(scores.where("trusted"), threshold.trusted_quantile))
+    return stored(usual.groupBy("language").agg((F.max("usual") * threshold.factor).alias("limit")))
+
+
+def _held_out_quantiles(trusted: DataFrame, scores: DataFrame, threshold: Threshold) -> DataFrame:
+    """What is usual for trusted text that a model has not seen, in the languages with enough."""
+    # Halving by the text leaves no copy of a held-out text among those that are learned.
+    drawn, held_out = trusted.withColumn("draw", F.xxhash64("text")), F.col("draw") < 0
+    enough = (
+        drawn.select("lang", "draw", F.octet_length("text").alias("bytes"))
+        .distinct()
+        .groupBy("lang")
+        .agg(
+            F.sum(F.when(held_out, F.col("bytes"))).alias("held"),
+            F.sum(F.when(~held_out, F.col("bytes"))).alias("learned"),
+        )
+        .where(F.col("held") >= threshold.least_bytes)
+        .where(F.col("learned") >= threshold.least_bytes)
     )
-    language = Window.partitionBy("language")
+    unseen = KneserNey.train(drawn.where(~held_out)).perplexities(drawn.where(held_out))
+    described = unseen.join(
+        scores.select("described_id", "lang"), F.col("doc_id").eqNullSafe(F.col("described_id"))
+    )
+    quantiles = _quantiles(described, threshold.held_out_quantile)
+    return quantiles.join(enough, _same_language(), "left_semi")
 
-    def reached(count: str) -> Column:
-        so_far = F.sum(count).over(language.orderBy("step"))
-        return F.try_divide(so_far, F.sum(count).over(language)).alias(count)
 
-    def quantile(count: str, share: float) -> Column:
-        return F.exp(F.min(F.when(F.col(count) >= share, F.col("step"))) / STEPS_PER_NAT)
+def _originals(docs: DataFrame, scores: DataFrame) -> DataFrame:
+    """Of the scores, the first of each group of near copies in each language that the group has."""
+    groups = find_near_copies(having_ids(docs, scores)).select("doc_id", "component_id").distinct()
+    grouped = scores.drop("doc_id").join(groups, F.col("doc_id").eqNullSafe(F.col("described_id")))
+    return earliest(grouped, ["lang", "component_id"], ["doc_id"])
 
-    usual = F.greatest(
-        quantile("corpus", threshold.corpus_quantile),
-        quantile("trusted", threshold.trusted_quantile),
+
+def _quantiles(scores: DataFrame, share: float) -> DataFrame:
+    """Each language's `usual` perplexity, from a histogram of some thousand steps at any size."""
+    step = F.round(F.log("perplexity") * STEPS_PER_NAT)
+    # Costs are whole numbers, so equal texts have exactly the same perplexity.
+    texts = scores.dropna(subset="perplexity").select("lang", "positions", "perplexity").distinct()
+    histogram = texts.groupBy(F.col("lang").alias("language"), step.alias("step")).count()
+    language = Window.partitionBy("language")
+    reached = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
+    return (
+        histogram.withColumn("reached", reached)
+        .where(F.col("reached") >= share)
+        .groupBy("language")
+        .agg(F.exp(F.min("step") / STEPS_PER_NAT).alias("usual"))
     )
-    shares = histogram.select("language", "step", reached("corpus"), reached("trusted"))
-    return stored(shares.groupBy("language").agg((usual * threshold.factor).alias("limit")))
+
+
+def _same_language() -> Column:
+    return F.col("lang").eqNullSafe(F.col("language"))

@@ -85,3 +85,35 @@ def test_junk_goes_and_each_language_is_held_to_its_own_limit(spark):
     scores = by_id(score_quality(documents(spark, *clean, *copies, *foreign, *junk), trusted))
     assert {doc_id for doc_id, row in scores.items() if not row.kept} == {300, 301, 302, 303}
     assert len(scores) == 113
+
+
+def test_copies_and_near_copies_of_junk_go_even_where_they_fill_a_language(spark):
+    # The junk is made up for the test: prose in capitals, throughout or only at its end.
+    junk = prose("junk", 200).upper()
+    flood = [*[junk] * 50, *(f"{junk} {n}" for n in range(50))]
+    languages = [
+        ("well trusted", "ta ne ri so lu mi ka do pe", 30),
+        ("known by heart", " ".join(a + b for a in "bcfghlmnprst" for b in "aeiou"), 8),
+        ("one trusted text", "ab ec id of ug", 1),
+        (None, "ta ne ri so lu mi", 0),
+    ]
+    rows, trusted, clean = [], [], set()
+    for lang, syllables, trusted_texts in languages:
+        first = len(rows)
+        texts = [prose(n, 200, syllables) for n in range(40)]
+        milder = f"{prose('milder', 100, syllables)} {prose('end', 30).upper()}"
+        rows += [(n, text, lang) for n, text in enumerate([*texts, milder, *flood], first)]
+        trusted += range(first, first + trusted_texts)
+        clean.update(range(first, first + len(texts)))
+    scores = score_quality(documents(spark, *rows), frame(spark, "doc_id bigint", *zip(trusted)))
+    assert {row.doc_id for row in scores.collect() if row.kept} == clean
+
+
+def test_untrusted_texts_do_not_move_the_limit_of_a_language_with_trusted_text(spark):
+    clean = [(n, prose(n), "en") for n in range(40)]
+    # The junk is made up for the test, and no two of its texts are alike.
+    junk = [(n, prose(n).upper(), "en") for n in range(100, 200)]
+    trusted = frame(spark, "doc_id bigint", *zip(range(25)))
+    alone = by_id(score_quality(documents(spark, *clean), trusted))
+    flooded = by_id(score_quality(documents(spark, *clean, *junk), trusted))
+    assert {doc_id: row for doc_id, row in flooded.items() if row.kept} == alone
