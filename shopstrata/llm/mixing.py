@@ -1,8 +1,8 @@
-"""Mixing sources to target weights, in blocks of equally many words.
+"""Mixing sources to target weights, in blocks of one word whatever the size of the corpus.
 
-The mix's blocks are apportioned to the sources, and each source's to its shards, by Sainte-Laguë's
+The mix's words are apportioned to the sources, and each source's to its shards, by Sainte-Laguë's
 highest quotients. A shard lays its documents end to end in a seeded order and takes its quota of
-blocks from a seeded first block on, going round again if the quota is more than it holds.
+words from a seeded first word on, going round again if the quota is more than it holds.
 
 A source of n documents has √n shards, so no window holds more than about √n of its rows. Only the
 table with one row per source passes through a single task.
@@ -17,11 +17,6 @@ from shopstrata.llm.apportionment import sainte_lague
 from shopstrata.llm.corpus import BLANKS
 from shopstrata.session import materialize
 
-BLOCK_WORDS = 1024
-
-# Blocks are made smaller where the mix would otherwise have fewer than these.
-LEAST_BLOCKS = 2**20
-
 # Weights by source, 0 for those not named; or a list that repeats over the sources in their order.
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -33,8 +28,8 @@ def plan_mix(
 
     Sizes are in words. The sources divide `share` of all words by weight. None is to be read more
     than `max_repeats` times, and what it cannot give is shared among the others by weight again.
-    `taken` counts a document's words in the chosen blocks, repeats included, and `copies` is that
-    in whole documents, rounded.
+    `taken` counts a document's chosen words, repeats included, and `copies` is that in whole
+    documents, rounded.
 
     Null is a source, ordered last. Nothing is taken from a text without words. Repeated rows are
     separate documents. The same rows and seed give the same result, however they are partitioned.
@@ -51,6 +46,8 @@ def plan_mix(
         .withColumn("shard", F.pmod("draw", F.ceil(F.sqrt("source_documents"))))
     )
     shards = sharded.groupBy("place", "shard", "source_quota").agg(F.sum("size").alias("words"))
+    # By highest quotients no shard starts another round before all shards of its source have ended
+    # theirs, so a quota that the source can give asks too much of none of them.
     quotas = sainte_lague(shards, ["place"], "shard", "words", "source_quota")
     in_order = (
         Window.partitionBy("place", "shard")
@@ -61,7 +58,7 @@ def plan_mix(
     copies = F.coalesce(F.round(F.try_divide("taken", "size")).cast("int"), F.lit(0))
     return (
         laid_out.join(quotas, ["place", "shard"])
-        .withColumn("taken", _words_taken(max_repeats, seed))
+        .withColumn("taken", _words_taken(seed))
         .select("doc_id", "size", "source_size", "target", "taken", "source")
         .withColumn("copies", copies)
     )
@@ -116,21 +113,19 @@ def _weight(weights: Weights) -> Column:
 
 
 def _source_quotas(sources: DataFrame) -> DataFrame:
-    total = F.sum("target").over(Window.partitionBy())
-    block = F.least(F.lit(BLOCK_WORDS), F.greatest(F.lit(1), F.floor(total / LEAST_BLOCKS)))
-    blocked = sources.withColumns({"block": block, "blocks": F.round(total / block).cast("bigint")})
-    quotas = sainte_lague(blocked, [], "place", "target", "blocks")
-    return quotas.withColumnRenamed("quota", "source_quota")
+    total = F.round(F.sum("target").over(Window.partitionBy())).cast("bigint")
+    quotas = sainte_lague(sources.withColumn("total", total), [], "place", "target", "total")
+    return quotas.withColumn("source_quota", F.least("quota", "most")).drop("quota")
 
 
-def _words_taken(max_repeats: int, seed: int) -> Column:
-    """The words of a document that lie in its shard's chosen blocks."""
-    block, words, size = F.col("block"), F.col("words"), F.col("size")
+def _words_taken(seed: int) -> Column:
+    """The words of a document that lie in its shard's chosen stretch."""
+    words, size = F.col("words"), F.col("size")
 
     def read_before(position: Column) -> Column:
         reached = F.greatest(position % words - F.col("offset"), F.lit(0))
         return F.call_function("div", position, words) * size + F.least(reached, size)
 
-    start = F.pmod(F.xxhash64(F.lit(seed), "source", "shard"), F.ceil(words / block)) * block
-    end = start + F.least(F.col("quota") * block, words * max_repeats)
+    start = F.pmod(F.xxhash64(F.lit(seed), "source", "shard"), words)
+    end = start + F.col("quota")
     return F.when(size > 0, read_before(end) - read_before(start)).otherwise(0)

@@ -6,7 +6,6 @@ from random import Random
 
 import pytest
 
-from shopstrata.llm import mixing
 from shopstrata.llm.apportionment import sainte_lague
 from shopstrata.llm.mixing import mix_documents, plan_mix
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -41,17 +40,27 @@ def test_seats_go_to_the_highest_quotients(spark):
         ({"é": 3, None: 1}, 0.5, [0, 0, 1275, 425]),
     ],
 )
-def test_each_source_comes_near_its_target(spark, monkeypatch, weights, share, targets):
-    monkeypatch.setattr(mixing, "LEAST_BLOCKS", 1000)
+def test_each_source_comes_near_its_target(spark, weights, share, targets):
     plan = plan_mix(documents(spark, *ROWS), weights, share).collect()
     assert len(plan) == len(ROWS)
     for (source, size), target in zip(SIZES.items(), targets, strict=True):
         own = [row for row in plan if row.source == source]
         assert {(row.source_size, round(row.target, 6)) for row in own} == {(size, target)}
-        assert sum(row.taken for row in own) == pytest.approx(target, rel=0.02)
+        assert sum(row.taken for row in own) == pytest.approx(target, abs=0.5)
         assert all(0 <= row.taken <= 3 * row.size for row in own)
 
 
+@pytest.mark.parametrize("share", [1, 3])
+def test_small_sources_meet_their_targets_beside_a_large_one(spark, share):
+    small = {"word": [1], "even": [100] * 4, "uneven": [1, 2, 3, 5, 8, 13, 21, 34, 55, 89]}
+    sizes = [(source, size) for source, own in small.items() for size in own]
+    sizes += [("large", 2**17)] * 64
+    rows = [(n, "a " * size, "en", source) for n, (source, size) in enumerate(sizes)]
+    plan = plan_mix(documents(spark, *rows), (1,), share).collect()
+    assert {row.taken / row.size for row in plan if row.source in small} == {3}
+    assert sum(row.taken for row in plan) == share * sum(size for _, size in sizes)
+
+
 def test_the_choice_depends_on_the_seed_and_not_on_the_partitions(spark):
     docs = documents(spark, *ROWS)
     first = plan_mix(docs, (5, 2, 1)).collect()
