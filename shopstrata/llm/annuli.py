@@ -52,7 +52,10 @@ def distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Exact, and held at the ends of the 64-bit range. Floats are used while they lose nothing."""
-    if lengths(queries).max() * lengths(vectors).max() < 2**52:
+    greatest = lengths(queries).max() * lengths(vectors).max()
+    if greatest < 2**23:
+        return (queries.astype(np.float32) @ vectors.astype(np.float32).T).astype(np.int32)
+    if greatest < 2**52:
         return (queries.astype(np.float64) @ vectors.astype(np.float64).T).astype(np.int64)
     exact = queries.astype(object) @ vectors.astype(object).T
     return np.clip(exact, LOWEST, HIGHEST).astype(np.int64)
@@ -91,16 +94,44 @@ class Shard:
                 continue
             ring = slice(annulus * VECTORS_PER_ANNULUS, (annulus + 1) * VECTORS_PER_ANNULUS)
             ids, scores = self._ids[ring], inner_products(queries[asking], self._vectors[ring])
+            reaching = scores.max(axis=1) >= floors[asking]
+            asking, scores = asking[reaching], scores[reaching]
             good = (scores >= floors[asking, None]) & (query_ids[asking, None] != ids)
             rows, columns = np.nonzero(good)
-            hits, places = _best(hits, Hits(asking[rows], ids[columns], scores[good]), k)
+            hits, places = _best([hits, Hits(asking[rows], ids[columns], scores[good])], k)
             floors[hits.queries[places == k - 1]] = hits.scores[places == k - 1]
         return hits
 
 
-def _best(old: Hits, new: Hits, k: int) -> tuple[Hits, np.ndarray]:
-    """The first k of both for each query, by falling score and rising id, and their places."""
-    both = np.concatenate([old, new], axis=1)
-    both = both[:, np.lexsort([both[1], ~both[2], both[0]])]
-    places = np.arange(both.shape[1]) - np.searchsorted(both[0], both[0])
-    return Hits(*both[:, places < k]), places[places < k]
+class QueryBlock:
+    """Queries that go from shard to shard. What they have found raises their floors."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, floors: np.ndarray, k: int):
+        self.ids, self._vectors, self._floors, self._k = ids, vectors, floors.copy(), k
+        self._found, self._unranked = [Hits(*np.zeros((3, 0), np.int64))], 0
+
+    def visit(self, shard: Shard, asking: np.ndarray) -> None:
+        """Search the shard for the queries with these numbers."""
+        if not len(asking):
+            return
+        hits = shard.search(self.ids[asking], self._vectors[asking], self._floors[asking], self._k)
+        self._found.append(hits._replace(queries=asking[hits.queries]))
+        self._unranked += len(hits.ids)
+        if self._unranked >= self._k * len(self.ids):
+            self.best()
+
+    def best(self) -> Hits:
+        """Each query's best k so far. The other hits are dropped."""
+        hits, places = _best(self._found, self._k)
+        last = places == self._k - 1
+        self._floors[hits.queries[last]] = hits.scores[last]
+        self._found, self._unranked = [hits], 0
+        return hits
+
+
+def _best(found: list[Hits], k: int) -> tuple[Hits, np.ndarray]:
+    """The first k of all for each query, by falling score and rising id, and their places."""
+    hits = np.concatenate(found, axis=1)
+    hits = hits[:, np.lexsort([hits[1], ~hits[2], hits[0]])]
+    places = np.arange(hits.shape[1]) - np.searchsorted(hits[0], hits[0])
+    return Hits(*hits[:, places < k]), places[places < k]

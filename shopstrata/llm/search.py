@@ -4,6 +4,9 @@ After Jagadish et al., "iDistance" (TODS 2005). Every vector is keyed by its nea
 distance to it. A query first searches one shard of its own pivot, whose k-th score is a floor for
 the answer. It then goes only to the pivots whose vectors could reach that floor, and there opens
 only the annuli that could. The pivots decide how much is skipped, never what is found.
+
+Where little can be skipped, every query meets every shard. So queries are not copied to the shards:
+a task holds a few blocks of them, and reads a part of the index past these.
 """
 
 from __future__ import annotations
@@ -11,6 +14,9 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +24,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstrata.llm.annuli import LOWEST, Annuli, Shard, distances, lengths
-from shopstrata.llm.batches import joined_bytes, map_batches, map_groups
+from shopstrata.llm.annuli import LOWEST, Annuli, QueryBlock, Shard, distances, lengths
+from shopstrata.llm.batches import joined_bytes, map_batches, map_groups, map_tasks
 from shopstrata.llm.corpus import bounded_sample, stored
 
 # At most so many pivots are fitted, on a sample of at most so many vectors.
@@ -30,9 +36,12 @@ FITTING_PASSES = 8
 # A pivot with more than this, such as that of a much repeated vector, gets several shards.
 BYTES_PER_SHARD = 4 * 2**20
 
+# A task holds about so many queries and their best hits.
+QUERIES_PER_TASK = 8192
+
 _ROWS_AT_ONCE = 1024
 _SHARD = ["pivot", "shard"]
-_PROBES = "pivot bigint, shard bigint, queries binary, floors binary"
+_BLOCKS = "block bigint, pivots array<bigint>, queries binary, homes binary, floors binary"
 
 
 def quantize(embedding: Column, scale: float) -> Column:
@@ -59,9 +68,7 @@ class PivotIndex:
         Repeated rows are separate candidates.
         """
         rows = stored(_usable(vectors))
-        extremes = F.min(F.array_min("vector")), F.max(F.array_max("vector"))
-        count, size, low, high = rows.agg(F.count("*"), F.max(F.size("vector")), *extremes).first()
-        component = np.min_scalar_type(min(low or 0, ~(high or 0), -1))
+        count, size, component = _extent(rows)
         record = _record(component, size or 1)
         sample = bounded_sample(rows, "vec_id", SAMPLED_VECTORS).toArrow()["vector"]
         wanted = min(MAX_PIVOTS, math.ceil(math.sqrt(count) / 4))
@@ -90,51 +97,64 @@ class PivotIndex:
         Queries are rows like the indexed ones, and never find their own id. Ties go to the smaller
         id. Of queries that share an id, the least vector is asked. Scores end at the 64-bit range.
         """
-        asked = _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-        record = _record(np.dtype(np.int64), self.record["vector"].shape[0])
+        asked = stored(_usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")))
+        count, _, component = _extent(asked)
+        record = _record(component, self.record["vector"].shape[0])
+        visit = partial(self._visit, record=record, k=k, parts=count // QUERIES_PER_TASK + 1)
         pivots = queries.sparkSession.sparkContext.broadcast(self.cells.value.pivots)
         homed = stored(_with_shard(_keyed(asked, pivots, record), self.shard_counts))
 
-        near = stored(self._visit(homed.withColumn("floor", F.lit(LOWEST)), record, k, home=True))
+        near = stored(visit(homed.withColumn("floor", F.lit(LOWEST)), home=True))
         floors = near.groupBy(F.col("query_id").alias("vec_id")).agg(
             F.when(F.count("*") == k, F.min("score")).alias("floor")
         )
-        bounded = homed.join(floors, "vec_id", "left")
+        bounded = homed.join(floors.hint("merge"), "vec_id", "left")
         floor = F.coalesce("floor", F.lit(LOWEST))
-        far = self._visit(bounded.withColumn("floor", floor), record, k, home=False)
+        far = visit(bounded.withColumn("floor", floor), home=False)
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         rank = F.row_number().over(best_first)
         ranked = near.union(far).select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= k)
 
-    def _visit(self, queries: DataFrame, record: np.dtype, k: int, home: bool) -> DataFrame:
-        """Send blocks of queries to their home shards, or to all others in reach, and search."""
-        cells, shard_counts, held = self.cells, self.shard_counts, self.record
+    def _visit(
+        self, queries: DataFrame, record: np.dtype, k: int, parts: int, home: bool
+    ) -> DataFrame:
+        """Search the queries' home shards, or all others in reach, for a block at a time."""
+        cells, held = self.cells, self.record
 
         def address(batch: pa.RecordBatch) -> Iterator[tuple]:
             records = joined_bytes(batch["record"])[0].view(record)
-            pivots, shards, floors = map(np.asarray, batch.select(["pivot", "shard", "floor"]))
+            pivots, shards, floors = map(np.asarray, batch.select([*_SHARD, "floor"]))
             in_reach = cells.value.ceilings(records["vector"]) >= floors[:, None]
-            for pivot in np.unique(pivots) if home else np.flatnonzero(in_reach.any(axis=0)):
-                for shard in range(shard_counts[pivot]):
-                    sent = in_reach[:, pivot] & (((pivots == pivot) & (shards == shard)) == home)
-                    if sent.any():
-                        yield [pivot], [shard], [records[sent].tobytes()], [floors[sent].tobytes()]
-
-        def search(batch: pa.RecordBatch) -> Iterator[tuple]:
-            for row in batch.to_pylist():
-                stock = np.frombuffer(row["records"], held)
-                shard = Shard(cells.value.pivots[row["pivot"]], stock["id"], stock["vector"])
-                asked = np.frombuffer(row["queries"], record)
-                floors = np.frombuffer(row["floors"], np.int64)
-                for part in _parts(len(asked)):
-                    hits = shard.search(asked["id"][part], asked["vector"][part], floors[part], k)
-                    yield asked["id"][part][hits.queries], hits.ids, hits.scores
-
-        together = queries.repartition(*_SHARD).sortWithinPartitions(*_SHARD, "distance")
-        probes = map_batches(together, address, _PROBES, _ROWS_AT_ONCE * record.itemsize)
-        visits = probes.join(self.shards, _SHARD)
-        return map_batches(visits, search, "query_id bigint, vec_id bigint, score bigint")
+            wanted = np.unique(pivots) if home else np.flatnonzero(in_reach.any(axis=0))
+            packed = records, np.column_stack([pivots, shards]), floors
+            yield batch["vec_id"][:1], [wanted], *([array.tobytes()] for array in packed)
+
+        def search(task: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            blocks: dict[int, QueryBlock] = {}
+            rows = (row for batch in task for row in batch.to_pylist())
+            for (pivot, number, records), visits in groupby(rows, itemgetter(*_SHARD, "records")):
+                stock = np.frombuffer(records, held)
+                shard = Shard(cells.value.pivots[pivot], stock["id"], stock["vector"])
+                for row in visits:
+                    if row["block"] not in blocks:
+                        asked = np.frombuffer(row["queries"], record)
+                        floors = np.frombuffer(row["floors"], np.int64)
+                        blocks[row["block"]] = QueryBlock(asked["id"], asked["vector"], floors, k)
+                    homes = np.frombuffer(row["homes"], np.int64).reshape(-1, 2)
+                    at_home = (homes == (pivot, number)).all(axis=1)
+                    blocks[row["block"]].visit(shard, np.flatnonzero(at_home == home))
+            for block in blocks.values():
+                hits = block.best()
+                yield block.ids[hits.queries], hits.ids, hits.scores
+
+        order = [*_SHARD, "distance", "vec_id"]
+        together = queries.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+        addressed = map_batches(together, address, _BLOCKS, _ROWS_AT_ONCE * record.itemsize)
+        # Spark pairs the partitions of both sides, and keeps only the right one in a task's memory.
+        dealt = addressed.repartition(parts).hint("shuffle_replicate_nl")
+        pairs = self.shards.join(dealt, F.array_contains("pivots", F.col("pivot")))
+        return map_tasks(pairs, search, "query_id bigint, vec_id bigint, score bigint")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -142,6 +162,13 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
+def _extent(rows: DataFrame) -> tuple[int, int | None, np.dtype]:
+    """The number of vectors, their greatest size, and the least type that holds all components."""
+    extremes = F.min(F.array_min("vector")), F.max(F.array_max("vector"))
+    count, size, low, high = rows.agg(F.count("*"), F.max(F.size("vector")), *extremes).first()
+    return count, size, np.min_scalar_type(min(low or 0, ~(high or 0), -1))
+
+
 def _record(component: np.dtype, size: int) -> np.dtype:
     return np.dtype([("id", np.int64), ("vector", component, (size,))])
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shopstrata.llm import annuli
+from shopstrata.llm import annuli, search
 from shopstrata.llm.annuli import HIGHEST, LOWEST, Shard
 from shopstrata.llm.search import PivotIndex, quantize
 from tests.support import assert_rows, frame
@@ -42,6 +42,30 @@ def test_the_best_are_those_of_all_pairs(spark, rows):
     assert_rows(index.search(vectors.where("vec_id % 10 = 0"), 7), *brute_force(rows, 7))
 
 
+def test_neither_queries_nor_shards_are_broadcast(spark, capsys):
+    vectors = frame(spark, COLUMNS, *USABLE)
+    found = PivotIndex.build(vectors).search(vectors.where("vec_id % 10 = 0"), 7)
+    assert sorted(map(tuple, found.collect())) == sorted(brute_force(USABLE, 7))
+    found.explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
+
+
+def test_queries_in_several_tasks_may_be_longer_than_any_indexed_vector(spark, monkeypatch):
+    monkeypatch.setattr(search, "QUERIES_PER_TASK", 30)
+    vectors = frame(spark, COLUMNS, *USABLE)
+    longer = vectors.where("vec_id % 10 = 0").withColumn(
+        "vector", F.transform("vector", lambda x: x * 100_001)
+    )
+    expected = [(*hit, score * 100_001) for *hit, score in brute_force(USABLE, 7)]
+    assert_rows(PivotIndex.build(vectors, bytes_per_shard=1000).search(longer, 7), *expected)
+
+
+@pytest.mark.parametrize("component", [2895, 4097, 2**26 - 1, 2**27 + 1])
+def test_products_are_exact_around_the_ends_of_the_floats(component):
+    vectors = np.array([[component], [-component]])
+    assert annuli.inner_products(vectors[:1], vectors).tolist() == [[component**2, -(component**2)]]
+
+
 def test_annuli_that_cannot_hold_a_better_vector_are_not_opened(monkeypatch):
     def counted(queries, vectors):
         opened.append(len(vectors))
