@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -63,6 +65,16 @@ class Folder:
         self._file_system.deleteOnExit(child.made()._location)
         return child
 
+    @contextmanager
+    def workspace(self) -> Iterator[Folder]:
+        """Make a subfolder with a new name, to be removed when the block ends."""
+        child = self.temporary_child(uuid.uuid4().hex)
+        try:
+            yield child
+        finally:
+            self._file_system.delete(child._location, True)
+            self._file_system.cancelDeleteOnExit(child._location)
+
     def read_json(self, name: str) -> Any:
         stream = self._file_system.open((self / name)._location)
         try:

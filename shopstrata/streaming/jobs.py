@@ -39,6 +39,9 @@ STREAM_SETTINGS = {
 
 ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
 
+# The row groups of a staged batch: what a writer buffers, and the least that a reader can take.
+STAGED_GROUP_BYTES = 16 * 2**20
+
 # What is done with a micro-batch and its number. It must bear being done again after a stop.
 Apply = Callable[[DataFrame, int], None]
 
@@ -111,15 +114,17 @@ class StreamJob(ABC):
         """Hand `apply` each distinct row once, and every `passing` row with a null `term`.
 
         Rows that agree in dt and the keys must be copies. Copies are merged in the tasks that read
-        them, so a much repeated row burdens no single one.
+        them, so a much repeated row burdens no single one. Passing rows stay in those tasks, where
+        a cache would hold many times the bytes of their files, so a batch with such is staged.
         """
         identity = ["dt", *keys]
         copies = self.memory.grouped(rows, *rows.drop("dt").columns)
         noted = copies.agg(F.min("noted_at").alias("noted_at"))
         firsts = noted.where(F.col("noted_at") == batch_time()).drop("noted_at")
+        held = cached if passing is None else partial(staged, folder=self.folder / "staging")
 
-        def apply_to_new(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
+        def apply_to_new(arrived: DataFrame, batch_id: int) -> None:
+            with held(arrived) as batch:
                 sighted = batch.select(*identity, "term")
                 known = self.memory.recall(sighted).select(F.struct(*identity).alias("known"))
                 is_known = F.isnotnull("term") & (F.struct(*identity) == F.col("known"))
@@ -171,3 +176,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def staged(rows: DataFrame, folder: Folder) -> Iterator[DataFrame]:
+    """As `cached`, but in files, of which a task reads a bounded part and only what it needs."""
+    with folder.workspace() as workspace:
+        path = (workspace / "rows").path
+        rows.write.option("parquet.block.size", STAGED_GROUP_BYTES).parquet(path)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -13,7 +13,7 @@ from shopstrata.streaming.orders import OrderLineAssembly
 from shopstrata.streaming.payments import PaymentMatching
 from shopstrata.streaming.routing import DimensionSync
 from tests.inbox import DIMENSION_RULES, inserted, paid, seconds_at
-from tests.support import frame
+from tests.support import assert_rows, frame, june
 
 BATCHES, ORDERS_PER_BATCH = 10, 5
 
@@ -56,6 +56,27 @@ def test_equal_batches_of_one_day_read_equally_few_stored_rows(
     assert job.read().count() == rows_made
 
 
+def test_the_gate_caches_no_input_and_holds_the_contents_of_copies_once(
+    spark, folder, inbox, monkeypatch
+):
+    def cached_ids():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def noting(job, batch, batch_id):
+        held.append((batch.where("data IS NOT NULL").count(), cached_ids() - cached_before))
+        sort_out(job, batch, batch_id)
+
+    held, cached_before, sort_out = [], cached_ids(), LatenessGate._sort_out
+    monkeypatch.setattr(LatenessGate, "_sort_out", noting)
+    copies = [inserted("order_info", 1, id="7") | {"seq": 1}] * 50
+    job = LatenessGate(folder).catch_up(inbox.send_changes(*copies))
+
+    assert held == [(1, set())]
+    assert (job.folder / "staging").names() == []
+    assert_rows(job.read().select("data.id"), ("7",))
+    assert_rows(job.account(), (june(1), "order_info", 1, 49, 0))
+
+
 def test_small_batches_neither_rewrite_nor_reload_a_large_dimension(spark, folder):
     def changes(batch, count):
         return spark.range(count, numPartitions=1).selectExpr(

@@ -289,6 +289,25 @@ def test_the_gate_passes_a_message_once_and_keeps_late_ones_aside(folder, inbox)
     assert_rows(job.late().select("seq", "copies"), (4, 2))
 
 
+def test_late_copies_of_a_message_from_an_earlier_batch_are_whole(folder, inbox):
+    def message(seq, day, ts):
+        return paid(ts, id=str(seq)) | {"seq": seq, "dt": june(day)}
+
+    job = LatenessGate(folder)
+    for messages in (
+        [message(1, 2, 0)],
+        [message(2, 1, 10_000), message(3, 2, 0)],
+        [message(1, 2, 0), *[message(3, 2, 0)] * 2],
+    ):
+        job.catch_up(inbox.send_changes(*messages))
+    assert_rows(
+        job.late().select("seq", "type", "data.id", "old.payment_status", "copies"),
+        (1, "update", "1", "1601", 1),
+        (3, "update", "3", "1601", 1),
+        (3, "update", "3", "1601", 2),
+    )
+
+
 def test_kafka_records_become_lines_with_an_offset_unique_in_the_topic(spark):
     sent = datetime(2026, 6, 1, 23, 59, tzinfo=UTC)
     columns = "topic string, partition int, offset bigint, timestamp timestamp, value binary"
